@@ -1,0 +1,42 @@
+"""Moving bars from before each symbol's history start to an archive."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from barwright.operators.audit import expected_ranges
+from barwright.settings import DEFAULT_RULES, SessionRules
+from barwright.sources.inputs import read_instruments
+from barwright.sources.stores import bars_table
+from barwright.sources.workspace import materialize, scratch_folder
+
+
+def retire_old_bars(
+    spark: SparkSession,
+    instruments_path: str,
+    bars_path: str,
+    archive_path: str,
+    as_of: datetime,
+    rules: SessionRules = DEFAULT_RULES,
+) -> bool:
+    """Archive, then delete, the listed symbols' bars from before their history start.
+
+    The default start moves on every New Year, and bars left before it would fail the audit
+    and force a full reload on every run. The archive is upserted by key before anything is
+    deleted, so a stop at any point neither loses a bar nor archives it twice. Returns False
+    if no bar had expired.
+    """
+    bars = bars_table(spark, bars_path)
+    bars.recover()
+    cutoffs = expected_ranges(read_instruments(spark, instruments_path), as_of, rules)
+    latest_cutoff = cutoffs.agg(F.max("start_time")).first()[0]
+    if latest_cutoff is None:
+        return False
+    old = bars.read(until=latest_cutoff)
+    expired = old.join(cutoffs, "symbol").where("open_time < start_time").select(*old.columns)
+    with scratch_folder(spark, "retention") as scratch:
+        expired = materialize(expired, f"{scratch}/expired")
+        return bars_table(spark, archive_path).upsert(expired) and bars.delete(expired)

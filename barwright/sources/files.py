@@ -1,0 +1,80 @@
+"""File operations on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Lists, moves and marks paths through Hadoop, so that local, HDFS and object paths work."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._jvm = spark._jvm
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._made: set[str] = set()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def qualified(self, path: str) -> str:
+        """`path` as an absolute URI without a trailing slash."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def names(self, folder: str) -> list[str]:
+        """The names inside a folder; none if it is absent."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is not taken."""
+        system, location = self._locate(source)
+        destination = self._path_class(target)
+        if system.exists(destination):
+            raise FileExistsError(target)
+        system.mkdirs(destination.getParent())
+        if not system.rename(location, destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file that appears whole or not at all."""
+        system, draft = self._locate(f"{path}.draft")
+        stream = system.create(draft)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.move(f"{path}.draft", path)
+
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def new_folder(self, prefix: str) -> str:
+        """The path of a folder of this run's own: `prefix` with a unique suffix."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that `new_folder` handed out. Any other path is refused."""
+        if folder not in self._made:
+            raise PermissionError(f"{folder} was not made by this run")
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
+    def _locate(self, path: str):
+        location = self._path_class(path)
+        return location.getFileSystem(self._configuration), location

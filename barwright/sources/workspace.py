@@ -1,0 +1,64 @@
+"""Working folders under `spark.checkpoint.dir`, which every executor can reach."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barwright.sources.files import Files
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without naming one."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for results that outlive the call, such as a table that is read back."""
+    return Files(spark).new_folder(f"{shared_folder(spark)}/{label}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for intermediate tables, removed when the block ends."""
+    files = Files(spark)
+    folder = files.new_folder(f"{shared_folder(spark)}/{label}")
+    try:
+        yield folder
+    finally:
+        files.discard(folder)
+
+
+def materialize(
+    rows: DataFrame, path: str | None = None, spark: SparkSession | None = None
+) -> DataFrame:
+    """Compute `rows` once into a table, by default in a new work folder, and read it back.
+
+    The copy survives the loss of executors, cuts the lineage, and gives the optimizer real
+    sizes and column pruning for every later use. A micro-batch passes the application's
+    `spark`, because the session of a stream may run without adaptive execution.
+    """
+    spark = spark or rows.sparkSession
+    path = path or work_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="barwright-")
