@@ -105,7 +105,8 @@ def wall_time(time: Time, utc_offset: int = 0) -> Column:
 
 def from_wall_time(wall: Column, utc_offset: int = 0) -> Column:
     """The inverse of `wall_time`."""
-    return F.timestamp_diff("MILLISECOND", wall_time(0), wall) - utc_offset
+    seconds = (wall - wall_time(0)).cast("decimal(20, 3)")
+    return (seconds * 1_000).cast("long") - utc_offset
 
 
 def local_text(time: Time, rules: SessionRules = DEFAULT_RULES) -> Column:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType
+from pyspark.sql.types import DataType
 
 # Two numbers that differ by at most this share of the larger one count as equal.
 RELATIVE_TOLERANCE = 1e-9
 
-_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Any character that a plain decimal number, with spaces around it, cannot have.
+_FOREIGN_CHARACTER = r"[^0-9+.eE -]"
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -19,19 +19,23 @@ def nan_to_null(value: Column | str) -> Column:
 
 
 def parse_number(text: Column, data_type: DataType) -> Column:
-    """Text as a bigint or a finite double, or null if it is not a plain decimal number.
+    """Text as a number of the given type, or null if it is not a plain decimal one.
 
-    A bare cast would also take "NaN", "Infinity", "1d" and hexadecimal floats.
+    A bare cast would also take "NaN", "Infinity", "1d" and hexadecimal floats. Ruling out
+    their characters leaves the grammar to the cast, which is far cheaper than matching it.
     """
-    if isinstance(data_type, LongType):
-        return F.when(text.rlike(_INTEGER), text).try_cast("long")
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(~text.rlike(_FOREIGN_CHARACTER), text).try_cast(data_type)
 
 
-def nearly_equal(left: Column, right: Column) -> Column:
-    """Whether two numbers agree within the relative tolerance."""
-    return F.abs(left - right) <= F.greatest(F.abs(left), F.abs(right)) * RELATIVE_TOLERANCE
+def finite(value: str) -> Column:
+    """A double column with infinities and NaN as null."""
+    return F.when(F.abs(value) < float("inf"), F.col(value))
+
+
+def agree(left: Column, right: Column) -> Column:
+    """Whether two numbers are equal within the relative tolerance, or both null."""
+    close = F.abs(left - right) <= F.greatest(F.abs(left), F.abs(right)) * RELATIVE_TOLERANCE
+    return F.coalesce(close, left.eqNullSafe(right))
 
 
 def exceeds(left: Column, right: Column) -> Column:

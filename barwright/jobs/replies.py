@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.functions import clock
 from barwright.operators.pages import page_bars, winning_prices
 from barwright.operators.reads import live_bars, live_sessions, recent_sessions
 from barwright.settings import DEFAULT_HISTORY_DAYS, DEFAULT_RULES, MAX_HISTORY_DAYS, SessionRules
 from barwright.sources.documents import history_documents, live_documents, write_documents
+from barwright.sources.feed import DEFAULT_PACING, Feed, Pacing, read_bar_ranges
 from barwright.sources.inputs import read_pages
 from barwright.sources.stores import Location, sessions_table
 
@@ -51,6 +53,24 @@ def read_live(
     return live_sessions(winning_prices(copies), as_of, rules)
 
 
+def fetch_live(
+    symbols: DataFrame,
+    feed: Feed,
+    as_of: datetime,
+    pacing: Pacing = DEFAULT_PACING,
+    rules: SessionRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The open session of each of `symbols`, asked of the feed itself. Nothing is stored."""
+    if rules.context_days is None:
+        raise ValueError("a live read from the feed needs rules with context_days")
+    ranges = symbols.select(
+        "symbol",
+        clock.live_context_start(as_of, rules).alias("start_time"),
+        clock.millis(as_of).alias("end_time"),
+    )
+    return live_sessions(read_bar_ranges(ranges, feed, pacing), as_of, rules)
+
+
 def publish_live(
     spark: SparkSession,
     pages_path: str,

@@ -1,4 +1,4 @@
-"""Moving bars from before each symbol's history start to an archive."""
+"""Upkeep of the bars table: retiring old bars and merging small files."""
 
 from __future__ import annotations
 
@@ -40,3 +40,8 @@ def retire_old_bars(
     with scratch_folder(spark, "retention") as scratch:
         expired = materialize(expired, f"{scratch}/expired")
         return bars_table(spark, archive_path).upsert(expired) and bars.delete(expired)
+
+
+def compact_bars(spark: SparkSession, bars_path: str, since: datetime) -> None:
+    """Merge the small files that hourly loads have added to the partitions from `since` on."""
+    bars_table(spark, bars_path).compact(since)

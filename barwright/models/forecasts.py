@@ -204,19 +204,20 @@ def session_cases(bars: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataF
             "ordered",
             "threshold",
             "early_range",
-            F.expr(f"ln(try_divide(actual, level) + {_FLOOR}D) AS target"),
+            F.when(F.col("level") > 0, _log_ratio("actual", "level")).alias("target"),
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
 
 
 def _log_ratio(value: str, scale: str) -> Column:
-    return F.expr(f"ln(coalesce(try_divide({value}, {scale}), 1D) + {_FLOOR}D)")
+    """How far `value` is from `scale`: zero if they are equal, or if there is no scale."""
+    return F.expr(f"ln((coalesce(try_divide({value}, {scale}), 1D) + {_FLOOR}D) / {1 + _FLOOR}D)")
 
 
 def _as_range(score: Column) -> Column:
     """The relative range whose `target` would be `score`."""
-    return F.col("level") * F.greatest(F.exp(score) - _FLOOR, F.lit(0.0))
+    return F.col("level") * F.greatest(F.exp(score) * (1 + _FLOOR) - _FLOOR, F.lit(0.0))
 
 
 def _fit_range_model(training: DataFrame) -> Column:

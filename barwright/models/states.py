@@ -51,7 +51,7 @@ class StateModel:
     initial: np.ndarray
     transitions: np.ndarray
     means: np.ndarray
-    variances: np.ndarray
+    variance: float
 
 
 class _Posterior(NamedTuple):
@@ -78,7 +78,7 @@ def learn_states(
         initial=np.array([0.5, 0.5]),
         transitions=np.array([[0.9, 0.1], [0.1, 0.9]]),
         means=np.array([-0.3, 0.3]),
-        variances=np.array([0.15, 0.15]),
+        variance=0.15,
     )
     fit = -np.inf
     for _ in range(max_passes):
@@ -118,8 +118,8 @@ def _posterior(batch: pd.DataFrame, model: StateModel) -> _Posterior:
     series = batch["log_range"].values
     values = np.concatenate([ranges - ranges.mean() for ranges in series])
     is_first = np.concatenate([np.arange(len(ranges)) == 0 for ranges in series])
-    log_density = -((values[:, None] - model.means) ** 2) / (2 * model.variances)
-    log_density -= np.log(2 * np.pi * model.variances) / 2
+    log_density = -((values[:, None] - model.means) ** 2) / (2 * model.variance)
+    log_density -= np.log(2 * np.pi * model.variance) / 2
     peak = log_density.max(axis=1, keepdims=True)
     entering = np.where(is_first[:, None, None], model.initial, model.transitions)
     steps = entering * np.exp(log_density - peak)[:, None, :]
@@ -177,5 +177,5 @@ def _reestimate(counts: np.ndarray) -> StateModel:
         initial=starts / starts.sum(),
         transitions=moves / moves.sum(axis=1, keepdims=True),
         means=means[order],
-        variances=np.full(2, max(variance, _MIN_VARIANCE)),
+        variance=max(variance, _MIN_VARIANCE),
     )

@@ -67,17 +67,20 @@ def _hour_masks(bars: DataFrame) -> DataFrame:
 
 def filled_ranges(bars: DataFrame) -> DataFrame:
     """Runs of bars that follow each other hourly. A long run comes in adjoining parts."""
-
-    def times(bits: str) -> str:
-        places = f"filter(sequence(0, {_MASK_HOURS - 1}), bit -> getbit({bits}, bit) = 1)"
-        return f"transform({places}, bit -> mask_start + bit * {HOUR}L)"
-
-    edges = _hour_masks(bars).selectExpr(
-        "symbol",
-        f"{times('mask & ~shiftleft(mask, 1)')} AS start_time",
-        f"{times('mask & ~shiftrightunsigned(mask, 1)')} AS end_time",
+    # A run starts at a set bit above a clear one. Adding one to the mask from there on clears
+    # exactly the bits of the run.
+    length = "bit_count(coalesce(rest & ~try_add(rest, 1L), rest))"
+    return (
+        _hour_masks(bars)
+        .withColumn("bit", F.expr(f"explode(sequence(0, {_MASK_HOURS - 1}))"))
+        .where("getbit(mask & ~shiftleft(mask, 1), bit) = 1")
+        .withColumn("rest", F.expr("shiftrightunsigned(mask, bit)"))
+        .selectExpr(
+            "symbol",
+            f"mask_start + bit * {HOUR}L AS start_time",
+            f"mask_start + (bit + {length} - 1) * {HOUR}L AS end_time",
+        )
     )
-    return edges.select("symbol", F.inline(F.arrays_zip("start_time", "end_time")))
 
 
 def find_gaps(bars: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -149,18 +152,35 @@ def summarise_gaps(gaps: DataFrame, ranges: DataFrame) -> DataFrame:
     return summary.fillna(0, ["missing_hours", "gaps", "longest_gap"])
 
 
-def with_repairable_hours(gaps: DataFrame, spare_bars: DataFrame) -> DataFrame:
-    """Add `repairable_hours`: how many of each gap's hours `spare_bars` has a bar for."""
+def _gap_masks(gaps: DataFrame) -> DataFrame:
+    """Each gap once per mask that it overlaps, with its hours there as the bits of `gap_mask`."""
     step = F.lit(_MASK_HOURS * HOUR).cast("long")
     mask_starts = F.sequence(_mask_start("start_time"), "end_time", step)
     first_bit = f"int(greatest((start_time - mask_start) div {HOUR}, 0))"
     last_bit = f"int(least((end_time - mask_start) div {HOUR}, {_MASK_HOURS - 1}))"
-    inside = f"shiftleft(-1L, {first_bit}) & ~shiftleft(-2L, {last_bit})"
+    inside = F.expr(f"shiftleft(-1L, {first_bit}) & ~shiftleft(-2L, {last_bit})")
+    return gaps.withColumn("mask_start", F.explode(mask_starts)).withColumn("gap_mask", inside)
+
+
+def with_repairable_hours(gaps: DataFrame, spare_bars: DataFrame) -> DataFrame:
+    """Add `repairable_hours`: how many of each gap's hours `spare_bars` has a bar for."""
     return (
-        gaps.withColumn("mask_start", F.explode(mask_starts))
+        _gap_masks(gaps)
         .join(_hour_masks(spare_bars), ["symbol", "mask_start"], "left")
         .groupBy(*gaps.columns)
-        .agg(F.expr(f"sum(bit_count(coalesce(mask, 0L) & {inside})) AS repairable_hours"))
+        .agg(F.expr("sum(bit_count(coalesce(mask, 0L) & gap_mask)) AS repairable_hours"))
+    )
+
+
+def bars_in_gaps(bars: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The bars that open exactly on one of their symbol's missing hours."""
+    key = ["symbol", "mask_start"]
+    missing = _gap_masks(gaps).groupBy(*key).agg(F.bit_or("gap_mask").alias("gap_mask"))
+    return (
+        bars.withColumn("mask_start", _mask_start("open_time"))
+        .join(missing, key)
+        .where(F.getbit("gap_mask", _mask_bit("open_time").cast("int")) == 1)
+        .select(*bars.columns)
     )
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.numbers import exceeds, nan_to_null, nearly_equal
+from barwright.functions.numbers import agree, exceeds, nan_to_null
 from barwright.functions.quantiles import quantile_of
 from barwright.operators.bars import without_nan
 from barwright.operators.ordered import Ordering, over_ordered_groups
@@ -123,13 +123,8 @@ def reconcile(
         return without_nan(bars).select(*BAR_KEY, F.struct(*PRICES).alias(name))
 
     feed, store = F.col("feed"), F.col("store")
-
-    def agrees(price: str) -> Column:
-        left, right = feed[price], store[price]
-        return F.coalesce(nearly_equal(left, right), left.eqNullSafe(right))
-
     matched = feed.isNotNull() & store.isNotNull()
-    same = functools.reduce(operator.and_, map(agrees, PRICES))
+    same = functools.reduce(operator.and_, (agree(feed[name], store[name]) for name in PRICES))
     return (
         side(feed_bars, "feed")
         .join(side(stored_bars, "store"), list(BAR_KEY), "full")

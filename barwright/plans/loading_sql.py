@@ -9,6 +9,13 @@ _PLANNED_LOAD = f"""(
 
 INGEST_BACKFILL = f"SELECT * FROM {sql.upserted(_PLANNED_LOAD)}"
 
+GAP_REPAIR = f"""
+SELECT {sql.BAR}, fetch_id
+FROM {sql.FINISHED_WINNERS} JOIN {sql.RANGES} USING (symbol)
+ANTI JOIN hourly_bars USING (symbol, open_time)
+WHERE open_time BETWEEN first_hour AND last_hour AND (open_time - first_hour) % {sql.HOUR} = 0
+"""
+
 UPSERT_SINK = f"""
 SELECT {sql.BAR}, CASE WHEN NOT loaded THEN 'kept' WHEN known THEN 'updated' ELSE 'inserted' END AS action
 FROM {sql.upserted(sql.latest(sql.FINISHED_UPDATES))}

@@ -30,6 +30,24 @@ SESSION_METRICS = f"SELECT * FROM {_ALL_STATISTICS}"
 
 INCREMENTAL_REFRESH = _two_runs(_ON_TIME_BARS)
 
+_NUMBERS = "symbol, open_time, list_value(*COLUMNS('price$|^vol|^ran'))"
+
+REFRESH_DRIFT = f"""
+SELECT symbol, open_time,
+    CASE WHEN kept IS NULL THEN 'missing' WHEN rebuilt IS NULL THEN 'surplus'
+        WHEN differing[1] <= 4 THEN 'prices' ELSE 'statistics' END AS drift,
+    IF(kept IS NULL OR rebuilt IS NULL, NULL, len(differing))::INT AS differing_values
+FROM (
+    SELECT *, list_filter(generate_series(1, 54), lambda i: coalesce(
+        {sql.above("kept[i]", "rebuilt[i]")} OR {sql.above("rebuilt[i]", "kept[i]")},
+        kept[i] IS DISTINCT FROM rebuilt[i]
+    )) AS differing
+    FROM (SELECT {_NUMBERS} AS kept FROM ({INCREMENTAL_REFRESH}))
+    FULL JOIN (SELECT {_NUMBERS} AS rebuilt FROM {_ALL_STATISTICS}) USING (symbol, open_time)
+)
+WHERE len(differing) > 0
+"""
+
 _EARLY_BARS = f"(FROM {sql.BARS} WHERE open_time < {sql.ms('2024-01-20 14:00:00')})"
 
 DATABASE_SESSION_REFRESH = f"""

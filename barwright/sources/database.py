@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from barwright import schemas
 from barwright.functions import clock
 from barwright.operators.bars import without_nan
-from barwright.sources.dialects import Dialect, dialect_for
+from barwright.sources.dialects import Dialect, StagedLoad, dialect_for
 from barwright.sources.files import Files
 from barwright.sources.workspace import is_local, materialize, scratch_folder, work_folder
 
@@ -70,6 +70,14 @@ class Database:
                 connection.rollback()
                 raise
 
+    def numbers(self, spark: SparkSession, query: str) -> list[int | None]:
+        """The single row of a query for whole numbers."""
+        with self.connect(spark) as connection:
+            row = connection.createStatement().executeQuery(query)
+            row.next()
+            texts = [row.getString(n + 1) for n in range(row.getMetaData().getColumnCount())]
+            return [None if text is None else int(text) for text in texts]
+
     def has_table(self, spark: SparkSession, name: str) -> bool:
         """Whether a table of exactly this name exists."""
         with self.connect(spark) as connection:
@@ -102,7 +110,8 @@ def embedded_database(spark: SparkSession) -> Database:
     settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     settings.putIfAbsent("derby.storage.pageSize", "32768")
     settings.putIfAbsent("derby.storage.pageCacheSize", "4000")
-    return Database(f"jdbc:derby:{folder}/data;create=true")
+    # Its writers would only queue for the same pages, so one connection is the fastest.
+    return Database(f"jdbc:derby:{folder}/data;create=true", connections=1)
 
 
 def configured_database(spark: SparkSession) -> Database:
@@ -151,7 +160,8 @@ class DatabaseTable:
         split = time if self._utc_offset is None else f"YEAR({time}) * 12 + MONTH({time})"
         if since is not None and self._utc_offset is None:
             source += f" WHERE {time} >= {int(since)}"
-        low, high = self._reader(f"SELECT MIN({split}) lo, MAX({split}) hi FROM {source}").load().first()
+        bounds = f"SELECT MIN({split}), MAX({split}) FROM {source}"
+        low, high = self._database.numbers(self.spark, bounds)
         if low is None:
             return schemas.no_rows(self.spark, self.schema)
         query = f"SELECT {self._as_read(time)} {time}, {split} split_key, {others} FROM {source}"
@@ -190,13 +200,13 @@ class DatabaseTable:
         """
         with scratch_folder(self.spark, "load") as scratch:
             rows = materialize(self._encoded(load), f"{scratch}/rows")
-            if rows.isEmpty():
+            if not (count := rows.count()):
                 return False
             staging = f"{self.name}_staging"
             try:
-                self._stage(rows, staging)
-                merge = self._dialect.merge(self.name, staging, rows.columns, self._wall_time)
-                self._database.execute(self.spark, merge)
+                has_repeats = self._stage(rows, staging) > count
+                staged = StagedLoad(self.name, staging, rows.columns, self._wall_time, has_repeats)
+                self._database.execute(self.spark, self._dialect.merge(staged))
             finally:
                 self._drop(staging)
         return True
@@ -208,15 +218,18 @@ class DatabaseTable:
     def _wall_time(self) -> bool:
         return self._utc_offset is not None
 
-    def _stage(self, rows: DataFrame, staging: str) -> None:
+    def _stage(self, rows: DataFrame, staging: str) -> int:
+        """Replace the staging table by `rows` and return how many rows it then has."""
         self._drop(staging)
         statements = [self._dialect.create_staging(staging, rows.schema)]
         if not self.exists():
             statements.append(self._dialect.create_table(self.name, rows.schema, self._wall_time))
         self._database.execute(self.spark, statements)
-        writer = rows.write.options(numPartitions=self._database.connections, batchsize=_BATCH_ROWS)
         table = self._dialect.quote(staging)
+        batches = rows.repartition(self._database.connections, *schemas.BAR_KEY)
+        writer = batches.sortWithinPartitions(*self._dialect.key).write.option("batchsize", _BATCH_ROWS)
         writer.jdbc(self._database.url, table, "append", dict(self._database.properties))
+        return self._database.numbers(self.spark, f"SELECT COUNT(*) FROM {table}")[0]
 
     def _drop(self, staging: str) -> None:
         if self._database.has_table(self.spark, staging):

@@ -4,12 +4,28 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.schemas import BAR_KEY, DOUBLE, LONG, STRING
+from barwright.schemas import DOUBLE, LONG, STRING
+
+
+class StagedLoad(NamedTuple):
+    """A staging table that waits to be merged into its target.
+
+    Attributes:
+        wall_time: Whether `open_time` is staged as the text of a wall time.
+        has_repeats: Whether a retried task has staged some rows twice.
+    """
+
+    target: str
+    staging: str
+    columns: Sequence[str]
+    wall_time: bool
+    has_repeats: bool
 
 
 class Dialect(ABC):
@@ -18,7 +34,9 @@ class Dialect(ABC):
     quote_mark: str
     text_type: str
     wall_time_type: str
-    symbol_key: tuple[str, ...] = ("symbol",)
+    # The columns that tell symbols apart, and the primary key in its order.
+    symbol_key: tuple[str, ...]
+    key: tuple[str, ...]
 
     def quote(self, name: str) -> str:
         """`name` as a quoted identifier."""
@@ -38,21 +56,20 @@ class Dialect(ABC):
         return f"CREATE TABLE {self.quote(name)} ({self._columns(schema, wall_time=False)})"
 
     def create_table(self, name: str, schema: StructType, wall_time: bool) -> str:
-        """The statement that creates a target table. Time leads its key, for range reads."""
-        key = self.listed(["open_time", *self.symbol_key])
+        """The statement that creates a target table."""
         columns = self._columns(schema, wall_time)
-        return f"CREATE TABLE {self.quote(name)} ({columns}, PRIMARY KEY ({key}))"
+        return f"CREATE TABLE {self.quote(name)} ({columns}, PRIMARY KEY ({self.listed(self.key)}))"
 
     @abstractmethod
-    def merge(self, target: str, staging: str, columns: Sequence[str], wall_time: bool) -> list[str]:
-        """The statements that upsert staged rows. Equal staged rows count once."""
+    def merge(self, load: StagedLoad) -> list[str]:
+        """The statements that upsert a staged load."""
 
     def _columns(self, schema: StructType, wall_time: bool) -> str:
         sql_types = {STRING: self.text_type, LONG: "BIGINT", DOUBLE: "DOUBLE"}
         types = {field.name: sql_types[field.dataType] for field in schema}
         if wall_time:
             types["open_time"] = self.wall_time_type
-        for name in ("open_time", *self.symbol_key):
+        for name in self.key:
             types[name] += " NOT NULL"
         return ", ".join(f"{self.quote(name)} {sql_type}" for name, sql_type in types.items())
 
@@ -63,14 +80,17 @@ class MySql(Dialect):
     quote_mark = "`"
     text_type = "VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
     wall_time_type = "DATETIME"
+    symbol_key = ("symbol",)
+    # Rows are stored in key order, so a read from a time bound on is one range scan.
+    key = ("open_time", "symbol")
 
-    def merge(self, target: str, staging: str, columns: Sequence[str], wall_time: bool) -> list[str]:
-        table = self.quote(target)
-        values = (self.quote(name) for name in columns if name not in BAR_KEY)
+    def merge(self, load: StagedLoad) -> list[str]:
+        table = self.quote(load.target)
+        values = (self.quote(name) for name in load.columns if name not in self.key)
         assignments = ", ".join(f"{table}.{value} = staged.{value}" for value in values)
-        names = self.listed(columns)
+        names = self.listed(load.columns)
         return [
-            f"INSERT INTO {table} ({names}) SELECT {names} FROM {self.quote(staging)} staged"
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {self.quote(load.staging)} staged"
             f" ON DUPLICATE KEY UPDATE {assignments}"
         ]
 
@@ -88,23 +108,25 @@ class Derby(Dialect):
     text_type = "VARCHAR(4000)"
     wall_time_type = "TIMESTAMP"
     symbol_key = ("symbol", "symbol_length")
+    key = (*symbol_key, "open_time")
 
     def key_helpers(self) -> dict[str, Column]:
         return {"symbol_length": F.length("symbol").cast("long")}
 
-    def merge(self, target: str, staging: str, columns: Sequence[str], wall_time: bool) -> list[str]:
-        table, staged = self.quote(target), self.quote(staging)
-        key = ["open_time", *self.symbol_key]
-        values = {name: f"staged.{self.quote(name)}" for name in columns}
-        if wall_time:
+    def merge(self, load: StagedLoad) -> list[str]:
+        table, staged = self.quote(load.target), self.quote(load.staging)
+        index = self.quote(f"{load.staging}_key")
+        values = {name: f"staged.{self.quote(name)}" for name in load.columns}
+        if load.wall_time:
             values["open_time"] = f"CAST({values['open_time']} AS TIMESTAMP)"
-        same_key = " AND ".join(f"{values[name]} = {table}.{self.quote(name)}" for name in key)
+        same_key = " AND ".join(f"{values[name]} = {table}.{self.quote(name)}" for name in self.key)
+        select = "SELECT DISTINCT" if load.has_repeats else "SELECT"
         return [
             f"LOCK TABLE {table} IN EXCLUSIVE MODE",
-            f"CREATE INDEX {self.quote(staging + '_key')} ON {staged} ({self.listed(key[::-1])})",
+            f"CREATE INDEX {index} ON {staged} ({self.listed(self.key)})",
             f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staged} staged WHERE {same_key})",
-            f"INSERT INTO {table} ({self.listed(columns)})"
-            f" SELECT DISTINCT {', '.join(values.values())} FROM {staged} staged",
+            f"INSERT INTO {table} ({self.listed(load.columns)})"
+            f" {select} {', '.join(values.values())} FROM {staged} staged",
         ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import re
 import time
 import urllib.error
 import urllib.parse
@@ -22,12 +23,14 @@ from barwright import schemas
 from barwright.functions import clock
 from barwright.operators.gaps import split_ranges
 from barwright.operators.pages import bars_of, page_rows, winning_bars
-from barwright.settings import PAGE_BARS
+from barwright.settings import HOUR, PAGE_BARS
 from barwright.sources.workspace import materialize
 
 # One hour short of a page, so that a complete stretch is not mistaken for a cut-off one.
-_STRETCH_HOURS = PAGE_BARS - 1
+STRETCH_HOURS = PAGE_BARS - 1
+
 _BATCH_BYTES = 8 << 20
+_WHOLE_NUMBER = re.compile(r" *[+-]?[0-9]{1,19} *")
 
 
 class FeedError(RuntimeError):
@@ -131,7 +134,7 @@ def fetch_pages(
         yield pa.RecordBatch.from_pylist(pages, arrow_schema)
 
     return (
-        split_ranges(ranges.select("symbol", "start_time", "end_time"), _STRETCH_HOURS)
+        split_ranges(ranges.select("symbol", "start_time", "end_time"), STRETCH_HOURS)
         .repartition(pacing.connections, "symbol", "start_time")
         .sortWithinPartitions("symbol", "start_time")
         .mapInArrow(fetch, schemas.PAGES)
@@ -162,7 +165,7 @@ def read_bar_ranges(ranges: DataFrame, feed: Feed, pacing: Pacing = DEFAULT_PACI
 def _read_stretch(
     feed: Feed, pacing: Pacing, symbol: str, start_time: int, end_time: int
 ) -> Iterator[dict]:
-    """The pages of one stretch. It takes more than one only if it has off-hour bars."""
+    """The pages of one stretch, until one has no bars or reaches the end with room to spare."""
     while start_time <= end_time:
         fetched_at = datetime.now(UTC)
         reply = _ask(feed, pacing, symbol, start_time, end_time)
@@ -174,8 +177,9 @@ def _read_stretch(
             "http_status": reply.status,
             "body": reply.body,
         }
-        reached = _last_time_of_full_page(reply)
-        if reached is None or reached < start_time:
+        times = _open_times(reply)
+        reached = max((at for at in times if start_time <= at <= end_time), default=None)
+        if reached is None or (len(times) < PAGE_BARS and reached + HOUR > end_time):
             return
         start_time = reached + 1
 
@@ -190,13 +194,13 @@ def _ask(feed: Feed, pacing: Pacing, symbol: str, start_time: int, end_time: int
     return reply
 
 
-def _last_time_of_full_page(reply: Reply) -> int | None:
-    """Where a page stopped because it hit the limit; None if it did not, or is unreadable."""
+def _open_times(reply: Reply) -> list[int]:
+    """The open times in a reply, which decide where the next request starts."""
     try:
         rows = json.loads(reply.body) if reply.status == 200 else None
     except (TypeError, ValueError):
-        return None
-    if not isinstance(rows, list) or len(rows) < PAGE_BARS:
-        return None
-    times = (str(row[0]).strip() for row in rows if isinstance(row, list) and row)
-    return max((int(text) for text in times if text.lstrip("+-").isdecimal()), default=None)
+        return []
+    if not isinstance(rows, list):
+        return []
+    cells = (str(row[0]) for row in rows if isinstance(row, list) and row)
+    return [int(cell) for cell in cells if _WHOLE_NUMBER.fullmatch(cell)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,12 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def matching(self, parent: str, prefix: str, name: str) -> list[str]:
+        """The files called `name` in those folders of `parent` that start with `prefix`."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{parent}/{prefix}")
+        system, pattern = self._locate(f"{literal}*/{name}")
+        return sorted(status.getPath().toString() for status in system.globStatus(pattern) or ())
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is not taken."""
         system, location = self._locate(source)

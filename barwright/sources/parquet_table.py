@@ -25,6 +25,9 @@ logger = logging.getLogger(__name__)
 PERIOD_SETTING = "spark.barwright.partitionPeriod"
 PERIODS = ("day", "week", "month", "quarter", "year")
 
+# Gives the new contents of some partitions from their stored rows and their part of a load.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 # Times outside these bounds go to the first or last partition, so that a garbled time can
 # neither fail a write nor add partitions without limit.
 _FIRST_TIME = clock.epoch_ms(datetime(1970, 1, 1, tzinfo=UTC))
@@ -37,11 +40,14 @@ _PUBLISHED = "_PUBLISHED"
 class ParquetTable:
     """A folder of ordinary Parquet partitions such as `month=2024-01-01`.
 
-    A write touches only the partitions that its rows fall in. Their complete new contents
-    are first saved in a staging folder beside the table and marked as pending; then Spark's
-    dynamic partition overwrite publishes them and the staging folder is removed. A write
-    that stops before the mark has not touched the table. One that stops after it is served
-    from the staged copy, and the next write publishes it. A table has one writer at a time.
+    A load rewrites only the partitions in which it meets a stored key; to the others it adds
+    files. All of that is first saved in a staging folder beside the table and marked as
+    pending. Then Spark's dynamic partition overwrite publishes the rewritten partitions, the
+    added files are moved in, and the staging folder is removed.
+
+    A write that stops before the mark has not touched the table. One that stops after it is
+    read from the staged copy until the next write publishes it. A table has one writer at a
+    time.
 
     Args:
         spark: The session to read and write with.
@@ -69,6 +75,7 @@ class ParquetTable:
         self.path = self._files.qualified(path)
         self._time_column = time_column
         self._period = self._choose_period()
+        self._row_period = self._period_of(time_column or 0)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -96,7 +103,7 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's only contents."""
         with self._staging() as staging:
-            self._commit(staging, rows, periods=None)
+            self._replace(staging, rows)
 
     def upsert(self, load: DataFrame) -> bool:
         """Add the load's new keys and overwrite the columns it supplies for stored ones.
@@ -104,69 +111,75 @@ class ParquetTable:
         The load has one row per key. Returns False, having written nothing, if it is empty.
         """
         if self._time_column is None or self.exists():
-            return self.merge(load, lambda stored, staged: merge_rows(stored, staged, self.keys))
+            return self.merge(load, lambda stored, rows: merge_rows(stored, rows, self.keys))
         with self._staging() as staging:
-            self._writer(load).parquet(f"{staging}/table")
-            if not self._visible_names(f"{staging}/table"):
-                return False
-            self._files.move(f"{staging}/table", self.path)
-            return True
+            return self._create(staging, load, even_if_empty=False)
 
     def append_new(self, load: DataFrame) -> None:
-        """Add the load's rows whose keys are not stored yet. No stored file is rewritten.
-
-        Whatever part of a load a stop left out is exactly what a second try adds.
-        """
+        """Add the load's rows whose keys are not stored yet. No stored file is rewritten."""
         with self._staging() as staging:
-            staged = materialize(load, f"{staging}/load", self.spark)
-            fresh = staged.join(self.read_around(staged), self.keys, "left_anti")
             if not self._files.exists(self.path):
-                self._commit(staging, fresh, periods=None)
-                return
-            if not self._is_partitioned():
+                self._create(staging, load, even_if_empty=False)
+            elif self._is_partitioned():
+                staged = materialize(load, f"{staging}/load", self.spark)
+                fresh = staged.join(self.read_around(staged), self.keys, "left_anti")
+                self._commit(staging, added=fresh)
+            else:
                 raise ValueError(f"rows can only be appended to a partitioned table: {self.path}")
-            self._writer(fresh).parquet(f"{staging}/table")
-            for partition in self._visible_names(f"{staging}/table"):
-                for name in self._visible_names(f"{staging}/table/{partition}"):
-                    file = f"{partition}/{name}"
-                    self._files.move(f"{staging}/table/{file}", f"{self.path}/{file}")
 
     def delete(self, keys: DataFrame) -> bool:
         """Remove the rows with the given keys. Returns False if no key was given."""
-        return self.merge(
-            keys.select(*self.keys),
-            lambda stored, staged: stored.join(staged, self.keys, "left_anti"),
-        )
+        return self.apply_changes(keys.select(*self.keys), removed=F.lit(True))
 
     def apply_changes(self, changes: DataFrame, removed: Column) -> bool:
         """In one write, delete the keys of the `removed` changes and upsert the others whole."""
 
-        def combine(stored: DataFrame, staged: DataFrame) -> DataFrame:
-            written = schemas.conform(staged.where(~removed), self.schema)
-            return stored.join(staged, self.keys, "left_anti").unionByName(written)
+        def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            written = schemas.conform(rows.where(~removed), self.schema)
+            return stored.join(rows, self.keys, "left_anti").unionByName(written)
 
-        return self.merge(changes, combine)
+        return self.merge(changes, combine, may_delete=True)
 
-    def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Stage a load, then rewrite the partitions it touches as `combine(stored, load)`.
+    def merge(self, load: DataFrame, combine: Combine, may_delete: bool = False) -> bool:
+        """Stage a load, then give the partitions it touches the contents `combine` makes.
 
-        Returns False, having written nothing, if the load is empty.
+        `combine` leaves the stored rows of other keys as they are. Unless `may_delete`, it
+        also returns a row for every stored key of the load. Returns False, having written
+        nothing, if the load is empty.
         """
         with self._staging() as staging:
-            staged = materialize(load, f"{staging}/load", self.spark)
-            periods = self._periods_of(staged)
-            if not periods:
+            load = materialize(load, f"{staging}/load", self.spark)
+            touched = self._periods_of(load)
+            if not touched:
                 return False
-            if self._is_partitioned():
-                self._commit(staging, combine(self._read_periods(periods), staged), periods)
-            else:
-                self._commit(staging, combine(self.read(), staged), periods=None)
+            if not (self._files.exists(self.path) and self._is_partitioned()):
+                self._replace(staging, combine(self.read(), load))
+                return True
+
+            def contents(periods: list[str], stored: DataFrame) -> DataFrame | None:
+                return combine(stored, load.where(self._row_period.isin(periods))) if periods else None
+
+            stored = self._read_periods(touched)
+            contested = self._periods_of(stored.join(load, self.keys, "left_semi"))
+            self._commit(
+                staging,
+                rewritten=contents(contested, self._read_periods(contested)),
+                periods=contested,
+                added=contents(sorted({*touched} - {*contested}), stored.limit(0)),
+                may_delete=may_delete,
+            )
             return True
 
+    def compact(self, since: clock.Time = 0) -> None:
+        """Rewrite the partitions from the one holding `since` on, merging their small files."""
+        with self._staging() as staging:
+            if self._is_partitioned() and (periods := self._periods_of(self.read(since))):
+                self._commit(staging, rewritten=self._read_periods(periods), periods=periods)
+
     def recover(self) -> None:
         """Publish what an interrupted write left pending. Every write begins with this."""
         for staging, periods in self._pending():
-            self._publish(staging, periods)
+            self._publish(staging, periods, may_delete=True)
             logger.warning(
                 "Finished an interrupted write to %s; its folder %s is no longer needed",
                 self.path,
@@ -185,38 +198,57 @@ class ParquetTable:
             else:
                 self._files.discard(staging)
 
-    def _commit(self, staging: str, rows: DataFrame, periods: list[str] | None) -> None:
-        """Make `rows` the contents of some partitions, or of the whole table for None."""
-        if not self._files.exists(self.path):
-            self._writer(rows).parquet(f"{staging}/table")
+    def _create(self, staging: str, rows: DataFrame, even_if_empty: bool) -> bool:
+        self._writer(rows).parquet(f"{staging}/table")
+        if created := even_if_empty or bool(self._visible_names(f"{staging}/table")):
             self._files.move(f"{staging}/table", self.path)
-            return
-        schemas.conform(rows, self.schema).write.parquet(f"{staging}/rows")
-        self._files.write_text(f"{staging}/{_PENDING}", json.dumps(periods))
-        self._publish(staging, periods)
+        return created
+
+    def _replace(self, staging: str, rows: DataFrame) -> None:
+        if self._files.exists(self.path):
+            self._commit(staging, rewritten=rows, periods=None)
+        else:
+            self._create(staging, rows, even_if_empty=True)
 
-    def _publish(self, staging: str, periods: list[str] | None) -> None:
-        rows = self._staged_rows(staging)
-        scope = "static" if periods is None else "dynamic"
-        self._writer(rows).option("partitionOverwriteMode", scope).parquet(self.path, "overwrite")
-        if periods is not None:
+    def _commit(
+        self,
+        staging: str,
+        rewritten: DataFrame | None = None,
+        periods: Sequence[str] | None = (),
+        added: DataFrame | None = None,
+        may_delete: bool = False,
+    ) -> None:
+        """Make `rewritten` the contents of `periods`, or of all for None, and add `added`."""
+        if rewritten is not None:
+            materialize(schemas.conform(rewritten, self.schema), f"{staging}/rewritten")
+        if added is not None:
+            self._writer(added).parquet(f"{staging}/added")
+        self._files.write_text(f"{staging}/{_PENDING}", json.dumps(periods))
+        self._publish(staging, periods, may_delete)
+
+    def _publish(self, staging: str, periods: Sequence[str] | None, may_delete: bool) -> None:
+        if periods is None or periods:
+            rows = self._rewritten_rows(staging)
+            scope = "static" if periods is None else "dynamic"
+            writer = self._writer(rows).option("partitionOverwriteMode", scope)
+            writer.parquet(self.path, "overwrite")
             # A dynamic overwrite passes over partitions that have lost all their rows.
-            for period in sorted(set(periods) - set(self._periods_of(rows))):
+            emptied = {*periods} - {*self._periods_of(rows)} if periods and may_delete else ()
+            for period in emptied:
                 rows.limit(0).write.parquet(f"{self.path}/{self._period}={period}", "overwrite")
+        for partition in self._visible_names(f"{staging}/added"):
+            for name in self._visible_names(f"{staging}/added/{partition}"):
+                file = f"{partition}/{name}"
+                self._files.move(f"{staging}/added/{file}", f"{self.path}/{file}")
         self._files.move(f"{staging}/{_PENDING}", f"{staging}/{_PUBLISHED}")
 
     def _pending(self) -> list[tuple[str, list[str] | None]]:
-        """The staging folders of unfinished writes, with the partitions that they replace."""
+        """The staging folders of unfinished writes, with the partitions that they rewrite."""
         parent, name = self.path.rsplit("/", 1)
-        folders = [
-            f"{parent}/{sibling}"
-            for sibling in self._files.names(f"{parent}/")
-            if sibling.startswith(f"{name}.staging-")
-        ]
+        markers = self._files.matching(parent, f"{name}.staging-", _PENDING)
         return [
-            (folder, json.loads(self._files.read_text(f"{folder}/{_PENDING}")))
-            for folder in folders
-            if self._files.exists(f"{folder}/{_PENDING}")
+            (marker.removesuffix(f"/{_PENDING}"), json.loads(self._files.read_text(marker)))
+            for marker in markers
         ]
 
     def _scan(self) -> DataFrame:
@@ -224,20 +256,26 @@ class ParquetTable:
         if not self._files.exists(self.path):
             rows = self._with_period(schemas.no_rows(self.spark, self.schema))
         elif self._is_partitioned():
-            columns = StructType([*self.schema, StructField(self._period, schemas.STRING)])
-            rows = self.spark.read.schema(columns).parquet(self.path)
+            rows = self._partitioned_rows(self.path)
         else:
             rows = self._with_period(self.spark.read.schema(self.schema).parquet(self.path))
         for staging, periods in self._pending():
-            replaced = F.lit(True) if periods is None else F.col(self._period).isin(periods)
-            rows = rows.where(~replaced).unionByName(self._with_period(self._staged_rows(staging)))
+            if periods is None or periods:
+                kept = rows.where(~F.col(self._period).isin(periods) if periods else F.lit(False))
+                rows = kept.unionByName(self._with_period(self._rewritten_rows(staging)))
+            if self._visible_names(f"{staging}/added"):
+                rows = rows.unionByName(self._partitioned_rows(f"{staging}/added"))
         return rows
 
     def _read_periods(self, periods: list[str]) -> DataFrame:
         return self._scan().where(F.col(self._period).isin(periods)).drop(self._period)
 
-    def _staged_rows(self, staging: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
+    def _partitioned_rows(self, folder: str) -> DataFrame:
+        columns = StructType([*self.schema, StructField(self._period, schemas.STRING)])
+        return self.spark.read.schema(columns).parquet(folder)
+
+    def _rewritten_rows(self, staging: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{staging}/rewritten")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = schemas.conform(rows, self.schema)
@@ -252,11 +290,10 @@ class ParquetTable:
         )
 
     def _periods_of(self, rows: DataFrame) -> list[str]:
-        periods = self._with_period(rows).select(self._period).distinct()
-        return sorted(row[0] for row in periods.collect())
+        return sorted(row[0] for row in rows.select(self._row_period).distinct().collect())
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._period, self._period_of(self._time_column or 0))
+        return rows.withColumn(self._period, self._row_period)
 
     def _period_of(self, time: clock.Time) -> Column:
         bounded = F.least(F.greatest(clock.millis(time), F.lit(_FIRST_TIME)), F.lit(_LAST_TIME))
@@ -275,9 +312,8 @@ class ParquetTable:
 
     def _is_partitioned(self) -> bool:
         """False for plain Parquet files, which the first write lays out in partitions."""
-        names = self._visible_names(self.path)
         return self._time_column is not None and all(
-            name.startswith(f"{self._period}=") for name in names
+            name.startswith(f"{self._period}=") for name in self._visible_names(self.path)
         )
 
     def _visible_names(self, folder: str) -> list[str]:

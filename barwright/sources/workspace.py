@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.sources.files import Files
 
+# A short-lived copy is not worth the time that building dictionaries of its numbers takes.
+QUICK_ENCODING = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#symbol": "true"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -55,7 +58,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     path = path or work_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**QUICK_ENCODING).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ BREAKOUT_ALERTS = schema_of(
 # Load times are microseconds here, and this one stands for "in an earlier batch" or "none".
 _NO_TIME = np.iinfo(np.int64).min
 _GAP_EVENTS = schema_of(symbol=STRING, start_time=LONG, end_time=LONG, raised=LONG, resolved=LONG)
+_RECORD_COLUMNS = ("update_id", "session_start", "high_price", "low_price", "threshold")
 
 
 def gap_alerts_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -137,11 +139,11 @@ def emit_breakout_alerts(
         .join(thresholds, "symbol")
         .where("session_start > since AND (until IS NULL OR session_start <= until)")
         .drop("since", "until")
-        .groupBy("symbol", "session_start")
+        .groupBy("symbol")
         .applyInPandasWithState(
-            _first_breakout,
+            _first_breakouts,
             BREAKOUT_ALERTS,
-            "high double, low double, alerted boolean",
+            "starts array<long>, highs array<double>, lows array<double>, alerted array<boolean>",
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -159,20 +161,21 @@ def _record_setters(updates: pd.DataFrame) -> pd.DataFrame:
     return reached.drop_duplicates(["symbol", "session_start", "high_price", "low_price"])
 
 
-def _first_breakout(
+def _first_breakouts(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    updates = pd.concat(batches)
-    high, low, alerted = state.get if state.exists else (-np.inf, np.inf, False)
-    if alerted:
-        return
-    order = updates["update_id"].to_numpy().argsort()
-    highs = np.maximum.accumulate(updates["high_price"].to_numpy()[order].clip(min=high))
-    lows = np.minimum.accumulate(updates["low_price"].to_numpy()[order].clip(max=low))
-    ranges, threshold = highs - lows, updates["threshold"].iat[0]
-    passed = ranges - threshold > RELATIVE_TOLERANCE * np.maximum(abs(ranges), abs(threshold))
-    state.update((float(highs[-1]), float(lows[-1]), bool(passed.any())))
-    if passed.any():
-        first = passed.argmax()
-        alert = (*key, updates["update_id"].iat[order[first]], ranges[first], threshold)
-        yield pd.DataFrame([alert], columns=BREAKOUT_ALERTS.names)
+    """The alerts that one batch of a symbol's record setters raises."""
+    sessions = {start: tuple(rest) for start, *rest in zip(*state.get)} if state.exists else {}
+    records = (zip(*(batch[name].tolist() for name in _RECORD_COLUMNS)) for batch in batches)
+    alerts = []
+    for update_id, start, new_high, new_low, threshold in sorted(itertools.chain(*records)):
+        high, low, alerted = sessions.get(start, (-np.inf, np.inf, False))
+        high, low = max(high, new_high), min(low, new_low)
+        width = high - low
+        if not alerted and width - threshold > RELATIVE_TOLERANCE * max(abs(width), abs(threshold)):
+            alerts.append((key[0], start, update_id, width, threshold))
+            alerted = True
+        sessions[start] = high, low, alerted
+    state.update((list(sessions), *map(list, zip(*sessions.values()))))
+    if alerts:
+        yield pd.DataFrame(alerts, columns=BREAKOUT_ALERTS.names)

@@ -10,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from barwright.sources.files import Files
-from barwright.sources.workspace import scratch_folder
+from barwright.sources.workspace import QUICK_ENCODING, scratch_folder
 
 # A streaming job: it takes its input stream and returns the writer of its output.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+# How many arrivals a replay looks at to place the cuts between its deliveries.
+_CUT_SAMPLE = 256
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
@@ -50,11 +53,12 @@ def replay(rows: DataFrame, arrival: Column, job: StreamJob, batches: int = 3) -
     """
     spark = rows.sparkSession
     files = Files(spark)
-    fractions = [step / batches for step in range(1, batches)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
+    sample = sorted(row[0] for row in rows.select(arrival).orderBy(F.rand(0)).take(_CUT_SAMPLE))
+    cuts = [sample[len(sample) * step // batches] for step in range(1, batches) if sample]
     delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     with scratch_folder(spark, "replay") as scratch:
-        rows.withColumn("delivery", delivery).write.parquet(f"{scratch}/waiting", partitionBy="delivery")
+        deliveries = rows.withColumn("delivery", delivery).write.options(**QUICK_ENCODING)
+        deliveries.parquet(f"{scratch}/waiting", partitionBy="delivery")
         for number in range(batches):
             if files.exists(waiting := f"{scratch}/waiting/delivery={number}"):
                 files.move(waiting, f"{scratch}/inbox/{number}")
