@@ -102,10 +102,12 @@ def linked_groups(
             symbols = np.concatenate([pair.left, pair.right])
             links = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
             if links.any():
-                peers = _least_connected(symbols[links > 0], linked[linked.any(1)][:, linked.any(0)])
-                yield pd.DataFrame({"symbol": symbols[links > 0], "peer": peers, "links": links[links > 0]})
+                symbols, links = symbols[links > 0], links[links > 0]
+                peers = _least_connected(symbols, linked[np.ix_(linked.any(1), linked.any(0))])
+                yield pd.DataFrame({"symbol": symbols, "peer": peers, "links": links})
 
-    moves = sound_bars(bars).selectExpr(*BAR_KEY, "(close_price - open_price) / open_price AS value")
+    move = "(close_price - open_price) / open_price AS value"
+    moves = sound_bars(bars).selectExpr(*BAR_KEY, move)
     tiled = _tiled(moves, instruments, HOUR, tile_symbols)
     local = materialize(tiled.mapInPandas(condensed, "symbol string, peer string, links long"))
     roots = component_roots(local.select("symbol", "peer")).toDF("symbol", "group_symbol")
@@ -147,7 +149,8 @@ def _tiled(series: DataFrame, instruments: DataFrame, step: int, tile_symbols: i
 def _correlate(batches: Iterator[pd.DataFrame]) -> Iterator[_TilePair]:
     """The statistics of every tile pair in a task's sorted rows."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
-    for (sector, *tiles), pair_rows in itertools.groupby(rows, attrgetter("sector", "left", "right")):
+    tile_pairs = itertools.groupby(rows, attrgetter("sector", "left", "right"))
+    for (sector, *tiles), pair_rows in tile_pairs:
         names: dict[tuple[int, int], str] = {}
         centres: dict[str, float] = {}
         sums = 0

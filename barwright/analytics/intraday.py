@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.quantiles import quantile_position, sorted_tail
+from barwright.functions.quantiles import quantile_of, quantile_position, sorted_tail
 from barwright.operators.bars import sound_bars, whole_hour_bars, without_nan
 from barwright.operators.partitioning import spread
 from barwright.operators.rolling import previous_values
@@ -48,11 +48,15 @@ def _session_so_far() -> WindowSpec:
     return within.rowsBetween(Window.unboundedPreceding, 0)
 
 
+def _over(aggregates: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    return {name: aggregate.over(window) for name, aggregate in aggregates.items()}
+
+
 def trailing_day(bars: DataFrame) -> DataFrame:
     """For every bar, the prices, move and range of the 24 hours that end with it."""
     day = Window.partitionBy("symbol", "block").orderBy("open_time").rangeBetween(1 - DAY, 0)
     aggregates = price_aggregates() | {"bars": F.count("*")}
-    windows = _in_blocks(bars).withColumns({n: column.over(day) for n, column in aggregates.items()})
+    windows = _in_blocks(bars).withColumns(_over(aggregates, day))
     own = with_move_and_range(windows.where("open_time >= block"))
     return own.select(*BAR_KEY, *PRICES, *METRIC_PREFIXES, "bars")
 
@@ -104,7 +108,7 @@ def running_statistics(
     running = (
         without_nan(bars)
         .withColumn("session_start", clock.session_start("open_time", rules))
-        .withColumns({n: column.over(_session_so_far()) for n, column in price_aggregates().items()})
+        .withColumns(_over(price_aggregates(), _session_so_far()))
         .dropna(subset=list(PRICES))
     )
     return (
@@ -135,9 +139,11 @@ def compare_opening_hours(bars: DataFrame, rules: SessionRules = DEFAULT_RULES)
             F.count("*").alias("sessions"),
             F.avg("volatility").alias("mean_volatility"),
             F.avg("range").alias("mean_range"),
-            F.median("range").alias("median_range"),
-            F.max("range").alias("max_range"),
+            F.sort_array(F.collect_list("range")).alias("daily_ranges"),
         )
+        .withColumn("median_range", quantile_of("daily_ranges", 0.5))
+        .withColumn("max_range", F.array_max("daily_ranges"))
+        .drop("daily_ranges")
     )
 
 

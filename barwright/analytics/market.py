@@ -123,5 +123,6 @@ def monthly_report(sessions: DataFrame, instruments: DataFrame) -> DataFrame:
         )
         .join(exact_percentiles(values, group, "value", fractions), group)
     )
-    columns = [*group, "sessions", "symbols", "total / sessions AS mean_value", *fractions, "max_value"]
+    mean = "total / sessions AS mean_value"
+    columns = [*group, "sessions", "symbols", mean, *fractions, "max_value"]
     return per_symbol.selectExpr(*columns).unionByName(pooled.selectExpr(*columns))

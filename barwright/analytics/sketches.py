@@ -126,7 +126,7 @@ def load_delays(bars: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFra
     delay = F.expr(f"(unix_micros(loaded_at) - (open_time + {HOUR}) * 1000) / 1e6")
     percentiles = (50, 90, 99)
     days = (
-        bars.select(clock.session_start("open_time", rules).alias("session_start"), delay.alias("delay"))
+        bars.withColumns({"session_start": clock.session_start("open_time", rules), "delay": delay})
         .groupBy("session_start")
         .agg(
             F.count("*").alias("bars"),

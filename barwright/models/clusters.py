@@ -85,7 +85,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> Clustering:
         return batch.assign(cluster_id=assigned, distance=distance)
 
     placed = profiles.mapInPandas(
-        lambda batches: map(place, batches), f"{profiles.schema.toDDL()}, cluster_id int, distance double"
+        lambda batches: map(place, batches),
+        f"{profiles.schema.toDDL()}, cluster_id int, distance double",
     )
     mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)))
     summary = placed.groupBy("cluster_id").agg(

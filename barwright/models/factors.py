@@ -14,10 +14,10 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.quantiles import mean_of
+from barwright.operators.partitioning import spread
 from barwright.operators.series import pack_series, sum_in_tasks
 from barwright.operators.sessions import log_ranges
 from barwright.schemas import DOUBLE, INT, LONG, no_rows, schema_of
@@ -39,14 +39,15 @@ def shared_factors(sessions: DataFrame, count: int = 3, min_sessions: int = 30)
     session. A factor that explains nothing is left out.
     """
     spark = sessions.sparkSession
-    series = (
-        pack_series(log_ranges(sessions), "open_time", "log_range")
-        .where(F.size("open_time") >= min_sessions)
-        # Measuring from the first value leaves a constant series with exact zeros.
-        .withColumn("shifted", F.expr("transform(log_range, x -> x - log_range[0])"))
-        .withColumn("level", mean_of("shifted"))
-        .selectExpr("open_time", "transform(shifted, x -> x - level) AS deviation")
+    history = Window.partitionBy("symbol")
+    deviations = (
+        spread(log_ranges(sessions), "symbol")
+        # Measuring from the least value first leaves a constant series with exact zeros.
+        .withColumn("shifted", F.col("log_range") - F.min("log_range").over(history))
+        .withColumn("deviation", F.col("shifted") - F.avg("shifted").over(history))
     )
+    series = pack_series(deviations, "open_time", "deviation")
+    series = series.where(F.size("open_time") >= min_sessions).drop("symbol")
     with scratch_folder(spark, "factors") as scratch:
         series = materialize(series, f"{scratch}/series")
         columns = (

@@ -41,7 +41,16 @@ BAND_FRACTIONS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _FLOOR = 0.05
 _MAX_SCORE = 20.0
 
-_HISTORY_FEATURES = ("last_1", "last_3", "last_7", "typical", "hourly", "closing", "weekend", "rested")
+_HISTORY_FEATURES = (
+    "last_1",
+    "last_3",
+    "last_7",
+    "typical",
+    "hourly",
+    "closing",
+    "weekend",
+    "rested",
+)
 _EARLY_FEATURES = ("early_gap", "early_hourly", "early_bars", "hurdle")
 
 
@@ -96,8 +105,8 @@ def forecast_bands(
     score = _fit_range_model(training)
     errors = training.select(F.lit(0).alias("model"), (F.col("target") - score).alias("error"))
     shifts = exact_percentiles(errors, ["model"], "error", BAND_FRACTIONS).first()
-    rolling = {name: quantile_of("ordered", p, HISTORY_SESSIONS) for name, p in BAND_FRACTIONS.items()}
-    learned = {name: _as_range(score + shifts[name]) for name in BAND_FRACTIONS} if shifts else rolling
+    rolling = {name: quantile_of("ordered", p) for name, p in BAND_FRACTIONS.items()}
+    learned = {name: _as_range(score + shifts[name]) for name in rolling} if shifts else rolling
 
     def judged(bands: dict[str, Column], prefix: str) -> list[Column]:
         actual = F.col("actual")
@@ -107,7 +116,8 @@ def forecast_bands(
         return [F.avg(covered).alias(f"{prefix}coverage"), F.sum(loss).alias(f"{prefix}loss")]
 
     testing = hold_out.testing(cases)
-    scores = testing.agg(F.count("*").alias("cases"), *judged(learned, ""), *judged(rolling, "baseline_"))
+    measures = [*judged(learned, ""), *judged(rolling, "baseline_")]
+    scores = testing.agg(F.count("*").alias("cases"), *measures)
     predictions = testing.withColumns(learned).select(*BAR_KEY, "actual", *learned)
     return _reported("Band forecast", predictions, scores.first().asDict())
 
@@ -235,7 +245,8 @@ def _fit(learner: Estimator, training: DataFrame, label: Column, features: Seque
     vectors = array_to_vector(F.array(*features)).alias("features")
     model = learner.fit(training.select(vectors, label.alias("label")))
     intercept = min(max(model.intercept, -_MAX_SCORE), _MAX_SCORE)
-    terms = (f"{weight:.8f}D * {name}" for weight, name in zip(model.coefficients.toArray(), features))
+    weights = zip(model.coefficients.toArray(), features)
+    terms = (f"{weight:.8f}D * {name}" for weight, name in weights)
     score = " + ".join([f"{intercept:.8f}D", *terms])
     return F.expr(f"least(greatest({score}, {-_MAX_SCORE}D), {_MAX_SCORE}D)")
 

@@ -61,7 +61,8 @@ def fit_garch(bars: DataFrame, min_bars: int = 500, piece_bars: int = PIECE_BARS
     fits = series.select("symbol", "square").mapInPandas(_fit_whole_series, _FITS)
     if long.isEmpty():
         return fits
-    return fits.unionByName(_fit_in_pieces(moves.join(long, "symbol", "left_semi"), long, piece_bars))
+    long_moves = moves.join(long, "symbol", "left_semi")
+    return fits.unionByName(_fit_in_pieces(long_moves, long, piece_bars))
 
 
 def _fit_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,17 +81,19 @@ def _fit_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def _fit_in_pieces(moves: DataFrame, symbols: DataFrame, piece_bars: int) -> DataFrame:
-    readers = f"sequence((bar_no - 1) div {piece_bars}, (bar_no - 1 + {_WARM_UP_BARS}) div {piece_bars})"
+    own, last = (f"(bar_no - 1 + {ahead}) div {piece_bars}" for ahead in (0, _WARM_UP_BARS))
+    readers = f"sequence({own}, {last})"
     copies = (
         number_rows(moves, ["symbol"], ["open_time"], "bar_no")
         .withColumn("piece", F.explode(F.expr(readers)))
         .join(symbols, "symbol")
         .where(F.col("piece") * piece_bars < F.col("bars"))
     )
-    pieces = materialize(pack_series(copies, "bar_no", "square", keys=["symbol", "piece"]).drop("bar_no"))
+    piece_key = ["symbol", "piece"]
+    pieces = materialize(pack_series(copies, "bar_no", "square", keys=piece_key).drop("bar_no"))
     best = symbols.withColumns({"alpha": F.lit(0.0), "beta": F.lit(0.0)})
     for step in range(_SEARCH_STEPS):
-        scores = _score_pieces(spread(pieces.join(best, "symbol"), "symbol", "piece"), step, piece_bars)
+        scores = _score_pieces(spread(pieces.join(best, "symbol"), *piece_key), step, piece_bars)
         totals = scores.groupBy(*_FITS.names[:5]).agg(
             F.sum("loss").alias("loss"), F.max_by("next_variance", "piece").alias("next_variance")
         )
@@ -107,7 +110,8 @@ def _score_pieces(pieces: DataFrame, step: int, piece_bars: int) -> DataFrame:
             alphas, betas = _proposals(step, row.alpha, row.beta)
             warm_up = min(_WARM_UP_BARS, row.piece * piece_bars)
             losses, next_variances = _score(row.square, warm_up, row.mean_square, alphas, betas)
-            fit = (row.symbol, row.bars, row.mean_square, alphas, betas, losses / row.bars, next_variances)
+            shares = losses / row.bars
+            fit = (row.symbol, row.bars, row.mean_square, alphas, betas, shares, next_variances)
             yield pd.DataFrame(dict(zip(_FITS.names, fit), piece=row.piece))
 
     return pieces.mapInPandas(score, f"{_FITS.toDDL()}, piece long")

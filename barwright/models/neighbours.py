@@ -54,7 +54,8 @@ class CellTree:
         """The cell of each point."""
         nodes = np.ones(len(points), dtype=np.int64)
         for _ in range(self.depth):
-            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
+            above = points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes]
+            nodes = 2 * nodes + above
         return nodes
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
@@ -98,12 +99,13 @@ def nearest_neighbours(
     @F.pandas_udf("array<long>")
     def cells_in_reach(vectors: pd.Series, radii: pd.Series) -> pd.Series:
         points, limits = np.stack(vectors), radii.to_numpy()
-        chunks = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(points), _QUERIES_AT_ONCE))
-        return pd.Series([c for chunk in chunks for c in tree.cells_within(points[chunk], limits[chunk])])
+        parts = (tree.cells_within(points[chunk], limits[chunk]) for chunk in _chunks(len(points)))
+        return pd.Series([cells for part in parts for cells in part])
 
     # No cut can part equal vectors, so a crowded cell is hashed into shards.
     located = materialize(candidates.withColumn("cell", own_cell("vector")))
-    shards = located.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_candidates)).alias("shards"))
+    shard_count = F.ceil(F.count("*") / (2 * cell_candidates))
+    shards = located.groupBy("cell").agg(shard_count.alias("shards"))
     sharded = located.join(shards, "cell").withColumn(
         "shard", F.pmod(F.xxhash64("symbol", "payload"), "shards")
     )
@@ -151,7 +153,8 @@ def _search(candidates: DataFrame, probes: DataFrame, count: int) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, parts = None, []
         for batch in batches:
-            for (*shard, is_probe), part in batch.groupby(["cell", "shard", "is_probe"], sort=False):
+            runs = batch.groupby(["cell", "shard", "is_probe"], sort=False)
+            for (*shard, is_probe), part in runs:
                 if shard != held:
                     held, parts = shard, []
                 if not is_probe:
@@ -164,13 +167,18 @@ def _search(candidates: DataFrame, probes: DataFrame, count: int) -> DataFrame:
         probes.select(*columns, "radius", F.lit(True).alias("is_probe")), allowMissingColumns=True
     )
     payload = candidates.schema["payload"].dataType.simpleString()
+    matches = f"symbol string, match_symbol string, payload {payload}, distance double"
     return (
         spread(rows, "cell", "shard")
         .sortWithinPartitions("cell", "shard", "is_probe")
-        .mapInPandas(search, f"symbol string, match_symbol string, payload {payload}, distance double")
+        .mapInPandas(search, matches)
     )
 
 
+def _chunks(queries: int) -> Iterator[slice]:
+    return (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, queries, _QUERIES_AT_ONCE))
+
+
 def _best_matches(shard: pd.DataFrame, probes: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
     points, asked = np.stack(shard["vector"]), np.stack(probes["vector"])
     owners, _ = pd.factorize(pd.concat([shard["symbol"], probes["symbol"]]))
@@ -178,8 +186,7 @@ def _best_matches(shard: pd.DataFrame, probes: pd.DataFrame, count: int) -> Iter
     half_norms = (points**2).sum(axis=1) / 2
     kept = min(count, len(points))
     best = []
-    for start in range(0, len(asked), _QUERIES_AT_ONCE):
-        chunk = slice(start, start + _QUERIES_AT_ONCE)
+    for chunk in _chunks(len(asked)):
         # This ranks a query's candidates as their distance does, in one matrix product.
         scores = half_norms - asked[chunk] @ points.T
         scores[asker[chunk, None] == point_owners] = np.inf

@@ -33,7 +33,9 @@ def symbol_extents(rows: DataFrame) -> DataFrame:
     )
 
 
-def audit_histories(ranges: DataFrame, extents: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+def audit_histories(
+    ranges: DataFrame, extents: DataFrame, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
     """Judge each symbol's stored extent against its expected range.
 
     The verdict is the first that applies: "empty"; "wrong_start" if the first bar is not on

@@ -27,7 +27,9 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node points to one root, and no root points anywhere."""
     roles = edges.selectExpr("stack(2, node, true, root, false) AS (name, points)")
-    uses = roles.groupBy("name").agg(F.count("*").alias("uses"), F.bool_or("points").alias("points"))
+    uses = roles.groupBy("name").agg(
+        F.count("*").alias("uses"), F.bool_or("points").alias("points")
+    )
     return uses.where("points AND uses > 1").isEmpty()
 
 

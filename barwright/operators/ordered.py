@@ -25,6 +25,9 @@ DEFAULT_HOT_ROWS = 200_000
 MAX_HOT_GROUPS = 4_096
 MAX_SLICES = 1_024
 
+# A group that is only just hot is cut into this many slices.
+_SLICES_PER_LIMIT = 8
+
 # An aggregate function that can be applied again to its own results (sum, min or max), and
 # the value to apply it to.
 Aggregate = tuple[Callable[[Column | str], Column], Column]
@@ -73,6 +76,7 @@ class SlicedOrdering(Ordering):
         self.window = Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
         self._cuts = cuts
         self._slices = slices
+        self._is_first_step = True
 
     def running(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         # Each slice is preceded by one seed row that holds the aggregates of earlier slices.
@@ -87,7 +91,9 @@ class SlicedOrdering(Ordering):
         totals = sliced.groupBy(*self.keys, "slice").agg(
             *(apply(value).alias(name) for name, (apply, value) in seeded.items())
         )
-        carried = {f"{name}_input": apply(name).over(earlier) for name, (apply, _) in seeded.items()}
+        carried = {
+            f"{name}_input": apply(name).over(earlier) for name, (apply, _) in seeded.items()
+        }
         seeds = totals.withColumns(carried).drop(*seeded)
         return self._own_rows(super().running(self._with_context(sliced, seeds), **seeded)).drop(
             *inputs
@@ -124,8 +130,11 @@ class SlicedOrdering(Ordering):
             return F.when(passed, found + stride).otherwise(found)
 
         located = rows.join(F.broadcast(self._cuts), self.keys)
-        slice_no = F.aggregate(strides, F.lit(0), advance)
-        return materialize(located.withColumn("slice", slice_no).drop("cuts"))
+        sliced = located.withColumn("slice", F.aggregate(strides, F.lit(0), advance)).drop("cuts")
+        # A step reads its input more than once. That is cheap for a scan, but it would
+        # multiply the work of all earlier steps.
+        is_first_step, self._is_first_step = self._is_first_step, False
+        return sliced if is_first_step else materialize(sliced)
 
     def _edge_copies(
         self, sliced: DataFrame, reach: int, direction: Callable[[str], Column]
@@ -170,13 +179,13 @@ def over_ordered_groups(
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     hot = sizes.where(F.col("group_rows") > hot_rows).orderBy(F.desc("group_rows"))
-    largest = hot.limit(MAX_HOT_GROUPS).collect()
-    if not largest:
+    largest = hot.limit(MAX_HOT_GROUPS).toArrow()
+    if not largest.num_rows:
         return compute(rows, Ordering(keys, order))
 
-    wanted = 8 * largest[0]["group_rows"] / hot_rows
+    wanted = _SLICES_PER_LIMIT * largest["group_rows"][0].as_py() / hot_rows
     slices = min(MAX_SLICES, 2 ** math.ceil(math.log2(wanted)))
-    hot_keys = F.broadcast(spark.createDataFrame(largest, sizes.schema))
+    hot_keys = F.broadcast(spark.createDataFrame(largest))
     hot_groups = rows.join(hot_keys, keys, "left_semi")
     fractions = F.expr(f"array({', '.join(f'{k / slices!r}D' for k in range(1, slices))})")
     cuts = F.percentile_approx(order[0], fractions, 10 * slices).alias("cuts")

@@ -35,7 +35,7 @@ def validate_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         "missing_key": F.expr("symbol IS NULL OR open_time IS NULL"),
         "unknown_symbol": F.expr("symbol IS NOT NULL AND listed IS NULL"),
         "off_hour": ~clock.is_whole_hour("open_time"),
-        "bad_close_time": F.col("close_time") != F.col("open_time") + (HOUR - 1),
+        "bad_close_time": F.col("close_time") != F.try_add("open_time", F.lit(HOUR - 1)),
         "missing_price": functools.reduce(operator.or_, map(F.isnull, prices)),
         "non_positive_price": F.least(*prices) <= 0,
         "price_order": (high < F.greatest(*prices)) | (low > F.least(*prices)),

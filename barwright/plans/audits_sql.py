@@ -2,26 +2,36 @@
 
 from barwright.plans import shared_sql as sql
 
-_EXPECTED = f"(SELECT *, unnest(generate_series(first_hour, last_hour, {sql.HOUR})) AS open_time FROM {sql.RANGES})"
+_EXPECTED = f"""(
+    SELECT *, unnest(generate_series(first_hour, last_hour, {sql.HOUR})) AS open_time
+    FROM {sql.RANGES}
+)"""
 _MISSING = f"(FROM {_EXPECTED} ANTI JOIN hourly_bars USING (symbol, open_time))"
-_MISSING_BY_GAP = f"(SELECT *, open_time - {sql.HOUR} * row_number() OVER ({sql.BY_SYMBOL}) AS gap FROM {_MISSING})"
+_MISSING_BY_GAP = f"""(
+    SELECT *, open_time - {sql.HOUR} * row_number() OVER ({sql.BY_SYMBOL}) AS gap FROM {_MISSING}
+)"""
 _WHOLE_HOURS = f"(FROM {sql.BARS} WHERE open_time % {sql.HOUR} = 0)"
 _ACTIVE_HOURS = f"""(
     SELECT symbol, unnest(generate_series(min(open_time), max(open_time), {sql.HOUR})) AS open_time
     FROM {_WHOLE_HOURS} GROUP BY symbol
 )"""
 
-INTEGRITY_AUDIT = f"SELECT symbol, min_ts, max_ts, total_rows, expected_rows, verdict FROM {sql.AUDIT}"
+INTEGRITY_AUDIT = f"""
+SELECT symbol, min_ts, max_ts, total_rows, expected_rows, verdict FROM {sql.AUDIT}
+"""
 
 BACKFILL_RANGE = f"""
 SELECT symbol,
-    CASE WHEN load_from > last_hour THEN 'up_to_date' WHEN verdict = 'ok' THEN 'delta' ELSE 'full' END AS load_mode,
+    CASE WHEN load_from > last_hour THEN 'up_to_date' WHEN verdict = 'ok' THEN 'delta'
+        ELSE 'full' END AS load_mode,
     load_from AS start_time, last_hour AS end_time,
     len(generate_series(load_from, last_hour, {sql.HOUR})) AS hours_to_load
 FROM {sql.LOAD_PLAN}
 """
 
-MISSING_BARS = f"SELECT symbol, open_time AS missing_ms, epoch_ms(open_time) AS missing_time FROM {_MISSING}"
+MISSING_BARS = f"""
+SELECT symbol, open_time AS missing_ms, epoch_ms(open_time) AS missing_time FROM {_MISSING}
+"""
 
 GAP_SUMMARY = f"""
 SELECT symbol, len(generate_series(first_hour, last_hour, {sql.HOUR})) AS expected_hours,
@@ -42,7 +52,8 @@ SELECT symbol, min(open_time) AS start_time, max(open_time) AS end_time, count(*
         ELSE 'inner' END AS kind,
     count(spare) AS repairable_hours
 FROM {_MISSING_BY_GAP}
-LEFT JOIN (SELECT DISTINCT symbol, open_time, true AS spare FROM {sql.PAGE_BARS}) USING (symbol, open_time)
+LEFT JOIN (SELECT DISTINCT symbol, open_time, true AS spare FROM {sql.PAGE_BARS})
+    USING (symbol, open_time)
 GROUP BY symbol, gap, first_hour, last_hour
 """
 
@@ -90,7 +101,8 @@ SESSION_COMPLETENESS = f"""
 WITH placed AS (SELECT *, {sql.SESSION} AS session_start FROM {sql.BARS})
 SELECT symbol, session_start, count(open_time) AS bars,
     count(*) FILTER (open_time % {sql.HOUR} = 0 AND {sql.HAS_PRICES}) AS good_hours,
-    count(*) FILTER (epoch_us(loaded_at) > (session_start + {sql.DAY} + 300000) * 1000) AS late_bars,
+    count(*) FILTER (epoch_us(loaded_at) > (session_start + {sql.DAY} + 300000) * 1000)
+        AS late_bars,
     CASE WHEN bars = 0 THEN 'empty'
         WHEN 0 IN (count(open_price), count(high_price), count(low_price), count(close_price))
             THEN 'dropped'
@@ -125,7 +137,8 @@ _SAME_PRICES = " AND ".join(
 
 FEED_STORE_RECONCILE = f"""
 SELECT symbol, {sql.SESSION} AS session_start,
-    count(*) FILTER (state = 'same') AS same_bars, count(*) FILTER (state = 'other') AS different_bars,
+    count(*) FILTER (state = 'same') AS same_bars,
+    count(*) FILTER (state = 'other') AS different_bars,
     count(*) FILTER (state = 'feed') AS feed_only, count(*) FILTER (state = 'store') AS store_only
 FROM (
     SELECT symbol, open_time,
@@ -145,7 +158,8 @@ NUMERIC_COERCE = f"""
 SELECT symbol, cell.field_name AS field_name, count(*) AS cells,
     count(*) FILTER (cell.raw IS NULL) AS null_cells,
     count(*) FILTER (cell.raw IS NOT NULL AND NOT cell.parsed) AS failed_cells,
-    count(DISTINCT (fetch_id, page_no)) FILTER (cell.raw IS NOT NULL AND NOT cell.parsed) AS failed_pages
+    count(DISTINCT (fetch_id, page_no)) FILTER (cell.raw IS NOT NULL AND NOT cell.parsed)
+        AS failed_pages
 FROM (SELECT symbol, fetch_id, page_no, unnest([{_CELLS}]) AS cell FROM {sql.PAGE_ROWS})
 GROUP BY ALL
 """
@@ -155,7 +169,8 @@ WITH page_bars AS {sql.PAGE_BARS}, fetches AS (
     SELECT fetch_id, symbol, count(*) AS page_count,
         count(*) FILTER (body_rows IS NULL) AS failed_pages,
         count(*) FILTER (len(body_rows) = 0) AS empty_pages,
-        arg_max(coalesce(newest + {sql.HOUR}, start_time + 1000 * {sql.HOUR}) > end_time, page_no) AS reached
+        arg_max(coalesce(newest + {sql.HOUR}, start_time + 1000 * {sql.HOUR}) > end_time, page_no)
+            AS reached
     FROM {sql.PAGES} LEFT JOIN (
         SELECT fetch_id, page_no, max(open_time)::HUGEINT AS newest FROM page_bars GROUP BY ALL
     ) USING (fetch_id, page_no)
@@ -163,7 +178,8 @@ WITH page_bars AS {sql.PAGE_BARS}, fetches AS (
 )
 SELECT fetch_id, symbol, page_count, failed_pages, empty_pages, count(open_time) AS bars,
     count(open_time) - count(DISTINCT open_time) AS repeated_bars,
-    CASE WHEN failed_pages > 0 THEN 'failed' WHEN reached THEN 'complete' ELSE 'short' END AS outcome
+    CASE WHEN failed_pages > 0 THEN 'failed' WHEN reached THEN 'complete'
+        ELSE 'short' END AS outcome
 FROM fetches LEFT JOIN page_bars USING (fetch_id, symbol)
 GROUP BY ALL
 """

@@ -17,7 +17,8 @@ WHERE open_time BETWEEN first_hour AND last_hour AND (open_time - first_hour) %
 """
 
 UPSERT_SINK = f"""
-SELECT {sql.BAR}, CASE WHEN NOT loaded THEN 'kept' WHEN known THEN 'updated' ELSE 'inserted' END AS action
+SELECT {sql.BAR},
+    CASE WHEN NOT loaded THEN 'kept' WHEN known THEN 'updated' ELSE 'inserted' END AS action
 FROM {sql.upserted(sql.latest(sql.FINISHED_UPDATES))}
 LEFT JOIN (SELECT symbol, open_time, true AS known FROM hourly_bars) USING (symbol, open_time)
 """
@@ -29,7 +30,8 @@ _MERGED_FIELDS += [f"t.{name}" for name in sql.FIELDS[5:]]
 
 KEYED_MERGE = f"""
 SELECT coalesce(s.symbol, t.symbol) AS symbol, {", ".join(_MERGED_FIELDS)},
-    CASE WHEN s.symbol IS NULL THEN 'target' WHEN t.symbol IS NULL THEN 'source' ELSE 'both' END AS origin
+    CASE WHEN s.symbol IS NULL THEN 'target' WHEN t.symbol IS NULL THEN 'source'
+        ELSE 'both' END AS origin
 FROM {sql.BARS} t FULL JOIN {sql.latest(sql.UPDATES)} s
     ON s.symbol = t.symbol AND s.open_time = t.open_time
 """
@@ -41,7 +43,8 @@ FROM {sql.BARS} WHERE open_time >= {sql.ms("2023-12-21 08:00:00")}
 
 DECODED_PAGES = f"""
 SELECT fetch_id, page_no, position, {sql.BAR},
-    row_number() OVER (PARTITION BY fetch_id, symbol, open_time ORDER BY page_no, position) = 1 AS is_first
+    row_number() OVER (PARTITION BY fetch_id, symbol, open_time ORDER BY page_no, position) = 1
+        AS is_first
 FROM {sql.PAGE_BARS}
 """
 
@@ -50,7 +53,8 @@ SELECT update_id, symbol, open_time, reasons = '' AS valid, reasons
 FROM (
     SELECT DISTINCT update_id, symbol, open_time, concat_ws(',',
         IF(symbol IS NULL OR open_time IS NULL, 'missing_key', NULL),
-        IF(symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM instruments), 'unknown_symbol', NULL),
+        IF(symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM instruments),
+            'unknown_symbol', NULL),
         IF(open_time % {sql.HOUR} <> 0, 'off_hour', NULL),
         IF(close_time <> open_time + 3599999, 'bad_close_time', NULL),
         IF({sql.HAS_PRICES}, NULL, 'missing_price'),
@@ -77,7 +81,8 @@ WITH marked AS (
     FROM marked
 ), versions AS (
     SELECT symbol, open_time, version_no, min(epoch_us(fetched_at)) // 1000 AS valid_from,
-        {sql.PRICES}, count(*) AS deliveries, bool_or(begins AND was_finished IS TRUE) AS is_correction
+        {sql.PRICES}, count(*) AS deliveries,
+        bool_or(begins AND was_finished IS TRUE) AS is_correction
     FROM numbered GROUP BY ALL
 )
 SELECT symbol, open_time, version_no, valid_from,
@@ -87,8 +92,10 @@ FROM versions
 """
 
 HISTORY_RETENTION = f"""
-SELECT symbol, count(*) FILTER (expired) AS archived_bars, count(*) FILTER (NOT expired) AS kept_bars,
-    min(open_time) FILTER (NOT expired) AS first_kept, max(open_time) FILTER (expired) AS last_archived
+SELECT symbol,
+    count(*) FILTER (expired) AS archived_bars, count(*) FILTER (NOT expired) AS kept_bars,
+    min(open_time) FILTER (NOT expired) AS first_kept,
+    max(open_time) FILTER (expired) AS last_archived
 FROM (
     SELECT *, (open_time < first_hour) IS TRUE AS expired
     FROM hourly_bars LEFT JOIN {sql.RANGES} USING (symbol)

@@ -38,7 +38,8 @@ GROUP BY request_id, days_asked
 
 LIVE_REQUESTS = f"""
 WITH asked AS (
-    SELECT *, {sql.period_start("clock_ms")} AS session_start FROM {_REQUESTS} WHERE endpoint = '/today'
+    SELECT *, {sql.period_start("clock_ms")} AS session_start
+    FROM {_REQUESTS} WHERE endpoint = '/today'
 ), shown AS (
     SELECT request_id, open_time, {sql.PRICES}
     FROM asked JOIN (SELECT *, {sql.SESSION} AS session_start FROM {sql.UPDATES})
@@ -92,7 +93,8 @@ FROM (
 ) running JOIN (
     SELECT symbol, open_time AS session_start,
         list(volatility) OVER earlier AS vol, list("range") OVER earlier AS ran
-    FROM {sql.SESSIONS} WINDOW earlier AS ({sql.BY_SYMBOL} ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING)
+    FROM {sql.SESSIONS}
+    WINDOW earlier AS ({sql.BY_SYMBOL} ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING)
 ) USING (symbol, session_start)
 """
 
@@ -148,10 +150,11 @@ GROUP BY symbol, period
 
 
 def _with_predecessors(metric: str, size: int = 30) -> str:
-    """The sessions that have `size` predecessors, with the metric as `y` and theirs as `earlier`."""
+    """The sessions with `size` predecessors, with the metric as `y` and theirs as `earlier`."""
     return f"""(
         SELECT *, '{metric}' AS metric, {size} AS window_size, "{metric}" AS y,
-            list("{metric}") OVER ({sql.BY_SYMBOL} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING) AS earlier
+            list("{metric}")
+                OVER ({sql.BY_SYMBOL} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING) AS earlier
         FROM {sql.SESSIONS} QUALIFY len(earlier) = {size}
     )"""
 
@@ -197,7 +200,8 @@ WITH regimes AS {_REGIMES}, cells AS (
     FROM regimes a JOIN regimes b ON a.symbol = b.symbol AND b.place - a.place IN (1, 5)
 )
 SELECT horizon, from_regime, to_regime, count(symbol) AS pairs,
-    count(symbol) / nullif(sum(count(symbol)) OVER (PARTITION BY horizon, from_regime), 0) AS probability
+    count(symbol) / nullif(sum(count(symbol)) OVER (PARTITION BY horizon, from_regime), 0)
+        AS probability
 FROM cells LEFT JOIN moves ON steps = horizon AND source = from_regime AND target = to_regime
 GROUP BY horizon, from_regime, to_regime
 """
@@ -264,7 +268,8 @@ MONTHLY_VOLATILITY_REPORT = " UNION ALL ".join(
     SELECT '{kind}' AS group_kind, {name} AS group_name,
         date_trunc('month', epoch_ms(open_time))::DATE AS month_start,
         count(*) AS sessions, count(DISTINCT symbol) AS symbols, avg(value) AS mean_value,
-        median(value) AS median_value, quantile_cont(value, 0.9) AS p90_value, max(value) AS max_value
+        median(value) AS median_value, quantile_cont(value, 0.9) AS p90_value,
+        max(value) AS max_value
     FROM {sql.RELATIVE_SESSIONS} LEFT JOIN instruments USING (symbol)
     WHERE {name} IS NOT NULL GROUP BY ALL
     """
@@ -279,7 +284,8 @@ def _sector_pairs(series: str, min_common: int) -> str:
         SELECT sector, symbol, open_time, value FROM {series} JOIN instruments USING (symbol)
     )
     SELECT sector, a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS common_sessions,
-        IF(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL)
+        IF(min(a.value) < max(a.value) AND min(b.value) < max(b.value),
+            corr(a.value, b.value), NULL)
             AS correlation
     FROM listed a JOIN listed b USING (sector, open_time) WHERE a.symbol < b.symbol
     GROUP BY ALL HAVING count(*) >= {min_common}

@@ -19,7 +19,8 @@ def _two_runs(first_bars: str) -> str:
     WITH first_run AS {sql.session_statistics(first_bars)},
     marks AS (SELECT symbol, max(open_time) AS mark FROM first_run GROUP BY symbol),
     second_run AS (
-        SELECT * EXCLUDE (mark) FROM {sql.session_statistics(context)} LEFT JOIN marks USING (symbol)
+        SELECT * EXCLUDE (mark)
+        FROM {sql.session_statistics(context)} LEFT JOIN marks USING (symbol)
         WHERE mark IS NULL OR open_time >= mark
     )
     SELECT * FROM {sql.first_per_bar(runs, "run_no DESC")}
@@ -84,7 +85,9 @@ _LIVE_BARS = f"""(
 
 LIVE_SESSION = f"""
 SELECT * REPLACE ({_MOSCOW_TEXT} || '+03:00' AS open_time)
-FROM (FROM {sql.session_statistics(_LIVE_BARS)} QUALIFY row_number() OVER ({sql.BY_SYMBOL} DESC) = 1)
+FROM (
+    FROM {sql.session_statistics(_LIVE_BARS)} QUALIFY row_number() OVER ({sql.BY_SYMBOL} DESC) = 1
+)
 """
 
 DAILY_CYCLE = f"""

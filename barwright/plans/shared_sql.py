@@ -53,7 +53,10 @@ SESSION = period_start("open_time")
 FINISHED = f"epoch_us(fetched_at) >= (open_time::HUGEINT + {HOUR}) * 1000"
 
 BARS = without_nan("hourly_bars")
-UPDATES = f"(SELECT DISTINCT * FROM {without_nan('bar_updates')} WHERE symbol IS NOT NULL AND open_time IS NOT NULL)"
+UPDATES = f"""(
+    SELECT DISTINCT * FROM {without_nan("bar_updates")}
+    WHERE symbol IS NOT NULL AND open_time IS NOT NULL
+)"""
 FINISHED_UPDATES = f"(FROM {UPDATES} WHERE {FINISHED})"
 SOUND_BARS = f"""(
     FROM {BARS} WHERE low_price > 0
@@ -73,13 +76,17 @@ def periods(bars: str, start: str = SESSION, keys: str = "symbol", extras: str =
     """Bars rolled up into the periods that begin at `start`; by default into sessions."""
     return f"""(
         SELECT * RENAME (period AS open_time), {MOVE_AND_RANGE}
-        FROM (SELECT {keys}, {start} AS period, {PRICE_AGGREGATES}, {extras} FROM {bars} GROUP BY ALL)
+        FROM (
+            SELECT {keys}, {start} AS period, {PRICE_AGGREGATES}, {extras} FROM {bars} GROUP BY ALL
+        )
         WHERE {HAS_PRICES}
     )"""
 
 
 SESSIONS = periods(BARS)
-RELATIVE_SESSIONS = f'(SELECT *, "range" / open_price AS value FROM {SESSIONS} WHERE open_price > 0)'
+RELATIVE_SESSIONS = f"""(
+    SELECT *, "range" / open_price AS value FROM {SESSIONS} WHERE open_price > 0
+)"""
 BY_SYMBOL = "PARTITION BY symbol ORDER BY open_time"
 
 
@@ -109,7 +116,8 @@ def newest_closed(sessions: str, count: int) -> str:
 
 def first_per_bar(rows: str, order: str) -> str:
     """The first row of every symbol and open time in some order."""
-    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY {order}) = 1)"
+    place = f"row_number() OVER (PARTITION BY symbol, open_time ORDER BY {order})"
+    return f"(FROM {rows} QUALIFY {place} = 1)"
 
 
 def latest(updates: str) -> str:

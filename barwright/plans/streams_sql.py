@@ -30,10 +30,12 @@ WITH loads AS (
     FROM hourly_bars WHERE open_time % {sql.HOUR} = 0
 ), hours AS (
     SELECT symbol, open_time, loaded,
-        min(loaded) OVER ({sql.BY_SYMBOL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+        min(loaded)
+            OVER ({sql.BY_SYMBOL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
         min(loaded) OVER ({sql.BY_SYMBOL} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
     FROM (
-        SELECT symbol, unnest(generate_series(min(open_time), max(open_time), {sql.HOUR})) AS open_time
+        SELECT symbol,
+            unnest(generate_series(min(open_time), max(open_time), {sql.HOUR})) AS open_time
         FROM loads GROUP BY symbol
     ) LEFT JOIN loads USING (symbol, open_time)
 )

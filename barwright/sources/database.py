@@ -188,7 +188,8 @@ class DatabaseTable:
             f" {self._as_read(f'MAX({time})')} {quote('max_ts')}, COUNT(*) {quote('total_rows')}"
             f" FROM {quote(self.name)} GROUP BY {self._dialect.listed(self._dialect.symbol_key)}"
         )
-        return schemas.conform(self._decoded(self._reader(query).load(), "min_ts", "max_ts"), columns)
+        extents = self._decoded(self._reader(query).load(), "min_ts", "max_ts")
+        return schemas.conform(extents, columns)
 
     def upsert(self, load: DataFrame) -> bool:
         """Insert the load's new keys and replace the rows of its stored ones, all or nothing.
@@ -227,7 +228,8 @@ class DatabaseTable:
         self._database.execute(self.spark, statements)
         table = self._dialect.quote(staging)
         batches = rows.repartition(self._database.connections, *schemas.BAR_KEY)
-        writer = batches.sortWithinPartitions(*self._dialect.key).write.option("batchsize", _BATCH_ROWS)
+        in_key_order = batches.sortWithinPartitions(*self._dialect.key)
+        writer = in_key_order.write.option("batchsize", _BATCH_ROWS)
         writer.jdbc(self._database.url, table, "append", dict(self._database.properties))
         return self._database.numbers(self.spark, f"SELECT COUNT(*) FROM {table}")[0]
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from barwright.functions import clock
 from barwright.schemas import LONG, STRING, schema_of, session_numbers
 from barwright.settings import DEFAULT_RULES, SessionRules
+from barwright.sources.files import Files
 
 
 def history_documents(recent: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
@@ -32,7 +33,8 @@ def live_documents(live: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Data
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Write documents to a folder, replacing an earlier export."""
+    """Write documents to a folder, replacing an earlier export but nothing else."""
+    Files(documents.sparkSession).check_replaceable(path, r"part-.*\.json.*")
     documents.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 

@@ -96,7 +96,7 @@ class Pacing:
 
     def __post_init__(self) -> None:
         if self.connections < 1 or self.attempts < 1 or self.pause_seconds < 0:
-            raise ValueError(f"connections and attempts must be positive, the pause not negative: {self}")
+            raise ValueError(f"{self} needs a connection, an attempt and no negative pause")
 
 
 DEFAULT_PACING = Pacing()

@@ -28,11 +28,18 @@ class Files:
         return system.makeQualified(location).toString()
 
     def names(self, folder: str) -> list[str]:
-        """The names inside a folder; none if it is absent."""
+        """The names in a folder but for those that Spark hides; none if it is absent."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        names = (status.getPath().getName() for status in system.listStatus(location))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def check_replaceable(self, folder: str, pattern: str) -> None:
+        """Guard an overwrite against a mistyped path: all that is there must match `pattern`."""
+        for name in self.names(folder):
+            if not re.fullmatch(pattern, name):
+                raise FileExistsError(f"{folder} holds {name}, which is no earlier output")
 
     def matching(self, parent: str, prefix: str, name: str) -> list[str]:
         """The files called `name` in those folders of `parent` that start with `prefix`."""

@@ -120,12 +120,12 @@ class ParquetTable:
         with self._staging() as staging:
             if not self._files.exists(self.path):
                 self._create(staging, load, even_if_empty=False)
-            elif self._is_partitioned():
+            elif self._time_column is None or self._is_partitioned():
                 staged = materialize(load, f"{staging}/load", self.spark)
                 fresh = staged.join(self.read_around(staged), self.keys, "left_anti")
                 self._commit(staging, added=fresh)
             else:
-                raise ValueError(f"rows can only be appended to a partitioned table: {self.path}")
+                raise ValueError(f"{self.path} has plain files where partitions are expected")
 
     def delete(self, keys: DataFrame) -> bool:
         """Remove the rows with the given keys. Returns False if no key was given."""
@@ -155,19 +155,14 @@ class ParquetTable:
             if not (self._files.exists(self.path) and self._is_partitioned()):
                 self._replace(staging, combine(self.read(), load))
                 return True
-
-            def contents(periods: list[str], stored: DataFrame) -> DataFrame | None:
-                return combine(stored, load.where(self._row_period.isin(periods))) if periods else None
-
-            stored = self._read_periods(touched)
+            stored, load = self._scan(touched), self._with_period(load)
             contested = self._periods_of(stored.join(load, self.keys, "left_semi"))
-            self._commit(
-                staging,
-                rewritten=contents(contested, self._read_periods(contested)),
-                periods=contested,
-                added=contents(sorted({*touched} - {*contested}), stored.limit(0)),
-                may_delete=may_delete,
-            )
+            rewritten = added = None
+            if contested:
+                rewritten = combine(self._within(stored, contested), self._within(load, contested))
+            if free := sorted({*touched} - {*contested}):
+                added = combine(self._within(stored, []), self._within(load, free))
+            self._commit(staging, rewritten, contested, added, may_delete)
             return True
 
     def compact(self, since: clock.Time = 0) -> None:
@@ -200,12 +195,13 @@ class ParquetTable:
 
     def _create(self, staging: str, rows: DataFrame, even_if_empty: bool) -> bool:
         self._writer(rows).parquet(f"{staging}/table")
-        if created := even_if_empty or bool(self._visible_names(f"{staging}/table")):
+        if created := even_if_empty or bool(self._files.names(f"{staging}/table")):
             self._files.move(f"{staging}/table", self.path)
         return created
 
     def _replace(self, staging: str, rows: DataFrame) -> None:
         if self._files.exists(self.path):
+            self._files.check_replaceable(self.path, rf"{self._period}=.*|.*\.parquet")
             self._commit(staging, rewritten=rows, periods=None)
         else:
             self._create(staging, rows, even_if_empty=True)
@@ -236,12 +232,14 @@ class ParquetTable:
             emptied = {*periods} - {*self._periods_of(rows)} if periods and may_delete else ()
             for period in emptied:
                 rows.limit(0).write.parquet(f"{self.path}/{self._period}={period}", "overwrite")
-        for partition in self._visible_names(f"{staging}/added"):
-            for name in self._visible_names(f"{staging}/added/{partition}"):
-                file = f"{partition}/{name}"
-                self._files.move(f"{staging}/added/{file}", f"{self.path}/{file}")
+        self._move_in(f"{staging}/added", self.path)
         self._files.move(f"{staging}/{_PENDING}", f"{staging}/{_PUBLISHED}")
 
+    def _move_in(self, source: str, target: str) -> None:
+        for name in self._files.names(source):
+            move = self._files.move if name.endswith(".parquet") else self._move_in
+            move(f"{source}/{name}", f"{target}/{name}")
+
     def _pending(self) -> list[tuple[str, list[str] | None]]:
         """The staging folders of unfinished writes, with the partitions that they rewrite."""
         parent, name = self.path.rsplit("/", 1)
@@ -251,28 +249,34 @@ class ParquetTable:
             for marker in markers
         ]
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, wanted: Sequence[str] | None = None) -> DataFrame:
         """The rows with their partition column, pending writes included."""
-        if not self._files.exists(self.path):
-            rows = self._with_period(schemas.no_rows(self.spark, self.schema))
-        elif self._is_partitioned():
-            rows = self._partitioned_rows(self.path)
-        else:
-            rows = self._with_period(self.spark.read.schema(self.schema).parquet(self.path))
+        rows = self._rows_in(self.path, wanted)
         for staging, periods in self._pending():
             if periods is None or periods:
                 kept = rows.where(~F.col(self._period).isin(periods) if periods else F.lit(False))
                 rows = kept.unionByName(self._with_period(self._rewritten_rows(staging)))
-            if self._visible_names(f"{staging}/added"):
-                rows = rows.unionByName(self._partitioned_rows(f"{staging}/added"))
+            rows = rows.unionByName(self._rows_in(f"{staging}/added", wanted))
         return rows
 
     def _read_periods(self, periods: list[str]) -> DataFrame:
-        return self._scan().where(F.col(self._period).isin(periods)).drop(self._period)
-
-    def _partitioned_rows(self, folder: str) -> DataFrame:
+        return self._within(self._scan(periods), periods)
+
+    def _within(self, rows: DataFrame, periods: list[str]) -> DataFrame:
+        return rows.where(F.col(self._period).isin(periods)).drop(self._period)
+
+    def _rows_in(self, folder: str, wanted: Sequence[str] | None) -> DataFrame:
+        """A folder's rows. Partitions that are not `wanted` do not even have their files listed."""
+        names = self._files.names(folder)
+        if not all(name.startswith(f"{self._period}=") for name in names):
+            return self._with_period(self.spark.read.schema(self.schema).parquet(folder))
+        if wanted is not None:
+            names = [name for name in names if name.partition("=")[2] in wanted]
+        if not names:
+            return self._with_period(schemas.no_rows(self.spark, self.schema))
+        paths = [folder] if wanted is None else [f"{folder}/{name}" for name in names]
         columns = StructType([*self.schema, StructField(self._period, schemas.STRING)])
-        return self.spark.read.schema(columns).parquet(folder)
+        return self.spark.read.schema(columns).option("basePath", folder).parquet(*paths)
 
     def _rewritten_rows(self, staging: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{staging}/rewritten")
@@ -302,7 +306,7 @@ class ParquetTable:
 
     def _choose_period(self) -> str:
         """The period that the table already uses, else the configured one."""
-        for name in self._visible_names(self.path):
+        for name in self._files.names(self.path):
             if (period := name.partition("=")[0]) in PERIODS:
                 return period
         period = self.spark.conf.get(PERIOD_SETTING, "month")
@@ -313,8 +317,5 @@ class ParquetTable:
     def _is_partitioned(self) -> bool:
         """False for plain Parquet files, which the first write lays out in partitions."""
         return self._time_column is not None and all(
-            name.startswith(f"{self._period}=") for name in self._visible_names(self.path)
+            name.startswith(f"{self._period}=") for name in self._files.names(self.path)
         )
-
-    def _visible_names(self, folder: str) -> list[str]:
-        return [name for name in self._files.names(folder) if not name.startswith(("_", "."))]

@@ -89,7 +89,8 @@ def _gap_events(
 
     # When the first bar at or before, and at or after, each hour was loaded.
     before, after = np.minimum.accumulate(loaded), np.minimum.accumulate(loaded[::-1])[::-1]
-    skipped = _rows(hours[:-1] + HOUR, hours[1:] - HOUR, np.maximum(before[:-1], after[1:]), _NO_TIME)
+    noticed = np.maximum(before[:-1], after[1:])
+    skipped = _rows(hours[:-1] + HOUR, hours[1:] - HOUR, noticed, _NO_TIME)
     late = _rows(hours, hours, np.maximum(before, after), loaded)
     events = np.concatenate(
         [
@@ -112,7 +113,9 @@ def breakout_thresholds(sessions: DataFrame, lookback: int = BAND_SESSIONS) -> D
     Those open after `since` and up to `until`, which is null for a symbol's newest run.
     """
     windows = long_windows(
-        sessions.withColumn("until", F.lead("open_time").over(session_order())), ["range"], [lookback]
+        sessions.withColumn("until", F.lead("open_time").over(session_order())),
+        ["range"],
+        [lookback],
     )
     threshold = quantile_of("ordered", 0.9, lookback).alias("threshold")
     return windows.select("symbol", F.col("open_time").alias("since"), "until", threshold)
@@ -121,7 +124,7 @@ def breakout_thresholds(sessions: DataFrame, lookback: int = BAND_SESSIONS) -> D
 def emit_breakout_alerts(
     updates: DataFrame, thresholds: DataFrame, output_path: str, rules: SessionRules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Append one alert per symbol and session, for the update that takes its range past the threshold.
+    """Append one alert per symbol and session, when its range first passes the threshold.
 
     Updates must arrive in `update_id` order from one batch to the next. Only one that sets a
     new high or low can matter, and the others are dropped before the shuffle, so a symbol
@@ -133,7 +136,8 @@ def emit_breakout_alerts(
         "update_id",
         "high_price",
         "low_price",
-    ).fillna({"high_price": -np.inf, "low_price": np.inf})
+    )
+    extremes = extremes.fillna({"high_price": -np.inf, "low_price": np.inf})
     alerts = (
         extremes.mapInPandas(lambda batches: map(_record_setters, batches), extremes.schema)
         .join(thresholds, "symbol")

@@ -28,34 +28,19 @@ def health_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schema, ["window_start"], "window_start")
 
 
-def maintain_feed_health(pages: DataFrame, health_path: str, window_hours: int = 6) -> DataStreamWriter:
+def maintain_feed_health(
+    pages: DataFrame, health_path: str, window_hours: int = 6
+) -> DataStreamWriter:
     """Keep counts of failed, throttled and empty pages for windows that start every hour.
 
-    A stream cannot count distinct values, so a failed page also states, for each of its
-    windows, that its symbol failed there. One deduplication then makes both pages and those
-    statements count once. No page is too late, so the state keeps a few bytes for each.
+    No page is too late to count, so the state keeps a few bytes for each.
     """
     spark = pages.sparkSession
-    reach = (window_hours - 1) * HOUR
-    row_count = F.expr("IF(rows IS NULL, NULL, size(rows)) AS row_count")
-    facts = (
-        with_body_rows(pages)
-        .select(
-            "symbol",
-            clock.floor_to(F.unix_millis("fetched_at"), HOUR).alias("hour"),
-            F.struct(*PAGE_KEY, "http_status", row_count).alias("page"),
-        )
-        .withColumn("back", F.expr(f"explode(sequence(-1, IF(page.row_count IS NULL, {window_hours - 1}, -1)))"))
-        .selectExpr(
-            "symbol",
-            f"hour - greatest(back, 0) * {HOUR}L AS hour",
-            "IF(back < 0, page, NULL) AS page",
-        )
-        .dropDuplicates()
-    )
-    starts = F.expr(f"sequence(hour - IF(page IS NULL, 0, {reach}L), hour, {HOUR}L)")
+    reach = f"IF(page IS NULL, 0, {(window_hours - 1) * HOUR}L)"
     windows = (
-        facts.withColumn("window_start", F.explode(starts))
+        _facts(pages, window_hours)
+        .dropDuplicates()
+        .withColumn("window_start", F.expr(f"explode(sequence(hour - {reach}, hour, {HOUR}L))"))
         .groupBy("window_start")
         .agg(*(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()))
     )
@@ -64,3 +49,23 @@ def maintain_feed_health(pages: DataFrame, health_path: str, window_hours: int =
         health_table(spark, health_path).upsert(changed)
 
     return windows.writeStream.outputMode("update").foreachBatch(apply)
+
+
+def _facts(pages: DataFrame, window_hours: int) -> DataFrame:
+    """What each page tells, as rows of (symbol, hour, page) that are to count once each.
+
+    A stream cannot count distinct symbols. So besides the row of its own, a failed page gives
+    one without `page` for each of its windows, which says that its symbol failed there.
+    """
+    row_count = F.expr("IF(rows IS NULL, NULL, size(rows)) AS row_count")
+    summaries = with_body_rows(pages).select(
+        "symbol",
+        clock.floor_to(F.unix_millis("fetched_at"), HOUR).alias("hour"),
+        F.struct(*PAGE_KEY, "http_status", row_count).alias("page"),
+    )
+    failed_windows = f"IF(page.row_count IS NULL, {window_hours}, 0)"
+    return summaries.selectExpr("*", f"explode(sequence(0, {failed_windows})) AS fact").selectExpr(
+        "symbol",
+        f"hour - greatest(fact - 1, 0) * {HOUR}L AS hour",
+        "IF(fact = 0, page, NULL) AS page",
+    )

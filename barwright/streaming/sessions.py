@@ -35,9 +35,11 @@ def emit_closed_sessions(
     """
     day = F.window("event_time", "24 hours", startTime=f"{rules.opening} milliseconds")
     timed = bars.withColumn("event_time", F.timestamp_millis("open_time"))
-    sessions = roll_up(timed.withWatermark("event_time", lateness), ["symbol", day], bars=F.count("*"))
+    timed = timed.withWatermark("event_time", lateness)
+    sessions = roll_up(timed, ["symbol", day], bars=F.count("*"))
     closed = sessions.withColumn("open_time", F.unix_millis("window.start"))
-    return closed.select(*COUNTED_SESSIONS.names).writeStream.format("parquet").option("path", output_path)
+    writer = closed.select(*COUNTED_SESSIONS.names).writeStream
+    return writer.format("parquet").option("path", output_path)
 
 
 def maintain_sessions(

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from barwright import schemas
 from barwright.functions.clock import epoch_ms
-from barwright.settings import HOUR
+from barwright.settings import DAY, HOUR
 
 SCHEMAS = {
     "instruments": schemas.INSTRUMENTS,
@@ -43,13 +43,15 @@ def moment(time: int, microseconds: int = 0) -> datetime:
 START = ms("2024-01-01 08:00")
 
 
-def bar(open_time: int, prices: Iterable = (100, 110, 90, 105), symbol: str = "A", **fields) -> dict:
+def bar(
+    open_time: int, prices: Iterable = (100, 110, 90, 105), symbol: str = "A", **fields
+) -> dict:
     """A bar with open, high, low and close prices, stored and fetched just after its hour."""
     ended = moment(open_time + HOUR + 1_000)
     return {
         "symbol": symbol,
         "open_time": open_time,
-        **{name: None if price is None else float(price) for name, price in zip(schemas.PRICES, prices)},
+        **dict(zip(schemas.PRICES, (None if price is None else float(price) for price in prices))),
         "volume": 2.0,
         "close_time": open_time + HOUR - 1,
         "quote_asset_volume": 208.0,
@@ -92,7 +94,9 @@ def instrument(symbol: str, history_start: int | None = START, **fields) -> dict
     } | fields
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.LOADED_BARS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.LOADED_BARS
+) -> DataFrame:
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
     return spark.createDataFrame(table) if table.num_rows else schemas.no_rows(spark, schema)
 
@@ -116,3 +120,36 @@ def values(rows: DataFrame, *columns: str) -> list:
     tuples = [tuple(row) for row in rows.select(*columns).collect()]
     tuples.sort(key=lambda row: [(value is None, value) for value in row])
     return tuples if len(columns) > 1 else [value for (value,) in tuples]
+
+
+def hourly(hours, **fields):
+    return [bar(START + hour * HOUR, **fields) for hour in hours]
+
+
+def daily(days):
+    return [bar(START + day * DAY, (100, 101 + day % 7, 99, 100 + day % 3)) for day in days]
+
+
+def ranged_bars(ranges_by_symbol):
+    return [
+        bar(START + day * DAY, (1, 1 + size, 1, 1), symbol)
+        for symbol, ranges in ranges_by_symbol.items()
+        for day, size in enumerate(ranges)
+    ]
+
+
+def one_range(spark, start, end):
+    schema = StructType([schemas.PAGES[name] for name in ("symbol", "start_time", "end_time")])
+    return frame(spark, [{"symbol": "A", "start_time": start, "end_time": end}], schema)
+
+
+def data_files(folder):
+    return set(folder.rglob("*.parquet"))
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+def stop(*_, **__):
+    raise Stop

@@ -50,7 +50,7 @@ DAYS_TEXTS = (
 def write_rough_data(folder: Path, seed: int = 0) -> str:
     chance = random.Random(seed)
     market = {hour: chance.gauss(0, 1) for hour in range(LAST_HOUR - 130 * DAY, NOW, HOUR)}
-    truth = {symbol: _history(chance, symbol, days, market) for symbol, (days, _) in HISTORIES.items()}
+    truth = {name: _history(chance, name, days, market) for name, (days, _) in HISTORIES.items()}
     tables = {
         "instruments": _instruments(truth),
         "hourly_bars": _stored_bars(chance, truth),
@@ -138,7 +138,8 @@ def _stored_bars(chance: random.Random, truth: dict[str, list[dict]]) -> list[di
                 row = row | {"loaded_at": moment(loaded, chance.choice([0, 1]))}
             stored.append(row)
             if symbol != "SOUND" and chance.random() < 0.03:
-                stored.append(row | {"open_time": row["open_time"] + chance.choice([1, 30 * MINUTE])})
+                offset = chance.choice([1, 30 * MINUTE])
+                stored.append(row | {"open_time": row["open_time"] + offset})
     return stored
 
 
@@ -151,8 +152,10 @@ def _updates(chance: random.Random, truth: dict[str, list[dict]]) -> list[dict]:
                 version = _damaged(chance, row, 0.3) | {
                     "fetched_at": moment(row["open_time"] + age, chance.choice([0, 0, 999]))
                 }
-                odd_keys = ({"symbol": None}, {"open_time": None}, {"open_time": row["open_time"] + 1})
-                updates.append(version | (chance.choice(odd_keys) if chance.random() < 0.04 else {}))
+                if chance.random() < 0.04:
+                    off_hour = {"open_time": row["open_time"] + 1}
+                    version |= chance.choice([{"symbol": None}, {"open_time": None}, off_hour])
+                updates.append(version)
     chance.shuffle(updates)
     # The last word on two symbols' newest sessions takes away all their highs.
     hours = {(row["symbol"], row["open_time"]) for row in updates if row["open_time"]}

@@ -42,7 +42,9 @@ def test_a_database_location_takes_its_login_from_the_environment(monkeypatch):
     assert "not-a-secret" not in repr(place)
 
 
-@pytest.mark.parametrize("line", ["", "ingest", "query unknown --data-dir x", "history --sessions jdbc:x"])
+@pytest.mark.parametrize(
+    "line", ["", "ingest", "query unknown --data-dir x", "history --sessions jdbc:x"]
+)
 def test_incomplete_commands_are_refused(line):
     with pytest.raises(SystemExit) as refusal:
         cli.main(line.split())

@@ -29,7 +29,9 @@ def test_an_opening_may_fall_on_the_previous_utc_date(value):
     assert value(clock.session_start(utc("2024-01-02 12:00"), rules)) == ms("2024-01-01 17:00")
 
 
-@pytest.mark.parametrize(("now", "hour"), [("15:30", "14:00"), ("15:00", "14:00"), ("14:59", "13:00")])
+@pytest.mark.parametrize(
+    ("now", "hour"), [("15:30", "14:00"), ("15:00", "14:00"), ("14:59", "13:00")]
+)
 def test_last_completed_hour(value, now, hour):
     assert value(clock.last_completed_hour(utc(f"2024-01-30 {now}"))) == ms(f"2024-01-30 {hour}")
 

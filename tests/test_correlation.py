@@ -6,9 +6,8 @@ from barwright.operators.sessions import daily_sessions
 from barwright.plans import reports_sql
 from barwright.schemas import INSTRUMENTS, LONG, schema_of
 from barwright.sources.inputs import DataFolder
-from tests.building import frame, instrument, values
+from tests.building import frame, instrument, ranged_bars, values
 from tests.comparing import assert_same_rows, run_sql
-from tests.test_models import ranged_bars
 
 
 def test_tiles_and_batches_of_any_size_give_the_same_results(spark, data_dir, configure):

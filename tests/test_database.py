@@ -26,7 +26,8 @@ def table(spark, database):
 def test_symbols_compare_exactly_and_loading_twice_equals_once(spark, database, table):
     table.upsert(frame(spark, [bar(START, symbol=name) for name in ("A", "a", "A ", "")]))
     for _ in range(2):
-        table.upsert(frame(spark, [bar(START, symbol="A ", volume=math.nan), bar(START, symbol=" ")]))
+        load = [bar(START, symbol="A ", volume=math.nan), bar(START, symbol=" ")]
+        table.upsert(frame(spark, load))
         assert values(table.read(), "symbol", "volume") == [
             ("", 2),
             (" ", 2),

@@ -12,9 +12,18 @@ from barwright.jobs.archive import download_histories
 from barwright.jobs.replies import fetch_live
 from barwright.settings import DAY, HOUR, MINUTE
 from barwright.sources.feed import FeedError, HttpFeed, Pacing, Reply, read_bar_ranges
-from tests.building import START, bar, cells, frame, instrument, moment, values, write_rows
+from tests.building import (
+    START,
+    bar,
+    cells,
+    frame,
+    instrument,
+    moment,
+    one_range,
+    values,
+    write_rows,
+)
 from tests.feeds import NO_PAUSE, ListFeed
-from tests.test_gaps import one_range
 
 
 def feed_of(times, folder, **behaviour):
@@ -97,7 +106,7 @@ def test_an_http_request_carries_the_symbol_bounds_and_limit():
 @pytest.mark.parametrize(
     ("failure", "reply"),
     [
-        (urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), Reply(429, "slow down")),
+        (urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slower")), Reply(429, "slower")),
         (urllib.error.URLError("unreachable"), Reply(None, None)),
         (TimeoutError(), Reply(None, None)),
     ],

@@ -2,15 +2,9 @@ import random
 
 from barwright.operators import gaps
 from barwright.operators.audit import audit_histories, expected_ranges, plan_loads, symbol_extents
-from barwright.schemas import INSTRUMENTS, LONG, STRING, schema_of
+from barwright.schemas import INSTRUMENTS
 from barwright.settings import DAY, HOUR, MINUTE
-from tests.building import START, bar, frame, instrument, moment, values
-
-RANGES = schema_of(symbol=STRING, start_time=LONG, end_time=LONG)
-
-
-def one_range(spark, start, end):
-    return frame(spark, [{"symbol": "A", "start_time": start, "end_time": end}], RANGES)
+from tests.building import START, bar, frame, hourly, instrument, moment, one_range, values
 
 
 def test_gaps_include_both_ends_and_ignore_off_hour_bars(spark):
@@ -59,7 +53,7 @@ def test_every_verdict_leads_to_its_load_mode(spark):
         "holed": [0, 1, 3],
         "late": range(24, 48),
     }
-    bars = [bar(START + hour * HOUR, symbol=name) for name, hours in histories.items() for hour in hours]
+    bars = [row for name, hours in histories.items() for row in hourly(hours, symbol=name)]
     listed = frame(spark, map(instrument, histories), INSTRUMENTS)
     expected = expected_ranges(listed, moment(START + 2 * DAY))
     audit = audit_histories(expected, symbol_extents(frame(spark, bars)))

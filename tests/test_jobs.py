@@ -12,10 +12,24 @@ from barwright.operators.rolling import session_statistics
 from barwright.settings import DAY, HOUR, SessionRules
 from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.stores import bars_table, sessions_table
-from tests.building import START, bar, cells, frame, instrument, moment, page, values, write_rows
+from tests.building import (
+    START,
+    Stop,
+    bar,
+    cells,
+    daily,
+    data_files,
+    frame,
+    hourly,
+    instrument,
+    moment,
+    page,
+    stop,
+    values,
+    write_rows,
+)
 from tests.comparing import assert_same_rows
 from tests.feeds import NO_PAUSE, ListFeed
-from tests.test_parquet_table import Stop, data_files
 
 FIVE_HOURS_IN = moment(START + 5 * HOUR)
 
@@ -39,18 +53,6 @@ def archive(tmp_path, *pages):
     return write_rows(tmp_path / "pages.parquet", pages, schemas.PAGES)
 
 
-def hourly(hours, **fields):
-    return [bar(START + hour * HOUR, **fields) for hour in hours]
-
-
-def daily(days):
-    return [bar(START + day * DAY, (100, 101 + day % 7, 99, 100 + day % 3)) for day in days]
-
-
-def stop(*_, **__):
-    raise Stop
-
-
 def test_a_sound_history_is_continued_and_then_left_alone(spark, tmp_path, listed, bars):
     bars.replace(frame(spark, hourly(range(3), volume=1.0)))
     pages = archive(tmp_path, page(1, hourly(range(6))))
@@ -102,14 +104,16 @@ def test_the_gap_repair_asks_only_around_gaps_and_rewrites_nothing(spark, tmp_pa
 
 
 def test_no_bars_build_no_sessions_table(spark, bars, sessions):
-    assert aggregate.build_sessions(spark, bars.path, sessions.path).columns == sessions.schema.names
+    built = aggregate.build_sessions(spark, bars.path, sessions.path)
+    assert built.columns == sessions.schema.names
     assert not aggregate.refresh_sessions(spark, bars.path, sessions.path)
     assert not sessions.exists()
 
 
 def test_refreshing_dense_bars_equals_a_rebuild_even_after_a_stop(spark, sessions, monkeypatch):
     aggregate.refresh_sessions(spark, frame(spark, daily(range(50))), sessions.path)
-    later = frame(spark, [*daily(range(52)), bar(START + 49 * DAY + HOUR), bar(START, symbol="new")])
+    extra = [bar(START + 49 * DAY + HOUR), bar(START, symbol="new")]
+    later = frame(spark, daily(range(52)) + extra)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(ParquetTable, "_publish", stop)
         aggregate.refresh_sessions(spark, later, sessions.path)
@@ -144,7 +148,8 @@ def test_a_late_bar_makes_the_table_drift_until_it_is_repaired(spark, bars, sess
 
 def test_a_refresh_scans_old_bars_only_of_the_symbols_that_need_them(spark, bars):
     symbols = [f"S{number}" for number in range(30)]
-    bars.replace(frame(spark, [bar(START + day * DAY, symbol=s) for s in symbols for day in (0, 40, 80)]))
+    times = [START + day * DAY for day in (0, 40, 80)]
+    bars.replace(frame(spark, [bar(time, symbol=s) for s in symbols for time in times]))
     since = [{"symbol": s, "since": START + (40 if s == "S7" else 80) * DAY} for s in symbols]
     points = frame(spark, since, schemas.schema_of(symbol=schemas.STRING, since=schemas.LONG))
     scanned = aggregate.context_bars(bars, points)
@@ -181,9 +186,10 @@ def test_a_stopped_retention_archives_no_bar_twice(spark, tmp_path, listed, bars
 
 def test_screening_sends_each_update_to_exactly_one_table(spark, tmp_path, listed):
     rows = [bar(START, update_id=1), bar(START + 1, (0, 1, 2, 1), "B", update_id=2)]
-    updates = write_rows(tmp_path / "updates.parquet", rows * 2, schemas.UPDATES)
     accepted, quarantine = str(tmp_path / "accepted"), str(tmp_path / "quarantine")
-    screen_updates(spark, updates, listed, accepted, quarantine)
+    for delivered in (rows[:1], rows * 2, rows):
+        updates = write_rows(tmp_path / "updates.parquet", delivered, schemas.UPDATES)
+        screen_updates(spark, updates, listed, accepted, quarantine)
     assert_same_rows(spark.read.parquet(accepted), frame(spark, rows[:1], schemas.UPDATES))
     assert values(spark.read.parquet(quarantine), "open_price", "reasons") == [
         (0, "unknown_symbol,off_hour,non_positive_price,price_order")
@@ -191,17 +197,20 @@ def test_screening_sends_each_update_to_exactly_one_table(spark, tmp_path, liste
 
 
 def documents(folder: Path) -> list[dict]:
-    return [json.loads(line) for file in folder.glob("*.json") for line in file.read_text().splitlines()]
+    lines = (line for file in folder.glob("*.json") for line in file.read_text().splitlines())
+    return list(map(json.loads, lines))
 
 
 def test_a_history_export_keeps_nulls_and_replaces_the_earlier_one(spark, tmp_path, sessions):
     aggregate.build_sessions(spark, frame(spark, daily(range(4))), sessions.path)
     for days in (3, 2):
-        replies.publish_history(spark, sessions.path, str(tmp_path / "out"), moment(START + 3 * DAY), days)
+        as_of = moment(START + 3 * DAY)
+        replies.publish_history(spark, sessions.path, str(tmp_path / "out"), as_of, days)
     (document,) = documents(tmp_path / "out")
     assert (document["symbol"], document["status"], document["count"]) == ("A", "ok", 2)
     newest, older = document["data"]
-    assert (newest["open_time"], older["open_time"]) == ("2024-01-03T11:00:00", "2024-01-02T11:00:00")
+    assert newest["open_time"] == "2024-01-03T11:00:00"
+    assert older["open_time"] == "2024-01-02T11:00:00"
     assert len(newest) == 55 and newest["ran_p90_30"] is None
 
 

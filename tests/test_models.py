@@ -16,19 +16,21 @@ from barwright.operators.sessions import daily_sessions
 from barwright.plans import models
 from barwright.plans import shared_sql as sql
 from barwright.plans.snapshot import AS_OF, TEST_PERIOD
-from barwright.settings import DAY, HOUR
+from barwright.settings import HOUR
 from barwright.sources.inputs import DataFolder
-from tests.building import START, bar, frame, ms, utc, values
+from tests.building import bar, frame, ms, ranged_bars, utc, values
 from tests.comparing import assert_same_rows, run_sql
 
 LOG_RANGES = f"""
 SELECT symbol, open_time, ln(value) AS x FROM {sql.RELATIVE_SESSIONS} WHERE value > 0 ORDER BY ALL
 """
 
+EARLY_BARS = f"count_if(open_time - {sql.SESSION} < 6 * {sql.HOUR}) AS early"
 FORECAST_CASES = f"""
 SELECT symbol, open_time, "range" / open_price AS y, early > 0 AS has_early_bar,
-    list("range" / open_price) OVER ({sql.BY_SYMBOL} ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS earlier
-FROM {sql.periods(sql.SOUND_BARS, extras=f"count_if(open_time - {sql.SESSION} < 6 * {sql.HOUR}) AS early")}
+    list("range" / open_price)
+        OVER ({sql.BY_SYMBOL} ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS earlier
+FROM {sql.periods(sql.SOUND_BARS, extras=EARLY_BARS)}
 QUALIFY len(earlier) = 14
 """
 
@@ -37,14 +39,6 @@ def local(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def ranged_bars(ranges_by_symbol):
-    return [
-        bar(START + day * DAY, (1, 1 + size, 1, 1), symbol)
-        for symbol, ranges in ranges_by_symbol.items()
-        for day, size in enumerate(ranges)
-    ]
-
-
 def assert_true_analogs(sessions, found):
     patterns = []
     for symbol, history in local(sessions).sort_values("open_time").groupby("symbol"):
@@ -52,7 +46,8 @@ def assert_true_analogs(sessions, found):
         for end in range(10, len(ranges)):
             run = np.array(ranges[end - 10 : end])
             if run.mean() > 0:
-                patterns.append((symbol, times[end - 1], run / run.mean(), ranges[end] / run.mean()))
+                level = run.mean()
+                patterns.append((symbol, times[end - 1], run / level, ranges[end] / level))
     patterns = pd.DataFrame(patterns, columns=["symbol", "time", "vector", "ratio"])
     queries = patterns.groupby("symbol")["vector"].last()
     found = local(found).sort_values("position")
@@ -87,7 +82,8 @@ def split_cost(xs, bounds):
 def least_split_cost(xs):
     least = {0: 0.0}
     for end in range(5, len(xs) + 1):
-        least[end] = min(c + split_cost(xs, [start, end]) for start, c in least.items() if end - start >= 5)
+        starts = [start for start in least if end - start >= 5]
+        least[end] = min(least[start] + split_cost(xs, [start, end]) for start in starts)
     return least.get(len(xs), split_cost(xs, [0, len(xs)]))
 
 
@@ -95,7 +91,8 @@ def least_split_cost(xs):
 def test_pruning_never_loses_the_best_split(size):
     for seed in range(25):
         chance = np.random.default_rng(seed)
-        xs = chance.normal(size=size) * chance.choice([0.1, 1, 3]) + chance.normal(size=size).cumsum()
+        noise = chance.normal(size=size) * chance.choice([0.1, 1, 3])
+        xs = noise + chance.normal(size=size).cumsum()
         bounds = best_split(xs, 5, 2.0)
         assert min(np.diff(bounds)) >= min(5, size)
         assert split_cost(xs, bounds) == pytest.approx(least_split_cost(xs))
@@ -150,14 +147,15 @@ def test_a_series_fitted_in_pieces_gives_the_same_known_parameters(spark):
     bars = frame(spark, rows)
     whole = garch.fit_garch(bars).toArrow()
     assert_same_rows(garch.fit_garch(bars, piece_bars=30_000), whole)
-    assert (whole["alpha"][0].as_py(), whole["beta"][0].as_py()) == pytest.approx((0.07, 0.9), abs=0.015)
+    (fit,) = whole.to_pylist()
+    assert (fit["alpha"], fit["beta"]) == pytest.approx((0.07, 0.9), abs=0.015)
 
 
 def held_out(predictions, data_dir, condition="true"):
     """Predictions beside their cases, which they must match one to one."""
     period = f"open_time BETWEEN {ms('2024-01-05 08:00')} AND {ms('2024-01-29 08:00')}"
     cases = run_sql(f"FROM ({FORECAST_CASES}) WHERE {period} AND {condition}", data_dir).to_pandas()
-    joined = cases.merge(local(predictions), on=["symbol", "open_time"], how="outer", validate="1:1")
+    joined = cases.merge(local(predictions), "outer", ["symbol", "open_time"], validate="1:1")
     assert not joined.isna().any(axis=None)
     return joined
 
@@ -208,8 +206,9 @@ def test_later_bars_never_change_a_forecast(spark, rough_dir, learn, visible_hou
     bars = DataFolder(spark, rough_dir).bars()
     hidden = F.col("open_time") >= opening + visible_hours * HOUR
     changed = bars.withColumn("high_price", F.col("high_price") * F.when(hidden, 1.5).otherwise(1))
+    first_day = F.col("open_time") == opening
     first, second = (
-        values(learn(rows, TEST_PERIOD).predictions.where(F.col("open_time") == opening), "symbol", column)
+        values(learn(rows, TEST_PERIOD).predictions.where(first_day), "symbol", column)
         for rows in (bars, changed)
     )
     assert first == second and all(0 <= forecast < math.inf for _, forecast in first)
@@ -257,7 +256,8 @@ def test_clusters_are_settled_and_tighter_than_their_start(spark, data_dir, tmp_
 
 
 def test_factors_equal_a_full_singular_value_decomposition(spark, data_dir):
-    matrix = run_sql(LOG_RANGES, data_dir).to_pandas().pivot(index="symbol", columns="open_time", values="x")
+    sessions = run_sql(LOG_RANGES, data_dir).to_pandas()
+    matrix = sessions.pivot(index="symbol", columns="open_time", values="x")
     matrix = matrix[matrix.count(axis=1) >= 30].dropna(axis=1, how="all")
     centred = matrix.sub(matrix.mean(axis=1), axis=0).fillna(0).to_numpy()
     found = local(models.volatility_factors(spark, data_dir))
@@ -287,7 +287,7 @@ def test_hidden_states_and_their_odds_are_recovered(spark):
         ranges[f"S{number:02d}"] = np.exp(chance.normal(np.array(path), 0.3) - 2 - number / 5)
     model, sessions = states.learn_states(daily_sessions(frame(spark, ranged_bars(ranges))))
     labelled = local(sessions).sort_values(["symbol", "open_time"])
-    assert (model.transitions[0, 1], model.transitions[1, 0]) == pytest.approx(switch_odds, rel=0.25)
+    assert 1 - model.transitions.diagonal() == pytest.approx(switch_odds, rel=0.25)
     assert ((labelled["state"] == "turbulent") == np.array(truth, bool)).mean() > 0.95
 
 
@@ -297,7 +297,8 @@ def test_state_odds_equal_a_sum_over_all_paths(spark):
     for symbol, sizes in ranges.items():
         xs = np.log(sizes) - np.log(sizes).mean()
         paths = np.array(list(product((0, 1), repeat=len(xs))))
-        weights = model.initial[paths[:, 0]] * model.transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        moves = model.transitions[paths[:, :-1], paths[:, 1:]]
+        weights = model.initial[paths[:, 0]] * moves.prod(1)
         weights *= np.exp(-((xs - model.means[paths]) ** 2) / (2 * model.variance)).prod(1)
         odds = values(sessions.where(F.col("symbol") == symbol), "open_time", "p_turbulent")
         assert [p for _, p in odds] == pytest.approx(weights @ paths / weights.sum())
@@ -307,5 +308,6 @@ def test_every_moving_session_gets_state_odds(spark, data_dir):
     found = local(models.hidden_volatility_states(spark, data_dir))
     assert len(found) == run_sql(LOG_RANGES, data_dir).num_rows
     assert list(found["p_calm"] + found["p_turbulent"]) == pytest.approx([1] * len(found))
-    relative = found["relative_range"] / found.groupby("symbol")["relative_range"].transform("median")
+    usual = found.groupby("symbol")["relative_range"].transform("median")
+    relative = found["relative_range"] / usual
     assert relative.groupby(found["state"]).median().is_monotonic_increasing

@@ -34,7 +34,8 @@ def test_only_plain_decimal_numbers_are_numeric(spark):
         ("9223372036854775807", 2.0**63, 2**63 - 1),
         ("9223372036854775808", 2.0**63, None),
     ]
-    words = ("x", "", " ", "-", ".", "e", "1e", "1 2", "NaN", "inf", "1e999", "1f", "0x1p3", "٧", "7\n")
+    words = ["x", "", " ", "-", ".", "e", "1e", "1 2", "NaN", "inf", "1e999", "1f", "0x1p3"]
+    words += ["٧", "7\n"]
     cases += [(text, None, None) for text in words]
     rows = [bar(START, volume=text, number_of_trades=text) for text, _, _ in cases]
     decoded = page_bars(frame(spark, [page(1, rows)], PAGES))
@@ -43,7 +44,9 @@ def test_only_plain_decimal_numbers_are_numeric(spark):
     ]
 
 
-@pytest.mark.parametrize(("later_fetch", "close"), [([], 1), ([page(2, [bar(START, (1, 1, 1, None))])], None)])
+@pytest.mark.parametrize(
+    ("later_fetch", "close"), [([], 1), ([page(2, [bar(START, (1, 1, 1, None))])], None)]
+)
 def test_the_first_copy_of_the_latest_fetch_wins_whole(spark, later_fetch, close):
     copies = [bar(START, (1, 1, 1, close)) for close in (1, 2, 3)]
     pages = [page(1, copies[2:], page_no=1), page(1, copies[:2]), *later_fetch]

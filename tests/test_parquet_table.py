@@ -7,15 +7,11 @@ from barwright import schemas
 from barwright.sources import workspace
 from barwright.sources.files import Files
 from barwright.sources.parquet_table import PERIOD_SETTING, ParquetTable
-from tests.building import bar, frame, ms, values, write_rows
+from tests.building import Stop, bar, data_files, frame, ms, values, write_rows
 
 JANUARY, FEBRUARY, MARCH = (ms(f"2024-{month:02d}-05") for month in (1, 2, 3))
 
 
-class Stop(Exception):
-    """Stands for the process being killed."""
-
-
 @pytest.fixture
 def bars(spark):
     def build(*rows):
@@ -36,10 +32,6 @@ def contents(table):
     return values(table.read(), "symbol", "open_time", "volume")
 
 
-def data_files(folder):
-    return set(folder.rglob("*.parquet"))
-
-
 def test_an_upsert_overwrites_with_nulls_and_can_be_repeated(table, bars, tmp_path):
     for _ in range(2):
         assert table.upsert(bars(("b", JANUARY, None), ("c", MARCH, 4.0)))
@@ -136,7 +128,8 @@ def test_plain_files_are_laid_out_by_the_first_write(spark, bars, tmp_path, conf
     configure(PERIOD_SETTING, "year")
     reopened = ParquetTable(spark, str(tmp_path / "flat"), schemas.BARS)
     assert values(reopened.read(since=JANUARY, until=MARCH), "symbol") == ["A"]
-    assert {path.parent.name for path in data_files(tmp_path)} == {"day=2024-01-05", "day=2024-03-05"}
+    partitions = {path.parent.name for path in data_files(tmp_path)}
+    assert partitions == {"day=2024-01-05", "day=2024-03-05"}
 
 
 def test_a_garbled_time_does_not_fail_a_write(table, bars):
@@ -145,6 +138,13 @@ def test_a_garbled_time_does_not_fail_a_write(table, bars):
     assert values(table.read(since=MARCH), "open_time") == [2**63 - 1]
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, bars, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        ParquetTable(spark, str(tmp_path), schemas.BARS).replace(bars())
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_only_folders_of_the_same_run_can_be_discarded(spark, table):
     with pytest.raises(PermissionError):
         Files(spark).discard(table.path)

@@ -27,7 +27,7 @@ def plan_of(capsys, configure):
     return explain
 
 
-def test_the_sessions_table_takes_two_shuffles_one_window_and_six_columns(spark, sample_dir, plan_of):
+def test_sessions_take_two_shuffles_one_window_and_six_columns(spark, sample_dir, plan_of):
     plan = plan_of(session_statistics(DataFolder(spark, sample_dir).bars()))
     assert (plan.count("Exchange "), plan.count("Window [")) == (2, 1)
     assert "partial_min_by" in plan and "SortAggregate" not in plan and "Python" not in plan
@@ -53,7 +53,7 @@ def test_the_history_read_is_cut_to_size_before_its_shuffle(spark, sample_dir, p
 
 @pytest.mark.parametrize(
     "name",
-    [name for name, query in QUERIES.items() if query.__module__ in (audits.__name__, reports.__name__)],
+    [name for name in QUERIES if hasattr(audits, name) or hasattr(reports, name)],
 )
 def test_no_report_has_a_cross_join_a_global_window_or_a_row_udf(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))

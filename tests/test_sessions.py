@@ -25,13 +25,15 @@ def daily_ranges(spark, ranges, days=None):
 
 def test_a_session_has_the_first_open_the_extremes_and_the_last_close(spark):
     bars = frame(spark, [bar(START + HOUR, (108, 110, 90, 93)), bar(START, (100, 112, 95, 108))])
-    assert values(daily_sessions(bars), *PRICES, "volatility", "range") == [(100, 112, 90, 93, 7, 22)]
+    sessions = daily_sessions(bars)
+    assert values(sessions, *PRICES, "volatility", "range") == [(100, 112, 90, 93, 7, 22)]
 
 
 @pytest.mark.parametrize("missing", [None, math.nan])
 def test_each_price_skips_its_own_missing_values(spark, missing):
     bars = [bar(START, (missing, missing, 95, 108)), bar(START + HOUR, (108, 110, 90, 93))]
-    assert values(daily_sessions(frame(spark, bars)), *PRICES, "volatility") == [(108, 110, 90, 93, 15)]
+    sessions = daily_sessions(frame(spark, bars))
+    assert values(sessions, *PRICES, "volatility") == [(108, 110, 90, 93, 15)]
 
 
 def test_a_session_without_any_high_is_dropped(spark):

@@ -18,7 +18,7 @@ def assert_ranks_close(answers, truths, percentiles, error):
         exact = np.array(truths[key]["xs"])
         estimates = [answer[f"p{k}"] for k in percentiles]
         assert answer["bars"] == len(exact)
-        assert [exact.min(), *estimates, exact.max()] == sorted([exact.min(), *estimates, exact.max()])
+        assert (np.diff([exact.min(), *estimates, exact.max()]) >= 0).all()
         for k, estimate in zip(percentiles, estimates):
             assert (exact < estimate).sum() <= (k / 100 + error) * len(exact) + 1
             assert (exact <= estimate).sum() >= (k / 100 - error) * len(exact) - 1

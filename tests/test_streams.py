@@ -14,10 +14,19 @@ from barwright.sources.inputs import DataFolder
 from barwright.sources.stores import bars_table, sessions_table
 from barwright.streaming import alerts, bars, health, sessions
 from barwright.streaming.runner import file_stream, replay, run_stream
-from tests.building import START, bar, frame, moment, page, values, write_rows
+from tests.building import (
+    START,
+    bar,
+    daily,
+    data_files,
+    frame,
+    moment,
+    page,
+    stop,
+    values,
+    write_rows,
+)
 from tests.comparing import assert_same_rows, run_sql
-from tests.test_jobs import daily, stop
-from tests.test_parquet_table import data_files
 
 
 class Inbox:
@@ -126,7 +135,9 @@ def test_sessions_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path,
 
 def test_gap_alerts_do_not_depend_on_where_a_batch_ends(spark, tmp_path):
     path = str(tmp_path / "alerts")
-    inbox = Inbox(spark, tmp_path, schemas.LOADED_BARS, lambda s: alerts.maintain_gap_alerts(s, path))
+    inbox = Inbox(
+        spark, tmp_path, schemas.LOADED_BARS, lambda s: alerts.maintain_gap_alerts(s, path)
+    )
 
     def loaded(hour, microseconds):
         return bar(START + hour * HOUR, loaded_at=moment(START + DAY, microseconds))
@@ -147,7 +158,10 @@ def test_a_breakout_alerts_once_for_the_update_that_passes(spark, tmp_path):
     thresholds = alerts.breakout_thresholds(daily_sessions(frame(spark, stored)))
     output, today, big = str(tmp_path / "alerts"), START + 35 * DAY, 2**62
     inbox = Inbox(
-        spark, tmp_path, schemas.UPDATES, lambda s: alerts.emit_breakout_alerts(s, thresholds, output)
+        spark,
+        tmp_path,
+        schemas.UPDATES,
+        lambda s: alerts.emit_breakout_alerts(s, thresholds, output),
     )
     inbox.deliver(update(1, today, (1, 115, None, 1)), update(2, today, (1, 99, 95, 1)))
     inbox.deliver(
