@@ -25,7 +25,7 @@ from barwright.operators.series import pack_series
 from barwright.operators.sessions import relative_sessions
 from barwright.schemas import BAR_KEY
 from barwright.settings import DAY, HOUR
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 TILE_SYMBOLS = 256
 _BLOCK_STEPS = 1_024

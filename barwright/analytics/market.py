@@ -14,7 +14,7 @@ from barwright.operators.rolling import previous_values
 from barwright.operators.sessions import relative_sessions
 from barwright.schemas import BAR_KEY
 from barwright.settings import DAY
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 
 def daily_leaders(sessions: DataFrame, top: int = 10) -> DataFrame:

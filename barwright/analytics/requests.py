@@ -17,7 +17,7 @@ from barwright.settings import (
     MAX_HISTORY_DAYS,
     SessionRules,
 )
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 HISTORY_ENDPOINT = "/statistics"
 LIVE_ENDPOINT = "/today"

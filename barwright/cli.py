@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 import logging
 import os
@@ -19,9 +20,9 @@ from barwright.settings import DEFAULT_RULES, SessionRules
 from barwright.sources.database import Database
 from barwright.sources.feed import DEFAULT_PACING, HttpFeed, Pacing
 from barwright.sources.stores import Location, sessions_table
-from barwright.sources.workspace import materialize
 from barwright.streaming import alerts, bars, health, sessions
 from barwright.streaming.runner import file_stream, run_stream
+from barwright.workspace import materialize
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -107,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--progress", required=True, help="the folder of saved progress")
         command.add_argument("--every", help="an interval like '1 minute'; else catch up and stop")
         command.add_argument("--max-files", type=int, help="the most files in one batch")
+        command.add_argument("--state-partitions", type=int, help="fixed by the first start")
     return parser
 
 
@@ -120,7 +122,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if name in STREAMS:
         job, schema = STREAMS[name]
         stream = file_stream(spark, given["inbox"], schema, given.get("max_files"))
-        run_stream(job(stream, **_job_arguments(job, given)), given["progress"], given.get("every"))
+        bound = functools.partial(job, **_job_arguments(job, given))
+        run_stream(stream, bound, given["progress"], **_job_arguments(run_stream, given))
         return
     result = JOBS[name](spark, **_job_arguments(JOBS[name], given))
     if "result" in given:
@@ -148,6 +151,8 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
             command.add_argument("--as-of", type=moment, default=datetime.now(UTC))
         elif parameter.name == "name":
             command.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+        elif parameter.annotation == "bool":
+            command.add_argument(f"--{parameter.name}", action="store_true")
         else:
             flag = parameter.name.removesuffix("_path").removesuffix("_location").replace("_", "-")
             kind = parameter.annotation.split(" | ")[0]

@@ -8,15 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.files import Files
 from barwright.jobs.issues import IssueReport, report_issues
 from barwright.operators.audit import expected_ranges
 from barwright.operators.page_quality import inspected_rows, paging_audit
 from barwright.operators.pages import bars_of, mark_first_copies
 from barwright.settings import DEFAULT_RULES, SessionRules
 from barwright.sources.feed import DEFAULT_PACING, Feed, Pacing, fetch_pages
-from barwright.sources.files import Files
 from barwright.sources.inputs import read_instruments, read_pages
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.page_quality import page_issues
-from barwright.sources.workspace import materialize, work_folder
+from barwright.workspace import materialize, work_folder
 
 logger = logging.getLogger(__name__)
 

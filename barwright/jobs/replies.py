@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.pages import page_bars, winning_prices
@@ -22,14 +23,15 @@ def read_history(
     as_of: datetime,
     days: int = DEFAULT_HISTORY_DAYS,
     rules: SessionRules = DEFAULT_RULES,
+    symbol: str | None = None,
 ) -> DataFrame:
-    """Each symbol's newest `days` stored sessions that had closed by `as_of`.
+    """The newest `days` stored sessions that had closed by `as_of`, of one symbol or of each.
 
     Raises:
         ValueError: If `days` is not 1 to 365.
     """
     stored = sessions_table(spark, sessions_location, rules).read()
-    return recent_sessions(stored, as_of, days, rules)
+    return recent_sessions(_of_symbol(stored, symbol), as_of, days, rules)
 
 
 def publish_history(
@@ -46,10 +48,14 @@ def publish_history(
 
 
 def read_live(
-    spark: SparkSession, pages_path: str, as_of: datetime, rules: SessionRules = DEFAULT_RULES
+    spark: SparkSession,
+    pages_path: str,
+    as_of: datetime,
+    rules: SessionRules = DEFAULT_RULES,
+    symbol: str | None = None,
 ) -> DataFrame:
-    """Each symbol's open session at `as_of`, from raw feed pages rather than stored tables."""
-    copies = live_bars(page_bars(read_pages(spark, pages_path)), as_of, rules)
+    """The open session of one symbol or of each, from raw pages rather than stored tables."""
+    copies = live_bars(page_bars(_of_symbol(read_pages(spark, pages_path), symbol)), as_of, rules)
     return live_sessions(winning_prices(copies), as_of, rules)
 
 
@@ -80,3 +86,7 @@ def publish_live(
 ) -> None:
     """Write each symbol's live reply as a JSON document, replacing an earlier export."""
     write_documents(live_documents(read_live(spark, pages_path, as_of, rules), rules), output_path)
+
+
+def _of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
+    return rows if symbol is None else rows.where(F.col("symbol") == symbol)

@@ -11,7 +11,7 @@ from barwright.operators.audit import expected_ranges
 from barwright.settings import DEFAULT_RULES, SessionRules
 from barwright.sources.inputs import read_instruments
 from barwright.sources.stores import bars_table
-from barwright.sources.workspace import materialize, scratch_folder
+from barwright.workspace import materialize, scratch_folder
 
 
 def retire_old_bars(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.quantiles import mean_of
 from barwright.models.neighbours import CELL_CANDIDATES, nearest_neighbours
 from barwright.operators.rolling import session_order, trailing_values
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 
 def range_patterns(sessions: DataFrame, length: int) -> DataFrame:

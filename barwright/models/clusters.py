@@ -17,7 +17,7 @@ from barwright.operators.bars import sound_bars
 from barwright.operators.percentiles import exact_percentiles
 from barwright.operators.series import sum_in_tasks
 from barwright.settings import DEFAULT_RULES, SessionRules
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 _HOURS = 24
 _MAX_STEPS = 200

@@ -21,7 +21,7 @@ from barwright.operators.partitioning import spread
 from barwright.operators.series import pack_series, sum_in_tasks
 from barwright.operators.sessions import log_ranges
 from barwright.schemas import DOUBLE, INT, LONG, no_rows, schema_of
-from barwright.sources.workspace import materialize, scratch_folder
+from barwright.workspace import materialize, scratch_folder
 
 _FACTORS = schema_of(factor_no=INT, open_time=LONG, weight=DOUBLE, explained_share=DOUBLE)
 

@@ -29,7 +29,7 @@ from barwright.operators.rolling import previous_values, session_order
 from barwright.operators.sessions import daily_sessions
 from barwright.schemas import BAR_KEY
 from barwright.settings import DAY, DEFAULT_RULES, HOUR, SessionRules
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +41,9 @@ BAND_FRACTIONS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _FLOOR = 0.05
 _MAX_SCORE = 20.0
 
+# Added to the scatter of 14 sessions, which are too few to be trusted when it is small.
+_BASE_SCATTER = 0.5
+
 _HISTORY_FEATURES = (
     "last_1",
     "last_3",
@@ -97,16 +100,21 @@ def forecast_bands(
 ) -> Forecast:
     """Forecast the 10th, 50th and 90th percentile of each test session's relative range.
 
-    A band is the range forecast shifted by a percentile of its errors in training. The
-    baseline is the rolling percentiles, which also stand in if there is nothing to train on.
+    A band is the range forecast shifted by a percentile of its errors in training. Errors are
+    measured against how much the symbol's recent ranges scatter, so an erratic symbol gets a
+    wider band. The baseline is the rolling percentiles, which also stand in if there is
+    nothing to train on.
     """
     cases = materialize(session_cases(bars, rules))
     training = hold_out.training(cases)
     score = _fit_range_model(training)
-    errors = training.select(F.lit(0).alias("model"), (F.col("target") - score).alias("error"))
+    scatter = F.col("scatter")
+    errors = training.withColumns({"model": F.lit(0), "error": (F.col("target") - score) / scatter})
     shifts = exact_percentiles(errors, ["model"], "error", BAND_FRACTIONS).first()
     rolling = {name: quantile_of("ordered", p) for name, p in BAND_FRACTIONS.items()}
-    learned = {name: _as_range(score + shifts[name]) for name in rolling} if shifts else rolling
+    learned = rolling
+    if shifts is not None:
+        learned = {name: _as_range(score + scatter * shifts[name]) for name in BAND_FRACTIONS}
 
     def judged(bands: dict[str, Column], prefix: str) -> list[Column]:
         actual = F.col("actual")
@@ -193,6 +201,7 @@ def session_cases(bars: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataF
         "early_hourly": _log_ratio("early_bar_range", "bar_level"),
         "early_bars": F.ln(F.col("early_count") + 1),
         "hurdle": _log_ratio("threshold", "level"),
+        "scatter": _BASE_SCATTER + _log_ratio("wild", "level") - _log_ratio("calm", "level"),
     }
     return (
         sessions.withColumns(looked_back)
@@ -201,6 +210,8 @@ def session_cases(bars: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataF
         .withColumns(
             {
                 "level": mean_of("ordered"),
+                "calm": quantile_of("ordered", 0.1, HISTORY_SESSIONS),
+                "wild": quantile_of("ordered", 0.9, HISTORY_SESSIONS),
                 "median": quantile_of("ordered", 0.5, HISTORY_SESSIONS),
                 "threshold": quantile_of("ordered", 0.75, HISTORY_SESSIONS),
                 "early_range": F.expr("(early_high - early_low) / open_price"),

@@ -20,7 +20,7 @@ from barwright.operators.ordered import number_rows
 from barwright.operators.partitioning import spread
 from barwright.operators.series import pack_series
 from barwright.schemas import BAR_KEY, DOUBLE, LONG, STRING, schema_of
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 PIECE_BARS = 200_000
 MAX_PERSISTENCE = 0.999 - 1e-9

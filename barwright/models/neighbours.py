@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.partitioning import spread
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 CELL_CANDIDATES = 4_096
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from barwright.operators.series import pack_series, sum_in_tasks
 from barwright.operators.sessions import log_ranges
 from barwright.schemas import DOUBLE, LONG, STRING, schema_of
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -14,19 +14,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 # The Spark setting for the number of rows above which a group is sliced, and its default.
 HOT_ROWS_SETTING = "spark.barwright.hotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
 
-# Together these bound the broadcast table of cuts at 32 MB. A group outside the largest
-# 4,096 holds under 1/4,096 of the rows, so its plain window holds nobody up.
-MAX_HOT_GROUPS = 4_096
+# Together these bound the broadcast table of cuts at a million. A group outside the largest
+# 1,024 holds under a thousandth of the rows, so its plain window holds nobody up.
+MAX_HOT_GROUPS = 1_024
 MAX_SLICES = 1_024
 
 # A group that is only just hot is cut into this many slices.
 _SLICES_PER_LIMIT = 8
+_SAMPLE_PER_SLICE = 32
 
 # An aggregate function that can be applied again to its own results (sum, min or max), and
 # the value to apply it to.
@@ -123,13 +124,13 @@ class SlicedOrdering(Ordering):
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Rows with their `slice`, found by binary search among their group's cuts."""
         strides = F.array(*(F.lit(self._slices >> k) for k in range(1, self._slices.bit_length())))
-        position = F.col(self.order[0])
+        position = F.struct(*self.order)
 
         def advance(found: Column, stride: Column) -> Column:
             passed = F.col("cuts")[found + stride - 1] < position
             return F.when(passed, found + stride).otherwise(found)
 
-        located = rows.join(F.broadcast(self._cuts), self.keys)
+        located = rows.join(F.broadcast(self._cuts), self.keys, "left")
         sliced = located.withColumn("slice", F.aggregate(strides, F.lit(0), advance)).drop("cuts")
         # A step reads its input more than once. That is cheap for a scan, but it would
         # multiply the work of all earlier steps.
@@ -169,9 +170,9 @@ def over_ordered_groups(
     This runs one counting job over the key columns straight away.
 
     Args:
-        rows: The input. Its key and order columns are never null.
+        rows: The input. Its keys and its first order column are never null.
         keys: The columns that identify a group.
-        order: The columns that order a group, the first a number or a timestamp.
+        order: The columns that order a group.
         compute: Takes whole groups and an `Ordering`, which it uses for all its windows.
     """
     keys = list(keys)
@@ -186,12 +187,20 @@ def over_ordered_groups(
     wanted = _SLICES_PER_LIMIT * largest["group_rows"][0].as_py() / hot_rows
     slices = min(MAX_SLICES, 2 ** math.ceil(math.log2(wanted)))
     hot_keys = F.broadcast(spark.createDataFrame(largest))
-    hot_groups = rows.join(hot_keys, keys, "left_semi")
-    fractions = F.expr(f"array({', '.join(f'{k / slices!r}D' for k in range(1, slices))})")
-    cuts = F.percentile_approx(order[0], fractions, 10 * slices).alias("cuts")
-    slicing = SlicedOrdering(keys, order, materialize(hot_groups.groupBy(*keys).agg(cuts)), slices)
+    cuts = materialize(_sampled_cuts(rows.join(hot_keys, keys), keys, order, slices))
+    slicing = SlicedOrdering(keys, order, cuts, slices)
     ordinary = compute(rows.join(hot_keys, keys, "left_anti"), Ordering(keys, order))
-    return ordinary.unionByName(compute(hot_groups, slicing))
+    return ordinary.unionByName(compute(rows.join(hot_keys, keys, "left_semi"), slicing))
+
+
+def _sampled_cuts(rows: DataFrame, keys: list[str], order: Sequence[str], slices: int) -> DataFrame:
+    """Each group's `slices - 1` cuts. They decide how even the slices are, never a result."""
+    sample = rows.where(F.rand(0) * F.col("group_rows") < _SAMPLE_PER_SLICE * slices)
+    places = F.sort_array(F.collect_list(F.struct(*order))).alias("places")
+    cuts = f"transform(sequence(1, {slices - 1}), k -> places[int(k * size(places) div {slices})])"
+    # Passing the sorted sample through a lambda keeps the sort out of the loop over the cuts.
+    cuts = f"transform(array(places), places -> {cuts})[0] AS cuts"
+    return sample.groupBy(*keys).agg(places).selectExpr(*keys, cuts)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -2,7 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    configured = spark.conf.get(SHUFFLE_SETTING)
+    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+
+
+def scan_splits(scan: DataFrame) -> int:
+    """The number of tasks that read a DataFrame without shuffles. No job is run."""
+    return scan.rdd.getNumPartitions()
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -11,13 +24,10 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution merges partitions by their bytes, which is wrong before a step that
     multiplies its rows or computes a lot per row. A stated count keeps them apart.
     """
-    spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    count = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
-    return rows.repartition(count, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan_splits(scan) <= cores else scan

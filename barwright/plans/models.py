@@ -11,7 +11,7 @@ from barwright.operators.reads import closed_sessions
 from barwright.operators.sessions import daily_sessions
 from barwright.plans.snapshot import AS_OF, TEST_PERIOD
 from barwright.sources.inputs import DataFolder
-from barwright.sources.workspace import work_folder
+from barwright.workspace import work_folder
 
 
 def analog_sessions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.analytics import bands, correlation, intraday, market, requests, sketches, smoothing
 from barwright.operators.sessions import daily_sessions
 from barwright.sources.inputs import DataFolder
-from barwright.sources.workspace import materialize, work_folder
+from barwright.workspace import materialize, work_folder
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:

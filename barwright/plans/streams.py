@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.files import Files
 from barwright.jobs.aggregate import build_sessions
 from barwright.operators.sessions import daily_sessions
 from barwright.plans.loading import stored_bars_copy
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, PRICES, no_rows
-from barwright.sources.files import Files
 from barwright.sources.inputs import DataFolder
 from barwright.sources.stores import bars_table, sessions_table
-from barwright.sources.workspace import materialize, work_folder
 from barwright.streaming import alerts, bars, health, sessions
 from barwright.streaming.runner import replay
+from barwright.workspace import materialize, work_folder
 
 
 def _emitted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

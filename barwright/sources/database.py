@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,17 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright import schemas
+from barwright.files import Files
 from barwright.functions import clock
 from barwright.operators.bars import without_nan
 from barwright.sources.dialects import Dialect, StagedLoad, dialect_for
-from barwright.sources.files import Files
-from barwright.sources.workspace import is_local, materialize, scratch_folder, work_folder
+from barwright.workspace import is_local, materialize, scratch_folder, work_folder
 
 # The Spark setting that names the database of jobs that are not handed one.
 URL_SETTING = "spark.barwright.jdbc.url"
 
 _BATCH_ROWS = 10_000
 
+# Derby's defaults suit small transactions; these suit bulk loads.
+_DERBY_SETTINGS = {
+    "derby.storage.pageSize": str(32 << 10),
+    "derby.storage.pageCacheSize": str(4 << 10),
+    "derby.storage.logBufferSize": str(4 << 20),
+    "derby.storage.logSwitchInterval": str(32 << 20),
+    "derby.storage.checkpointInterval": str(128 << 20),
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -96,26 +106,26 @@ class DatabaseLocation:
     name: str
 
 
+@functools.cache
 def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database in a work folder, run inside the Spark process.
+    """The session's own Derby database, kept in a work folder and run inside the Spark process.
 
     No other process can open it, so it serves local sessions only.
     """
-    folder = Files(spark).qualified(work_folder(spark, "database"))
+    files = Files(spark)
+    folder = files.qualified(work_folder(spark, "database"))
     if not is_local(spark) or not folder.startswith("file:"):
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
-    folder = folder.removeprefix("file:")
-    Files(spark).write_text(f"{folder}/derby.log", "")
-    settings = spark._jvm.java.lang.System.getProperties()
-    settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    settings.putIfAbsent("derby.storage.pageSize", "32768")
-    settings.putIfAbsent("derby.storage.pageCacheSize", "4000")
-    # Its writers would only queue for the same pages, so one connection is the fastest.
-    return Database(f"jdbc:derby:{folder}/data;create=true", connections=1)
+    log = f"{folder}/derby.log"
+    files.write_text(log, "")
+    settings = _DERBY_SETTINGS | {"derby.stream.error.file": log.removeprefix("file:")}
+    for name, value in settings.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
+    return Database(f"jdbc:derby:{folder.removeprefix('file:')}/data;create=true", connections=2)
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the session's settings name, else a new embedded one."""
+    """The database that the session's settings name, else its embedded one."""
     url = spark.conf.get(URL_SETTING, None)
     return Database(url) if url else embedded_database(spark)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from barwright.files import Files
 from barwright.functions import clock
 from barwright.schemas import LONG, STRING, schema_of, session_numbers
 from barwright.settings import DEFAULT_RULES, SessionRules
-from barwright.sources.files import Files
 
 
 def history_documents(recent: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:

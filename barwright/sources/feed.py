@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barwright import schemas
-from barwright.functions import clock
 from barwright.operators.gaps import split_ranges
 from barwright.operators.pages import bars_of, page_rows, winning_bars
 from barwright.settings import HOUR, PAGE_BARS
-from barwright.sources.workspace import materialize
+from barwright.workspace import materialize
 
 # One hour short of a page, so that a complete stretch is not mistaken for a cut-off one.
 STRETCH_HOURS = PAGE_BARS - 1
@@ -109,7 +108,8 @@ def fetch_pages(
 
     Every range is cut into stretches of one page's worth of hours, which are fetched
     independently: a long history spreads over all connections, and neither an empty nor a
-    failed page ends the read. Failed replies are returned like any other.
+    failed page ends the read. Failed replies are returned like any other. Page numbers are
+    unique within the fetch, but not consecutive.
 
     Requests are sent whenever the result is computed, so write it before using it.
 
@@ -139,7 +139,7 @@ def fetch_pages(
         .sortWithinPartitions("symbol", "start_time")
         .mapInArrow(fetch, schemas.PAGES)
         .withColumns(
-            {"fetch_id": clock.millis(fetch_id), "page_no": F.monotonically_increasing_id()}
+            {"fetch_id": F.lit(fetch_id).cast("long"), "page_no": F.monotonically_increasing_id()}
         )
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barwright import schemas
+from barwright.files import Files
 from barwright.functions import clock
 from barwright.operators.audit import symbol_extents
 from barwright.operators.merge import merge_rows
-from barwright.sources.files import Files
-from barwright.sources.workspace import materialize
+from barwright.workspace import is_materialized, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _FIRST_TIME = clock.epoch_ms(datetime(1970, 1, 1, tzinfo=UTC))
 _LAST_TIME = clock.epoch_ms(datetime(2200, 1, 1, tzinfo=UTC))
 
+_PARTITION = re.compile(rf"({'|'.join(PERIODS)})=(\d{{4}}-\d\d-\d\d)")
 _PENDING = "_PENDING"
 _PUBLISHED = "_PUBLISHED"
 
@@ -121,7 +123,7 @@ class ParquetTable:
             if not self._files.exists(self.path):
                 self._create(staging, load, even_if_empty=False)
             elif self._time_column is None or self._is_partitioned():
-                staged = materialize(load, f"{staging}/load", self.spark)
+                staged = self._staged(staging, load)
                 fresh = staged.join(self.read_around(staged), self.keys, "left_anti")
                 self._commit(staging, added=fresh)
             else:
@@ -129,7 +131,7 @@ class ParquetTable:
 
     def delete(self, keys: DataFrame) -> bool:
         """Remove the rows with the given keys. Returns False if no key was given."""
-        return self.apply_changes(keys.select(*self.keys), removed=F.lit(True))
+        return self.apply_changes(keys, removed=F.lit(True))
 
     def apply_changes(self, changes: DataFrame, removed: Column) -> bool:
         """In one write, delete the keys of the `removed` changes and upsert the others whole."""
@@ -148,7 +150,7 @@ class ParquetTable:
         nothing, if the load is empty.
         """
         with self._staging() as staging:
-            load = materialize(load, f"{staging}/load", self.spark)
+            load = self._staged(staging, load)
             touched = self._periods_of(load)
             if not touched:
                 return False
@@ -193,6 +195,10 @@ class ParquetTable:
             else:
                 self._files.discard(staging)
 
+    def _staged(self, staging: str, load: DataFrame) -> DataFrame:
+        """The load as a table, which gives the same rows each time that a merge reads it."""
+        return load if is_materialized(load) else materialize(load, f"{staging}/load", self.spark)
+
     def _create(self, staging: str, rows: DataFrame, even_if_empty: bool) -> bool:
         self._writer(rows).parquet(f"{staging}/table")
         if created := even_if_empty or bool(self._files.names(f"{staging}/table")):
@@ -201,7 +207,7 @@ class ParquetTable:
 
     def _replace(self, staging: str, rows: DataFrame) -> None:
         if self._files.exists(self.path):
-            self._files.check_replaceable(self.path, rf"{self._period}=.*|.*\.parquet")
+            self._files.check_replaceable(self.path, rf"{_PARTITION.pattern}|.*\.parquet")
             self._commit(staging, rewritten=rows, periods=None)
         else:
             self._create(staging, rows, even_if_empty=True)
@@ -268,7 +274,7 @@ class ParquetTable:
     def _rows_in(self, folder: str, wanted: Sequence[str] | None) -> DataFrame:
         """A folder's rows. Partitions that are not `wanted` do not even have their files listed."""
         names = self._files.names(folder)
-        if not all(name.startswith(f"{self._period}=") for name in names):
+        if not all(map(_PARTITION.fullmatch, names)):
             return self._with_period(self.spark.read.schema(self.schema).parquet(folder))
         if wanted is not None:
             names = [name for name in names if name.partition("=")[2] in wanted]
@@ -307,8 +313,8 @@ class ParquetTable:
     def _choose_period(self) -> str:
         """The period that the table already uses, else the configured one."""
         for name in self._files.names(self.path):
-            if (period := name.partition("=")[0]) in PERIODS:
-                return period
+            if partition := _PARTITION.fullmatch(name):
+                return partition[1]
         period = self.spark.conf.get(PERIOD_SETTING, "month")
         if period not in PERIODS:
             raise ValueError(f"{PERIOD_SETTING} must be one of {PERIODS}, got {period!r}")
@@ -316,6 +322,5 @@ class ParquetTable:
 
     def _is_partitioned(self) -> bool:
         """False for plain Parquet files, which the first write lays out in partitions."""
-        return self._time_column is not None and all(
-            name.startswith(f"{self._period}=") for name in self._files.names(self.path)
-        )
+        names = self._files.names(self.path)
+        return self._time_column is not None and all(map(_PARTITION.fullmatch, names))

@@ -17,7 +17,7 @@ from barwright.operators.pages import PAGE_KEY, bars_of, page_rows, page_version
 from barwright.schemas import BAR_KEY, PAGES
 from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.stores import bars_table
-from barwright.sources.workspace import materialize, scratch_folder
+from barwright.workspace import materialize, scratch_folder
 
 
 def store_newer(table: ParquetTable, load: DataFrame, version: Column) -> bool:

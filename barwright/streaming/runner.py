@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from barwright.sources.files import Files
-from barwright.sources.workspace import QUICK_ENCODING, scratch_folder
+from barwright.files import Files
+from barwright.operators.partitioning import SHUFFLE_SETTING, scan_splits
+from barwright.workspace import QUICK_ENCODING, scratch_folder
 
 # A streaming job: it takes its input stream and returns the writer of its output.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -29,16 +30,33 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def run_stream(writer: DataStreamWriter, checkpoint_path: str, every: str | None = None) -> None:
+def run_stream(
+    stream: DataFrame,
+    job: StreamJob,
+    checkpoint_path: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Run a job from its saved progress: over what has arrived, or forever at an interval.
 
     Args:
-        writer: The job.
+        stream: The input.
+        job: What to do with it.
         checkpoint_path: The shared folder of its progress and state.
         every: An interval such as "1 minute". Without one the job stops once it has caught up.
+        state_partitions: The partitions of its state, by default as many as a shuffle has.
+            Each is saved in every batch, and the job's first start fixes their number.
     """
+    writer = job(stream)
+    settings = stream.sparkSession.conf
+    configured = settings.get(SHUFFLE_SETTING)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+    try:
+        # A query copies the session's settings as it starts.
+        settings.set(SHUFFLE_SETTING, state_partitions or configured)
+        query = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+    finally:
+        settings.set(SHUFFLE_SETTING, configured)
     try:
         query.awaitTermination()
     finally:
@@ -59,8 +77,10 @@ def replay(rows: DataFrame, arrival: Column, job: StreamJob, batches: int = 3) -
     with scratch_folder(spark, "replay") as scratch:
         deliveries = rows.withColumn("delivery", delivery).write.options(**QUICK_ENCODING)
         deliveries.parquet(f"{scratch}/waiting", partitionBy="delivery")
+        landed = spark.read.schema(rows.schema).parquet(f"{scratch}/waiting")
+        tasks = max(scan_splits(landed) // batches, spark.sparkContext.defaultParallelism)
         for number in range(batches):
             if files.exists(waiting := f"{scratch}/waiting/delivery={number}"):
                 files.move(waiting, f"{scratch}/inbox/{number}")
                 stream = file_stream(spark, f"{scratch}/inbox", rows.schema)
-                run_stream(job(stream), f"{scratch}/progress")
+                run_stream(stream, job, f"{scratch}/progress", state_partitions=tasks)

@@ -14,8 +14,8 @@ from barwright.schemas import BAR_KEY, DOUBLE, LONG, PRICES, STRING, schema_of
 from barwright.settings import DEFAULT_RULES, METRIC_PREFIXES, SessionRules
 from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.stores import bars_table
-from barwright.sources.workspace import materialize, scratch_folder
 from barwright.streaming.bars import store_newer
+from barwright.workspace import materialize, scratch_folder
 
 COUNTED_SESSIONS = schema_of(
     symbol=STRING, open_time=LONG, **dict.fromkeys([*PRICES, *METRIC_PREFIXES], DOUBLE), bars=LONG

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.sources.files import Files
+from barwright.files import Files
 
 # A short-lived copy is not worth the time that building dictionaries of its numbers takes.
 QUICK_ENCODING = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#symbol": "true"}
 
+_copies: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -59,7 +62,14 @@ def materialize(
     spark = spark or rows.sparkSession
     path = path or work_folder(spark, "rows")
     rows.write.options(**QUICK_ENCODING).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copies.add(copy)
+    return copy
+
+
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether `rows` came straight from `materialize`, so that another copy would gain nothing."""
+    return rows in _copies
 
 
 @functools.cache

@@ -126,11 +126,18 @@ def test_a_short_context_leaves_long_windows_null(spark, sessions, context_days,
     rules = SessionRules(context_days=context_days)
     sparse = frame(spark, daily(set(range(50)) - set(range(19, 31))))
     for _ in range(2):
-        aggregate.refresh_sessions(spark, sparse, sessions.path, rules)
+        aggregate.refresh_sessions(spark, sparse, sessions.path, rules, force=True)
     *_, (_, last_mean) = values(sessions.read(), "open_time", "ran_ma_30")
     assert (last_mean is None) == is_null
 
 
+def test_a_rerun_changes_no_value_even_of_a_thin_symbol(spark, sessions):
+    sparse = frame(spark, daily(range(0, 80, 2)))
+    assert aggregate.refresh_sessions(spark, sparse, sessions.path)
+    assert not aggregate.refresh_sessions(spark, sparse, sessions.path)
+    assert_same_rows(sessions.read(), session_statistics(sparse))
+
+
 def test_a_late_bar_makes_the_table_drift_until_it_is_repaired(spark, bars, sessions):
     bars.replace(frame(spark, daily(range(50))))
     aggregate.build_sessions(spark, bars.path, sessions.path)

@@ -55,7 +55,8 @@ def test_no_window_partition_holds_much_of_a_hot_group(spark, rows, configure):
     def places(groups, ordering):
         return ordering.sliding(groups, place=F.row_number().over(ordering.window))
 
-    placed = over_ordered_groups(frame(spark, rows, ROWS), ["key"], ["time"], places)
+    tied = frame(spark, rows, ROWS).withColumn("day", F.lit(1))
+    placed = over_ordered_groups(tied, ["key"], ["day", "time"], places)
     assert max(values(placed.where("key = 'hot'"), "place")) <= 20
 
 

@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barwright import schemas
-from barwright.sources import workspace
-from barwright.sources.files import Files
+from barwright import schemas, workspace
+from barwright.files import Files
 from barwright.sources.parquet_table import PERIOD_SETTING, ParquetTable
 from tests.building import Stop, bar, data_files, frame, ms, values, write_rows
 

@@ -43,7 +43,7 @@ class Inbox:
 
     def run(self):
         stream = file_stream(self.spark, str(self.folder / "inbox"), self.schema)
-        run_stream(self.job(stream), str(self.folder / "progress"))
+        run_stream(stream, self.job, str(self.folder / "progress"))
 
     def repeat_last_batch(self):
         """Run as after a stop between a batch's output and the record that it is done."""
