@@ -1,13 +1,14 @@
 """What happens inside a session, from the hourly bars.
 
-No window here spans a symbol's whole history of bars: each is partitioned by session or by a
+No window here spans a symbol's whole history of bars: each is partitioned by day or by a
 block of days, so a symbol with a very long history spreads over many tasks.
 """
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -48,17 +49,40 @@ def _session_so_far() -> WindowSpec:
     return within.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _over(aggregates: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-    return {name: aggregate.over(window) for name, aggregate in aggregates.items()}
-
-
 def trailing_day(bars: DataFrame) -> DataFrame:
-    """For every bar, the prices, move and range of the 24 hours that end with it."""
-    day = Window.partitionBy("symbol", "block").orderBy("open_time").rangeBetween(1 - DAY, 0)
-    aggregates = price_aggregates() | {"bars": F.count("*")}
-    windows = _in_blocks(bars).withColumns(_over(aggregates, day))
-    own = with_move_and_range(windows.where("open_time >= block"))
-    return own.select(*BAR_KEY, *PRICES, *METRIC_PREFIXES, "bars")
+    """For every bar, the prices, move and range of the 24 hours that end with it.
+
+    That window is the bar's calendar day so far and the rest of the day before. Each bar is
+    therefore repeated one day later, and both parts become running aggregates within a day:
+    one forwards over its own bars, one backwards over the repeats. Unlike a sliding frame,
+    this costs no more per bar when bars are dense.
+    """
+    day = Window.partitionBy("symbol", "day").rowsBetween(Window.unboundedPreceding, 0)
+    forwards, backwards = day.orderBy("time"), day.orderBy(F.desc("time"), "delay")
+    first, last = (functools.partial(pick, ignorenulls=True) for pick in (F.first, F.last))
+
+    def today(aggregate: Callable[[Column], Column], name: str) -> Column:
+        return aggregate(F.expr(f"IF(delay = 0, {name}, NULL)")).over(forwards)
+
+    def yesterday(aggregate: Callable[[Column], Column], name: str) -> Column:
+        return aggregate(F.expr(f"IF(delay > 0, {name}, NULL)")).over(backwards)
+
+    aggregates = {
+        "open_price": F.coalesce(yesterday(last, "open_price"), today(first, "open_price")),
+        "high_price": F.greatest(yesterday(F.max, "high_price"), today(F.max, "high_price")),
+        "low_price": F.least(yesterday(F.min, "low_price"), today(F.min, "low_price")),
+        "close_price": F.coalesce(today(last, "close_price"), yesterday(first, "close_price")),
+        "bars": yesterday(F.count, "time") + today(F.count, "time"),
+    }
+    windows = (
+        without_nan(bars)
+        .withColumn("delay", F.explode(F.lit([0, DAY])))
+        .withColumn("time", F.col("open_time") + F.col("delay"))
+        .withColumn("day", clock.floor_to("time", DAY))
+        .withColumns(aggregates)
+        .where("delay = 0")
+    )
+    return with_move_and_range(windows).select(*BAR_KEY, *PRICES, *METRIC_PREFIXES, "bars")
 
 
 def running_statistics(
@@ -105,10 +129,11 @@ def running_statistics(
             *(f"{summary} AS {name}" for name, summary in summaries.items()),
         )
     )
+    so_far = _session_so_far()
     running = (
         without_nan(bars)
         .withColumn("session_start", clock.session_start("open_time", rules))
-        .withColumns(_over(price_aggregates(), _session_so_far()))
+        .withColumns({name: price.over(so_far) for name, price in price_aggregates().items()})
         .dropna(subset=list(PRICES))
     )
     return (

@@ -85,7 +85,7 @@ def learn_states(
         counts = sum_in_tasks(series, functools.partial(_expected_counts, model=model), (2, 7))
         model = _reestimate(counts)
         earlier_fit, fit = fit, counts[:, 6].sum() / max(counts[:, 3].sum(), 1)
-        if fit - earlier_fit < tolerance:
+        if np.isnan(fit) or fit - earlier_fit < tolerance:
             break
     logger.info("Log likelihood per session %.5f with %s", fit, model)
 

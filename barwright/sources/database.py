@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import functools
 import uuid
+import weakref
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -33,6 +33,8 @@ _DERBY_SETTINGS = {
     "derby.storage.checkpointInterval": str(128 << 20),
 }
 
+_embedded_folders: weakref.WeakKeyDictionary[SparkSession, str] = weakref.WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Database:
@@ -106,21 +108,24 @@ class DatabaseLocation:
     name: str
 
 
-@functools.cache
 def embedded_database(spark: SparkSession) -> Database:
     """The session's own Derby database, kept in a work folder and run inside the Spark process.
 
-    No other process can open it, so it serves local sessions only.
+    No other process can open it, so it serves local sessions only. It is started on first use,
+    and again if its work folder has expired.
     """
     files = Files(spark)
-    folder = files.qualified(work_folder(spark, "database"))
-    if not is_local(spark) or not folder.startswith("file:"):
-        raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
-    log = f"{folder}/derby.log"
-    files.write_text(log, "")
-    settings = _DERBY_SETTINGS | {"derby.stream.error.file": log.removeprefix("file:")}
-    for name, value in settings.items():
-        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
+    folder = _embedded_folders.get(spark)
+    if folder is None or not files.exists(folder):
+        folder = files.qualified(work_folder(spark, "database"))
+        if not is_local(spark) or not folder.startswith("file:"):
+            raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
+        log = f"{folder}/derby.log"
+        files.write_text(log, "")
+        settings = _DERBY_SETTINGS | {"derby.stream.error.file": log.removeprefix("file:")}
+        for name, value in settings.items():
+            spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
+        _embedded_folders[spark] = folder
     return Database(f"jdbc:derby:{folder.removeprefix('file:')}/data;create=true", connections=2)
 
 

@@ -2,58 +2,39 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from barwright import schemas
-from barwright.files import Files
 from barwright.functions import clock
 from barwright.operators.audit import symbol_extents
 from barwright.operators.merge import merge_rows
+from barwright.sources.layout import PARTITION_NAME, Layout
+from barwright.sources.staging import StagedWrite
 from barwright.workspace import is_materialized, materialize
 
 logger = logging.getLogger(__name__)
 
-# The Spark setting that chooses the partitions of new tables, and its values.
-PERIOD_SETTING = "spark.barwright.partitionPeriod"
-PERIODS = ("day", "week", "month", "quarter", "year")
-
 # Gives the new contents of some partitions from their stored rows and their part of a load.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Times outside these bounds go to the first or last partition, so that a garbled time can
-# neither fail a write nor add partitions without limit.
-_FIRST_TIME = clock.epoch_ms(datetime(1970, 1, 1, tzinfo=UTC))
-_LAST_TIME = clock.epoch_ms(datetime(2200, 1, 1, tzinfo=UTC))
-
-_PARTITION = re.compile(rf"({'|'.join(PERIODS)})=(\d{{4}}-\d\d-\d\d)")
-_PENDING = "_PENDING"
-_PUBLISHED = "_PUBLISHED"
-
 
 class ParquetTable:
-    """A folder of ordinary Parquet partitions such as `month=2024-01-01`.
+    """A folder of ordinary Parquet partitions with one row per key, and one writer at a time.
 
     A load rewrites only the partitions in which it meets a stored key; to the others it adds
-    files. All of that is first saved in a staging folder beside the table and marked as
-    pending. Then Spark's dynamic partition overwrite publishes the rewritten partitions, the
-    added files are moved in, and the staging folder is removed.
-
-    A write that stops before the mark has not touched the table. One that stops after it is
-    read from the staged copy until the next write publishes it. A table has one writer at a
-    time.
+    files. Every write is staged first. One that stops while staging has not touched the table,
+    and one that stops later is read from its staged copy until the next write publishes it.
 
     Args:
         spark: The session to read and write with.
-        path: The table's folder. An absent folder is an empty table.
+        path: The table's folder. An absent one is an empty table. Plain Parquet files are
+            read as they are, and laid out in partitions by the first upsert.
         schema: The columns. Those that older files lack are read as null.
         keys: The columns that identify a row.
         time_column: The key column, in epoch milliseconds, that partitions the table; None
@@ -73,30 +54,23 @@ class ParquetTable:
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
-        self._files = Files(spark)
-        self.path = self._files.qualified(path)
         self._time_column = time_column
-        self._period = self._choose_period()
-        self._row_period = self._period_of(time_column or 0)
+        self._layout = Layout(spark, path, schema, keys, time_column)
+        self._files = self._layout.files
+        self.path = self._files.qualified(path)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return self._files.exists(self.path) or bool(self._pending())
+        return self._files.exists(self.path) or bool(self._unfinished_writes())
 
     def read(self, since: clock.Time | None = None, until: clock.Time | None = None) -> DataFrame:
         """The rows from `since` up to but excluding `until`. Both bounds reach the scan."""
-        rows = self._scan()
-        if since is not None:
-            rows = rows.where(F.col(self._period) >= self._period_of(since))
-            rows = rows.where(F.col(self._time_column) >= clock.millis(since))
-        if until is not None:
-            rows = rows.where(F.col(self._period) <= self._period_of(until))
-            rows = rows.where(F.col(self._time_column) < clock.millis(until))
-        return rows.drop(self._period)
+        return self._layout.between(self._scan(), since, until)
 
     def read_around(self, times: DataFrame) -> DataFrame:
         """All rows of the partitions that hold any of the values of `times`' time column."""
-        return self._read_periods(self._periods_of(times))
+        periods = self._layout.periods_of(times)
+        return self._layout.within(self._scan(periods), periods)
 
     def extents(self) -> DataFrame:
         """Each symbol's earliest time, latest time and number of rows."""
@@ -104,8 +78,8 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's only contents."""
-        with self._staging() as staging:
-            self._replace(staging, rows)
+        with self._writing() as write:
+            self._replace(write, rows)
 
     def upsert(self, load: DataFrame) -> bool:
         """Add the load's new keys and overwrite the columns it supplies for stored ones.
@@ -114,18 +88,18 @@ class ParquetTable:
         """
         if self._time_column is None or self.exists():
             return self.merge(load, lambda stored, rows: merge_rows(stored, rows, self.keys))
-        with self._staging() as staging:
-            return self._create(staging, load, even_if_empty=False)
+        with self._writing() as write:
+            return self._create(write, load, even_if_empty=False)
 
     def append_new(self, load: DataFrame) -> None:
         """Add the load's rows whose keys are not stored yet. No stored file is rewritten."""
-        with self._staging() as staging:
+        with self._writing() as write:
             if not self._files.exists(self.path):
-                self._create(staging, load, even_if_empty=False)
-            elif self._time_column is None or self._is_partitioned():
-                staged = self._staged(staging, load)
-                fresh = staged.join(self.read_around(staged), self.keys, "left_anti")
-                self._commit(staging, added=fresh)
+                self._create(write, load, even_if_empty=False)
+            elif self._time_column is None or self._layout.is_partitioned(self.path):
+                load = self._staged(write, load)
+                write.save(added=load.join(self.read_around(load), self.keys, "left_anti"))
+                write.publish()
             else:
                 raise ValueError(f"{self.path} has plain files where partitions are expected")
 
@@ -149,178 +123,80 @@ class ParquetTable:
         also returns a row for every stored key of the load. Returns False, having written
         nothing, if the load is empty.
         """
-        with self._staging() as staging:
-            load = self._staged(staging, load)
-            touched = self._periods_of(load)
+        layout = self._layout
+        with self._writing() as write:
+            load = self._staged(write, load)
+            touched = layout.periods_of(load)
             if not touched:
                 return False
-            if not (self._files.exists(self.path) and self._is_partitioned()):
-                self._replace(staging, combine(self.read(), load))
+            if not (self._files.exists(self.path) and layout.is_partitioned(self.path)):
+                self._replace(write, combine(self.read(), load))
                 return True
-            stored, load = self._scan(touched), self._with_period(load)
-            contested = self._periods_of(stored.join(load, self.keys, "left_semi"))
+
+            stored, load = self._scan(touched), layout.with_period(load)
+            met = layout.periods_of(stored.join(load, self.keys, "left_semi"))
             rewritten = added = None
-            if contested:
-                rewritten = combine(self._within(stored, contested), self._within(load, contested))
-            if free := sorted({*touched} - {*contested}):
-                added = combine(self._within(stored, []), self._within(load, free))
-            self._commit(staging, rewritten, contested, added, may_delete)
+            if met:
+                rewritten = combine(layout.within(stored, met), layout.within(load, met))
+            if unmet := sorted({*touched} - {*met}):
+                added = combine(layout.within(stored, []), layout.within(load, unmet))
+            write.save(rewritten, met, added)
+            write.publish(may_empty_partitions=may_delete)
             return True
 
     def compact(self, since: clock.Time = 0) -> None:
         """Rewrite the partitions from the one holding `since` on, merging their small files."""
-        with self._staging() as staging:
-            if self._is_partitioned() and (periods := self._periods_of(self.read(since))):
-                self._commit(staging, rewritten=self._read_periods(periods), periods=periods)
+        with self._writing() as write:
+            periods = self._layout.periods_of(self.read(since))
+            if periods and self._layout.is_partitioned(self.path):
+                write.save(self._layout.within(self._scan(periods), periods), periods)
+                write.publish(may_empty_partitions=False)
 
     def recover(self) -> None:
         """Publish what an interrupted write left pending. Every write begins with this."""
-        for staging, periods in self._pending():
-            self._publish(staging, periods, may_delete=True)
-            logger.warning(
-                "Finished an interrupted write to %s; its folder %s is no longer needed",
-                self.path,
-                staging,
-            )
+        for write in self._unfinished_writes():
+            write.publish()
+            logger.warning("Finished an interrupted write; %s can be deleted", write.folder)
 
     @contextmanager
-    def _staging(self) -> Iterator[str]:
+    def _writing(self) -> Iterator[StagedWrite]:
         self.recover()
-        staging = self._files.new_folder(f"{self.path}.staging")
+        write = StagedWrite.begin(self._layout, self.path)
         try:
-            yield staging
+            yield write
         finally:
-            if self._files.exists(f"{staging}/{_PENDING}"):
-                logger.error("The write to %s failed; its rows are kept in %s", self.path, staging)
+            if write.is_pending():
+                logger.error("A write failed while publishing; it is kept in %s", write.folder)
             else:
-                self._files.discard(staging)
+                self._files.discard(write.folder)
 
-    def _staged(self, staging: str, load: DataFrame) -> DataFrame:
-        """The load as a table, which gives the same rows each time that a merge reads it."""
-        return load if is_materialized(load) else materialize(load, f"{staging}/load", self.spark)
+    def _unfinished_writes(self) -> list[StagedWrite]:
+        return StagedWrite.unfinished(self._layout, self.path)
 
-    def _create(self, staging: str, rows: DataFrame, even_if_empty: bool) -> bool:
-        self._writer(rows).parquet(f"{staging}/table")
-        if created := even_if_empty or bool(self._files.names(f"{staging}/table")):
-            self._files.move(f"{staging}/table", self.path)
-        return created
+    def _scan(self, periods: Sequence[str] | None = None) -> DataFrame:
+        scan = self._layout.scan(self.path, periods)
+        for write in self._unfinished_writes():
+            scan = write.applied_to(scan)
+        return scan
 
-    def _replace(self, staging: str, rows: DataFrame) -> None:
-        if self._files.exists(self.path):
-            self._files.check_replaceable(self.path, rf"{_PARTITION.pattern}|.*\.parquet")
-            self._commit(staging, rewritten=rows, periods=None)
-        else:
-            self._create(staging, rows, even_if_empty=True)
+    def _staged(self, write: StagedWrite, load: DataFrame) -> DataFrame:
+        """The load as a table, which gives the same rows each time that a merge reads it."""
+        if is_materialized(load):
+            return load
+        return materialize(load, f"{write.folder}/load", self.spark)
+
+    def _create(self, write: StagedWrite, rows: DataFrame, even_if_empty: bool) -> bool:
+        """Write a new table beside its place and move it there in one step."""
+        draft = f"{write.folder}/table"
+        self._layout.writer(rows).parquet(draft)
+        if created := even_if_empty or bool(self._files.names(draft)):
+            self._files.move(draft, self.path)
+        return created
 
-    def _commit(
-        self,
-        staging: str,
-        rewritten: DataFrame | None = None,
-        periods: Sequence[str] | None = (),
-        added: DataFrame | None = None,
-        may_delete: bool = False,
-    ) -> None:
-        """Make `rewritten` the contents of `periods`, or of all for None, and add `added`."""
-        if rewritten is not None:
-            materialize(schemas.conform(rewritten, self.schema), f"{staging}/rewritten")
-        if added is not None:
-            self._writer(added).parquet(f"{staging}/added")
-        self._files.write_text(f"{staging}/{_PENDING}", json.dumps(periods))
-        self._publish(staging, periods, may_delete)
-
-    def _publish(self, staging: str, periods: Sequence[str] | None, may_delete: bool) -> None:
-        if periods is None or periods:
-            rows = self._rewritten_rows(staging)
-            scope = "static" if periods is None else "dynamic"
-            writer = self._writer(rows).option("partitionOverwriteMode", scope)
-            writer.parquet(self.path, "overwrite")
-            # A dynamic overwrite passes over partitions that have lost all their rows.
-            emptied = {*periods} - {*self._periods_of(rows)} if periods and may_delete else ()
-            for period in emptied:
-                rows.limit(0).write.parquet(f"{self.path}/{self._period}={period}", "overwrite")
-        self._move_in(f"{staging}/added", self.path)
-        self._files.move(f"{staging}/{_PENDING}", f"{staging}/{_PUBLISHED}")
-
-    def _move_in(self, source: str, target: str) -> None:
-        for name in self._files.names(source):
-            move = self._files.move if name.endswith(".parquet") else self._move_in
-            move(f"{source}/{name}", f"{target}/{name}")
-
-    def _pending(self) -> list[tuple[str, list[str] | None]]:
-        """The staging folders of unfinished writes, with the partitions that they rewrite."""
-        parent, name = self.path.rsplit("/", 1)
-        markers = self._files.matching(parent, f"{name}.staging-", _PENDING)
-        return [
-            (marker.removesuffix(f"/{_PENDING}"), json.loads(self._files.read_text(marker)))
-            for marker in markers
-        ]
-
-    def _scan(self, wanted: Sequence[str] | None = None) -> DataFrame:
-        """The rows with their partition column, pending writes included."""
-        rows = self._rows_in(self.path, wanted)
-        for staging, periods in self._pending():
-            if periods is None or periods:
-                kept = rows.where(~F.col(self._period).isin(periods) if periods else F.lit(False))
-                rows = kept.unionByName(self._with_period(self._rewritten_rows(staging)))
-            rows = rows.unionByName(self._rows_in(f"{staging}/added", wanted))
-        return rows
-
-    def _read_periods(self, periods: list[str]) -> DataFrame:
-        return self._within(self._scan(periods), periods)
-
-    def _within(self, rows: DataFrame, periods: list[str]) -> DataFrame:
-        return rows.where(F.col(self._period).isin(periods)).drop(self._period)
-
-    def _rows_in(self, folder: str, wanted: Sequence[str] | None) -> DataFrame:
-        """A folder's rows. Partitions that are not `wanted` do not even have their files listed."""
-        names = self._files.names(folder)
-        if not all(map(_PARTITION.fullmatch, names)):
-            return self._with_period(self.spark.read.schema(self.schema).parquet(folder))
-        if wanted is not None:
-            names = [name for name in names if name.partition("=")[2] in wanted]
-        if not names:
-            return self._with_period(schemas.no_rows(self.spark, self.schema))
-        paths = [folder] if wanted is None else [f"{folder}/{name}" for name in names]
-        columns = StructType([*self.schema, StructField(self._period, schemas.STRING)])
-        return self.spark.read.schema(columns).option("basePath", folder).parquet(*paths)
-
-    def _rewritten_rows(self, staging: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{staging}/rewritten")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = schemas.conform(rows, self.schema)
-        if self._time_column is None:
-            return rows.hint("rebalance").write
-        # Rebalancing splits a large period over many tasks and gives a small one a single file.
-        return (
-            self._with_period(rows)
-            .hint("rebalance", self._period)
-            .sortWithinPartitions(self._period, *self.keys)
-            .write.partitionBy(self._period)
-        )
-
-    def _periods_of(self, rows: DataFrame) -> list[str]:
-        return sorted(row[0] for row in rows.select(self._row_period).distinct().collect())
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._period, self._row_period)
-
-    def _period_of(self, time: clock.Time) -> Column:
-        bounded = F.least(F.greatest(clock.millis(time), F.lit(_FIRST_TIME)), F.lit(_LAST_TIME))
-        date = clock.utc_date(bounded)
-        return (date if self._period == "day" else F.trunc(date, self._period)).cast("string")
-
-    def _choose_period(self) -> str:
-        """The period that the table already uses, else the configured one."""
-        for name in self._files.names(self.path):
-            if partition := _PARTITION.fullmatch(name):
-                return partition[1]
-        period = self.spark.conf.get(PERIOD_SETTING, "month")
-        if period not in PERIODS:
-            raise ValueError(f"{PERIOD_SETTING} must be one of {PERIODS}, got {period!r}")
-        return period
-
-    def _is_partitioned(self) -> bool:
-        """False for plain Parquet files, which the first write lays out in partitions."""
-        names = self._files.names(self.path)
-        return self._time_column is not None and all(map(_PARTITION.fullmatch, names))
+    def _replace(self, write: StagedWrite, rows: DataFrame) -> None:
+        if not self._files.exists(self.path):
+            self._create(write, rows, even_if_empty=True)
+            return
+        self._files.check_replaceable(self.path, rf"{PARTITION_NAME.pattern}|.*\.parquet")
+        write.save(rows, periods=None)
+        write.publish()

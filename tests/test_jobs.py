@@ -11,6 +11,7 @@ from barwright.jobs.loads import screen_updates
 from barwright.operators.rolling import session_statistics
 from barwright.settings import DAY, HOUR, SessionRules
 from barwright.sources.parquet_table import ParquetTable
+from barwright.sources.staging import StagedWrite
 from barwright.sources.stores import bars_table, sessions_table
 from tests.building import (
     START,
@@ -83,7 +84,7 @@ def test_a_restart_completes_a_stopped_load(spark, tmp_path, listed, bars, monke
     feed = ListFeed({"A": [cells(row) for row in hourly(range(9))]}, tmp_path)
     arguments = spark, listed, str(tmp_path / "pages"), bars.path, FIVE_HOURS_IN
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(ParquetTable, "_publish", stop)
+        patch.setattr(StagedWrite, "publish", stop)
         ingest.ingest_bars(*arguments, feed=feed, pacing=NO_PAUSE)
     ingest.ingest_bars(*arguments, feed=feed, pacing=NO_PAUSE)
     assert values(spark.read.parquet(bars.path), "volume") == [2] * 6
@@ -115,7 +116,7 @@ def test_refreshing_dense_bars_equals_a_rebuild_even_after_a_stop(spark, session
     extra = [bar(START + 49 * DAY + HOUR), bar(START, symbol="new")]
     later = frame(spark, daily(range(52)) + extra)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(ParquetTable, "_publish", stop)
+        patch.setattr(StagedWrite, "publish", stop)
         aggregate.refresh_sessions(spark, later, sessions.path)
     aggregate.refresh_sessions(spark, later, sessions.path)
     assert_same_rows(spark.read.parquet(sessions.path).drop("month"), session_statistics(later))
@@ -143,7 +144,7 @@ def test_a_late_bar_makes_the_table_drift_until_it_is_repaired(spark, bars, sess
     aggregate.build_sessions(spark, bars.path, sessions.path)
     late = frame(spark, [bar(START + 44 * DAY + HOUR), bar(START + 46 * DAY, (1, None, 1, 1))])
     ingest.store_bars(bars, late, moment(START + 60 * DAY))
-    aggregate.refresh_sessions(spark, bars.path, sessions.path)
+    assert aggregate.refresh_sessions(spark, bars.path, sessions.path, force=True)
     drift = values(aggregate.audit_sessions(spark, bars.path, sessions.path), "open_time", "drift")
     assert [kind for _, kind in drift] == ["prices", "statistics", "surplus", *["statistics"] * 2]
 

@@ -13,27 +13,13 @@ from barwright.models.change_points import best_split
 from barwright.models.factors import shared_factors
 from barwright.operators.reads import closed_sessions
 from barwright.operators.sessions import daily_sessions
-from barwright.plans import models
-from barwright.plans import shared_sql as sql
+from barwright.plans import models, models_sql
 from barwright.plans.snapshot import AS_OF, TEST_PERIOD
 from barwright.settings import HOUR
 from barwright.sources.inputs import DataFolder
 from tests.building import bar, frame, ms, ranged_bars, utc, values
 from tests.comparing import assert_same_rows, run_sql
 
-LOG_RANGES = f"""
-SELECT symbol, open_time, ln(value) AS x FROM {sql.RELATIVE_SESSIONS} WHERE value > 0 ORDER BY ALL
-"""
-
-EARLY_BARS = f"count_if(open_time - {sql.SESSION} < 6 * {sql.HOUR}) AS early"
-FORECAST_CASES = f"""
-SELECT symbol, open_time, "range" / open_price AS y, early > 0 AS has_early_bar,
-    list("range" / open_price)
-        OVER ({sql.BY_SYMBOL} ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS earlier
-FROM {sql.periods(sql.SOUND_BARS, extras=EARLY_BARS)}
-QUALIFY len(earlier) = 14
-"""
-
 
 def local(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
@@ -100,7 +86,7 @@ def test_pruning_never_loses_the_best_split(size):
 
 def test_segments_cover_every_session_at_the_least_cost(spark, data_dir):
     segments = local(models.range_change_points(spark, data_dir)).sort_values("segment_no")
-    for symbol, history in run_sql(LOG_RANGES, data_dir).to_pandas().groupby("symbol"):
+    for symbol, history in run_sql(models_sql.LOG_RANGES, data_dir).to_pandas().groupby("symbol"):
         own, xs = segments[segments["symbol"] == symbol], history["x"].to_numpy()
         bounds = np.array([0, *own["sessions"].cumsum()])
         assert bounds[-1] == len(xs)
@@ -121,11 +107,8 @@ def garch_loss(squares, alpha, beta):
 
 
 def test_garch_reports_its_true_loss_and_beats_the_grid(spark, data_dir):
-    series = f"""
-    SELECT symbol, list(ln(close_price / open_price) ** 2 ORDER BY open_time) AS squares
-    FROM {sql.SOUND_BARS} GROUP BY symbol HAVING len(squares) >= 500 AND list_max(squares) > 0
-    """
-    series = {row["symbol"]: row["squares"] for row in run_sql(series, data_dir).to_pylist()}
+    moves = run_sql(models_sql.SQUARED_MOVES, data_dir)
+    series = {row["symbol"]: row["squares"] for row in moves.to_pylist()}
     fits = models.garch_per_symbol(spark, data_dir).collect()
     assert sorted(fit.symbol for fit in fits) == sorted(series)
     for fit in fits:
@@ -154,7 +137,8 @@ def test_a_series_fitted_in_pieces_gives_the_same_known_parameters(spark):
 def held_out(predictions, data_dir, condition="true"):
     """Predictions beside their cases, which they must match one to one."""
     period = f"open_time BETWEEN {ms('2024-01-05 08:00')} AND {ms('2024-01-29 08:00')}"
-    cases = run_sql(f"FROM ({FORECAST_CASES}) WHERE {period} AND {condition}", data_dir).to_pandas()
+    wanted = f"FROM ({models_sql.FORECAST_CASES}) WHERE {period} AND {condition}"
+    cases = run_sql(wanted, data_dir).to_pandas()
     joined = cases.merge(local(predictions), "outer", ["symbol", "open_time"], validate="1:1")
     assert not joined.isna().any(axis=None)
     return joined
@@ -227,14 +211,7 @@ def test_forecasts_exist_with_little_or_nothing_to_learn_from(spark, training_da
 
 
 def test_clusters_are_settled_and_tighter_than_their_start(spark, data_dir, tmp_path):
-    profiles = f"""
-    SELECT symbol, list(x ORDER BY h) AS medians FROM (
-        SELECT symbol, hour({sql.moscow("open_time")}) AS h,
-            median((high_price - low_price) / open_price) AS x
-        FROM {sql.SOUND_BARS} GROUP BY ALL HAVING count(*) >= 10
-    ) GROUP BY symbol HAVING count(*) = 24 AND max(x) > 0 ORDER BY symbol
-    """
-    truth = run_sql(profiles, data_dir).to_pandas()
+    truth = run_sql(models_sql.HOURLY_MEDIANS, data_dir).to_pandas()
     members = local(models.intraday_clusters(spark, data_dir, str(tmp_path / "clusters")))
     members = members.sort_values("symbol", ignore_index=True)
     medians = np.stack(truth["medians"])
@@ -256,7 +233,7 @@ def test_clusters_are_settled_and_tighter_than_their_start(spark, data_dir, tmp_
 
 
 def test_factors_equal_a_full_singular_value_decomposition(spark, data_dir):
-    sessions = run_sql(LOG_RANGES, data_dir).to_pandas()
+    sessions = run_sql(models_sql.LOG_RANGES, data_dir).to_pandas()
     matrix = sessions.pivot(index="symbol", columns="open_time", values="x")
     matrix = matrix[matrix.count(axis=1) >= 30].dropna(axis=1, how="all")
     centred = matrix.sub(matrix.mean(axis=1), axis=0).fillna(0).to_numpy()
@@ -306,7 +283,7 @@ def test_state_odds_equal_a_sum_over_all_paths(spark):
 
 def test_every_moving_session_gets_state_odds(spark, data_dir):
     found = local(models.hidden_volatility_states(spark, data_dir))
-    assert len(found) == run_sql(LOG_RANGES, data_dir).num_rows
+    assert len(found) == run_sql(models_sql.LOG_RANGES, data_dir).num_rows
     assert list(found["p_calm"] + found["p_turbulent"]) == pytest.approx([1] * len(found))
     usual = found.groupby("symbol")["relative_range"].transform("median")
     relative = found["relative_range"] / usual

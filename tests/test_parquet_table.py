@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from barwright import schemas, workspace
 from barwright.files import Files
-from barwright.sources.parquet_table import PERIOD_SETTING, ParquetTable
+from barwright.sources.layout import PERIOD_SETTING
+from barwright.sources.parquet_table import ParquetTable
+from barwright.sources.staging import StagedWrite
 from tests.building import Stop, bar, data_files, frame, ms, values, write_rows
 
 JANUARY, FEBRUARY, MARCH = (ms(f"2024-{month:02d}-05") for month in (1, 2, 3))
@@ -87,13 +89,13 @@ def test_a_failing_load_is_reported_and_leaves_no_trace(table, bars, tmp_path):
 
 
 def test_a_stop_while_a_partition_is_gone_loses_nothing(spark, table, bars, tmp_path, monkeypatch):
-    def lose_january(*_):
+    def lose_january(*_, **__):
         for file in data_files(tmp_path / "bars" / "month=2024-01-01"):
             file.unlink()
         raise Stop
 
-    monkeypatch.setattr(table, "_publish", lose_january)
-    with pytest.raises(Stop):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(StagedWrite, "publish", lose_january)
         table.upsert(bars(("a", JANUARY, 9.0), ("c", MARCH, 4.0)))
 
     restarted = ParquetTable(spark, table.path, schemas.BARS)

@@ -3,8 +3,7 @@
 import numpy as np
 import pytest
 
-from barwright.plans import reports
-from barwright.plans import shared_sql as sql
+from barwright.plans import reports, sketches_sql
 from tests.comparing import run_sql
 
 
@@ -25,41 +24,21 @@ def assert_ranks_close(answers, truths, percentiles, error):
 
 
 def test_range_percentiles_by_month_and_over_all_time(spark, data_dir):
-    exact = f"""
-    SELECT quote_asset, coalesce(period, 'all') AS period_name, list(x) AS xs FROM (
-        SELECT quote_asset, strftime(epoch_ms(open_time), '%Y-%m') AS period,
-            (high_price - low_price) / open_price AS x
-        FROM {sql.SOUND_BARS} JOIN instruments USING (symbol)
-    ) GROUP BY quote_asset, ROLLUP (period)
-    """
     key = "quote_asset", "period_name"
     answers = by_key(reports.approx_range_percentiles(spark, data_dir).toArrow(), *key)
-    assert_ranks_close(answers, by_key(run_sql(exact, data_dir), *key), (10, 25, 50, 75, 90), 0.01)
+    truths = by_key(run_sql(sketches_sql.RANGES_BY_PERIOD, data_dir), *key)
+    assert_ranks_close(answers, truths, (10, 25, 50, 75, 90), 0.01)
 
 
 def test_trailing_bands(spark, data_dir):
-    exact = f"""
-    SELECT symbol, period, flatten(list(xs) OVER (
-        PARTITION BY symbol ORDER BY period RANGE 89 * {sql.DAY} PRECEDING
-    )) AS xs
-    FROM (
-        SELECT symbol, {sql.SESSION} AS period, list(high_price - low_price) AS xs
-        FROM {sql.SOUND_BARS} GROUP BY ALL
-    )
-    """
     answers = by_key(reports.approx_long_bands(spark, data_dir).toArrow(), "symbol", "open_time")
-    truths = by_key(run_sql(exact, data_dir), "symbol", "period")
+    truths = by_key(run_sql(sketches_sql.TRAILING_RANGES, data_dir), "symbol", "period")
     assert_ranks_close(answers, truths, (10, 50, 90), 0.02)
 
 
 def test_load_delays(spark, data_dir):
-    exact = f"""
-    SELECT {sql.SESSION} AS session_start,
-        list((epoch_us(loaded_at) - (open_time + {sql.HOUR}) * 1000) / 1e6) AS xs
-    FROM hourly_bars GROUP BY ALL
-    """
     answers = by_key(reports.approx_load_delay(spark, data_dir).toArrow(), "session_start")
-    truths = by_key(run_sql(exact, data_dir), "session_start")
+    truths = by_key(run_sql(sketches_sql.LOAD_DELAYS, data_dir), "session_start")
     assert_ranks_close(answers, truths, (50, 90, 99), 0.005)
     for key, answer in answers.items():
         delays = truths[key]["xs"]
@@ -68,21 +47,8 @@ def test_load_delays(spark, data_dir):
 
 
 def test_distinct_counts(spark, data_dir):
-    exact = """
-    WITH dated AS (
-        SELECT symbol, open_time, make_timestamp(epoch_us(fetched_at))::DATE AS fetch_date
-        FROM bar_updates WHERE symbol IS NOT NULL AND open_time IS NOT NULL
-    )
-    SELECT fetch_date, count(*) AS deliveries, count(DISTINCT symbol) AS symbols,
-        count(DISTINCT (symbol, open_time)) AS bars,
-        (
-            SELECT count(DISTINCT (symbol, open_time)) FROM dated week
-            WHERE week.fetch_date BETWEEN dated.fetch_date - 6 AND dated.fetch_date
-        ) AS week_bars
-    FROM dated GROUP BY fetch_date
-    """
     answers = by_key(reports.approx_distinct_bars(spark, data_dir).toArrow(), "fetch_date")
-    truths = by_key(run_sql(exact, data_dir), "fetch_date")
+    truths = by_key(run_sql(sketches_sql.DISTINCT_COUNTS, data_dir), "fetch_date")
     assert answers.keys() == truths.keys()
     for key, answer in answers.items():
         assert answer["deliveries"] == truths[key]["deliveries"]
