@@ -139,6 +139,7 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     )
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         required = parameter.default is parameter.empty
+        flag = parameter.name.removesuffix("_path").removesuffix("_location").replace("_", "-")
         if parameter.name == "rules":
             command.add_argument("--utc-offset", type=int, default=DEFAULT_RULES.utc_offset_hours)
             command.add_argument("--open-hour", type=int, default=DEFAULT_RULES.open_hour)
@@ -152,9 +153,8 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
         elif parameter.name == "name":
             command.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
         elif parameter.annotation == "bool":
-            command.add_argument(f"--{parameter.name}", action="store_true")
+            command.add_argument(f"--{flag}", action="store_true")
         else:
-            flag = parameter.name.removesuffix("_path").removesuffix("_location").replace("_", "-")
             kind = parameter.annotation.split(" | ")[0]
             parse = {"Location": location, "datetime": moment, "int": int, "str": str}[kind]
             command.add_argument(f"--{flag}", dest=parameter.name, type=parse, required=required)

@@ -42,6 +42,7 @@ def run_cycle(
         as_of,
         feed=feed,
         pacing=pacing,
+        only_changes=True,
         rules=rules,
     )
     refresh_sessions(spark, bars_location, sessions_location, rules)

@@ -39,6 +39,12 @@ def merge_with_origin(target: DataFrame, source: DataFrame, keys: Sequence[str])
     return joined.withColumns(merged).select(*target.columns, origin.alias("origin"))
 
 
+def changed_rows(target: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The source rows that no target row equals in all `columns`. Null equals null."""
+    stored = target.select(F.struct(*columns).alias("stored"))
+    return source.join(stored, F.struct(*columns) == F.col("stored"), "left_anti")
+
+
 def merge_newer(
     target: DataFrame, source: DataFrame, keys: Sequence[str], version: Column
 ) -> DataFrame:

@@ -79,6 +79,16 @@ def test_issues_are_reported_without_blocking_the_load(spark, tmp_path, listed,
     assert values(bars.read(), "open_time", "volume") == [(START, None), (START + 3 * HOUR, None)]
 
 
+def test_a_reload_of_unchanged_bars_need_not_rewrite_them(spark, tmp_path, listed, bars):
+    bars.replace(frame(spark, hourly([0, 2], volume=None)))
+    files = data_files(tmp_path)
+    pages = archive(tmp_path, page(1, hourly([0, 2, 3], volume=None)))
+    report = ingest.ingest_bars(spark, listed, pages, bars.path, FIVE_HOURS_IN, only_changes=True)
+    assert report.modes == {"full": 1}
+    assert values(bars.read(), "fetch_id") == [1, None, None]
+    assert files < data_files(tmp_path)
+
+
 def test_a_restart_completes_a_stopped_load(spark, tmp_path, listed, bars, monkeypatch):
     bars.replace(frame(spark, hourly([0, 2], volume=1.0) + hourly([0], symbol="unlisted")))
     feed = ListFeed({"A": [cells(row) for row in hourly(range(9))]}, tmp_path)
