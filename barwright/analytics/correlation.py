@@ -8,7 +8,7 @@ a time. A large sector so becomes many tasks of bounded memory, and only results
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -150,61 +150,68 @@ def _correlate(batches: Iterator[pd.DataFrame]) -> Iterator[_TilePair]:
     """The statistics of every tile pair in a task's sorted rows."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
     tile_pairs = itertools.groupby(rows, attrgetter("sector", "left", "right"))
-    for (sector, *tiles), pair_rows in tile_pairs:
-        names: dict[tuple[int, int], str] = {}
-        centres: dict[str, float] = {}
-        sums = 0
-        for _, block_rows in itertools.groupby(pair_rows, attrgetter("block")):
-            block = list(block_rows)
-            names.update({(row.tile, row.seat): row.symbol for row in block})
-            left, right = ([row for row in block if row.tile == tile] for tile in tiles)
-            if left and right:
-                sums = sums + _block_sums(left, right, centres)
-        if isinstance(sums, np.ndarray):
-            common, correlation = _pearson(*sums)
-            if tiles[0] == tiles[1]:
-                common = np.triu(common, 1)
-            left, right = (
-                np.array([names.get((tile, seat)) for seat in range(seats)], dtype=object)
-                for tile, seats in zip(tiles, common.shape)
-            )
-            yield _TilePair(sector, left, right, common, correlation)
-
-
-def _block_sums(left: list, right: list, centres: dict[str, float]) -> np.ndarray:
-    """For each pair, over its common times: the count and the sums of x, y, xx, yy and xy."""
-    distinct = {row.symbol: row.open_time for row in left + right}
-    times, holders = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
-    times = times[holders > 1]
-    x, has_x = _matrices(left, times, centres)
-    y, has_y = (x, has_x) if left[0].tile == right[0].tile else _matrices(right, times, centres)
-    return np.stack(
-        [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T]
-    )
+    for (sector, left, right), pair_rows in tile_pairs:
+        moments = _Moments(left, right)
+        for _, block in itertools.groupby(pair_rows, attrgetter("block")):
+            moments.add(list(block))
+        if moments.sums is not None:
+            yield moments.statistics(sector)
 
 
-def _matrices(rows: list, times: np.ndarray, centres: dict[str, float]) -> Iterable[np.ndarray]:
-    """A tile's values at `times`, zero where it has none, and where it has them.
+class _Moments:
+    """For each pair from two tiles, over its common times: the count and five running sums.
 
     Each series is shifted by one of its middle values, which keeps the sums from cancelling.
     """
-    values, present = np.zeros((2, rows[0].seats, len(times)))
-    for row in rows:
-        if row.symbol not in centres:
-            centres[row.symbol] = np.sort(row.value)[len(row.value) // 2]
-        places = np.searchsorted(times, row.open_time)
-        shared = places < np.searchsorted(times, row.open_time, side="right")
-        values[row.seat, places[shared]] = row.value[shared] - centres[row.symbol]
-        present[row.seat, places[shared]] = 1
-    return values, present
-
-
-def _pearson(count, x, y, xx, yy, xy) -> tuple[np.ndarray, np.ndarray]:
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x_spread, y_spread = xx - x * x / count, yy - y * y / count
-        correlation = (xy - x * y / count) / (np.sqrt(x_spread) * np.sqrt(y_spread))
-    varies = (x_spread > _NOISE * xx) & (y_spread > _NOISE * yy)
-    return count.astype(np.int64), np.where(varies, correlation.clip(-1, 1), np.nan)
+
+    def __init__(self, left_tile: int, right_tile: int) -> None:
+        self.tiles = left_tile, right_tile
+        self.sums: np.ndarray | None = None
+        self._symbols: dict[tuple[int, int], str] = {}
+        self._centres: dict[str, float] = {}
+
+    def add(self, block: list) -> None:
+        """Take in one block of time, given as one packed row per symbol."""
+        for row in block:
+            if row.symbol not in self._centres:
+                self._symbols[row.tile, row.seat] = row.symbol
+                self._centres[row.symbol] = np.sort(row.value)[len(row.value) // 2]
+        all_times = np.concatenate([row.open_time for row in block])
+        times, holders = np.unique(all_times, return_counts=True)
+        times = times[holders > 1]
+        left, right = ([row for row in block if row.tile == tile] for tile in self.tiles)
+        if not (left and right and len(times)):
+            return
+        x, has_x = self._matrices(left, times)
+        y, has_y = (x, has_x) if self.tiles[0] == self.tiles[1] else self._matrices(right, times)
+        factors = (has_x, has_y), (x, has_y), (has_x, y), (x**2, has_y), (has_x, y**2), (x, y)
+        sums = np.stack([a @ b.T for a, b in factors])
+        self.sums = sums if self.sums is None else self.sums + sums
+
+    def statistics(self, sector: str) -> _TilePair:
+        """The counts and correlations of all blocks so far."""
+        count, x, y, xx, yy, xy = self.sums
+        with np.errstate(divide="ignore", invalid="ignore"):
+            x_spread, y_spread = xx - x * x / count, yy - y * y / count
+            correlation = (xy - x * y / count) / (np.sqrt(x_spread) * np.sqrt(y_spread))
+        varies = (x_spread > _NOISE * xx) & (y_spread > _NOISE * yy)
+        correlation = np.where(varies, correlation.clip(-1, 1), np.nan)
+        common = np.triu(count, 1) if self.tiles[0] == self.tiles[1] else count
+        left, right = (
+            np.array([self._symbols.get((tile, seat)) for seat in range(seats)], dtype=object)
+            for tile, seats in zip(self.tiles, count.shape)
+        )
+        return _TilePair(sector, left, right, common.astype(np.int64), correlation)
+
+    def _matrices(self, rows: list, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A tile's shifted values at `times`, zero where it has none, and where it has them."""
+        values, present = np.zeros((2, rows[0].seats, len(times)))
+        for row in rows:
+            places = np.searchsorted(times, row.open_time)
+            shared = places < np.searchsorted(times, row.open_time, side="right")
+            values[row.seat, places[shared]] = row.value[shared] - self._centres[row.symbol]
+            present[row.seat, places[shared]] = 1
+        return values, present
 
 
 def _least_connected(symbols: np.ndarray, linked: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from barwright.sources.stores import Location, sessions_table
 
 def read_history(
     spark: SparkSession,
-    sessions_location: Location,
+    sessions_location: Location | DataFrame,
     as_of: datetime,
     days: int = DEFAULT_HISTORY_DAYS,
     rules: SessionRules = DEFAULT_RULES,
@@ -30,13 +30,15 @@ def read_history(
     Raises:
         ValueError: If `days` is not 1 to 365.
     """
-    stored = sessions_table(spark, sessions_location, rules).read()
-    return recent_sessions(_of_symbol(stored, symbol), as_of, days, rules)
+    sessions = sessions_location
+    if not isinstance(sessions, DataFrame):
+        sessions = sessions_table(spark, sessions_location, rules).read()
+    return recent_sessions(_of_symbol(sessions, symbol), as_of, days, rules)
 
 
 def publish_history(
     spark: SparkSession,
-    sessions_location: Location,
+    sessions_location: Location | DataFrame,
     output_path: str,
     as_of: datetime,
     days: int = MAX_HISTORY_DAYS,

@@ -81,24 +81,20 @@ class SlicedOrdering(Ordering):
 
     def running(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         # Each slice is preceded by one seed row that holds the aggregates of earlier slices.
-        inputs = {f"{name}_input": value for name, (_, value) in aggregates.items()}
-        seeded = {name: (apply, F.col(f"{name}_input")) for name, (apply, _) in aggregates.items()}
-        sliced = self._sliced(rows.withColumns(inputs))
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy("slice")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        # Until the last step, a result's column holds the values to be aggregated.
+        functions = {name: apply for name, (apply, _) in aggregates.items()}
+        values = {name: value for name, (_, value) in aggregates.items()}
+        sliced = self._sliced(rows.withColumns(values))
         totals = sliced.groupBy(*self.keys, "slice").agg(
-            *(apply(value).alias(name) for name, (apply, value) in seeded.items())
+            *(apply(name).alias(name) for name, apply in functions.items())
         )
-        carried = {
-            f"{name}_input": apply(name).over(earlier) for name, (apply, _) in seeded.items()
-        }
-        seeds = totals.withColumns(carried).drop(*seeded)
-        return self._own_rows(super().running(self._with_context(sliced, seeds), **seeded)).drop(
-            *inputs
+        by_slice = Window.partitionBy(*self.keys).orderBy("slice")
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        seeds = totals.withColumns(
+            {name: apply(name).over(earlier) for name, apply in functions.items()}
         )
+        in_place = {name: (apply, F.col(name)) for name, apply in functions.items()}
+        return self._own_rows(super().running(self._with_context(sliced, seeds), **in_place))
 
     def total(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(
