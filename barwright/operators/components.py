@@ -1,7 +1,8 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by repeated hooking and shortcutting.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Its
-number of passes grows with the logarithm of a component's size, not with its longest chain.
+Every node hooks onto its least neighbour. A pass moves each node up to its grandparent and every
+other link up to the parents of its ends, after Liu and Tarjan, "Simple Concurrent Labeling
+Algorithms for Connected Components" (2019). A chain halves in each pass.
 """
 
 from __future__ import annotations
@@ -9,41 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.workspace import materialize
+from barwright.workspace import Generations
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node that is not the least one, the root, of its component.
 
-    `links` has two columns of one type, the ends of an undirected link.
+    `links` has two columns of one type, the ends of an undirected link. Both sides of each join
+    are written tables, so adaptive execution can split the root of a giant component.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edge_tables, parent_tables = Generations(links.sparkSession), Generations(links.sparkSession)
+    edges = edge_tables.advance(_pointing_down(links))
+    while not (parents := parent_tables.advance(_unsettled(edges))).isEmpty():
+        edges = edge_tables.advance(_pointing_down(_lifted(edges, parents)))
+    parent_tables.discard()
     return edges
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node points to one root, and no root points anywhere."""
-    roles = edges.selectExpr("stack(2, node, true, root, false) AS (name, points)")
-    uses = roles.groupBy("name").agg(
-        F.count("*").alias("uses"), F.bool_or("points").alias("points")
-    )
-    return uses.where("points AND uses > 1").isEmpty()
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _pointing_down(links: DataFrame) -> DataFrame:
+    ends = links.toDF("a", "b").where("a != b")
+    return ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to its least one."""
-    lifted = edges.join(_least_neighbours(edges).toDF("root", "least"), "root", "left")
-    return lifted.selectExpr("node", "coalesce(least, root) AS root").distinct()
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither the centre nor a leaf of a star, with their least neighbours."""
+    roles = edges.selectExpr("stack(2, node, root, root, NULL) AS (name, parent)")
+    uses = roles.groupBy("name").agg(F.min("parent").alias("parent"), F.count("*").alias("uses"))
+    return uses.where("parent IS NOT NULL AND uses > 1").drop("uses")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges), "node")
-    return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+def _lifted(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    joined = edges.join(parents.toDF("node", "parent"), "node", "left").join(
+        parents.toDF("root", "grandparent"), "root", "left"
+    )
+    return joined.selectExpr("IF(parent != root, parent, node)", "coalesce(grandparent, root)")

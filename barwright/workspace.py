@@ -72,6 +72,29 @@ def is_materialized(rows: DataFrame) -> bool:
     return rows in _copies
 
 
+class Generations:
+    """The successive tables of a loop, of which only the newest stays on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._files = Files(spark)
+        self._prefix = f"{shared_folder(spark)}/step"
+        self._newest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may be computed from the table that they supersede."""
+        folder = self._files.new_folder(self._prefix)
+        table = materialize(rows, folder)
+        self.discard()
+        self._newest = folder
+        return table
+
+    def discard(self) -> None:
+        """Remove the newest table too, once nothing reads it any more."""
+        if self._newest:
+            self._files.discard(self._newest)
+            self._newest = None
+
+
 @functools.cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="barwright-")
