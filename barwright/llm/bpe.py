@@ -2,12 +2,13 @@
 
 The library works on characters, so each byte is spelled as one printable character, and decoding
 reads that table backwards. Text repeats its words, so a batch is cut where the split pattern is
-sure to cut it too, and the library encodes each different piece once.
+sure to cut it too, and the library gets only the pieces that the task has not met yet.
 """
 
 from __future__ import annotations
 
 import base64
+import functools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
@@ -30,7 +31,7 @@ from barwright.llm.buffers import (
     offsets_of,
     row_slices,
 )
-from barwright.llm.columns import unused_name, whole_text
+from barwright.llm.columns import BATCH_BYTES, limit_arrow_batches, unused_name, whole_text
 
 # The bytes that are spelled as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,9 +42,9 @@ _READING = {character: byte for byte, character in _SPELLING.items()}
 # The first bytes of control characters and of all Unicode white space in UTF-8.
 _MAYBE_SPACE = byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_SHARING_BYTES = 1 << 24
+_REMEMBERED_BYTES = 8 << 20
 _CALL_BYTES = 1 << 14
-_OUTPUT_ITEMS = 1 << 20
+_OUTPUT_ITEMS = 1 << 19
 
 _Results = Iterator[Sequence[pa.Array]]
 
@@ -93,11 +94,13 @@ def encode(
     without a shuffle, and a null text has no tokens. Columns named like a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
+    memory = _PieceMemory()
 
     def encode_texts(texts: pa.Array) -> _Results:
         library, table = shared.value
-        for part in row_slices(flat_bytes(texts)[1], _SHARING_BYTES):
-            for ids in _token_ids(texts[part], library, table):
+        encode_pieces = functools.partial(memory.token_ids, tokenizer=library, table=table)
+        for part in row_slices(flat_bytes(texts)[1], 2 * BATCH_BYTES):
+            for ids in _token_ids(texts[part], encode_pieces):
                 yield [ids, *_character_offsets(ids, table)] if offsets else [ids]
 
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
@@ -139,7 +142,9 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(table, pa.large_binary())
 
 
-def _token_ids(texts: pa.Array, tokenizer: Tokenizer, table: pa.Array) -> Iterator[pa.ListArray]:
+def _token_ids(
+    texts: pa.Array, encode_pieces: Callable[[pa.Array], pa.ListArray]
+) -> Iterator[pa.ListArray]:
     """The ids of consecutive runs of the texts."""
     data, offsets = flat_bytes(texts)
     # The pattern always starts a match at the last white space before more of the same text.
@@ -149,7 +154,7 @@ def _token_ids(texts: pa.Array, tokenizer: Tokenizer, table: pa.Array) -> Iterat
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = from_flat_bytes(data, cuts).dictionary_encode()
-    piece_ids = _encode_pieces(pieces.dictionary.cast(pa.large_string()), tokenizer, table)
+    piece_ids = encode_pieces(pieces.dictionary.cast(pa.string()))
     first_pieces = cuts.searchsorted(offsets)
     for part in row_slices(offsets, _OUTPUT_ITEMS):
         firsts = first_pieces[part.start : part.stop + 1]
@@ -157,6 +162,24 @@ def _token_ids(texts: pa.Array, tokenizer: Tokenizer, table: pa.Array) -> Iterat
         yield pa.ListArray.from_arrays(own.offsets.take(firsts - firsts[0]), own.values)
 
 
+class _PieceMemory:
+    """The ids of the first few megabytes of different pieces, among which the common ones are."""
+
+    def __init__(self) -> None:
+        self._pieces = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def token_ids(self, pieces: pa.Array, tokenizer: Tokenizer, table: pa.Array) -> pa.ListArray:
+        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy()
+        is_new = places < 0
+        fresh = pieces.filter(is_new)
+        places = np.where(is_new, len(self._ids) + is_new.cumsum() - 1, places)
+        ids = pa.concat_arrays([self._ids, _encode_pieces(fresh, tokenizer, table)])
+        if self._pieces.nbytes + fresh.nbytes <= _REMEMBERED_BYTES:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, fresh]), ids
+        return ids.take(places)
+
+
 def _encode_pieces(pieces: pa.Array, tokenizer: Tokenizer, table: pa.Array) -> pa.ListArray:
     _, offsets = flat_bytes(pieces)
     calls = [np.zeros(0, np.int32)]
@@ -190,6 +213,7 @@ def _append(
     keep_source: bool,
 ) -> DataFrame:
     """Append results that are larger than their source, and so leave Python in small batches."""
+    limit_arrow_batches(rows.sparkSession)
     added = StructType.fromDDL(fields)
     layout = to_arrow_schema(added)
     rows = rows.drop(*added.names)
@@ -204,5 +228,6 @@ def _append(
                 names = [*rest.schema.names, *layout.names]
                 yield pa.record_batch([*rest[:count].columns, *typed], names)
                 rest = rest[count:]
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(extend, StructType([*rows.drop(*dropped).schema, *added]))

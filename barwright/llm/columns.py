@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,9 +15,22 @@ from barwright.llm.buffers import flat_bytes, row_slices
 
 TextFunction = Callable[[pa.Array], Sequence[np.ndarray | pa.Array]]
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAW_BITS = 53
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has a limit of its own.
+
+    Spark's default lets a batch of documents grow to tens of megabytes, of which the JVM and the
+    Python worker each hold several copies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def whole_text(name: str) -> Column:
     """A column as valid UTF-8 text: null is empty, and a broken byte sequence is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
@@ -42,6 +55,7 @@ def with_text_results(rows: DataFrame, text: str, function: TextFunction, fields
     The function gets a few megabytes at a time and returns one array per field. Only the text
     crosses into Python. Columns that already have the name of a field are replaced.
     """
+    limit_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     layout = list(to_arrow_schema(schema))
 

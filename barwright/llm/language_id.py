@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.buffers import Span, byte_spans, flat_bytes
-from barwright.llm.columns import where_text, whole_text, with_text_results
+from barwright.llm.columns import limit_arrow_batches, where_text, whole_text, with_text_results
 from barwright.llm.sampling import SampleBound, label_counts
 
 UNDETERMINED = "und"
@@ -145,6 +145,7 @@ def fit_language_model(
                     labels = pa.repeat(language, len(counts))
                     yield pa.record_batch({"label": labels, "gram": distinct, "n": counts})
 
+    limit_arrow_batches(docs.sparkSession)
     partial = chosen.mapInArrow(count_grams, "label string, gram long, n long")
     counted = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
     trees = {}
