@@ -105,7 +105,9 @@ class LanguageModel:
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         bits = self.code_lengths(texts)
         fewest = bits.min(axis=1)
-        posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
+        uncompressed = 8.0 * np.diff(flat_bytes(texts)[1])
+        rivals = np.column_stack([bits, uncompressed])
+        posterior = np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1))
         best = np.array(list(self.trees))[bits.argmin(axis=1)]
         return (
             np.where(lettered, best, UNDETERMINED),
@@ -158,6 +160,9 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, its posterior `score` under equal priors, and its length `code_bits`.
 
+    Plain bytes compete with the languages for the posterior, so a text that none of them can
+    compress, such as one in an unknown script, scores near 0.
+
     Every row is scored on its whole text, without a shuffle. A text that is null or has no
     letter, and any text under a model without languages, gets `und`, score 0 and null bits. A
     tie goes to the language that sorts first. Columns with the three names are replaced.

@@ -77,8 +77,15 @@ def test_odd_texts_and_clashing_columns(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_language_model(spark.createDataFrame([("same", "b"), ("same", "a")], LABELLED))
-    row = identify_languages(texts_frame(spark, ["some"]), twins).first()
-    assert (row.lang_pred, row.score) == ("a", 0.5)
+    row = identify_languages(texts_frame(spark, ["same"]), twins).first()
+    assert (row.lang_pred, row.score) == ("a", pytest.approx(0.5))
+
+
+def test_a_text_in_an_unknown_script_is_rejected(spark, model):
+    docs = texts_frame(spark, ["これは知らない言葉です"])
+    row = identify_languages(docs, model).first()
+    assert row.lang_pred in model.trees and row.score < 1e-6
+    assert keep_languages(docs, model).isEmpty()
 
 
 def test_nothing_to_learn_from(spark):
