@@ -58,7 +58,8 @@ def test_the_gradient_equals_finite_differences():
         array = getattr(weights, name)
         moved = (weights._replace(**{name: array + h * direction}) for h in (1e-6, -1e-6))
         up, down = (loss_and_gradient(near, symbols, labels)[0] for near in moved)
-        assert (up - down) / 2e-6 == pytest.approx((getattr(slopes, name) * direction).sum(), rel=1e-4)
+        slope = (getattr(slopes, name) * direction).sum()
+        assert (up - down) / 2e-6 == pytest.approx(slope, rel=1e-4)
 
 
 def test_training_on_odd_rows_and_scoring_whole_texts(spark):
