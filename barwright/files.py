@@ -22,6 +22,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        """Whether `path` is a file rather than a folder or nothing."""
+        system, location = self._locate(path)
+        return system.isFile(location)
+
     def qualified(self, path: str) -> str:
         """`path` as an absolute URI without a trailing slash."""
         system, location = self._locate(path)

@@ -49,6 +49,18 @@ def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     return bars.join(bounds, inside, "left_semi")
 
 
+def rows_since(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """The rows of the symbols in `points` (symbol, since), each from its own time on."""
+    bounds = points.selectExpr("symbol AS wanted", "since AS earliest")
+    return rows.join(bounds, F.expr("symbol = wanted AND open_time >= earliest"), "left_semi")
+
+
+def bar_digest(bars: DataFrame) -> Column:
+    """A hash of the bar fields of a row. The XOR over a set of bars changes if any of them does."""
+    fields = [F.col(name) for name in BAR_FIELDS if name in bars.columns]
+    return F.xxhash64(*fields, *map(F.isnull, fields))
+
+
 def newest_versions(rows: DataFrame, version: Column, keys: Sequence[str] = BAR_KEY) -> DataFrame:
     """One whole row per key, the one with the greatest `version`; its nulls are kept.
 

@@ -8,11 +8,15 @@ _ALL_STATISTICS = sql.session_statistics(sql.BARS)
 _MOSCOW_TEXT = f"strftime({sql.moscow('open_time')}, '%Y-%m-%dT%H:%M:%S')"
 
 
-def _two_runs(first_bars: str) -> str:
-    """The sessions table after a run over `first_bars` and a second over all bars."""
+def _two_runs(first_bars: str, is_news: str = "true") -> str:
+    """The sessions table after a run over `first_bars` and a second over all bars.
+
+    The second run takes up the symbols that have a context bar of which `is_news` holds.
+    """
     context = f"""(
         FROM {sql.BARS} LEFT JOIN marks USING (symbol)
         WHERE mark IS NULL OR open_time >= mark - 40 * {sql.DAY}
+        QUALIFY bool_or({is_news}) OVER (PARTITION BY symbol)
     )"""
     runs = "(SELECT *, 1 AS run_no FROM first_run UNION ALL SELECT *, 2 FROM second_run)"
     return f"""
@@ -29,7 +33,7 @@ def _two_runs(first_bars: str) -> str:
 
 SESSION_METRICS = f"SELECT * FROM {_ALL_STATISTICS}"
 
-INCREMENTAL_REFRESH = _two_runs(_ON_TIME_BARS)
+INCREMENTAL_REFRESH = _two_runs(_ON_TIME_BARS, is_news=f"NOT {_ON_TIME}")
 
 _NUMBERS = "symbol, open_time, list_value(*COLUMNS('price$|^vol|^ran'))"
 

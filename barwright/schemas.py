@@ -77,6 +77,18 @@ PAGES = schema_of(
     body=STRING,
 )
 
+# What the library notes about each attempt that it archives. Pages from elsewhere have nulls.
+ARCHIVED_PAGES = StructType(
+    [
+        *PAGES,
+        *schema_of(history_page=LONG, attempt=LONG, bars=LONG, last_open_time=LONG, wait_ms=LONG),
+    ]
+)
+
+# What the daily refresh notes on a session: the run that wrote it, and digests of the bars that
+# run saw, both of the context after it and of the symbol's whole history.
+RUN_FIELDS = {"run_no": INT, "context_digest": LONG, "history_digest": LONG}
+
 INSTRUMENTS = schema_of(
     symbol=STRING, base_asset=STRING, quote_asset=STRING, sector=STRING, history_start=LONG
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import os
 import uuid
 import weakref
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,7 +17,8 @@ from pyspark.sql.types import StructType
 from barwright import schemas
 from barwright.files import Files
 from barwright.functions import clock
-from barwright.operators.bars import without_nan
+from barwright.operators.bars import rows_since, without_nan
+from barwright.settings import HOUR
 from barwright.sources.dialects import Dialect, StagedLoad, dialect_for
 from barwright.workspace import is_local, materialize, scratch_folder, work_folder
 
@@ -129,10 +132,16 @@ def embedded_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:{folder.removeprefix('file:')}/data;create=true", connections=2)
 
 
+def environment_login() -> dict[str, str]:
+    """The JDBC login in BARWRIGHT_DB_USER and BARWRIGHT_DB_PASSWORD, as far as they are set."""
+    values = {name: os.environ.get(f"BARWRIGHT_DB_{name.upper()}") for name in ("user", "password")}
+    return {name: value for name, value in values.items() if value}
+
+
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the session's settings name, else its embedded one."""
+    """The database that the session names, with the environment's login; else its embedded one."""
     url = spark.conf.get(URL_SETTING, None)
-    return Database(url) if url else embedded_database(spark)
+    return Database(url, environment_login()) if url else embedded_database(spark)
 
 
 class DatabaseTable:
@@ -165,30 +174,37 @@ class DatabaseTable:
         return self._database.has_table(self.spark, self.name)
 
     def read(self, since: int | None = None) -> DataFrame:
-        """The rows from `since` on, read in time ranges over several connections."""
+        """The rows from `since` on, over several connections that each get about as many."""
         if not self.exists():
             return schemas.no_rows(self.spark, self.schema)
         quote = self._dialect.quote
         time = quote("open_time")
         others = ", ".join(quote(name) for name in self.schema.names if name != "open_time")
         source = quote(self.name)
-        split = time if self._utc_offset is None else f"YEAR({time}) * 12 + MONTH({time})"
-        if since is not None and self._utc_offset is None:
-            source += f" WHERE {time} >= {int(since)}"
-        bounds = f"SELECT MIN({split}), MAX({split}) FROM {source}"
-        low, high = self._database.numbers(self.spark, bounds)
-        if low is None:
+        split = f"(YEAR({time}) * 12 + MONTH({time})) * 31 + DAY({time})"
+        if not self._wall_time:
+            split = f"{time} - MOD({time}, {HOUR})"
+            source += "" if since is None else f" WHERE {time} >= {int(since)}"
+        if not (shares := self._equal_shares(split, source)):
             return schemas.no_rows(self.spark, self.schema)
+        if self._wall_time:
+            ranges = [f"split_key BETWEEN {low} AND {high}" for low, high in shares]
+        else:
+            # Plain bounds on the time itself let the database use its key.
+            cuts = [-(2**63), *(low for low, _ in shares[1:]), 2**63]
+            ranges = [f"{time} BETWEEN {a} AND {b - 1}" for a, b in itertools.pairwise(cuts)]
         query = f"SELECT {self._as_read(time)} {time}, {split} split_key, {others} FROM {source}"
-        ranges = self._reader(query).options(
-            partitionColumn="split_key",
-            lowerBound=low,
-            upperBound=high + 1,
-            numPartitions=min(self._database.connections, high + 1 - low),
+        properties = {"fetchsize": str(_BATCH_ROWS), **self._database.properties}
+        stored = self.spark.read.jdbc(
+            self._database.url, f"({query}) source_rows", predicates=ranges, properties=properties
         )
-        rows = schemas.conform(self._decoded(ranges.load(), "open_time"), self.schema)
+        rows = schemas.conform(self._decoded(stored, "open_time"), self.schema)
         return rows if since is None else rows.where(F.col("open_time") >= since)
 
+    def read_since(self, points: DataFrame) -> DataFrame:
+        """The rows of the symbols in `points` (symbol, since), each from its own time on."""
+        return rows_since(self.read(points.agg(F.min("since")).first()[0]), points)
+
     def extents(self) -> DataFrame:
         """Each symbol's earliest time, latest time and number of rows, as the database counts."""
         columns = schemas.schema_of(
@@ -234,6 +250,17 @@ class DatabaseTable:
     def _wall_time(self) -> bool:
         return self._utc_offset is not None
 
+    def _equal_shares(self, split: str, source: str) -> list[tuple[int, int]]:
+        """The first and last hour or day for each connection, from the database's own counts."""
+        keyed = f"(SELECT {split} split_key FROM {source}) keyed"
+        query = f"SELECT split_key, COUNT(*) row_count FROM {keyed} GROUP BY split_key"
+        counts = sorted(self._reader(query).load().collect())
+        total, before, shares = sum(count for _, count in counts), 0, {}
+        for key, count in counts:
+            shares.setdefault(before * self._database.connections // total, []).append(int(key))
+            before += count
+        return [(keys[0], keys[-1]) for keys in shares.values()]
+
     def _stage(self, rows: DataFrame, staging: str) -> int:
         """Replace the staging table by `rows` and return how many rows it then has."""
         self._drop(staging)

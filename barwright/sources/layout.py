@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from barwright import schemas
 from barwright.files import Files
 from barwright.functions import clock
+from barwright.operators.partitioning import shuffle_partitions
 
 # The Spark setting that chooses the partitions of new tables, and its values.
 PERIOD_SETTING = "spark.barwright.partitionPeriod"
@@ -21,6 +22,12 @@ PERIODS = ("day", "week", "month", "quarter", "year")
 # The name of a partition's folder: the period and its first date.
 PARTITION_NAME = re.compile(rf"({'|'.join(PERIODS)})=(\d{{4}}-\d\d-\d\d)")
 
+# The column of a scan that names each row's file, relative to the table's folder.
+FILE = "stored_in"
+
+# A period is cut into one bucket of symbols for so many of the session's shuffle partitions.
+_PARTITIONS_PER_BUCKET = 32
+
 # Times outside these bounds go to the first or last partition, so that a garbled time can
 # neither fail a write nor add partitions without limit.
 _FIRST_TIME = clock.epoch_ms(datetime(1970, 1, 1, tzinfo=UTC))
@@ -59,38 +66,62 @@ class Layout:
         names = self.files.names(folder)
         return self._time_column is not None and all(map(PARTITION_NAME.fullmatch, names))
 
+    def file_names(self, folder: str, since: clock.Time | None = None) -> list[str]:
+        """The data files below a folder, relative to it; the empty name if it is a file itself."""
+        if self.files.is_file(folder):
+            return [""]
+        names, first = [], ""
+        if since is not None:
+            (first,) = self.spark.range(1).select(self._period_of(since)).first()
+        for name in self.files.names(folder):
+            if not (partition := PARTITION_NAME.fullmatch(name)):
+                names.append(name)
+            elif partition[2] >= first:
+                names += [f"{name}/{file}" for file in self.files.names(f"{folder}/{name}")]
+        return names
+
     def scan(self, folder: str, periods: Sequence[str] | None = None) -> DataFrame:
-        """A folder's rows with their period. Only the files of the given periods are listed."""
+        """A folder's rows with their period and file. Only the given periods are listed."""
         names = self.files.names(folder)
         if not all(map(PARTITION_NAME.fullmatch, names)):
-            return self.with_period(self.spark.read.schema(self.schema).parquet(folder))
+            return self.scan_files(folder, [""])
         if periods is not None:
             names = [name for name in names if PARTITION_NAME.fullmatch(name)[2] in periods]
+        return self.scan_files(folder, names)
+
+    def scan_files(self, folder: str, names: Sequence[str]) -> DataFrame:
+        """The rows of some files or partitions of a folder, with their period and file."""
         if not names:
-            return self.with_period(schemas.no_rows(self.spark, self.schema))
-        paths = [folder] if periods is None else [f"{folder}/{name}" for name in names]
+            nothing = schemas.no_rows(self.spark, self.schema)
+            return self.with_period(nothing).withColumn(FILE, F.lit(""))
+        paths, file = [f"{folder}/{name}" for name in names], F.col("_metadata.file_name")
+        if not PARTITION_NAME.match(names[0]):
+            plain = self.spark.read.schema(self.schema).parquet(*paths)
+            return self.with_period(plain.withColumn(FILE, file))
         columns = StructType([*self.schema, StructField(self._period, schemas.STRING)])
-        return self.spark.read.schema(columns).option("basePath", folder).parquet(*paths)
+        rows = self.spark.read.schema(columns).option("basePath", folder).parquet(*paths)
+        place = F.concat(F.lit(f"{self._period}="), self._period, F.lit("/"), file)
+        return rows.withColumn(FILE, place)
+
+    def rows_of(self, scan: DataFrame) -> DataFrame:
+        """A scan's rows without their period and file."""
+        return scan.drop(self._period, FILE)
 
     def between(
         self, scan: DataFrame, since: clock.Time | None, until: clock.Time | None
     ) -> DataFrame:
-        """A scan's rows from `since` up to but excluding `until`, without their period."""
+        """A scan's rows from `since` up to but excluding `until`."""
         if since is not None:
             scan = scan.where(F.col(self._period) >= self._period_of(since))
             scan = scan.where(F.col(self._time_column) >= clock.millis(since))
         if until is not None:
             scan = scan.where(F.col(self._period) <= self._period_of(until))
             scan = scan.where(F.col(self._time_column) < clock.millis(until))
-        return scan.drop(self._period)
+        return self.rows_of(scan)
 
     def within(self, scan: DataFrame, periods: Sequence[str]) -> DataFrame:
-        """A scan's rows in some periods, without their period."""
-        return scan.where(self.is_in(periods)).drop(self._period)
-
-    def is_in(self, periods: Sequence[str]) -> Column:
-        """Whether a row of a scan lies in one of the periods."""
-        return F.col(self._period).isin(list(periods))
+        """A scan's rows in some periods."""
+        return self.rows_of(scan.where(F.col(self._period).isin(list(periods))))
 
     def with_period(self, rows: DataFrame) -> DataFrame:
         """Rows with their period, as a scan has it."""
@@ -105,10 +136,13 @@ class Layout:
         rows = schemas.conform(rows, self.schema)
         if self._time_column is None:
             return rows.write
-        # Rebalancing splits a large period over many tasks and gives a small one a single file.
+        # A symbol's period lands in one file, unless rebalancing has to split its bucket.
+        buckets = max(1, shuffle_partitions(self.spark) // _PARTITIONS_PER_BUCKET)
         return (
             self.with_period(rows)
-            .hint("rebalance", self._period)
+            .withColumn("bucket", F.pmod(F.xxhash64(self._keys[0]), buckets))
+            .hint("rebalance", self._period, "bucket")
+            .drop("bucket")
             .sortWithinPartitions(self._period, *self._keys)
             .write.partitionBy(self._period)
         )

@@ -6,30 +6,32 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright import schemas
 from barwright.functions import clock
 from barwright.operators.audit import symbol_extents
+from barwright.operators.bars import rows_since
 from barwright.operators.merge import merge_rows
-from barwright.sources.layout import PARTITION_NAME, Layout
+from barwright.sources.file_index import FileIndex, write_index
+from barwright.sources.layout import FILE, PARTITION_NAME, Layout
 from barwright.sources.staging import StagedWrite
-from barwright.workspace import is_materialized, materialize
+from barwright.workspace import is_materialized, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# Gives the new contents of some partitions from their stored rows and their part of a load.
+# Gives the rows that take the place of some files, from those files' rows and a load.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class ParquetTable:
     """A folder of ordinary Parquet partitions with one row per key, and one writer at a time.
 
-    A load rewrites only the partitions in which it meets a stored key; to the others it adds
-    files. Every write is staged first. One that stops while staging has not touched the table,
-    and one that stops later is read from its staged copy until the next write publishes it.
+    A load rewrites only the files in which it meets a stored key, once. Every write is staged
+    first. One that stops while staging has not touched the table, and one that stops later is
+    read from its staged files until the next write publishes it.
 
     Args:
         spark: The session to read and write with.
@@ -39,6 +41,8 @@ class ParquetTable:
         keys: The columns that identify a row.
         time_column: The key column, in epoch milliseconds, that partitions the table; None
             for a table without partitions.
+        indexed: Whether writes record what each file holds of each symbol, which spares
+            `extents`, `read_since` and `read_newest` a scan of the whole table.
     """
 
     def __init__(
@@ -48,6 +52,7 @@ class ParquetTable:
         schema: StructType,
         keys: Sequence[str] = schemas.BAR_KEY,
         time_column: str | None = "open_time",
+        indexed: bool = False,
     ) -> None:
         if time_column is not None and time_column not in keys:
             raise ValueError(f"{time_column} partitions the table, so it must be a key column")
@@ -55,6 +60,7 @@ class ParquetTable:
         self.schema = schema
         self.keys = list(keys)
         self._time_column = time_column
+        self._indexed = indexed
         self._layout = Layout(spark, path, schema, keys, time_column)
         self._files = self._layout.files
         self.path = self._files.qualified(path)
@@ -72,9 +78,47 @@ class ParquetTable:
         periods = self._layout.periods_of(times)
         return self._layout.within(self._scan(periods), periods)
 
+    def read_since(self, points: DataFrame) -> DataFrame:
+        """The rows of the symbols in `points` (symbol, since), each from its own time on."""
+
+        def needed(files: DataFrame) -> DataFrame:
+            return files.join(points.select("symbol", "since"), "symbol").where("max_ts >= since")
+
+        (earliest,) = points.agg(F.min("since")).first()
+        return rows_since(self._layout.between(self._scan_needed(needed), earliest, None), points)
+
+    def read_newest(self, count: int, until: clock.Time, symbol: str | None = None) -> DataFrame:
+        """Rows before `until` that include the newest `count` of one symbol or of each.
+
+        A file is skipped if each of its symbols has enough rows in files that are wholly newer.
+        """
+
+        def needed(files: DataFrame) -> DataFrame:
+            files = files.where(F.col("min_ts") < clock.millis(until))
+            if symbol is not None:
+                files = files.where(F.col("symbol") == symbol)
+            # On one time line, a file offers its rows at its start and asks at its end.
+            offer = F.when(F.col("max_ts") < clock.millis(until), F.col("total_rows")).otherwise(0)
+            line = files.withColumn("offer", offer).selectExpr(
+                "symbol",
+                f"stack(2, min_ts, offer, NULL, max_ts, 0L, {FILE}) AS (at, offer, {FILE})",
+            )
+            newer = F.sum("offer").over(
+                Window.partitionBy("symbol").orderBy(F.desc("at"), F.asc_nulls_last(FILE))
+            )
+            return line.withColumn("newer", newer).where(F.col("newer") < count).dropna()
+
+        return self._layout.between(self._scan_needed(needed), None, until)
+
     def extents(self) -> DataFrame:
         """Each symbol's earliest time, latest time and number of rows."""
-        return symbol_extents(self.read())
+        return self.digested_extents().drop("digest")
+
+    def digested_extents(self) -> DataFrame:
+        """`extents` with a `digest` of each symbol's rows, or null where the index has none."""
+        if self._unfinished_writes():
+            return symbol_extents(self.read()).withColumn("digest", F.lit(None).cast("long"))
+        return FileIndex(self._layout, self.path).extents()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's only contents."""
@@ -96,10 +140,10 @@ class ParquetTable:
         with self._writing() as write:
             if not self._files.exists(self.path):
                 self._create(write, load, even_if_empty=False)
-            elif self._time_column is None or self._layout.is_partitioned(self.path):
-                load = self._staged(write, load)
-                write.save(added=load.join(self.read_around(load), self.keys, "left_anti"))
-                write.publish()
+            elif self._is_laid_out():
+                with self._staged(load) as load:
+                    self._draft(write, load.join(self.read_around(load), self.keys, "left_anti"))
+                self._publish(write, superseded=[])
             else:
                 raise ValueError(f"{self.path} has plain files where partitions are expected")
 
@@ -114,49 +158,42 @@ class ParquetTable:
             written = schemas.conform(rows.where(~removed), self.schema)
             return stored.join(rows, self.keys, "left_anti").unionByName(written)
 
-        return self.merge(changes, combine, may_delete=True)
+        return self.merge(changes, combine)
 
-    def merge(self, load: DataFrame, combine: Combine, may_delete: bool = False) -> bool:
-        """Stage a load, then give the partitions it touches the contents `combine` makes.
+    def merge(self, load: DataFrame, combine: Combine) -> bool:
+        """Stage a load, then replace the files that hold its keys by what `combine` makes.
 
-        `combine` leaves the stored rows of other keys as they are. Unless `may_delete`, it
-        also returns a row for every stored key of the load. Returns False, having written
-        nothing, if the load is empty.
+        `combine` leaves the stored rows of other keys as they are. Returns False, having
+        written nothing, if the load is empty.
         """
         layout = self._layout
         with self._writing() as write:
-            load = self._staged(write, load)
-            touched = layout.periods_of(load)
-            if not touched:
-                return False
-            if not (self._files.exists(self.path) and layout.is_partitioned(self.path)):
-                self._replace(write, combine(self.read(), load))
-                return True
-
-            stored, load = self._scan(touched), layout.with_period(load)
-            met = layout.periods_of(stored.join(load, self.keys, "left_semi"))
-            rewritten = added = None
-            if met:
-                rewritten = combine(layout.within(stored, met), layout.within(load, met))
-            if unmet := sorted({*touched} - {*met}):
-                added = combine(layout.within(stored, []), layout.within(load, unmet))
-            write.save(rewritten, met, added)
-            write.publish(may_empty_partitions=may_delete)
+            with self._staged(load) as load:
+                if not (touched := layout.periods_of(load)):
+                    return False
+                if not self._is_laid_out():
+                    self._replace(write, combine(self.read(), load))
+                    return True
+                met = self._scan(touched).join(load, self.keys, "left_semi")
+                names = [name for (name,) in met.select(FILE).distinct().collect()]
+                stored = layout.rows_of(layout.scan_files(self.path, names))
+                self._draft(write, combine(stored, load))
+            self._publish(write, names)
             return True
 
     def compact(self, since: clock.Time = 0) -> None:
         """Rewrite the partitions from the one holding `since` on, merging their small files."""
         with self._writing() as write:
-            periods = self._layout.periods_of(self.read(since))
-            if periods and self._layout.is_partitioned(self.path):
-                write.save(self._layout.within(self._scan(periods), periods), periods)
-                write.publish(may_empty_partitions=False)
+            if self._layout.is_partitioned(self.path):
+                if names := self._layout.file_names(self.path, since):
+                    self._draft(write, self._layout.scan_files(self.path, names))
+                    self._publish(write, names)
 
     def recover(self) -> None:
         """Publish what an interrupted write left pending. Every write begins with this."""
         for write in self._unfinished_writes():
             write.publish()
-            logger.warning("Finished an interrupted write; %s can be deleted", write.folder)
+            logger.warning("Finished an interrupted write to %s", self.path)
 
     @contextmanager
     def _writing(self) -> Iterator[StagedWrite]:
@@ -179,18 +216,38 @@ class ParquetTable:
             scan = write.applied_to(scan)
         return scan
 
-    def _staged(self, write: StagedWrite, load: DataFrame) -> DataFrame:
+    def _scan_needed(self, needed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self._unfinished_writes():
+            return self._scan()
+        return FileIndex(self._layout, self.path).scan(needed)
+
+    def _is_laid_out(self) -> bool:
+        """Whether the table is a folder to which files can be added."""
+        if not self._files.exists(self.path) or self._files.is_file(self.path):
+            return False
+        return self._time_column is None or self._layout.is_partitioned(self.path)
+
+    @contextmanager
+    def _staged(self, load: DataFrame) -> Iterator[DataFrame]:
         """The load as a table, which gives the same rows each time that a merge reads it."""
-        if is_materialized(load):
-            return load
-        return materialize(load, f"{write.folder}/load", self.spark)
+        with scratch_folder(self.spark, "load") as folder:
+            yield load if is_materialized(load) else materialize(load, folder, self.spark)
+
+    def _draft(self, write: StagedWrite, rows: DataFrame) -> None:
+        self._layout.writer(rows).parquet(write.draft)
+        if self._indexed:
+            write_index(self._layout, write.draft)
+
+    def _publish(self, write: StagedWrite, superseded: Sequence[str]) -> None:
+        if superseded or self._files.names(write.draft):
+            write.commit(superseded)
+            write.publish()
 
     def _create(self, write: StagedWrite, rows: DataFrame, even_if_empty: bool) -> bool:
         """Write a new table beside its place and move it there in one step."""
-        draft = f"{write.folder}/table"
-        self._layout.writer(rows).parquet(draft)
-        if created := even_if_empty or bool(self._files.names(draft)):
-            self._files.move(draft, self.path)
+        self._draft(write, rows)
+        if created := even_if_empty or bool(self._files.names(write.draft)):
+            self._files.move(write.draft, self.path)
         return created
 
     def _replace(self, write: StagedWrite, rows: DataFrame) -> None:
@@ -198,5 +255,5 @@ class ParquetTable:
             self._create(write, rows, even_if_empty=True)
             return
         self._files.check_replaceable(self.path, rf"{PARTITION_NAME.pattern}|.*\.parquet")
-        write.save(rows, periods=None)
-        write.publish()
+        self._draft(write, rows)
+        self._publish(write, self._layout.file_names(self.path))

@@ -1,9 +1,9 @@
 """Writes to a Parquet table that can be finished after a stop.
 
-Spark's partition overwrite deletes a partition before it moves the new one in, so a stop at
-that moment would lose stored rows. A write is therefore saved in full beside the table and
-marked as pending before the table is touched. Publishing it can then be repeated until it
-succeeds.
+A write saves its new files beside the table, in their final form, and then lists the files that
+they supersede in a pending mark. Publishing only renames files, so it can be repeated until it
+succeeds, and no row is written twice. Superseded files are not destroyed: they end up in the
+table's hidden `_superseded` folder, which no reader sees.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barwright import schemas
-from barwright.sources.layout import Layout
-from barwright.workspace import materialize
+from barwright.sources.file_index import INDEX_FOLDER
+from barwright.sources.layout import FILE, Layout
+
+SUPERSEDED_FOLDER = "_superseded"
 
 _PENDING = "_PENDING"
-_PUBLISHED = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
@@ -42,55 +43,35 @@ class StagedWrite:
         marks = layout.files.matching(parent, f"{name}.staging-", _PENDING)
         return [cls(layout, table_path, mark.removesuffix(f"/{_PENDING}")) for mark in marks]
 
+    @property
+    def draft(self) -> str:
+        """The folder of the new files, which is laid out like the table."""
+        return f"{self.folder}/draft"
+
     def is_pending(self) -> bool:
         """Whether the table may depend on this folder."""
         return self.layout.files.exists(f"{self.folder}/{_PENDING}")
 
-    def save(
-        self,
-        rewritten: DataFrame | None = None,
-        periods: Sequence[str] | None = (),
-        added: DataFrame | None = None,
-    ) -> None:
-        """Save `rewritten` as the contents of `periods` (None for all), and rows to be added."""
-        if rewritten is not None:
-            materialize(schemas.conform(rewritten, self.layout.schema), f"{self.folder}/rewritten")
-        if added is not None:
-            self.layout.writer(added).parquet(f"{self.folder}/added")
-        self.layout.files.write_text(f"{self.folder}/{_PENDING}", json.dumps(periods))
-
-    def publish(self, may_empty_partitions: bool = True) -> None:
-        """Overwrite the rewritten partitions, move the added files in, and lift the mark."""
-        periods = self._periods()
-        if periods is None or periods:
-            rows = self.layout.scan(f"{self.folder}/rewritten")
-            scope = "static" if periods is None else "dynamic"
-            writer = self.layout.writer(rows).option("partitionOverwriteMode", scope)
-            writer.parquet(self.table_path, "overwrite")
-            if periods and may_empty_partitions:
-                self._empty({*periods} - {*self.layout.periods_of(rows)})
-        self._move_in(f"{self.folder}/added", self.table_path)
-        self.layout.files.move(f"{self.folder}/{_PENDING}", f"{self.folder}/{_PUBLISHED}")
+    def commit(self, superseded: Sequence[str]) -> None:
+        """From now on the draft counts instead of the named files of the table."""
+        self.layout.files.write_text(f"{self.folder}/{_PENDING}", json.dumps(superseded))
+
+    def publish(self) -> None:
+        """Swap the superseded files for the draft's, and file this folder away with them."""
+        files = self.layout.files
+        for name in self._superseded():
+            if not files.exists(kept := f"{self.folder}/files/{name}.old"):
+                files.move(f"{self.table_path}/{name}", kept)
+        indexes = (f"{INDEX_FOLDER}/{name}" for name in files.names(f"{self.draft}/{INDEX_FOLDER}"))
+        for name in (*indexes, *self.layout.file_names(self.draft)):
+            files.move(f"{self.draft}/{name}", f"{self.table_path}/{name}")
+        write_id = self.folder.rpartition("-")[2]
+        files.move(self.folder, f"{self.table_path}/{SUPERSEDED_FOLDER}/{write_id}")
 
     def applied_to(self, scan: DataFrame) -> DataFrame:
         """A scan of the table as it will be once this write is published."""
-        periods = self._periods()
-        kept = scan.limit(0) if periods is None else scan.where(~self.layout.is_in(periods))
-        for part in ("rewritten", "added"):
-            kept = kept.unionByName(self.layout.scan(f"{self.folder}/{part}"))
-        return kept
+        names = [name or self.table_path.rpartition("/")[2] for name in self._superseded()]
+        return scan.where(~F.col(FILE).isin(names)).unionByName(self.layout.scan(self.draft))
 
-    def _periods(self) -> list[str] | None:
+    def _superseded(self) -> list[str]:
         return json.loads(self.layout.files.read_text(f"{self.folder}/{_PENDING}"))
-
-    def _empty(self, periods: set[str]) -> None:
-        """Overwrite the partitions that lost all rows, which a dynamic overwrite passes over."""
-        nothing = schemas.no_rows(self.layout.spark, self.layout.schema)
-        for name in self.layout.files.names(self.table_path):
-            if name.partition("=")[2] in periods:
-                nothing.write.parquet(f"{self.table_path}/{name}", "overwrite")
-
-    def _move_in(self, source: str, target: str) -> None:
-        for name in self.layout.files.names(source):
-            move = self.layout.files.move if name.endswith(".parquet") else self._move_in
-            move(f"{source}/{name}", f"{target}/{name}")

@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwright import schemas
 from barwright.functions import clock
 from barwright.operators.audit import symbol_extents
-from barwright.operators.bars import without_nan
+from barwright.operators.bars import rows_since, without_nan
 from barwright.settings import DEFAULT_RULES, SessionRules
 from barwright.sources.database import DatabaseLocation, DatabaseTable
 from barwright.sources.parquet_table import ParquetTable
@@ -31,6 +32,10 @@ class BarsView:
         """The bars from `since` on."""
         return self.bars if since is None else self.bars.where(F.col("open_time") >= since)
 
+    def read_since(self, points: DataFrame) -> DataFrame:
+        """The bars of the symbols in `points` (symbol, since), each from its own time on."""
+        return rows_since(self.read(points.agg(F.min("since")).first()[0]), points)
+
     def extents(self) -> DataFrame:
         """Each symbol's earliest time, latest time and number of rows."""
         return symbol_extents(self.bars)
@@ -45,7 +50,7 @@ def bars_table(spark: SparkSession, location: Location) -> Table:
     """The hourly bars, one row per symbol and open time."""
     if isinstance(location, DatabaseLocation):
         return DatabaseTable(spark, location, schemas.BARS)
-    return ParquetTable(spark, location, schemas.STORED_BARS)
+    return ParquetTable(spark, location, schemas.STORED_BARS, indexed=True)
 
 
 def scan_bars(spark: SparkSession, location: Location, since: datetime | int = 0) -> DataFrame:
@@ -55,10 +60,19 @@ def scan_bars(spark: SparkSession, location: Location, since: datetime | int = 0
 
 
 def sessions_table(
-    spark: SparkSession, location: Location, rules: SessionRules = DEFAULT_RULES
+    spark: SparkSession,
+    location: Location,
+    rules: SessionRules = DEFAULT_RULES,
+    with_runs: bool = False,
 ) -> Table:
-    """The sessions with their statistics. A database keeps their starts as local wall time."""
+    """The sessions with their statistics. A database keeps their starts as local wall time.
+
+    With `with_runs`, a Parquet table also shows the `schemas.RUN_FIELDS` that the daily refresh
+    keeps. A database has only the sessions' own columns.
+    """
     schema = schemas.sessions_schema(rules)
     if isinstance(location, DatabaseLocation):
         return DatabaseTable(spark, location, schema, rules.utc_offset)
-    return ParquetTable(spark, location, schema)
+    if with_runs:
+        schema = StructType([*schema, *schemas.schema_of(**schemas.RUN_FIELDS)])
+    return ParquetTable(spark, location, schema, indexed=True)

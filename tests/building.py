@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from barwright import schemas
 from barwright.functions.clock import epoch_ms
 from barwright.settings import DAY, HOUR
+from barwright.sources.file_index import INDEX_FOLDER
 
 SCHEMAS = {
     "instruments": schemas.INSTRUMENTS,
@@ -144,7 +145,7 @@ def one_range(spark, start, end):
 
 
 def data_files(folder):
-    return set(folder.rglob("*.parquet"))
+    return {path for path in folder.rglob("*.parquet") if INDEX_FOLDER not in path.parts}
 
 
 class Stop(Exception):

@@ -7,7 +7,12 @@ import pytest
 from barwright import schemas
 from barwright.operators.rolling import session_statistics
 from barwright.settings import DAY, HOUR
-from barwright.sources.database import DatabaseTable, embedded_database
+from barwright.sources.database import (
+    URL_SETTING,
+    DatabaseTable,
+    configured_database,
+    embedded_database,
+)
 from barwright.sources.dialects import StagedLoad, dialect_for
 from barwright.sources.stores import bars_table, scan_bars, sessions_table
 from tests.building import START, bar, frame, values
@@ -70,6 +75,21 @@ def test_a_bounded_read_over_several_connections_misses_no_row(spark, database):
     assert scan_bars(spark, location).rdd.getNumPartitions() == 4
 
 
+def test_connections_get_equal_rows_however_unevenly_they_lie_in_time(spark, database):
+    location = type(database)(database.url, connections=4).new_table("bars")
+    times = [-DAY - 1, 5, *(START + hour * HOUR for hour in range(38))]
+    bars_table(spark, location).upsert(frame(spark, map(bar, times)))
+    tasks = bars_table(spark, location).read().selectExpr("spark_partition_id() AS task")
+    assert values(tasks.groupBy("task").count(), "count") == [10] * 4
+
+
+def test_the_configured_database_has_the_environments_login(spark, configure, monkeypatch):
+    # The address and the login are made up.
+    configure(URL_SETTING, "jdbc:mysql://db.invalid/market")
+    monkeypatch.setenv("BARWRIGHT_DB_USER", "someone")
+    assert configured_database(spark).properties["user"] == "someone"
+
+
 def test_sessions_are_stored_under_local_wall_time(spark, database):
     sessions = sessions_table(spark, database.new_table("sessions"))
     sessions.upsert(session_statistics(frame(spark, [bar(START), bar(START + DAY)])))

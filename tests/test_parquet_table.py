@@ -7,7 +7,6 @@ from barwright import schemas, workspace
 from barwright.files import Files
 from barwright.sources.layout import PERIOD_SETTING
 from barwright.sources.parquet_table import ParquetTable
-from barwright.sources.staging import StagedWrite
 from tests.building import Stop, bar, data_files, frame, ms, values, write_rows
 
 JANUARY, FEBRUARY, MARCH = (ms(f"2024-{month:02d}-05") for month in (1, 2, 3))
@@ -52,6 +51,26 @@ def test_only_partitions_with_a_stored_key_are_rewritten(table, bars, tmp_path):
     assert len(contents(table)) == 4
 
 
+def test_a_correction_rewrites_one_of_a_months_many_files_once(table, bars, tmp_path):
+    for symbol in "cdef":
+        table.upsert(bars((symbol, JANUARY, 1.0), (symbol, JANUARY + 1, 1.0)))
+    before = set(tmp_path.rglob("*.parquet*"))
+    table.upsert(bars(("d", JANUARY, 9.0)))
+    after = set(tmp_path.rglob("*.parquet*"))
+    (gone,), (new, kept) = (
+        sorted((path for path in side if path.suffix != ".crc"), reverse=True)
+        for side in (before - after, after - before)
+    )
+    assert kept.name == f"{gone.name}.old"
+    assert values(table.spark.read.parquet(str(new)), "symbol", "volume") == [("d", 1), ("d", 9)]
+
+
+def test_a_table_that_is_one_plain_file_becomes_a_folder(spark, bars, tmp_path):
+    path = write_rows(tmp_path / "one.parquet", [bar(JANUARY)], schemas.BARS)
+    ParquetTable(spark, path, schemas.BARS).upsert(bars(("b", MARCH, 1.0)))
+    assert values(spark.read.parquet(path), "symbol") == ["A", "b"]
+
+
 def test_columns_that_a_load_does_not_supply_are_kept(table, bars):
     load = bars(("a", JANUARY, 9.0), ("c", JANUARY, 8.0), ("c", MARCH, 7.0))
     table.upsert(load.select("symbol", "open_time", "volume"))
@@ -89,19 +108,23 @@ def test_a_failing_load_is_reported_and_leaves_no_trace(table, bars, tmp_path):
 
 
 def test_a_stop_while_a_partition_is_gone_loses_nothing(spark, table, bars, tmp_path, monkeypatch):
-    def lose_january(*_, **__):
-        for file in data_files(tmp_path / "bars" / "month=2024-01-01"):
-            file.unlink()
-        raise Stop
+    move = Files.move
+
+    def stop_once_january_is_gone(files, source, target):
+        move(files, source, target)
+        if not data_files(tmp_path / "bars" / "month=2024-01-01"):
+            raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(StagedWrite, "publish", lose_january)
+        patch.setattr(Files, "move", stop_once_january_is_gone)
         table.upsert(bars(("a", JANUARY, 9.0), ("c", MARCH, 4.0)))
 
     restarted = ParquetTable(spark, table.path, schemas.BARS)
     assert values(restarted.read(), "volume") == [2, 3, 4, 9]
     restarted.recover()
     assert values(spark.read.parquet(table.path), "volume") == [2, 3, 4, 9]
+    assert [path.name for path in tmp_path.iterdir()] == ["bars"]
+    assert data_files(tmp_path) == {*tmp_path.glob("bars/month=*/*.parquet")}
     restarted.upsert(bars(("a", JANUARY, 5.0)))
     assert values(restarted.read(), "volume") == [2, 3, 4, 5]
 
