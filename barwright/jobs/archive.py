@@ -8,28 +8,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright import schemas
 from barwright.files import Files
 from barwright.jobs.issues import IssueReport, report_issues
 from barwright.operators.audit import expected_ranges
-from barwright.operators.page_quality import inspected_rows, paging_audit
+from barwright.operators.bars import newest_versions
+from barwright.operators.page_quality import inspected_rows
 from barwright.operators.pages import bars_of, mark_first_copies
 from barwright.settings import DEFAULT_RULES, SessionRules
-from barwright.sources.feed import DEFAULT_PACING, Feed, Pacing, fetch_pages
+from barwright.sources.feed import (
+    DEFAULT_PACING,
+    Pacing,
+    advance_cursors,
+    fetch_pages,
+    follow_cursors,
+)
+from barwright.sources.http_feed import Feed
 from barwright.sources.inputs import read_instruments, read_pages
-from barwright.workspace import materialize
+from barwright.workspace import Generations, materialize
 
 logger = logging.getLogger(__name__)
 
+_NAMED_FAILURES = 20
+
 
 def archive_ranges(
     ranges: DataFrame, feed: Feed, pages_path: str, pacing: Pacing = DEFAULT_PACING
 ) -> DataFrame:
     """Fetch ranges, append all replies to the archive as its newest fetch, and return them."""
     spark = ranges.sparkSession
-    newest = None
-    if Files(spark).exists(pages_path):
-        newest = read_pages(spark, pages_path).agg(F.max("fetch_id")).first()[0]
-    fetch_id = 1 if newest is None else newest + 1
+    fetch_id = _next_fetch_id(spark, pages_path)
     fetch_pages(ranges, feed, fetch_id, pacing).write.parquet(pages_path, mode="append")
     return read_pages(spark, pages_path).where(F.col("fetch_id") == fetch_id)
 
@@ -42,16 +50,34 @@ def download_histories(
     as_of: datetime,
     pacing: Pacing = DEFAULT_PACING,
     rules: SessionRules = DEFAULT_RULES,
+    commit_pages: int = 500,
 ) -> DataFrame:
-    """Archive every listed symbol's whole history and return the paging audit of the download.
+    """Archive every listed symbol's history, and return the attempts of the archive's downloads.
 
-    Failed requests are archived too, and their symbols have the outcome "failed".
+    The archive is committed whenever each connection has asked for `commit_pages` pages, and it
+    is the only record of progress: a restart, or a run at a later time, asks just for the rest.
+    A page that fails for good ends its symbol's download and is logged; earlier pages stay.
     """
     ranges = expected_ranges(read_instruments(spark, instruments_path), as_of, rules)
-    audit = materialize(paging_audit(archive_ranges(ranges, feed, pages_path, pacing)))
-    if failed := audit.where("outcome = 'failed'").count():
-        logger.warning("The download of %d symbols has failed requests", failed)
-    return audit
+    cursors = ranges.withColumn("history_page", F.lit(0).cast("long"))
+    attempts, fetch_id = _downloaded(spark, pages_path), _next_fetch_id(spark, pages_path)
+    tables = Generations(spark)
+    while not (cursors := tables.advance(advance_cursors(cursors, attempts))).isEmpty():
+        chunk = follow_cursors(cursors, feed, fetch_id, pacing, max(1, commit_pages))
+        chunk.write.parquet(pages_path, mode="append")
+        attempts = _downloaded(spark, pages_path).where(F.col("fetch_id") == fetch_id)
+        fetch_id += 1
+    tables.discard()
+    failed = failed_downloads(spark, pages_path)
+    if examples := [row.symbol for row in failed.orderBy("symbol").take(_NAMED_FAILURES)]:
+        logger.warning("%d downloads failed, among them those of %s", failed.count(), examples)
+    return _attempt_log(_downloaded(spark, pages_path))
+
+
+def failed_downloads(spark: SparkSession, pages_path: str) -> DataFrame:
+    """The last attempt of each symbol whose download ended with a failure."""
+    log = _attempt_log(_downloaded(spark, pages_path))
+    return newest_versions(log, F.struct("page_no", "attempt"), ["symbol"]).where("bars IS NULL")
 
 
 def decode_archive(
@@ -61,3 +87,22 @@ def decode_archive(
     rows = materialize(inspected_rows(read_pages(spark, pages_path)))
     bars = mark_first_copies(bars_of(rows).drop("fetched_at"))
     return bars, report_issues(rows, path=report_path)
+
+
+def _archived(spark: SparkSession, pages_path: str) -> DataFrame:
+    if not Files(spark).exists(pages_path):
+        return schemas.no_rows(spark, schemas.ARCHIVED_PAGES)
+    return spark.read.schema(schemas.ARCHIVED_PAGES).parquet(pages_path)
+
+
+def _next_fetch_id(spark: SparkSession, pages_path: str) -> int:
+    return (_archived(spark, pages_path).agg(F.max("fetch_id")).first()[0] or 0) + 1
+
+
+def _downloaded(spark: SparkSession, pages_path: str) -> DataFrame:
+    return _archived(spark, pages_path).where("history_page IS NOT NULL")
+
+
+def _attempt_log(attempts: DataFrame) -> DataFrame:
+    outcome = "attempt", "start_time", "http_status", "bars", "last_open_time", "wait_ms"
+    return attempts.selectExpr("symbol", "history_page AS page_no", *outcome)

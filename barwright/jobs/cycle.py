@@ -11,7 +11,8 @@ from barwright.jobs.ingest import ingest_bars
 from barwright.jobs.replies import read_history
 from barwright.operators.reads import check_days
 from barwright.settings import DEFAULT_HISTORY_DAYS, DEFAULT_RULES, SessionRules
-from barwright.sources.feed import DEFAULT_PACING, Feed, Pacing
+from barwright.sources.feed import DEFAULT_PACING, Pacing
+from barwright.sources.http_feed import Feed
 from barwright.sources.stores import Location
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.pages import page_bars, winning_prices
-from barwright.operators.reads import live_bars, live_sessions, recent_sessions
+from barwright.operators.reads import check_days, live_bars, live_sessions, recent_sessions
 from barwright.settings import DEFAULT_HISTORY_DAYS, DEFAULT_RULES, MAX_HISTORY_DAYS, SessionRules
 from barwright.sources.documents import history_documents, live_documents, write_documents
-from barwright.sources.feed import DEFAULT_PACING, Feed, Pacing, read_bar_ranges
-from barwright.sources.inputs import read_pages
+from barwright.sources.feed import DEFAULT_PACING, Pacing, read_bar_ranges
+from barwright.sources.http_feed import Feed
+from barwright.sources.inputs import read_instruments, read_pages
+from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.stores import Location, sessions_table
 
 
@@ -27,12 +29,18 @@ def read_history(
 ) -> DataFrame:
     """The newest `days` stored sessions that had closed by `as_of`, of one symbol or of each.
 
+    Of a Parquet table, only the files that hold such sessions are read, however old they are.
+
     Raises:
         ValueError: If `days` is not 1 to 365.
     """
-    sessions = sessions_location
-    if not isinstance(sessions, DataFrame):
-        sessions = sessions_table(spark, sessions_location, rules).read()
+    check_days(days)
+    if isinstance(sessions_location, DataFrame):
+        sessions = sessions_location
+    elif isinstance(table := sessions_table(spark, sessions_location, rules), ParquetTable):
+        sessions = table.read_newest(days, clock.session_start(as_of, rules), symbol)
+    else:
+        sessions = table.read()
     return recent_sessions(_of_symbol(sessions, symbol), as_of, days, rules)
 
 
@@ -57,7 +65,9 @@ def read_live(
     symbol: str | None = None,
 ) -> DataFrame:
     """The open session of one symbol or of each, from raw pages rather than stored tables."""
-    copies = live_bars(page_bars(_of_symbol(read_pages(spark, pages_path), symbol)), as_of, rules)
+    since = None if rules.context_days is None else clock.live_context_start(as_of, rules)
+    pages = _of_symbol(read_pages(spark, pages_path, since), symbol)
+    copies = live_bars(page_bars(pages), as_of, rules)
     return live_sessions(winning_prices(copies), as_of, rules)
 
 
@@ -79,6 +89,20 @@ def fetch_live(
     return live_sessions(read_bar_ranges(ranges, feed, pacing), as_of, rules)
 
 
+def fetch_listed_live(
+    spark: SparkSession,
+    instruments_path: str,
+    feed: Feed,
+    as_of: datetime,
+    pacing: Pacing = DEFAULT_PACING,
+    rules: SessionRules = DEFAULT_RULES,
+    symbol: str | None = None,
+) -> DataFrame:
+    """The open session of one listed symbol or of each, asked of the feed itself."""
+    listed = _of_symbol(read_instruments(spark, instruments_path), symbol)
+    return fetch_live(listed, feed, as_of, pacing, rules)
+
+
 def publish_live(
     spark: SparkSession,
     pages_path: str,

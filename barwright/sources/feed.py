@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import http.client
 import json
 import re
 import time
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,75 +18,41 @@ from barwright import schemas
 from barwright.operators.gaps import split_ranges
 from barwright.operators.pages import bars_of, page_rows, winning_bars
 from barwright.settings import HOUR, PAGE_BARS
+from barwright.sources.http_feed import Feed, Reply
 from barwright.workspace import materialize
 
 # One hour short of a page, so that a complete stretch is not mistaken for a cut-off one.
 STRETCH_HOURS = PAGE_BARS - 1
 
+# The statuses that say that asking again is of no use.
+_REFUSALS = frozenset(range(400, 500)) - {408, 429}
+
 _BATCH_BYTES = 8 << 20
-_WHOLE_NUMBER = re.compile(r" *[+-]?[0-9]{1,19} *")
+_WHOLE_NUMBER = re.compile(r" *([+-]?)0*([0-9]{1,19}) *")
 
 
 class FeedError(RuntimeError):
     """Some requests got no readable reply, so the bars read are not the whole range."""
 
 
-class Reply(NamedTuple):
-    """An answer of the feed. Both fields are None if none came."""
-
-    status: int | None
-    body: str | None
-
-
-class Feed(Protocol):
-    """Anything picklable that answers with a symbol's earliest bars within inclusive bounds."""
-
-    def request(self, symbol: str, start_time: int, end_time: int, limit: int) -> Reply: ...
-
-
-@dataclass(frozen=True)
-class HttpFeed:
-    """A REST endpoint that takes `symbol`, `interval`, `limit`, `startTime` and `endTime`."""
-
-    url: str
-    timeout_seconds: float = 30.0
-    open_url: Callable = urllib.request.urlopen
-
-    def request(self, symbol: str, start_time: int, end_time: int, limit: int) -> Reply:
-        query = urllib.parse.urlencode(
-            {
-                "symbol": symbol,
-                "interval": "1h",
-                "limit": limit,
-                "startTime": start_time,
-                "endTime": end_time,
-            }
-        )
-        try:
-            try:
-                response = self.open_url(f"{self.url}?{query}", timeout=self.timeout_seconds)
-            except urllib.error.HTTPError as refusal:
-                response = refusal
-            with response:
-                return Reply(response.status, response.read().decode(errors="replace"))
-        except (OSError, http.client.HTTPException):
-            return Reply(None, None)
-
-
 @dataclass(frozen=True)
 class Pacing:
     """How hard the feed is pressed: at most `connections / pause_seconds` requests a second.
 
     Attributes:
         connections: The number of tasks that ask at the same time.
-        pause_seconds: How long a task waits after each request.
-        attempts: How often a request is tried when it is throttled, meets a server error or
-            gets no reply. The pause doubles after every failed try.
+        pause_seconds: How long a task waits after each request; longer if the reply asks for it.
+        attempts: How often a page is tried when it is throttled, meets a server error, or gets a
+            broken reply or none.
+        backoff: The factor by which the pause grows with every failed try.
+        sleep: What passes the seconds of a pause.
     """
 
-    connections: int = 4
+    connections: int = 1
     pause_seconds: float = 0.5
-    attempts: int = 4
+    attempts: int = 3
+    backoff: float = 1.0
+    sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self) -> None:
         if self.connections < 1 or self.attempts < 1 or self.pause_seconds < 0:
@@ -104,12 +65,11 @@ DEFAULT_PACING = Pacing()
 def fetch_pages(
     ranges: DataFrame, feed: Feed, fetch_id: int, pacing: Pacing = DEFAULT_PACING
 ) -> DataFrame:
-    """The feed's raw replies for inclusive ranges (symbol, start_time, end_time).
+    """Every attempt at the inclusive ranges (symbol, start_time, end_time), with its raw reply.
 
     Every range is cut into stretches of one page's worth of hours, which are fetched
     independently: a long history spreads over all connections, and neither an empty nor a
-    failed page ends the read. Failed replies are returned like any other. Page numbers are
-    unique within the fetch, but not consecutive.
+    failed page ends the read. Page numbers are unique within the fetch, but not consecutive.
 
     Requests are sent whenever the result is computed, so write it before using it.
 
@@ -119,28 +79,61 @@ def fetch_pages(
         fetch_id: Identifies this read. It must be above that of every earlier one.
         pacing: The limits on the request rate.
     """
-    arrow_schema = to_arrow_schema(schemas.PAGES)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages, size = [], 0
-        for batch in batches:
-            for stretch in batch.to_pylist():
-                for page in _read_stretch(feed, pacing, **stretch):
-                    pages.append(page)
-                    size += len(page["body"] or "")
-                    if size >= _BATCH_BYTES or len(pages) >= PAGE_BARS:
-                        yield pa.RecordBatch.from_pylist(pages, arrow_schema)
-                        pages, size = [], 0
-        yield pa.RecordBatch.from_pylist(pages, arrow_schema)
+    def read(stretches: Iterator[dict]) -> Iterator[dict]:
+        for stretch in stretches:
+            yield from _read_stretch(feed, pacing, **stretch)
+
+    stretches = split_ranges(ranges.select("symbol", "start_time", "end_time"), STRETCH_HOURS)
+    return _ask_in_tasks(stretches, read, fetch_id, pacing)
 
+
+def follow_cursors(
+    cursors: DataFrame, feed: Feed, fetch_id: int, pacing: Pacing, pages: int
+) -> DataFrame:
+    """Every attempt at the next `pages` pages per connection, as `fetch_pages` returns them.
+
+    A cursor (symbol, start_time, end_time, history_page) is followed page by page, from an hour
+    after the last bar or a page's worth of hours after an empty page, until a page fails for good.
+    """
+
+    def read(own: Iterator[dict]) -> Iterator[dict]:
+        left = pages
+        for symbol, start_time, end_time, number in map(dict.values, own):
+            while left and start_time <= end_time:
+                tries = list(_attempts(feed, pacing, symbol, start_time, end_time))
+                yield from (attempt | {"history_page": number} for attempt in tries)
+                left, number, reached = left - 1, number + 1, tries[-1]["last_open_time"]
+                if tries[-1]["bars"] is None:
+                    break
+                found = reached is not None and reached >= start_time
+                start_time = reached + HOUR if found else start_time + PAGE_BARS * HOUR
+
+    columns = cursors.select("symbol", "start_time", "end_time", "history_page")
+    return _ask_in_tasks(columns, read, fetch_id, pacing)
+
+
+def advance_cursors(cursors: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The cursors that are still open after some attempts of `follow_cursors`, moved past them.
+
+    A page that failed for good is taken up again only under a later end bound.
+    """
+    outcome = "history_page", "attempt", "start_time", "end_time", "bars", "last_open_time"
+    newest = attempts.groupBy("symbol").agg(F.max(F.struct(*outcome)).alias("last"))
+    resume = f"""CASE
+        WHEN last.bars IS NULL THEN last.start_time
+        WHEN last.last_open_time >= last.start_time THEN last.last_open_time + {HOUR}
+        ELSE least(last.start_time + {PAGE_BARS * HOUR}, last.end_time + 1) END"""
     return (
-        split_ranges(ranges.select("symbol", "start_time", "end_time"), STRETCH_HOURS)
-        .repartition(pacing.connections, "symbol", "start_time")
-        .sortWithinPartitions("symbol", "start_time")
-        .mapInArrow(fetch, schemas.PAGES)
-        .withColumns(
-            {"fetch_id": F.lit(fetch_id).cast("long"), "page_no": F.monotonically_increasing_id()}
+        cursors.join(newest, "symbol", "left")
+        .where("last IS NULL OR last.bars IS NOT NULL OR last.end_time < end_time")
+        .selectExpr(
+            "symbol",
+            f"coalesce({resume}, start_time) AS start_time",
+            "end_time",
+            "coalesce(last.history_page + 1, history_page) AS history_page",
         )
+        .where("start_time <= end_time")
     )
 
 
@@ -150,25 +143,69 @@ def read_bar_ranges(ranges: DataFrame, feed: Feed, pacing: Pacing = DEFAULT_PACI
     Raises:
         FeedError: If a request still failed after all attempts.
     """
-    rows = page_rows(materialize(fetch_pages(ranges, feed, 0, pacing)))
+    attempts = materialize(fetch_pages(ranges, feed, 0, pacing))
+    is_last = (F.col("attempt") == pacing.attempts) | F.col("http_status").isin(*_REFUSALS)
     failures, example = (
-        rows.where("NOT readable")
+        attempts.where(F.col("bars").isNull() & is_last)
         .agg(F.count("*"), F.min(F.struct("symbol", "start_time", "end_time", "http_status")))
         .first()
     )
     if failures:
         raise FeedError(f"{failures} requests failed, among them {example.asDict()}")
-    bars = bars_of(rows.where("open_time BETWEEN start_time AND end_time"))
+    bars = bars_of(page_rows(attempts).where("open_time BETWEEN start_time AND end_time"))
     return winning_bars(bars).select(*schemas.BAR_COLUMNS)
 
 
+def _ask_in_tasks(
+    work: DataFrame, read: Callable[[Iterator[dict]], Iterator[dict]], fetch_id: int, pacing: Pacing
+) -> DataFrame:
+    """Deal rows of work out to the connections, each of which turns its rows into attempts."""
+    arrow_schema = to_arrow_schema(schemas.ARCHIVED_PAGES)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages, size = [], 0
+        for page in read(row for batch in batches for row in batch.to_pylist()):
+            pages.append(page)
+            size += len(page["body"] or "")
+            if size >= _BATCH_BYTES or len(pages) >= PAGE_BARS:
+                yield pa.RecordBatch.from_pylist(pages, arrow_schema)
+                pages, size = [], 0
+        yield pa.RecordBatch.from_pylist(pages, arrow_schema)
+
+    return (
+        work.repartition(pacing.connections, "symbol", "start_time")
+        .sortWithinPartitions("symbol", "start_time")
+        .mapInArrow(fetch, schemas.ARCHIVED_PAGES)
+        .withColumns(
+            {"fetch_id": F.lit(fetch_id).cast("long"), "page_no": F.monotonically_increasing_id()}
+        )
+    )
+
+
 def _read_stretch(
     feed: Feed, pacing: Pacing, symbol: str, start_time: int, end_time: int
 ) -> Iterator[dict]:
     """The pages of one stretch, until one has no bars or reaches the end with room to spare."""
     while start_time <= end_time:
+        yield from (tries := list(_attempts(feed, pacing, symbol, start_time, end_time)))
+        times = tries[-1]["open_times"] or []
+        reached = max((at for at in times if start_time <= at <= end_time), default=None)
+        if reached is None or (len(times) < PAGE_BARS and reached + HOUR > end_time):
+            return
+        start_time = reached + 1
+
+
+def _attempts(
+    feed: Feed, pacing: Pacing, symbol: str, start_time: int, end_time: int
+) -> Iterator[dict]:
+    """The tries at one page, each after its pause. `bars` is None for one that failed."""
+    for attempt in range(1, pacing.attempts + 1):
         fetched_at = datetime.now(UTC)
-        reply = _ask(feed, pacing, symbol, start_time, end_time)
+        reply = feed.request(symbol, start_time, end_time, PAGE_BARS)
+        times = _open_times(reply)
+        growth = pacing.backoff**attempt if times is None else 1
+        pause = max(pacing.pause_seconds * growth, reply.retry_after)
+        pacing.sleep(pause)
         yield {
             "symbol": symbol,
             "start_time": start_time,
@@ -176,31 +213,24 @@ def _read_stretch(
             "fetched_at": fetched_at,
             "http_status": reply.status,
             "body": reply.body,
+            "attempt": attempt,
+            "open_times": times,
+            "bars": None if times is None else len(times),
+            "last_open_time": max(times) if times else None,
+            "wait_ms": round(1_000 * pause),
         }
-        times = _open_times(reply)
-        reached = max((at for at in times if start_time <= at <= end_time), default=None)
-        if reached is None or (len(times) < PAGE_BARS and reached + HOUR > end_time):
+        if times is not None or reply.status in _REFUSALS:
             return
-        start_time = reached + 1
-
-
-def _ask(feed: Feed, pacing: Pacing, symbol: str, start_time: int, end_time: int) -> Reply:
-    for attempt in range(pacing.attempts):
-        reply = feed.request(symbol, start_time, end_time, PAGE_BARS)
-        passing = reply.status is None or reply.status == 429 or reply.status >= 500
-        time.sleep(pacing.pause_seconds * (2 ** (attempt + 1) if passing else 1))
-        if not passing:
-            break
-    return reply
 
 
-def _open_times(reply: Reply) -> list[int]:
-    """The open times in a reply, which decide where the next request starts."""
+def _open_times(reply: Reply) -> list[int] | None:
+    """The open times of the bars in a reply, or None if it is unreadable."""
     try:
         rows = json.loads(reply.body) if reply.status == 200 else None
-    except (TypeError, ValueError):
-        return []
-    if not isinstance(rows, list):
-        return []
-    cells = (str(row[0]) for row in rows if isinstance(row, list) and row)
-    return [int(cell) for cell in cells if _WHOLE_NUMBER.fullmatch(cell)]
+    except (TypeError, ValueError, RecursionError):
+        return None
+    if not isinstance(rows, list) or not all(isinstance(row, list) for row in rows):
+        return None
+    cells = (str(row[0]) for row in rows if len(row) == schemas.FEED_ROW_CELLS)
+    times = (int("".join(found.groups())) for found in map(_WHOLE_NUMBER.fullmatch, cells) if found)
+    return [at for at in times if -(2**63) <= at < 2**63]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright import schemas
+from barwright.functions import clock
 from barwright.operators.partitioning import use_all_cores
 
 
@@ -21,13 +23,21 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.UPDATES).parquet(path)
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Archived replies of the feed.
+def read_pages(spark: SparkSession, path: str, since: clock.Time | None = None) -> DataFrame:
+    """Archived replies of the feed, but for those known to have no bar from `since` on.
+
+    The library notes the last bar of each page that it archives, so Parquet skips old files
+    unread. A body need not keep to the bounds of its request, so pages without that note all stay.
 
     Bodies compress so well that a few files can hide a lot of parsing, so a small archive is
     dealt out to all cores.
     """
-    return use_all_cores(spark.read.schema(schemas.PAGES).parquet(path))
+    pages = spark.read.schema(schemas.ARCHIVED_PAGES).parquet(path)
+    if since is not None:
+        last, bound = F.col("last_open_time"), clock.millis(since)
+        barless = last.isNull() & (F.col("end_time") >= bound)
+        pages = pages.where(F.col("attempt").isNull() | (last >= bound) | barless)
+    return use_all_cores(pages.select(*schemas.PAGES.names))
 
 
 @dataclass(frozen=True)

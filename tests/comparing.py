@@ -19,10 +19,10 @@ TABLES = (
 )
 
 
-def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+def run_sql(statement: str, data_dir: str | Path, tables: tuple[str, ...] = TABLES) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 

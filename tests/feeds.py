@@ -11,7 +11,8 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from barwright.sources.feed import Pacing, Reply
+from barwright.sources.feed import Pacing
+from barwright.sources.http_feed import Reply
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -8,12 +8,14 @@ from itertools import pairwise
 import pytest
 
 from barwright import schemas
-from barwright.jobs.archive import download_histories
+from barwright.jobs import archive
 from barwright.jobs.replies import fetch_live
 from barwright.settings import DAY, HOUR, MINUTE
-from barwright.sources.feed import FeedError, HttpFeed, Pacing, Reply, read_bar_ranges
+from barwright.sources.feed import FeedError, Pacing, read_bar_ranges
+from barwright.sources.http_feed import HttpFeed, Reply
 from tests.building import (
     START,
+    Stop,
     bar,
     cells,
     frame,
@@ -53,7 +55,8 @@ def test_an_empty_range_asks_nothing_and_keeps_the_schema(spark, tmp_path):
 
 def test_passing_failures_are_retried_with_growing_pauses(spark, tmp_path):
     feed = feed_of([START], tmp_path, first_statuses=(429, None, 503))
-    assert read_bar_ranges(one_range(spark, START, START), feed, Pacing(1, 0.02)).count() == 1
+    pacing = Pacing(1, 0.02, attempts=4, backoff=2)
+    assert read_bar_ranges(one_range(spark, START, START), feed, pacing).count() == 1
     waits = [later[0] - earlier[0] for earlier, later in pairwise(feed.requests())]
     assert all(wait >= least for wait, least in zip(waits, (0.04, 0.08, 0.16), strict=True))
 
@@ -65,18 +68,55 @@ def test_a_refused_request_is_raised_and_not_retried(spark, tmp_path):
     assert len(feed.requests()) == 1
 
 
-def test_downloads_are_paced_and_archived_under_rising_fetch_ids(spark, tmp_path):
+@pytest.fixture
+def download(spark, tmp_path):
     listed = write_rows(tmp_path / "listed.parquet", [instrument("A")], schemas.INSTRUMENTS)
-    archive, as_of = str(tmp_path / "pages"), moment(START + 2_500 * HOUR)
-    feed = feed_of([START, START + 2_000 * HOUR], tmp_path)
-    first = download_histories(spark, listed, feed, archive, as_of, Pacing(1, 0.05))
-    assert values(first, "fetch_id", "page_count", "bars", "outcome") == [(1, 5, 2, "complete")]
+
+    def run(feed, hours, pacing=NO_PAUSE, **options):
+        pages, as_of = str(tmp_path / "pages"), moment(START + hours * HOUR)
+        return archive.download_histories(spark, listed, feed, pages, as_of, pacing, **options)
+
+    return run
+
+
+def test_a_download_is_paced_and_a_restart_asks_only_for_the_rest(download, tmp_path, monkeypatch):
+    feed, follow = feed_of([START, START + 2_000 * HOUR], tmp_path), archive.follow_cursors
+
+    def stop_after_two_commits(cursors, feed, fetch_id, *options):
+        if fetch_id > 2:
+            raise Stop
+        return follow(cursors, feed, fetch_id, *options)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(archive, "follow_cursors", stop_after_two_commits)
+        download(feed, 4_500, Pacing(1, 0.05), commit_pages=1)
+    starts = [START + hour * HOUR for hour in (0, 2_001, 3_001, 4_001)]
+    for _ in range(2):
+        log = download(feed, 4_500, Pacing(1, 0.05))
+        pages = values(log, "page_no", "start_time", "bars")
+        assert pages == [*zip(range(4), starts, (2, 0, 0, 0))]
+        assert [request[2] for request in feed.requests()] == starts
     assert all(later[0] - earlier[0] >= 0.05 for earlier, later in pairwise(feed.requests()))
 
-    refusing = feed_of([], tmp_path, first_statuses=(403,))
-    second = download_histories(spark, listed, refusing, archive, as_of, NO_PAUSE)
-    assert values(second, "fetch_id", "failed_pages", "outcome") == [(2, 3, "failed")]
-    assert values(spark.read.parquet(archive), "http_status") == [200] * 5 + [403] * 3
+
+def test_a_download_waits_as_asked_and_gives_up_after_three_tries(spark, download, tmp_path):
+    def open_url(url, timeout):
+        raise urllib.error.HTTPError(url, 429, "", {"Retry-After": "7"}, io.BytesIO(b"slower"))
+
+    def note_pause(seconds):
+        with (tmp_path / "pauses").open("a") as pauses:
+            print(seconds, file=pauses)
+
+    log = download(HttpFeed("https://feed.invalid/bars", 5, open_url), 9, Pacing(sleep=note_pause))
+    assert values(log, "attempt", "http_status", "wait_ms") == [(k, 429, 7_000) for k in (1, 2, 3)]
+    assert (tmp_path / "pauses").read_text().split() == ["7"] * 3
+    pages = str(tmp_path / "pages")
+    assert values(spark.read.parquet(pages), "fetch_id", "body") == [(1, "slower")] * 3
+    assert values(archive.failed_downloads(spark, pages), "symbol") == ["A"]
+
+    download(feed_of([START + 9 * HOUR], tmp_path), 10)
+    assert values(spark.read.parquet(pages).where("bars = 1"), "fetch_id") == [2]
+    assert archive.failed_downloads(spark, pages).isEmpty()
 
 
 def test_the_live_read_can_ask_the_feed_directly(spark, tmp_path):
@@ -88,6 +128,7 @@ def test_the_live_read_can_ask_the_feed_directly(spark, tmp_path):
 
 class Response(io.BytesIO):
     status = 200
+    headers = {}
 
 
 def test_an_http_request_carries_the_symbol_bounds_and_limit():
@@ -103,10 +144,17 @@ def test_an_http_request_carries_the_symbol_bounds_and_limit():
     assert opened == [({name: [text] for name, text in fields.items()}, 5)]
 
 
+def throttled(retry_after):
+    return urllib.error.HTTPError("", 429, "", {"Retry-After": retry_after}, io.BytesIO())
+
+
 @pytest.mark.parametrize(
     ("failure", "reply"),
     [
         (urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slower")), Reply(429, "slower")),
+        (throttled("7"), Reply(429, "", 7)),
+        (throttled("Wed, 21 Oct 2015 07:28:00 GMT"), Reply(429, "", 0)),
+        (throttled("soon"), Reply(429, "", 0)),
         (urllib.error.URLError("unreachable"), Reply(None, None)),
         (TimeoutError(), Reply(None, None)),
     ],

@@ -7,9 +7,11 @@ import pytest
 
 from barwright import schemas
 from barwright.jobs import aggregate, cycle, ingest, replies, upkeep
+from barwright.jobs.archive import archive_ranges
 from barwright.jobs.loads import screen_updates
 from barwright.operators.rolling import session_statistics
 from barwright.settings import DAY, HOUR, SessionRules
+from barwright.sources.inputs import read_pages
 from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.staging import StagedWrite
 from barwright.sources.stores import bars_table, sessions_table
@@ -24,6 +26,7 @@ from tests.building import (
     hourly,
     instrument,
     moment,
+    one_range,
     page,
     stop,
     values,
@@ -129,15 +132,16 @@ def test_refreshing_dense_bars_equals_a_rebuild_even_after_a_stop(spark, session
         patch.setattr(StagedWrite, "publish", stop)
         aggregate.refresh_sessions(spark, later, sessions.path)
     aggregate.refresh_sessions(spark, later, sessions.path)
-    assert_same_rows(spark.read.parquet(sessions.path).drop("month"), session_statistics(later))
+    stored = spark.read.parquet(sessions.path).drop("month", *schemas.RUN_FIELDS)
+    assert_same_rows(stored, session_statistics(later))
 
 
 @pytest.mark.parametrize(("context_days", "is_null"), [(40, True), (None, False)])
 def test_a_short_context_leaves_long_windows_null(spark, sessions, context_days, is_null):
     rules = SessionRules(context_days=context_days)
-    sparse = frame(spark, daily(set(range(50)) - set(range(19, 31))))
-    for _ in range(2):
-        aggregate.refresh_sessions(spark, sparse, sessions.path, rules, force=True)
+    sparse = daily(set(range(50)) - set(range(19, 31)))
+    for rows in (sparse, [*sparse, bar(START + 49 * DAY + HOUR)]):
+        aggregate.refresh_sessions(spark, frame(spark, rows), sessions.path, rules)
     *_, (_, last_mean) = values(sessions.read(), "open_time", "ran_ma_30")
     assert (last_mean is None) == is_null
 
@@ -149,12 +153,30 @@ def test_a_rerun_changes_no_value_even_of_a_thin_symbol(spark, sessions):
     assert_same_rows(sessions.read(), session_statistics(sparse))
 
 
+def test_only_symbols_with_a_changed_context_bar_are_rewritten(spark, sessions):
+    def histories(*symbols):
+        return [row | {"symbol": symbol} for symbol in symbols for row in daily(range(50))]
+
+    rows = histories("late", "too late", "same", "volume")
+    aggregate.refresh_sessions(spark, frame(spark, rows), sessions.path)
+    spike = 100, 1_000, 99, 100
+    rows[-5] |= {"volume": None}
+    rows += [bar(START + 47 * DAY + HOUR, spike, "late"), bar(START + HOUR, spike, "too late")]
+    assert aggregate.refresh_sessions(spark, frame(spark, rows), sessions.path)
+    assert not aggregate.refresh_sessions(spark, frame(spark, rows), sessions.path)
+    rewritten = spark.read.parquet(sessions.path).where("run_no != 1")
+    assert values(rewritten, "symbol", "open_time", "run_no", "ran_ma_5") == [
+        ("late", START + 49 * DAY, 2, (5 + 6 + 901 + 8 + 2) / 5),
+        ("volume", START + 49 * DAY, 2, (5 + 6 + 7 + 8 + 2) / 5),
+    ]
+
+
 def test_a_late_bar_makes_the_table_drift_until_it_is_repaired(spark, bars, sessions):
     bars.replace(frame(spark, daily(range(50))))
     aggregate.build_sessions(spark, bars.path, sessions.path)
     late = frame(spark, [bar(START + 44 * DAY + HOUR), bar(START + 46 * DAY, (1, None, 1, 1))])
     ingest.store_bars(bars, late, moment(START + 60 * DAY))
-    assert aggregate.refresh_sessions(spark, bars.path, sessions.path, force=True)
+    assert aggregate.refresh_sessions(spark, bars.path, sessions.path)
     drift = values(aggregate.audit_sessions(spark, bars.path, sessions.path), "open_time", "drift")
     assert [kind for _, kind in drift] == ["prices", "statistics", "surplus", *["statistics"] * 2]
 
@@ -164,15 +186,43 @@ def test_a_late_bar_makes_the_table_drift_until_it_is_repaired(spark, bars, sess
     assert_same_rows(sessions.read(), session_statistics(bars.read()))
 
 
-def test_a_refresh_scans_old_bars_only_of_the_symbols_that_need_them(spark, bars):
-    symbols = [f"S{number}" for number in range(30)]
-    times = [START + day * DAY for day in (0, 40, 80)]
-    bars.replace(frame(spark, [bar(time, symbol=s) for s in symbols for time in times]))
-    since = [{"symbol": s, "since": START + (40 if s == "S7" else 80) * DAY} for s in symbols]
-    points = frame(spark, since, schemas.schema_of(symbol=schemas.STRING, since=schemas.LONG))
-    scanned = aggregate.context_bars(bars, points)
-    assert scanned.count() == 31
-    assert values(scanned.where(f"open_time < {START + 80 * DAY}"), "symbol") == ["S7"]
+def make_unreadable(files):
+    """Corrupt files on purpose, so that a job which opens one of them fails."""
+    assert [file.write_bytes(b"not Parquet") for file in files]
+
+
+def test_stale_symbols_widen_neither_the_refresh_nor_the_audit(spark, tmp_path, bars, sessions):
+    stale = [bar(START - (100 + 3 * k) * DAY, symbol=f"stale {k}") for k in range(100)]
+    bars.replace(frame(spark, stale + daily(range(-400, 50))))
+    aggregate.refresh_sessions(spark, bars.path, sessions.path)
+    ingest.store_bars(bars, frame(spark, daily([50])), moment(START + 51 * DAY))
+    make_unreadable(tmp_path.glob("bars/month=202[23]*/*.parquet"))
+    assert bars.extents().count() == 101
+    assert aggregate.refresh_sessions(spark, bars.path, sessions.path)
+    assert sessions.read().count() == 551
+
+
+def test_a_history_read_skips_old_files_but_finds_a_stale_symbol(spark, tmp_path, sessions):
+    rows = daily(range(-200, 70)) + [bar(START - 400 * DAY, symbol="stale")]
+    aggregate.build_sessions(spark, frame(spark, rows), sessions.path)
+    make_unreadable(tmp_path.glob("sessions/month=2023*/*.parquet"))
+    history = replies.read_history(spark, sessions.path, moment(START + 35 * DAY))
+    assert values(history, "open_time") == [START + day * DAY for day in (-400, *range(5, 35))]
+
+
+def test_old_pages_are_skipped_only_on_the_archives_own_notes(spark, tmp_path, capsys, configure):
+    pages, old = str(tmp_path / "pages"), START - 99 * DAY
+    feed = ListFeed({"A": [cells(bar(old)), cells(bar(START))]}, tmp_path)
+    for time in (old, START):
+        archive_ranges(one_range(spark, time, time), feed, pages, NO_PAUSE)
+    astray = page(9, [bar(START)], "B", start_time=old, end_time=old)
+    write_rows(tmp_path / "pages" / "foreign.parquet", [astray], schemas.PAGES)
+    recent = read_pages(spark, pages, since=START)
+    assert values(recent, "fetch_id") == [2, 9]
+    assert values(replies.read_live(spark, pages, FIVE_HOURS_IN), "symbol") == ["A", "B"]
+    configure("spark.sql.maxMetadataStringLength", 2_000)
+    read_pages(spark, pages, since=START).explain()
+    assert f"GreaterThanOrEqual(last_open_time,{START})" in capsys.readouterr().out
 
 
 def test_a_failed_stage_stops_the_cycle_and_a_restart_finishes_it(
