@@ -99,14 +99,14 @@ def stream_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that took a session's range past the stored sessions' 90th percentile."""
     data = DataFolder(spark, data_dir)
-    path = work_folder(spark, "alerts")
-    thresholds = materialize(alerts.breakout_thresholds(daily_sessions(data.bars())))
+    path = f"{work_folder(spark, 'tables')}/alerts"
+    stored = materialize(daily_sessions(data.bars()))
     replay(
         data.updates().select(*BAR_KEY, "update_id", "high_price", "low_price"),
         F.col("update_id"),
-        lambda updates: alerts.emit_breakout_alerts(updates, thresholds, path),
+        lambda updates: alerts.emit_breakout_alerts(updates, stored, path),
     )
-    return _emitted(spark, path, alerts.BREAKOUT_ALERTS)
+    return alerts.breakout_alerts_table(spark, path).read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,14 +13,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barwright.analytics.bands import BAND_SESSIONS
 from barwright.functions import clock
-from barwright.functions.numbers import RELATIVE_TOLERANCE
+from barwright.functions.numbers import exceeds
 from barwright.functions.quantiles import quantile_of
-from barwright.operators.bars import keyed_bars, whole_hour_bars
+from barwright.operators.bars import keyed_bars, newest_versions, whole_hour_bars
 from barwright.operators.gaps import hourly_grid
 from barwright.operators.rolling import long_windows, session_order
 from barwright.schemas import BAR_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from barwright.settings import DEFAULT_RULES, HOUR, SessionRules
+from barwright.settings import DAY, DEFAULT_RULES, HOUR, SessionRules
 from barwright.sources.parquet_table import ParquetTable
+from barwright.sources.stores import Location, sessions_table
+from barwright.workspace import materialize, scratch_folder
 
 GAP_ALERTS = schema_of(symbol=STRING, open_time=LONG, raised_at=TIMESTAMP, resolved_at=TIMESTAMP)
 BREAKOUT_ALERTS = schema_of(
@@ -31,7 +32,7 @@ BREAKOUT_ALERTS = schema_of(
 # Load times are microseconds here, and this one stands for "in an earlier batch" or "none".
 _NO_TIME = np.iinfo(np.int64).min
 _GAP_EVENTS = schema_of(symbol=STRING, start_time=LONG, end_time=LONG, raised=LONG, resolved=LONG)
-_RECORD_COLUMNS = ("update_id", "session_start", "high_price", "low_price", "threshold")
+_SESSION_KEY = ["symbol", "session_start"]
 
 
 def gap_alerts_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -121,15 +122,38 @@ def breakout_thresholds(sessions: DataFrame, lookback: int = BAND_SESSIONS) -> D
     return windows.select("symbol", F.col("open_time").alias("since"), "until", threshold)
 
 
+def breakout_alerts_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table of the first update of each session that took its range past the threshold."""
+    return ParquetTable(spark, path, BREAKOUT_ALERTS, _SESSION_KEY, "session_start")
+
+
 def emit_breakout_alerts(
-    updates: DataFrame, thresholds: DataFrame, output_path: str, rules: SessionRules = DEFAULT_RULES
+    updates: DataFrame,
+    sessions_location: Location | DataFrame,
+    output_path: str,
+    rules: SessionRules = DEFAULT_RULES,
 ) -> DataStreamWriter:
-    """Append one alert per symbol and session, when its range first passes the threshold.
+    """Alert when a session's range first passes the 90th percentile of the stored sessions.
 
     Updates must arrive in `update_id` order from one batch to the next. Only one that sets a
     new high or low can matter, and the others are dropped before the shuffle, so a symbol
-    that is polled constantly sends few rows to its state.
+    that is polled constantly sends few rows to the state, which is a high and a low per session.
+    The sessions are read anew for every batch, so thresholds follow the daily refresh.
     """
+    spark = updates.sparkSession
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        sessions = sessions_location
+        if not isinstance(sessions, DataFrame):
+            sessions = sessions_table(spark, sessions_location, rules).read()
+        with scratch_folder(spark, "widenings") as scratch:
+            widenings = materialize(batch, scratch, spark)
+            thresholds = breakout_thresholds(sessions.join(widenings, "symbol", "left_semi"))
+            judged = _with_thresholds(widenings, thresholds)
+            passing = judged.where(exceeds(F.col("running_range"), F.col("threshold")))
+            firsts = newest_versions(passing, F.bitwise_not("update_id"), _SESSION_KEY)
+            breakout_alerts_table(spark, output_path).append_new(firsts)
+
     extremes = keyed_bars(updates).select(
         "symbol",
         clock.session_start("open_time", rules).alias("session_start"),
@@ -138,21 +162,27 @@ def emit_breakout_alerts(
         "low_price",
     )
     extremes = extremes.fillna({"high_price": -np.inf, "low_price": np.inf})
-    alerts = (
+    widenings = (
         extremes.mapInPandas(lambda batches: map(_record_setters, batches), extremes.schema)
-        .join(thresholds, "symbol")
-        .where("session_start > since AND (until IS NULL OR session_start <= until)")
-        .drop("since", "until")
-        .groupBy("symbol")
+        .groupBy(*_SESSION_KEY)
         .applyInPandasWithState(
-            _first_breakouts,
-            BREAKOUT_ALERTS,
-            "starts array<long>, highs array<double>, lows array<double>, alerted array<boolean>",
+            _running_ranges,
+            BREAKOUT_ALERTS[:-1],
+            "high double, low double",
             "append",
             GroupStateTimeout.NoTimeout,
         )
     )
-    return alerts.writeStream.format("parquet").option("path", output_path)
+    return widenings.writeStream.foreachBatch(apply)
+
+
+def _with_thresholds(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each row with its session's threshold, by two joins in which a row meets at most one."""
+    starts = f"explode(sequence(since + {DAY}, until, {DAY}L)) AS session_start"
+    dated = thresholds.where("until IS NOT NULL").selectExpr("symbol", starts, "threshold")
+    newest = thresholds.where("until IS NULL").drop("until")
+    later = rows.join(newest, "symbol").where("session_start > since").drop("since")
+    return rows.join(dated, _SESSION_KEY).unionByName(later)
 
 
 def _record_setters(updates: pd.DataFrame) -> pd.DataFrame:
@@ -165,21 +195,21 @@ def _record_setters(updates: pd.DataFrame) -> pd.DataFrame:
     return reached.drop_duplicates(["symbol", "session_start", "high_price", "low_price"])
 
 
-def _first_breakouts(
+def _running_ranges(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """The alerts that one batch of a symbol's record setters raises."""
-    sessions = {start: tuple(rest) for start, *rest in zip(*state.get)} if state.exists else {}
-    records = (zip(*(batch[name].tolist() for name in _RECORD_COLUMNS)) for batch in batches)
-    alerts = []
-    for update_id, start, new_high, new_low, threshold in sorted(itertools.chain(*records)):
-        high, low, alerted = sessions.get(start, (-np.inf, np.inf, False))
-        high, low = max(high, new_high), min(low, new_low)
-        width = high - low
-        if not alerted and width - threshold > RELATIVE_TOLERANCE * max(abs(width), abs(threshold)):
-            alerts.append((key[0], start, update_id, width, threshold))
-            alerted = True
-        sessions[start] = high, low, alerted
-    state.update((list(sessions), *map(list, zip(*sessions.values()))))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=BREAKOUT_ALERTS.names)
+    """The range after each of a batch's updates that widens its session."""
+    high, low = state.get if state.exists else (-np.inf, np.inf)
+    batches = list(batches)
+    ids, highs, lows = (
+        np.concatenate([batch[name] for batch in batches])
+        for name in ("update_id", "high_price", "low_price")
+    )
+    order = ids.argsort()
+    highs = np.maximum.accumulate(np.r_[high, highs[order]])
+    lows = np.minimum.accumulate(np.r_[low, lows[order]])
+    state.update((float(highs[-1]), float(lows[-1])))
+    widths = highs - lows
+    if (wider := widths[1:] > widths[:-1]).any():
+        columns = (*key, ids[order][wider], widths[1:][wider])
+        yield pd.DataFrame(dict(zip(BREAKOUT_ALERTS.names, columns)))

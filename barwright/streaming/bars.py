@@ -1,7 +1,7 @@
 """Streams that keep bars current.
 
 A repair may concern a bar of any age, so these jobs have no watermark. Their state is the
-stored table itself, of which a batch reads only the partitions that it touches, and applying
+stored table itself, of which a batch rewrites only the files that hold its keys, and applying
 a batch twice changes nothing.
 """
 

@@ -33,7 +33,8 @@ def maintain_feed_health(
 ) -> DataStreamWriter:
     """Keep counts of failed, throttled and empty pages for windows that start every hour.
 
-    No page is too late to count, so the state keeps a few bytes for each.
+    No page is too late to count, so the state keeps a few bytes for each. `run_stream` holds
+    them in RocksDB, on disk.
     """
     spark = pages.sparkSession
     reach = f"IF(page IS NULL, 0, {(window_hours - 1) * HOUR}L)"

@@ -19,6 +19,14 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 # How many arrivals a replay looks at to place the cuts between its deliveries.
 _CUT_SAMPLE = 256
 
+# Several jobs accept rows of any age and so never drop state. RocksDB keeps it off the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
@@ -39,6 +47,8 @@ def run_stream(
 ) -> None:
     """Run a job from its saved progress: over what has arrived, or forever at an interval.
 
+    State is kept in RocksDB unless the session names another store.
+
     Args:
         stream: The input.
         job: What to do with it.
@@ -50,13 +60,18 @@ def run_stream(
     writer = job(stream)
     settings = stream.sparkSession.conf
     configured = settings.get(SHUFFLE_SETTING)
+    unset = [name for name in _STATE_STORE if settings.get(name, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
     try:
         # A query copies the session's settings as it starts.
         settings.set(SHUFFLE_SETTING, state_partitions or configured)
+        for name in unset:
+            settings.set(name, _STATE_STORE[name])
         query = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
     finally:
         settings.set(SHUFFLE_SETTING, configured)
+        for name in unset:
+            settings.unset(name)
     try:
         query.awaitTermination()
     finally:

@@ -102,6 +102,8 @@ def maintain_current_sessions(
             if not lost.isEmpty():
                 older = versions.read().join(lost, "symbol", "left_semi")
                 candidates = candidates.unionByName(daily_sessions(older, rules, bars=F.count("*")))
-            table.replace(newest_versions(candidates, F.col("open_time"), ["symbol"]))
+            newest = newest_versions(candidates, F.col("open_time"), ["symbol"])
+            changes = rebuilt.select("symbol").distinct().join(newest, "symbol", "left")
+            table.apply_changes(changes, removed=F.col("open_time").isNull())
 
     return updates.select(*key, "fetched_at", "update_id", *PRICES).writeStream.foreachBatch(apply)

@@ -20,6 +20,7 @@ from tests.building import (
     daily,
     data_files,
     frame,
+    hourly,
     moment,
     page,
     stop,
@@ -153,15 +154,42 @@ def test_gap_alerts_do_not_depend_on_where_a_batch_ends(spark, tmp_path):
     ]
 
 
+def test_bars_loaded_at_one_instant_leave_no_alert_across_batches(spark, tmp_path):
+    path = str(tmp_path / "alerts")
+    inbox = Inbox(
+        spark, tmp_path, schemas.LOADED_BARS, lambda s: alerts.maintain_gap_alerts(s, path)
+    )
+    for hours in ([0, 2], [1]):
+        inbox.deliver(*hourly(hours, loaded_at=moment(START + DAY)))
+    assert alerts.gap_alerts_table(spark, path).read().isEmpty()
+
+
+def test_a_running_breakout_stream_sees_sessions_stored_later(spark, tmp_path):
+    output, stored, today = str(tmp_path / "alerts"), str(tmp_path / "sessions"), START + 30 * DAY
+    write_rows(tmp_path / "inbox" / "1.parquet", [update(1, today, (1, 50, 1, 1))], schemas.UPDATES)
+    updates = file_stream(spark, str(tmp_path / "inbox"), schemas.UPDATES)
+    writer = alerts.emit_breakout_alerts(updates, stored, output)
+    query = writer.option("checkpointLocation", str(tmp_path / "progress")).start()
+    try:
+        query.processAllAvailable()
+        build_sessions(spark, frame(spark, daily(range(30))), stored)
+        write_rows(tmp_path / "2.parquet", [update(2, today, (1, 60, 1, 1))], schemas.UPDATES)
+        (tmp_path / "2.parquet").rename(tmp_path / "inbox" / "2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(spark.read.parquet(output), "update_id", "running_range") == [(2, 59)]
+
+
 def test_a_breakout_alerts_once_for_the_update_that_passes(spark, tmp_path):
     stored = [bar(START + day * DAY) for day in range(30)] + [bar(START, symbol="young")]
-    thresholds = alerts.breakout_thresholds(daily_sessions(frame(spark, stored)))
+    history = daily_sessions(frame(spark, stored))
     output, today, big = str(tmp_path / "alerts"), START + 35 * DAY, 2**62
     inbox = Inbox(
         spark,
         tmp_path,
         schemas.UPDATES,
-        lambda s: alerts.emit_breakout_alerts(s, thresholds, output),
+        lambda s: alerts.emit_breakout_alerts(s, history, output),
     )
     inbox.deliver(update(1, today, (1, 115, None, 1)), update(2, today, (1, 99, 95, 1)))
     inbox.deliver(
@@ -188,3 +216,4 @@ def test_feed_health_counts_pages_and_failed_symbols_once(spark, tmp_path):
         (START, 2, 1, 1),
         (START + HOUR, 1, 1, 1),
     ]
+    assert any((tmp_path / "progress" / "state").rglob("*.changelog")), "state is not in RocksDB"
