@@ -6,41 +6,33 @@ import argparse
 import functools
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from barwright import schemas
 from barwright.jobs import aggregate, archive, cycle, ingest, loads, replies, upkeep
 from barwright.plans.catalog import QUERIES
-from barwright.settings import DEFAULT_RULES, SessionRules
-from barwright.sources.database import Database
-from barwright.sources.feed import DEFAULT_PACING, HttpFeed, Pacing
-from barwright.sources.stores import Location, sessions_table
+from barwright.settings import DEFAULT_RULES, MAX_HISTORY_DAYS, SessionRules
+from barwright.sources.database import Database, environment_login
+from barwright.sources.feed import DEFAULT_PACING, Pacing
+from barwright.sources.http_feed import HttpFeed
+from barwright.sources.stores import Location
 from barwright.streaming import alerts, bars, health, sessions
 from barwright.streaming.runner import file_stream, run_stream
-from barwright.workspace import materialize
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime) -> DataFrame:
     """Run a ready-made query on a folder of the input tables."""
-    return QUERIES[name](spark, data_dir)
-
-
-def alert_on_breakouts(
-    updates: DataFrame, sessions_location: Location, output_path: str, rules: SessionRules
-) -> DataStreamWriter:
-    """Alert when a session's range passes the 90th percentile of the stored sessions."""
-    stored = sessions_table(updates.sparkSession, sessions_location, rules).read()
-    thresholds = materialize(alerts.breakout_thresholds(stored))
-    return alerts.emit_breakout_alerts(updates, thresholds, output_path, rules)
+    query = QUERIES[name]
+    has_clock = "as_of" in inspect.signature(query).parameters
+    return query(spark, data_dir, as_of=as_of) if has_clock else query(spark, data_dir)
 
 
 JOBS: dict[str, Callable] = {
     "download": archive.download_histories,
+    "failed-downloads": archive.failed_downloads,
     "ingest": ingest.ingest_bars,
     "repair-gaps": ingest.repair_gaps,
     "screen-updates": loads.screen_updates,
@@ -52,6 +44,7 @@ JOBS: dict[str, Callable] = {
     "audit-sessions": aggregate.audit_sessions,
     "history": replies.read_history,
     "live": replies.read_live,
+    "fetch-live": replies.fetch_listed_live,
     "publish-history": replies.publish_history,
     "publish-live": replies.publish_live,
     "cycle": cycle.run_cycle,
@@ -68,7 +61,7 @@ STREAMS = {
     "stream-current-sessions": (sessions.maintain_current_sessions, schemas.UPDATES),
     "stream-sessions": (sessions.maintain_sessions, schemas.UPDATES),
     "stream-gap-alerts": (alerts.maintain_gap_alerts, schemas.LOADED_BARS),
-    "stream-breakout-alerts": (alert_on_breakouts, schemas.UPDATES),
+    "stream-breakout-alerts": (alerts.emit_breakout_alerts, schemas.UPDATES),
     "stream-feed-health": (health.maintain_feed_health, schemas.PAGES),
 }
 
@@ -86,12 +79,7 @@ def location(text: str) -> Location:
     url, mark, table = text.rpartition("#")
     if not mark or not table:
         raise argparse.ArgumentTypeError("a database location must end with #table")
-    login = {
-        name: value
-        for name in ("user", "password")
-        if (value := os.environ.get(f"BARWRIGHT_DB_{name.upper()}"))
-    }
-    return Database(url, login).table(table)
+    return Database(url, environment_login()).table(table)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -129,7 +117,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "result" in given:
         result.write.parquet(given["result"])
     elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+        _show(result)
+
+
+def _show(rows: DataFrame) -> None:
+    """Print some rows. A history comes newest first, with room for one symbol's longest."""
+    if "recency" in rows.columns:
+        rows.orderBy("symbol", "recency").show(MAX_HISTORY_DAYS, truncate=False)
+    else:
+        rows.show(truncate=False)
 
 
 def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:

@@ -1,10 +1,25 @@
 """The command line. The address and login below are made up."""
 
+import re
+
 import pytest
 
 from barwright import cli, schemas
+from barwright.jobs.aggregate import build_sessions
 from barwright.settings import DAY, HOUR
-from tests.building import START, bar, instrument, page, values, write_rows
+from tests.building import (
+    START,
+    bar,
+    cells,
+    daily,
+    frame,
+    instrument,
+    page,
+    values,
+    write_data_folder,
+    write_rows,
+)
+from tests.feeds import ListFeed
 
 
 def test_the_cycle_runs_from_locations_and_a_clock_time(spark, tmp_path):
@@ -33,6 +48,30 @@ def test_a_named_query_is_shown(spark, sample_dir, capsys):
     assert "verdict" in capsys.readouterr().out
 
 
+def test_a_named_query_takes_the_clock_time(spark, tmp_path):
+    data = write_data_folder(tmp_path / "data", instruments=[instrument("A")])
+    options = f"--data-dir {data} --as-of 2024-01-01T13:00 --result {tmp_path}/result"
+    cli.main(f"query backfill_range {options}".split())
+    assert values(spark.read.parquet(f"{tmp_path}/result"), "hours_to_load") == [5]
+
+
+def test_a_history_is_shown_whole_and_newest_first(spark, tmp_path, capsys):
+    build_sessions(spark, frame(spark, daily(range(40))), f"{tmp_path}/sessions")
+    cli.main(f"history --sessions {tmp_path}/sessions".split())
+    shown = re.findall(r"^\|A *\|(\d+)", capsys.readouterr().out, re.MULTILINE)
+    assert list(map(int, shown)) == [START + day * DAY for day in range(39, 9, -1)]
+
+
+def test_the_live_session_can_be_asked_of_the_feed(spark, tmp_path, monkeypatch):
+    listed = write_rows(tmp_path / "listed.parquet", [instrument("A")], schemas.INSTRUMENTS)
+    monkeypatch.setattr(cli, "HttpFeed", lambda url: ListFeed({"A": [cells(bar(START))]}, tmp_path))
+    cli.main(
+        f"fetch-live --instruments {listed} --feed https://feed.invalid --pause 0"
+        f" --as-of 2024-01-01T08:30 --result {tmp_path}/result".split()
+    )
+    assert values(spark.read.parquet(f"{tmp_path}/result"), "open_time", "range") == [(START, 20)]
+
+
 def test_a_database_location_takes_its_login_from_the_environment(monkeypatch):
     monkeypatch.setenv("BARWRIGHT_DB_USER", "someone")
     monkeypatch.setenv("BARWRIGHT_DB_PASSWORD", "not-a-secret")
