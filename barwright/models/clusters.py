@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,6 @@ from barwright.settings import DEFAULT_RULES, SessionRules
 from barwright.workspace import materialize
 
 _HOURS = 24
-_MAX_STEPS = 200
 
 # The search ends once at most this share of the symbols would change cluster.
 _SETTLED_SHARE = 0.005
@@ -64,12 +64,12 @@ def hourly_profiles(
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> Clustering:
     """Group profiles by k-means, starting from equal spans of their peak hours.
 
-    No step raises the sum of squared distances, so the result is at least as tight as that
-    start, and it needs no random seed.
+    Every step that moves a symbol lowers the sum of squared distances, so the search always
+    settles, the result is at least as tight as that start, and it needs no random seed.
     """
     profiles = materialize(profiles)
     previous, centres = None, None
-    for step in range(_MAX_STEPS):
+    for step in itertools.count():
         measure = functools.partial(_tally, centres=centres, previous=previous, clusters=clusters)
         tally = sum_in_tasks(profiles, measure, (clusters, _HOURS + 2))
         sums, sizes, moved = tally[:, :_HOURS], tally[:, -2:-1], tally[:, -1].sum()

@@ -79,6 +79,12 @@ class Forecast:
     predictions: DataFrame
     scores: dict[str, float | None]
 
+    def report(self, path: str) -> None:
+        """Write the scores to a new folder, as one row, and say so in the log."""
+        columns = (F.lit(value).cast("double").alias(name) for name, value in self.scores.items())
+        self.predictions.sparkSession.range(1, numPartitions=1).select(*columns).write.parquet(path)
+        logger.warning("Test scores, stored in %s: %s", path, self.scores)
+
 
 def forecast_ranges(
     bars: DataFrame, hold_out: HoldOut, rules: SessionRules = DEFAULT_RULES
@@ -92,7 +98,7 @@ def forecast_ranges(
         "avg(abs(predicted - actual)) AS mean_absolute_error",
         "avg(abs(baseline - actual)) AS baseline_mean_absolute_error",
     )
-    return _reported("Range forecast", predictions, scores.first().asDict())
+    return Forecast(predictions, scores.first().asDict())
 
 
 def forecast_bands(
@@ -127,7 +133,7 @@ def forecast_bands(
     measures = [*judged(learned, ""), *judged(rolling, "baseline_")]
     scores = testing.agg(F.count("*").alias("cases"), *measures)
     predictions = testing.withColumns(learned).select(*BAR_KEY, "actual", *learned)
-    return _reported("Band forecast", predictions, scores.first().asDict())
+    return Forecast(predictions, scores.first().asDict())
 
 
 def forecast_breakouts(
@@ -156,7 +162,7 @@ def forecast_breakouts(
     ).first()
     labelled = predictions.withColumn("label", outcome)
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
-    return _reported("Breakout forecast", predictions, scores.asDict() | {"area_under_roc": area})
+    return Forecast(predictions, scores.asDict() | {"area_under_roc": area})
 
 
 def session_cases(bars: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
@@ -260,8 +266,3 @@ def _fit(learner: Estimator, training: DataFrame, label: Column, features: Seque
     terms = (f"{weight:.8f}D * {name}" for weight, name in weights)
     score = " + ".join([f"{intercept:.8f}D", *terms])
     return F.expr(f"least(greatest({score}, {-_MAX_SCORE}D), {_MAX_SCORE}D)")
-
-
-def _reported(name: str, predictions: DataFrame, scores: dict[str, float | None]) -> Forecast:
-    logger.info("%s on the test period: %s", name, scores)
-    return Forecast(predictions, scores)

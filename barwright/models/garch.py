@@ -2,7 +2,9 @@
 
 The parameters are found by a coarse grid and then a shrinking pattern search. An ordinary
 series runs the whole search inside one task. A very long one is cut into pieces, and each
-step of the same search becomes a Spark pass that adds up the pieces' losses.
+step of the same search becomes two Spark passes. The recursion is affine, so the first finds what
+each piece does to the variance that enters it; chained, these give every piece its exact first
+variance, and the second pass adds up the pieces' losses.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import sound_bars
@@ -20,7 +22,7 @@ from barwright.operators.ordered import number_rows
 from barwright.operators.partitioning import spread
 from barwright.operators.series import pack_series
 from barwright.schemas import BAR_KEY, DOUBLE, LONG, STRING, schema_of
-from barwright.workspace import materialize
+from barwright.workspace import Generations, materialize, scratch_folder
 
 PIECE_BARS = 200_000
 MAX_PERSISTENCE = 0.999 - 1e-9
@@ -29,8 +31,9 @@ MAX_PERSISTENCE = 0.999 - 1e-9
 _GRID = ((0.02, 0.05, 0.1, 0.2), (0.5, 0.8, 0.9, 0.95, 0.99))
 _SEARCH_STEPS = 8
 
-# A piece first replays this many earlier bars. Anything older weighs under 1e-21.
-_WARM_UP_BARS = 50_000
+# The ratio is more precise for small moves, but it can overflow or vanish for absurd ones.
+_LOG_MOVE = """IF(close_price / open_price BETWEEN 1e-300 AND 1e300,
+    ln(close_price / open_price), ln(close_price) - ln(open_price))"""
 
 _FITS = schema_of(
     symbol=STRING,
@@ -50,7 +53,7 @@ def fit_garch(bars: DataFrame, min_bars: int = 500, piece_bars: int = PIECE_BARS
     one is v(1 - alpha - beta) + alpha r² + beta h. `loss` is the mean of ln h + r²/h, and
     `next_variance` the h after the last bar.
     """
-    moves = sound_bars(bars).selectExpr(*BAR_KEY, "pow(ln(close_price / open_price), 2) AS square")
+    moves = sound_bars(bars).selectExpr(*BAR_KEY, f"pow({_LOG_MOVE}, 2) AS square")
     symbols = materialize(
         moves.groupBy("symbol")
         .agg(F.count("*").alias("bars"), F.avg("square").alias("mean_square"))
@@ -70,7 +73,7 @@ def _fit_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         mean_square, alpha, beta = squares.mean(), 0.0, 0.0
         for step in range(_SEARCH_STEPS):
             alphas, betas = _proposals(step, alpha, beta)
-            losses, next_variances = _score(squares, 0, mean_square, alphas, betas)
+            losses, next_variances = _score(squares, mean_square, mean_square, alphas, betas)
             best = losses.argmin()
             alpha, beta = alphas[best], betas[best]
         loss = losses[best] / len(squares)
@@ -81,35 +84,56 @@ def _fit_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def _fit_in_pieces(moves: DataFrame, symbols: DataFrame, piece_bars: int) -> DataFrame:
-    own, last = (f"(bar_no - 1 + {ahead}) div {piece_bars}" for ahead in (0, _WARM_UP_BARS))
-    readers = f"sequence({own}, {last})"
-    copies = (
-        number_rows(moves, ["symbol"], ["open_time"], "bar_no")
-        .withColumn("piece", F.explode(F.expr(readers)))
-        .join(symbols, "symbol")
-        .where(F.col("piece") * piece_bars < F.col("bars"))
-    )
-    piece_key = ["symbol", "piece"]
-    pieces = materialize(pack_series(copies, "bar_no", "square", keys=piece_key).drop("bar_no"))
+    spark, piece_key = moves.sparkSession, ["symbol", "piece"]
+    numbered = number_rows(moves, ["symbol"], ["open_time"], "bar_no")
+    numbered = numbered.withColumn("piece", F.expr(f"(bar_no - 1) div {piece_bars}"))
     best = symbols.withColumns({"alpha": F.lit(0.0), "beta": F.lit(0.0)})
-    for step in range(_SEARCH_STEPS):
-        scores = _score_pieces(spread(pieces.join(best, "symbol"), *piece_key), step, piece_bars)
-        totals = scores.groupBy(*_FITS.names[:5]).agg(
-            F.sum("loss").alias("loss"), F.max_by("next_variance", "piece").alias("next_variance")
-        )
-        winner = F.min_by(F.struct(*_FITS.names), F.struct("loss", "alpha", "beta")).alias("fit")
-        best = materialize(totals.groupBy("symbol").agg(winner).select("fit.*"))
+    tables = Generations(spark)
+    with scratch_folder(spark, "pieces") as scratch:
+        packed = pack_series(numbered, "bar_no", "square", keys=piece_key)
+        pieces = materialize(packed.drop("bar_no"), scratch)
+        for step in range(_SEARCH_STEPS):
+            tried = spread(pieces.join(best, "symbol"), *piece_key)
+            scores = _score_pieces(tried.join(_first_variances(tried, step), piece_key), step)
+            totals = scores.groupBy(*_FITS.names[:5]).agg(
+                F.sum("loss").alias("loss"),
+                F.max_by("next_variance", "piece").alias("next_variance"),
+            )
+            winner = F.min_by(F.struct(*_FITS.names), F.struct("loss", "alpha", "beta"))
+            best = tables.advance(totals.groupBy("symbol").agg(winner.alias("fit")).select("fit.*"))
     return best
 
 
-def _score_pieces(pieces: DataFrame, step: int, piece_bars: int) -> DataFrame:
+def _first_variances(pieces: DataFrame, step: int) -> DataFrame:
+    """For each piece, the variance of its first bar under every proposal of one step."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            alphas, betas = _proposals(step, row.alpha, row.beta)
+            offsets = _variances(row.square, 0.0, row.mean_square, alphas, betas)[:, -1].copy()
+            effect = row.symbol, row.piece, row.mean_square, betas ** len(row.square), offsets
+            yield pd.DataFrame([effect], columns=["symbol", "piece", "v", "decays", "offsets"])
+
+    fields = "symbol string, piece long, v double, decays array<double>, offsets array<double>"
+    order = Window.partitionBy("symbol").orderBy("piece")
+    effects = F.collect_list(F.struct("decays", "offsets"))
+    earlier = effects.over(order.rowsBetween(Window.unboundedPreceding, -1))
+    chained = pieces.mapInPandas(summarise, fields).withColumn("earlier", earlier)
+    return chained.selectExpr(
+        "symbol",
+        "piece",
+        "aggregate(earlier, array_repeat(v, size(decays)),"
+        " (h, e) -> transform(h, (one, k) -> one * e.decays[k] + e.offsets[k])) AS firsts",
+    )
+
+
+def _score_pieces(pieces: DataFrame, step: int) -> DataFrame:
     """Each piece's share of the loss under every proposal of one step of the search."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples(index=False)):
             alphas, betas = _proposals(step, row.alpha, row.beta)
-            warm_up = min(_WARM_UP_BARS, row.piece * piece_bars)
-            losses, next_variances = _score(row.square, warm_up, row.mean_square, alphas, betas)
+            losses, next_variances = _score(row.square, row.firsts, row.mean_square, alphas, betas)
             shares = losses / row.bars
             fit = (row.symbol, row.bars, row.mean_square, alphas, betas, shares, next_variances)
             yield pd.DataFrame(dict(zip(_FITS.names, fit), piece=row.piece))
@@ -131,16 +155,31 @@ def _proposals(step: int, alpha: float, beta: float) -> tuple[np.ndarray, np.nda
 
 
 def _score(
-    squares: np.ndarray, warm_up: int, mean_square: float, alphas: np.ndarray, betas: np.ndarray
+    squares: np.ndarray,
+    first: np.ndarray | float,
+    mean_square: float,
+    alphas: np.ndarray,
+    betas: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each proposal, the summed loss after `warm_up` bars and the variance after the last."""
+    """Each proposal's summed loss from a `first` variance, and its variance after the last bar."""
+    variances = _variances(squares, first, mean_square, alphas, betas)
+    counted = variances[:, :-1]
+    return (np.log(counted) + squares / counted).sum(axis=1), variances[:, -1]
+
+
+def _variances(
+    squares: np.ndarray,
+    first: np.ndarray | float,
+    mean_square: float,
+    alphas: np.ndarray,
+    betas: np.ndarray,
+) -> np.ndarray:
     variances = np.empty((len(alphas), len(squares) + 1))
-    variances[:, 0] = mean_square
+    variances[:, 0] = first
     variances[:, 1:] = (mean_square * (1 - alphas - betas))[:, None] + np.outer(alphas, squares)
     # Doubling the reach unrolls h += beta * (previous h) in a few whole-array steps.
     reach, decay = 1, betas[:, None]
-    while reach <= len(squares) and decay.max() > 1e-30:
+    while reach <= len(squares) and decay.any():
         variances[:, reach:] += decay * variances[:, :-reach]
-        reach, decay = 2 * reach, np.where(decay > 1e-30, decay**2, 0.0)
-    counted = variances[:, warm_up:-1]
-    return (np.log(counted) + squares[warm_up:] / counted).sum(axis=1), variances[:, -1]
+        reach, decay = 2 * reach, decay**2
+    return variances

@@ -65,13 +65,16 @@ class _Posterior(NamedTuple):
 
 
 def learn_states(
-    sessions: DataFrame, max_passes: int = 100, tolerance: float = 1e-4
+    sessions: DataFrame, max_passes: int = 1_000, tolerance: float = 1e-4
 ) -> tuple[StateModel, DataFrame]:
     """Fit the model, and return it with every session's state probabilities.
 
     `p_calm` and `p_turbulent` weigh the symbol's whole history. `p_turbulent_next` carries
     the state as filtered up to that session one step ahead. Fitting stops once a pass gains
     less than `tolerance` in log likelihood per session.
+
+    Raises:
+        ArithmeticError: If that has not happened after `max_passes`.
     """
     series = materialize(pack_series(log_ranges(sessions), "open_time", "log_range"))
     model = StateModel(
@@ -85,8 +88,10 @@ def learn_states(
         counts = sum_in_tasks(series, functools.partial(_expected_counts, model=model), (2, 7))
         model = _reestimate(counts)
         earlier_fit, fit = fit, counts[:, 6].sum() / max(counts[:, 3].sum(), 1)
-        if np.isnan(fit) or fit - earlier_fit < tolerance:
+        if fit - earlier_fit < tolerance:
             break
+    else:
+        raise ArithmeticError(f"the state model did not settle in {max_passes} passes")
     logger.info("Log likelihood per session %.5f with %s", fit, model)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -32,6 +32,9 @@ def sum_in_tasks(
 
     This is one step of fitting a model. Each task adds up its own batches and Spark adds up
     the tasks, so only one array of that shape is ever collected.
+
+    Raises:
+        ArithmeticError: If any part of the sum is not finite.
     """
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -40,7 +43,11 @@ def sum_in_tasks(
         yield pd.DataFrame({"cell": cells, "amount": total[cells]})
 
     partial_sums = rows.mapInPandas(add_up, "cell long, amount double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+    # NaN leaves pandas as null, which a sum would skip.
+    amount = F.sum(F.coalesce("amount", F.lit(np.nan))).alias("amount")
+    sums = partial_sums.groupBy("cell").agg(amount).toArrow()
     result = np.zeros(shape)
     result.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
+    if not np.isfinite(result).all():
+        raise ArithmeticError("a sum over the rows is not finite")
     return result

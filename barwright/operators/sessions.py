@@ -89,8 +89,10 @@ def relative_sessions(sessions: DataFrame) -> DataFrame:
 
 def log_ranges(sessions: DataFrame) -> DataFrame:
     """(symbol, open_time, log_range) for the sessions with a positive open and range."""
-    moving = relative_sessions(sessions).where("high_price > low_price")
-    return moving.select("symbol", "open_time", F.ln("relative_range").alias("log_range"))
+    moving = sessions.where("open_price > 0 AND high_price > low_price")
+    # The ratio itself can overflow, and so can the range of prices with unlike signs.
+    log_width = "IF(range < double('inf'), ln(range), ln(high_price / 2 - low_price / 2) + ln(2))"
+    return moving.selectExpr("symbol", "open_time", f"{log_width} - ln(open_price) AS log_range")
 
 
 def resample(bars: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:

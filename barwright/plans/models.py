@@ -31,24 +31,48 @@ def garch_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_forecast(
-    spark: SparkSession, data_dir: str, hold_out: forecasts.HoldOut = TEST_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    hold_out: forecasts.HoldOut = TEST_PERIOD,
+    scores_path: str | None = None,
 ) -> DataFrame:
-    """Forecasts of the test sessions' relative ranges beside the previous session's."""
-    return forecasts.forecast_ranges(DataFolder(spark, data_dir).bars(), hold_out).predictions
+    """Forecasts of the test sessions' relative ranges beside the previous session's.
+
+    The test scores, beside the baseline's, go to a new folder, by default a work folder.
+    """
+    forecast = forecasts.forecast_ranges(DataFolder(spark, data_dir).bars(), hold_out)
+    forecast.report(scores_path or work_folder(spark, "range_forecast_scores"))
+    return forecast.predictions
 
 
 def range_band_forecast(
-    spark: SparkSession, data_dir: str, hold_out: forecasts.HoldOut = TEST_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    hold_out: forecasts.HoldOut = TEST_PERIOD,
+    scores_path: str | None = None,
 ) -> DataFrame:
-    """Forecast percentile bands for the test sessions' relative ranges."""
-    return forecasts.forecast_bands(DataFolder(spark, data_dir).bars(), hold_out).predictions
+    """Forecast percentile bands for the test sessions' relative ranges.
+
+    The test scores, beside the baseline's, go to a new folder, by default a work folder.
+    """
+    forecast = forecasts.forecast_bands(DataFolder(spark, data_dir).bars(), hold_out)
+    forecast.report(scores_path or work_folder(spark, "range_band_forecast_scores"))
+    return forecast.predictions
 
 
 def breakout_classifier(
-    spark: SparkSession, data_dir: str, hold_out: forecasts.HoldOut = TEST_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    hold_out: forecasts.HoldOut = TEST_PERIOD,
+    scores_path: str | None = None,
 ) -> DataFrame:
-    """Each test session's probability of a breakout, six hours after its opening."""
-    return forecasts.forecast_breakouts(DataFolder(spark, data_dir).bars(), hold_out).predictions
+    """Each test session's probability of a breakout, six hours after its opening.
+
+    The test scores, beside the baseline's, go to a new folder, by default a work folder.
+    """
+    forecast = forecasts.forecast_breakouts(DataFolder(spark, data_dir).bars(), hold_out)
+    forecast.report(scores_path or work_folder(spark, "breakout_classifier_scores"))
+    return forecast.predictions
 
 
 def intraday_clusters(

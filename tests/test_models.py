@@ -12,12 +12,13 @@ from barwright.models import analogs, forecasts, garch, states
 from barwright.models.change_points import best_split
 from barwright.models.factors import shared_factors
 from barwright.operators.reads import closed_sessions
+from barwright.operators.series import sum_in_tasks
 from barwright.operators.sessions import daily_sessions
 from barwright.plans import models, models_sql
 from barwright.plans.snapshot import AS_OF, TEST_PERIOD
 from barwright.settings import HOUR
 from barwright.sources.inputs import DataFolder
-from tests.building import bar, frame, ms, ranged_bars, utc, values
+from tests.building import START, bar, frame, ms, ranged_bars, utc, values
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -144,18 +145,30 @@ def held_out(predictions, data_dir, condition="true"):
     return joined
 
 
-def test_the_range_forecast_beats_repeating_the_last_session(spark, sample_dir):
-    forecast = forecasts.forecast_ranges(DataFolder(spark, sample_dir).bars(), TEST_PERIOD)
-    rows = held_out(forecast.predictions, sample_dir)
+@pytest.fixture
+def forecast(spark, sample_dir, tmp_path):
+    """Runs a forecast query, and returns its predictions and the scores that it stored."""
+
+    def run(query):
+        path = str(tmp_path / "scores")
+        return query(spark, sample_dir, scores_path=path), spark.read.parquet(path).first()
+
+    return run
+
+
+def test_the_range_forecast_beats_repeating_the_last_session(forecast, sample_dir):
+    predictions, scores = forecast(models.range_forecast)
+    rows = held_out(predictions, sample_dir)
     assert list(rows["actual"]) == pytest.approx(list(rows["y"]))
     assert list(rows["baseline"]) == pytest.approx([earlier[-1] for earlier in rows["earlier"]])
     error, baseline = ((rows[name] - rows["y"]).abs().mean() for name in ("predicted", "baseline"))
     assert error < 0.95 * baseline
-    assert list(forecast.scores.values()) == pytest.approx([len(rows), error, baseline])
+    assert list(scores) == pytest.approx([len(rows), error, baseline])
 
 
-def test_forecast_bands_cover_most_sessions_and_beat_rolling_percentiles(spark, sample_dir):
-    rows = held_out(models.range_band_forecast(spark, sample_dir), sample_dir)
+def test_forecast_bands_cover_most_sessions_and_beat_rolling_percentiles(forecast, sample_dir):
+    predictions, scores = forecast(models.range_band_forecast)
+    rows = held_out(predictions, sample_dir)
     fractions, actual = np.array([0.1, 0.5, 0.9]), rows[["y"]].to_numpy()
 
     def loss(bands):
@@ -163,18 +176,22 @@ def test_forecast_bands_cover_most_sessions_and_beat_rolling_percentiles(spark,
 
     bands = rows[["p10", "p50", "p90"]].to_numpy()
     assert (bands >= 0).all() and (np.diff(bands) >= 0).all()
-    assert 0.68 <= rows["y"].between(rows["p10"], rows["p90"]).mean() <= 0.93
-    assert loss(bands) < loss(np.quantile(np.stack(rows["earlier"]), fractions, axis=1).T)
+    coverage = rows["y"].between(rows["p10"], rows["p90"]).mean()
+    losses = loss(bands), loss(np.quantile(np.stack(rows["earlier"]), fractions, axis=1).T)
+    assert 0.68 <= coverage <= 0.93 and losses[0] < losses[1]
+    assert scores.coverage == pytest.approx(coverage)
+    assert (scores.loss, scores.baseline_loss) == pytest.approx(losses)
 
 
-def test_the_breakout_classifier_ranks_and_calibrates_held_out_sessions(spark, sample_dir):
-    forecast = forecasts.forecast_breakouts(DataFolder(spark, sample_dir).bars(), TEST_PERIOD)
-    rows = held_out(forecast.predictions, sample_dir, "has_early_bar")
+def test_the_breakout_classifier_ranks_and_calibrates_held_out_sessions(forecast, sample_dir):
+    predictions, scores = forecast(models.breakout_classifier)
+    rows = held_out(predictions, sample_dir, "has_early_bar")
     threshold = np.quantile(np.stack(rows["earlier"]), 0.75, axis=1)
     assert list(rows["breakout"]) == list(rows["y"] > threshold * (1 + 1e-9))
     yes, no = (rows["probability"][rows["breakout"] == side].to_numpy() for side in (True, False))
     assert (yes[:, None] > no).mean() > 0.7
-    assert forecast.scores["mean_squared_error"] < forecast.scores["baseline_mean_squared_error"]
+    error = ((rows["probability"] - rows["breakout"]) ** 2).mean()
+    assert pytest.approx(error) == scores.mean_squared_error < scores.baseline_mean_squared_error
 
 
 @pytest.mark.parametrize(
@@ -270,7 +287,8 @@ def test_hidden_states_and_their_odds_are_recovered(spark):
 
 def test_state_odds_equal_a_sum_over_all_paths(spark):
     ranges = {"A": [0.1, 0.12, 0.5, 0.3, 0.6, 0.1], "B": [0.2], "C": [0.3, 0.1, 0.2, 0.15]}
-    model, sessions = states.learn_states(daily_sessions(frame(spark, ranged_bars(ranges))), 2)
+    history = daily_sessions(frame(spark, ranged_bars(ranges)))
+    model, sessions = states.learn_states(history, tolerance=math.inf)
     for symbol, sizes in ranges.items():
         xs = np.log(sizes) - np.log(sizes).mean()
         paths = np.array(list(product((0, 1), repeat=len(xs))))
@@ -288,3 +306,21 @@ def test_every_moving_session_gets_state_odds(spark, data_dir):
     usual = found.groupby("symbol")["relative_range"].transform("median")
     relative = found["relative_range"] / usual
     assert relative.groupby(found["state"]).median().is_monotonic_increasing
+
+
+def test_one_extreme_bar_leaves_no_session_without_odds(spark):
+    rows = ranged_bars({name: [0.1, 0.2, 0.5, 0.3] * 5 for name in "ABCDEFGH"})
+    rows.append(bar(START - HOUR, (1e-300, 1e300, 1e-300, 1)))
+    _, sessions = states.learn_states(daily_sessions(frame(spark, rows)))
+    assert sessions.where("p_calm + p_turbulent BETWEEN 0.999 AND 1.001").count() == len(rows)
+
+
+def test_a_fit_that_does_not_settle_raises(spark):
+    sessions = daily_sessions(frame(spark, ranged_bars({"A": [0.1, 0.2, 0.5]})))
+    with pytest.raises(ArithmeticError, match="settle"):
+        states.learn_states(sessions, max_passes=1)
+
+
+def test_a_sum_with_a_missing_part_raises(spark):
+    with pytest.raises(ArithmeticError, match="finite"):
+        sum_in_tasks(spark.range(100), lambda rows: np.where(rows.id, 1, np.nan).sum(), (1,))
