@@ -63,7 +63,8 @@ def answer_history_requests(
 
     Requests for the same symbol and `days` during the same session have one answer, which is
     worked out once. A popular symbol thus costs no more than any other until the last join,
-    where adaptive execution splits its requests.
+    where adaptive execution splits its requests. It can only do so if both sides of that join
+    come straight from a shuffle, which is why the answers are written out first.
     """
     question = ["symbol", "cutoff", "days_asked"]
     asked = (
@@ -76,7 +77,7 @@ def answer_history_requests(
         )
         .distinct()
     )
-    answers = (
+    answers = materialize(
         _sessions_before(asked.select(*question).dropna().distinct(), sessions)
         .groupBy(*question)
         .agg(

@@ -237,8 +237,10 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
         following = F.lead("open_time").over(ordering.window)
         series = ordering.sliding(series, after=1, next_time=following)
         missing = F.coalesce(clock.steps_between("open_time", "next_time") - 1, F.lit(0))
-        hours = F.sequence(F.lit(0).cast("long"), missing)
-        return series.withColumn("hours_since_bar", F.explode(hours)).select(
+        firsts = F.sequence(F.lit(0).cast("long"), missing, F.lit(_PIECE_HOURS))
+        pieces = series.withColumn("piece", F.explode(firsts))
+        hours = F.sequence("piece", F.least(F.col("piece") + (_PIECE_HOURS - 1), missing))
+        return pieces.withColumn("hours_since_bar", F.explode(hours)).select(
             "symbol",
             (F.col("open_time") + F.col("hours_since_bar") * HOUR).alias("open_time"),
             *(or_filler(name, F.col("last_known.close_price")) for name in PRICES),

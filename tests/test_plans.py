@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from barwright import schemas
+from barwright.analytics.requests import answer_history_requests
 from barwright.operators.pages import page_bars
 from barwright.operators.reads import recent_sessions
 from barwright.operators.rolling import session_statistics
@@ -51,6 +53,18 @@ def test_the_history_read_is_cut_to_size_before_its_shuffle(spark, sample_dir, p
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_the_requests_for_a_popular_answer_are_split(spark, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    same = {"requested_at": AS_OF, "endpoint": "/statistics", "symbol": "A", "days_text": "7"}
+    requests = frame(spark, (same | {"request_id": k} for k in range(5_000)), schemas.REQUESTS)
+    answers = answer_history_requests(requests, session_statistics(frame(spark, [bar(START)])))
+    assert {row.session_count for row in answers.collect()} == {1}
+    assert "SortMergeJoin(skew=true)" in plan_of(answers)
+
+
 @pytest.mark.parametrize(
     "name",
     [name for name in QUERIES if hasattr(audits, name) or hasattr(reports, name)],
