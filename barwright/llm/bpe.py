@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import string
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
@@ -40,6 +41,8 @@ _READING = {character: byte for byte, character in _SPELLING.items()}
 
 # The first bytes of control characters and of all Unicode white space in UTF-8.
 _MAYBE_SPACE = byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_LETTERS = byte_class(string.ascii_letters.encode())
+_MARKS = byte_class(string.punctuation.encode())
 
 _REMEMBERED_BYTES = 8 << 20
 _CALL_BYTES = 1 << 14
@@ -141,15 +144,24 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(table, pa.large_binary())
 
 
+def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place, whether the split pattern starts a match there whatever came earlier.
+
+    It does at the last white space before more of the same row, and at a mark after a letter.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[: len(data[1:])] = SPACES[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
+    is_cut[offsets - 1] = False
+    is_cut[1:-1] |= _LETTERS[data[:-1]] & _MARKS[data[1:]]
+    return is_cut
+
+
 def _token_ids(
     texts: pa.Array, encode_pieces: Callable[[pa.Array], pa.ListArray]
 ) -> Iterator[pa.ListArray]:
     """The ids of consecutive runs of the texts."""
     data, offsets = flat_bytes(texts)
-    # The pattern always starts a match at the last white space before more of the same text.
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(data[1:])] = SPACES[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
-    is_cut[offsets - 1] = False
+    is_cut = _sure_cuts(data, offsets)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = from_flat_bytes(data, cuts).dictionary_encode()
@@ -180,10 +192,13 @@ class _PieceMemory:
 
 
 def _encode_pieces(pieces: pa.Array, tokenizer: Tokenizer, table: pa.Array) -> pa.ListArray:
-    _, offsets = flat_bytes(pieces)
+    """Pieces that the pattern is sure to part again are passed as one string, which is cheaper."""
+    data, offsets = flat_bytes(pieces)
+    needs_break = ~_sure_cuts(data, offsets)[offsets]
     calls = [np.zeros(0, np.int32)]
     for part in row_slices(offsets, _CALL_BYTES):
-        words = pieces[part].to_pylist()
+        breaks = np.union1d(offsets[part][needs_break[part]], offsets[[part.start, part.stop]])
+        words = from_flat_bytes(data, breaks).cast(pa.large_string()).to_pylist()
         encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         calls.append(np.array(encoding.ids, np.int32))
     ids = np.concatenate(calls)
