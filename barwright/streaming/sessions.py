@@ -11,7 +11,7 @@ from barwright.operators.bars import finished_bars, latest_updates, newest_versi
 from barwright.operators.refresh import session_ends, touched_sessions
 from barwright.operators.sessions import daily_sessions, roll_up
 from barwright.schemas import BAR_KEY, DOUBLE, LONG, PRICES, STRING, schema_of
-from barwright.settings import DEFAULT_RULES, METRIC_PREFIXES, SessionRules
+from barwright.settings import DAY, DEFAULT_RULES, METRIC_PREFIXES, SessionRules
 from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.stores import bars_table
 from barwright.streaming.bars import store_newer
@@ -21,6 +21,9 @@ COUNTED_SESSIONS = schema_of(
     symbol=STRING, open_time=LONG, **dict.fromkeys([*PRICES, *METRIC_PREFIXES], DOUBLE), bars=LONG
 )
 
+# A watermark starts at 1970 and would drop anything older, so event times count from the year 1.
+_EVENT_SHIFT = 719_162 * DAY
+
 
 def emit_closed_sessions(
     bars: DataFrame,
@@ -34,10 +37,10 @@ def emit_closed_sessions(
     all symbols, and it keeps only the open sessions in state.
     """
     day = F.window("event_time", "24 hours", startTime=f"{rules.opening} milliseconds")
-    timed = bars.withColumn("event_time", F.timestamp_millis("open_time"))
+    timed = bars.withColumn("event_time", F.timestamp_millis(F.col("open_time") + _EVENT_SHIFT))
     timed = timed.withWatermark("event_time", lateness)
     sessions = roll_up(timed, ["symbol", day], bars=F.count("*"))
-    closed = sessions.withColumn("open_time", F.unix_millis("window.start"))
+    closed = sessions.withColumn("open_time", F.unix_millis("window.start") - _EVENT_SHIFT)
     writer = closed.select(*COUNTED_SESSIONS.names).writeStream
     return writer.format("parquet").option("path", output_path)
 

@@ -101,6 +101,13 @@ def test_a_session_closes_when_any_symbol_reaches_its_end(spark, tmp_path):
     assert values(spark.read.parquet(output), "symbol", "open_time", "bars") == [("A", START, 2)]
 
 
+def test_a_session_from_before_1970_is_not_late(spark, tmp_path):
+    output, long_ago = str(tmp_path / "closed"), START - 30_000 * DAY
+    inbox = Inbox(spark, tmp_path, schemas.BARS, lambda s: sessions.emit_closed_sessions(s, output))
+    inbox.deliver(bar(long_ago), bar(START))
+    assert values(spark.read.parquet(output), "open_time") == [long_ago]
+
+
 def test_a_correction_can_lower_a_high_and_bring_back_an_older_session(spark, tmp_path):
     paths = str(tmp_path / "versions"), str(tmp_path / "current")
     inbox = Inbox(
