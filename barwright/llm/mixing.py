@@ -11,7 +11,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.columns import uniform_draw, unused_name, whole_text
@@ -55,7 +55,8 @@ class Mixture:
     """The wanted margins by column, most important first, and the share of all tokens to draw.
 
     A document is drawn at most `max_copies` times, so by default its rate is a probability.
-    Raking ends when a sweep moves less than `tolerance` of the drawn tokens.
+    Raking ends when a sweep moves less than `tolerance` of the drawn tokens. Up to `task_cells`
+    cells are raked without any shuffle, and more by aggregates and joins, to the same rates.
     """
 
     targets: Mapping[str, Tempered | Shares]
@@ -63,6 +64,7 @@ class Mixture:
     max_copies: int = 1
     tolerance: float = 1e-3
     seed: int = 0
+    task_cells: int = 100_000
 
 
 def count_words(text: str = "text") -> Column:
@@ -98,14 +100,13 @@ def rake(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFra
         scale *= F.signum(target.weight(F.col(key)["level"], F.lit(1.0)))
     tables = Generations(docs.sparkSession)
     cells = tables.advance(summed.withColumn("scale", scale))
-    wanted = mixture.budget * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
-    rate = F.least("scale", F.lit(float(mixture.max_copies)))
-    if wanted:
-        cells = tables.advance(_with_goals(cells, keys, mixture, wanted))
-        cells = _settled(cells, keys, rate, mixture.tolerance * wanted, tables)
-        _report_gaps(cells, dict(zip(keys, mixture.targets)), rate, wanted)
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    raking = _Raking(mixture, keys, mixture.budget * (total or 0.0), count <= mixture.task_cells)
+    if raking.wanted:
+        cells = raking.settled(tables.advance(raking.with_goals(cells)), tables)
+        raking.report_gaps(cells)
     names = (F.col(key)["level"].alias(name) for key, name in zip(keys, mixture.targets))
-    return cells.select(*names, F.col("tokens").alias("cell_tokens"), rate.alias("rate"))
+    return cells.select(*names, F.col("tokens").alias("cell_tokens"), raking.rate.alias("rate"))
 
 
 def draw_copies(
@@ -138,37 +139,56 @@ def mix(
     return drawn.select(F.inline(F.array_repeat(row, F.col("n_copies"))))
 
 
-def _with_goals(cells: DataFrame, keys: list[str], mixture: Mixture, wanted: float) -> DataFrame:
-    """Add, for each margin, the tokens that the cell's level should get."""
-    result = cells
-    for key, target in zip(keys, mixture.targets.values()):
-        present = cells.groupBy(key).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-        weight = target.weight(F.col(key)["level"], F.col("tokens"))
-        total = present.agg(F.sum(weight)).first()[0] or 1.0
-        goals = present.select(key, (weight / total * wanted).alias(f"{key}_goal"))
-        result = result.join(goals, key, "left")
-    return result
-
-
-def _settled(
-    cells: DataFrame, keys: list[str], rate: Column, slack: float, tables: Generations
-) -> DataFrame:
-    for _ in range(_MAX_SWEEPS):
-        cells = cells.withColumn("earlier", rate)
-        for key in reversed(keys):
-            factor = F.try_divide(F.max(f"{key}_goal"), F.sum(rate * F.col("tokens")))
-            factors = cells.groupBy(key).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
-            scaled = cells.join(factors, key).withColumn("scale", F.expr("scale * factor"))
-            cells = scaled.drop("factor")
-        cells = tables.advance(cells)
-        if cells.agg(F.sum(F.abs(rate - F.col("earlier")) * F.col("tokens"))).first()[0] <= slack:
-            return cells
-    raise ArithmeticError(f"raking did not settle in {_MAX_SWEEPS} sweeps")
-
-
-def _report_gaps(cells: DataFrame, names: Mapping[str, str], rate: Column, wanted: float) -> None:
-    for key, name in names.items():
-        gap = F.abs(F.max(f"{key}_goal") - F.sum(rate * F.col("tokens"))).alias("gap")
-        missed = cells.groupBy(key).agg(gap).agg(F.sum("gap")).first()[0] / wanted
-        if missed > _NOTABLE_GAP:
-            _log.warning("the mixture misses its %s targets by %.1f%%", name, 100 * missed)
+@dataclass(frozen=True)
+class _Raking:
+    """The steps of a fit to `wanted` tokens, on a table of cells with the level columns `keys`."""
+
+    mixture: Mixture
+    keys: list[str]
+    wanted: float
+    fits_one_task: bool
+
+    @property
+    def rate(self) -> Column:
+        return F.least("scale", F.lit(float(self.mixture.max_copies)))
+
+    def with_goals(self, cells: DataFrame) -> DataFrame:
+        """Add, for each margin, the tokens that the cell's level should get."""
+        result = cells = self._placed(cells)
+        for key, target in zip(self.keys, self.mixture.targets.values()):
+            margin = F.col("margin")
+            weight = F.when(margin > 0, target.weight(F.col(key)["level"], margin))
+            levels = cells.groupBy(key).agg(F.sum("tokens").alias("margin"))
+            goal = weight / (levels.agg(F.sum(weight)).first()[0] or 1.0) * self.wanted
+            result = self._with_margin(result, key, F.col("tokens"))
+            result = result.withColumn(f"{key}_goal", goal).drop("margin")
+        return result
+
+    def settled(self, cells: DataFrame, tables: Generations) -> DataFrame:
+        moved = F.sum(F.abs(self.rate - F.col("earlier")) * F.col("tokens"))
+        for _ in range(_MAX_SWEEPS):
+            cells = self._placed(cells).withColumn("earlier", self.rate)
+            for key in reversed(self.keys):
+                cells = self._with_margin(cells, key, self.rate * F.col("tokens"))
+                scale = F.expr(f"scale * coalesce(try_divide({key}_goal, margin), 1)")
+                cells = cells.withColumn("scale", scale).drop("margin")
+            cells = tables.advance(cells)
+            if self._placed(cells).agg(moved).first()[0] <= self.mixture.tolerance * self.wanted:
+                return cells
+        raise ArithmeticError(f"raking did not settle in {_MAX_SWEEPS} sweeps")
+
+    def report_gaps(self, cells: DataFrame) -> None:
+        for key, name in zip(self.keys, self.mixture.targets):
+            gap = F.abs(F.max(f"{key}_goal") - F.sum(self.rate * F.col("tokens"))).alias("gap")
+            gaps = self._placed(cells).groupBy(key).agg(gap)
+            if (missed := gaps.agg(F.sum("gap")).first()[0] / self.wanted) > _NOTABLE_GAP:
+                _log.warning("the mixture misses its %s targets by %.1f%%", name, 100 * missed)
+
+    def _placed(self, cells: DataFrame) -> DataFrame:
+        return cells.coalesce(1) if self.fits_one_task else cells
+
+    def _with_margin(self, cells: DataFrame, key: str, value: Column) -> DataFrame:
+        """Add `margin`, the sum of `value` over all cells of the same level."""
+        if self.fits_one_task:
+            return cells.withColumn("margin", F.sum(value).over(Window.partitionBy(key)))
+        return cells.join(cells.groupBy(key).agg(F.sum(value).alias("margin")), key)

@@ -25,8 +25,10 @@ def corpus(spark):
     )
 
 
-def test_rates_equal_a_dense_fit(corpus):
-    cells = mixing.rake(corpus, Mixture(SHARES, budget=0.1, tolerance=1e-6)).collect()
+@pytest.mark.parametrize("task_cells", [100, 0], ids=["one task", "joins"])
+def test_rates_equal_a_dense_fit(corpus, task_cells):
+    mixture = Mixture(SHARES, budget=0.1, tolerance=1e-6, task_cells=task_cells)
+    cells = mixing.rake(corpus, mixture).collect()
     tokens, rates = np.zeros((2, 3, 2, 2))
     for cell in cells:
         place = int(cell.source), int(cell.lang), int(cell.topic)
