@@ -26,7 +26,9 @@ from barwright.llm.buffers import (
     from_flat_bytes,
     offsets_of,
 )
-from barwright.llm.columns import whole_text
+from barwright.llm.columns import limit_arrow_batches, whole_text
+from barwright.llm.crowds import split_crowds
+from barwright.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -41,11 +43,13 @@ def turn_part(turns_per_part: int) -> Column:
 def format_chats(
     turns: DataFrame, loss_roles: Collection[str] = ("assistant",), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Rows of (conv_id, turn, role, text) as (conv_id, part, n_turns, formatted, loss_spans).
+    """(conv_id, turn, role, text) as (conv_id, part, piece, n_turns, formatted, loss_spans).
 
     A conversation is cut every `turns_per_part` turn numbers, so an ordinary one is a single row
-    and an endless one spreads over tasks. Its parts, in order, join up to the whole. The spans
-    cover just the texts of `loss_roles`, in code points of `formatted` from zero, stop excluded.
+    and an endless one spreads over tasks. A part with more rows than that, whose turn numbers
+    must repeat, is cut again into pieces; any other is piece 0. In the order of part and piece,
+    the rows join up to the whole. The spans cover just the texts of `loss_roles`, in code points
+    of `formatted` from zero, stop excluded.
 
     A null role or text is empty. Rows with equal turn numbers, repeated rows too, all stay and are
     ordered by role and text. Rows without a turn number make the null part, which comes last, and
@@ -57,15 +61,17 @@ def format_chats(
         _escape(whole_text("text")).alias("text"),
         whole_text("role").isin(*loss_roles).alias("has_loss"),
     )
-    parts = turns.groupBy("conv_id", turn_part(turns_per_part).alias("part"))
-    gathered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rows = turns.select("conv_id", turn_part(turns_per_part).alias("part"), turn.alias("turn"))
+    pieces = _with_pieces(rows, turns_per_part).groupBy("conv_id", "part", "piece")
+    gathered = pieces.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     fields = StructType([*gathered.drop("turns").schema, *StructType.fromDDL(_FORMATTED)])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch["conv_id"], batch["part"], *_assemble(batch["turns"])]
+            columns = [*batch.drop_columns("turns").columns, *_assemble(batch["turns"])]
             yield pa.record_batch(columns, fields.names)
 
+    limit_arrow_batches(turns.sparkSession)
     return gathered.mapInArrow(assemble, fields)
 
 
@@ -89,6 +95,19 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _with_pieces(rows: DataFrame, most: int) -> DataFrame:
+    """Add `piece`, which rises along a part and is shared by at most `most` of its rows."""
+    ordinary, crowded = split_crowds(rows, F.struct("conv_id", "part"), most)
+    ordinary = ordinary.withColumn("piece", F.lit(0).cast("long"))
+    if crowded is None:
+        return ordinary
+    # Stored numbers let the sort spread equal rows over tasks, and a retry repeat its order.
+    numbered = materialize(crowded.withColumn("copy", F.monotonically_increasing_id()))
+    ordered = numbered.orderBy("conv_id", "part", "turn", "copy").drop("copy")
+    piece = F.expr(f"monotonically_increasing_id() DIV {most}")
+    return ordinary.unionByName(ordered.withColumn("piece", piece))
+
+
 def _assemble(chats: pa.ListArray) -> list[pa.Array]:
     """The turn counts, formatted texts and loss spans of a batch of conversations."""
     first_turns = offsets_of(chats.value_lengths().to_numpy())

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm.chat import TURN_START, format_chats, masked_texts, parse_turns
@@ -14,7 +15,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 def read_back(formatted):
     """Each conversation's turns and masked texts, its parts joined in order."""
     text = F.col("formatted")
-    parsed = formatted.orderBy(F.asc_nulls_last("part")).select(
+    parsed = formatted.orderBy(F.asc_nulls_last("part"), "piece").select(
         "conv_id", "n_turns", text, parse_turns(text), masked_texts(text, F.col("loss_spans"))
     )
     turns, masked = defaultdict(list), defaultdict(list)
@@ -57,6 +58,19 @@ def test_an_endless_conversation_is_cut_into_parts(spark):
     assert read_back(parts)[0][7] == [("user", str(k)) for k in range(1000)]
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(7, 3), (None, 3), (7, None)])
+def test_a_crowd_with_one_turn_number_is_cut_into_pieces(spark, configure, conv_id, turn):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    said = [("assistant", "again")] * 400 + [("user", f"{k:03}") for k in range(300)]
+    rows = [(conv_id, turn, *one) for one in random.Random(0).sample(said, len(said))]
+    rows += [(conv_id, 0, "system", "first"), (8, 0, "user", "alone")]
+    formatted = format_chats(spark.createDataFrame(rows, TURNS), turns_per_part=50)
+    assert max(row.n_turns for row in formatted.collect()) <= 50
+    turns, masked = read_back(formatted)
+    assert turns == {conv_id: [("system", "first"), *said], 8: [("user", "alone")]}
+    assert masked[conv_id] == ["again"] * 400
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [
         (1, None, "user", "last"),
