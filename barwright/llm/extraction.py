@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from barwright.llm.alignment import Slot, Template
 from barwright.llm.columns import whole_text
+from barwright.llm.crowds import split_crowds
 from barwright.llm.dom import PROSE, TEXT, Node, parse_page
 from barwright.operators.partitioning import spread
 from barwright.workspace import materialize
@@ -40,7 +41,8 @@ def extract_main_text(
 
     The text has one line per block, references decoded and white space collapsed. Every page is
     aligned whole. A host is hashed into groups of about `group_pages` that each induce their own
-    wrapper, so pages are shuffled once and a huge host spreads over all tasks.
+    wrapper, so pages are shuffled once and a huge host spreads over all tasks. No hash can spread
+    the repeats of one row, so where they would overfill a group they are folded beforehand.
 
     `aligned_pages` counts the different pages behind the wrapper. Copies and repeated rows count
     once, and each gets its row. A page without a host stands alone. Null or empty markup gives
@@ -48,15 +50,29 @@ def extract_main_text(
     """
     host = F.lower(F.regexp_extract(whole_text(url), _HOST, 1))
     rows = pages.select(key, url, whole_text(html), host).toDF("id", "url", "html", "host")
+    rows, crowded = split_crowds(rows, F.xxhash64("id", "url"), group_pages)
+    if crowded is None:
+        extracted = _extract_by_host(rows, group_pages)
+    else:
+        identity = F.struct("id", "url", F.sha2("html", 256).alias("digest"))
+        repeats = crowded.withColumn("repeat_of", identity)
+        folded = rows.unionByName(repeats.distinct(), allowMissingColumns=True)
+        once = materialize(_extract_by_host(folded, group_pages))
+        unfolded = repeats.select("repeat_of").join(once, "repeat_of")
+        extracted = once.where("repeat_of IS NULL").unionByName(unfolded).drop("repeat_of")
+    return extracted.toDF(key, url, *extracted.columns[2:])
+
+
+def _extract_by_host(rows: DataFrame, group_pages: int) -> DataFrame:
+    """The rows with the results in place of `html` and `host`."""
     groups = F.ceil(F.count("*") / group_pages).alias("groups")
     hosts = rows.groupBy("host").agg(groups)
     large_hosts = materialize(hosts.where("groups > 1").hint("rebalance"))
     group = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("groups", F.lit(1)))
     grouped = rows.join(large_hosts, "host", "left").withColumn("group", group).drop("groups")
-    fields = StructType([*rows.select("id", "url").schema, *StructType.fromDDL(_RESULTS)])
+    fields = StructType([*rows.drop("html", "host").schema, *StructType.fromDDL(_RESULTS)])
     sites = spread(grouped, "host", "group").groupBy("host", "group")
-    extracted = sites.applyInArrow(_extract, fields)
-    return extracted.toDF(key, url, *extracted.columns[2:])
+    return sites.applyInArrow(_extract, fields)
 
 
 class Wrapper:
@@ -187,4 +203,5 @@ def _extract(group: pa.Table) -> pa.Table:
         text = wrapper.main_text(html)
         results[html] = {"text": text, "n_chars": len(text), "aligned_pages": wrapper.size}
     found = pa.Table.from_pylist([results[html] for html in pages])
-    return pa.table([group["id"], group["url"], *found.columns], ["id", "url", *found.column_names])
+    rest = group.drop_columns(["html", "host", "group"])
+    return pa.table([*rest.columns, *found.columns], [*rest.column_names, *found.column_names])

@@ -146,3 +146,16 @@ def test_the_sample_pages_with_and_without_their_telling_markup(spark, sample_di
     unmarked = extract_main_text(pages.withColumn("html", plain))
     aligned = unmarked.where("aligned_pages > 2").collect()
     assert len(aligned) > 100 and all(row.text == expected[row.page_id] for row in aligned)
+
+
+@pytest.mark.parametrize(("page_id", "url"), [(9, "https://one.example/9"), (None, None)])
+def test_a_crowd_of_repeated_rows_is_aligned_once_and_returned_whole(spark, page_id, url):
+    def page(seed):
+        return f"<nav>{MENU}</nav><div><p>{prose(seed)}</p></div><footer>{LEGAL}</footer>"
+
+    different = [(k, f"https://one.example/{k}", page(k)) for k in range(4)]
+    different += [(page_id, url, page(4)), (page_id, url, page(5))]
+    once = bag(extract_main_text(spark.createDataFrame(different, PAGES), group_pages=8))
+    crowded = spark.createDataFrame(different + different[-1:] * 500, PAGES)
+    (repeated,) = (row for row in once if row[2] == " ".join(prose(5).split()))
+    assert bag(extract_main_text(crowded, group_pages=8)) == once + bag([repeated] * 500)
