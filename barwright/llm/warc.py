@@ -12,6 +12,7 @@ Tasks reach the files through `pyarrow.fs`, which knows local, HDFS and object-s
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -80,6 +81,11 @@ def coalesce_ranges(
         yield run
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified Hadoop path as a URI for `pyarrow.fs`, which knows S3 only as `s3`."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+
+
 @dataclass(frozen=True)
 class WarcArchive:
     """A folder with `.warc.gz` files under `records`, and their index under `index`."""
@@ -164,7 +170,7 @@ class WarcArchive:
         return pages.select("page_id", "url", "record_type", "refers_to", "payload")
 
     def _records_uri(self) -> str:
-        return quote(Files(self.spark).qualified(f"{self.folder}/records"), safe="/:@")
+        return arrow_uri(Files(self.spark).qualified(f"{self.folder}/records"))
 
 
 def _plan_records(pages: DataFrame, revisit_bytes: int, namespace: str, folder: str) -> DataFrame:

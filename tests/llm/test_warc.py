@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm import queries
 from barwright.llm.queries_sql import ARCHIVED_PAYLOADS
-from barwright.llm.warc import Location, WarcArchive, coalesce_ranges
+from barwright.llm.warc import Location, WarcArchive, arrow_uri, coalesce_ranges
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import bag, prose
 
@@ -107,3 +107,8 @@ def test_the_sample_pages_match_sql(spark, sample_dir):
         connection.execute(f"CREATE TABLE pages AS FROM '{sample_dir}/pages.parquet'")
         expected = connection.sql(ARCHIVED_PAYLOADS).to_arrow_table()
     assert_same_rows(queries.archive_round_trip(spark, sample_dir), expected)
+
+
+def test_hadoop_paths_become_uris_that_arrow_knows():
+    assert arrow_uri("s3a://bucket/a b/s3a:") == "s3://bucket/a%20b/s3a:"
+    assert arrow_uri("hdfs://name:8020/100%") == "hdfs://name:8020/100%25"
