@@ -48,6 +48,8 @@ _REMEMBERED_BYTES = 8 << 20
 _CALL_BYTES = 1 << 14
 _OUTPUT_ITEMS = 1 << 19
 
+_DECODED = "decoded_bytes binary"
+
 _Results = Iterator[Sequence[pa.Array]]
 
 
@@ -87,13 +89,20 @@ def build_tokenizer(ranks: Mapping[bytes, int]) -> Tokenizer:
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, text: str = "text", offsets: bool = True
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    text: str = "text",
+    offsets: bool = True,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Replace the text by `token_ids` and, with `offsets`, `token_starts` and `token_ends`.
 
     The tokenizer comes from `build_tokenizer`. Offsets count code points from zero, the end
     excluded; the tokens that share a split character all span it. Every row is encoded whole,
     without a shuffle, and a null text has no tokens. Columns named like a result are replaced.
+
+    With `round_trip`, the ids are also decoded into `decoded_bytes`, as by `decode`. Doing so in
+    the same pass spares each task a second Python worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
     memory = _PieceMemory()
@@ -103,10 +112,13 @@ def encode(
         encode_pieces = functools.partial(memory.token_ids, tokenizer=library, table=table)
         for part in row_slices(flat_bytes(texts)[1], 2 * BATCH_BYTES):
             for ids in _token_ids(texts[part], encode_pieces):
-                yield [ids, *_character_offsets(ids, table)] if offsets else [ids]
+                spans = _character_offsets(ids, table) if offsets else []
+                yield [ids, *spans, _decoded_bytes(ids, table)] if round_trip else [ids, *spans]
 
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
     fields = ", ".join(f"{name} array<int>" for name in names)
+    if round_trip:
+        fields += f", {_DECODED}"
     source = unused_name(docs, "source_text")
     prepared = docs.withColumn(source, whole_text(text)).drop(text)
     return _append(prepared, source, encode_texts, fields, keep_source=False)
@@ -122,19 +134,24 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
     shared = rows.sparkSession.sparkContext.broadcast(_token_bytes(tokenizer))
 
     def decode_lists(lists: pa.ListArray) -> _Results:
-        table = shared.value
-        unknown = len(table) - 1
-        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        for part in row_slices(bounds, _OUTPUT_ITEMS):
-            flat = lists[part].flatten().fill_null(-1).to_numpy()
-            data, ends = flat_bytes(table.take(np.where(flat < 0, unknown, flat.clip(max=unknown))))
-            own = bounds[part.start : part.stop + 1] - bounds[part.start]
-            yield [from_flat_bytes(data, ends[own])]
-
-    decoded = _append(rows, ids, decode_lists, "decoded_bytes binary", keep_source=True)
+        for part in row_slices(_list_bounds(lists), _OUTPUT_ITEMS):
+            yield [_decoded_bytes(lists[part], shared.value)]
+
+    decoded = _append(rows, ids, decode_lists, _DECODED, keep_source=True)
     return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
 
 
+def _list_bounds(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def _decoded_bytes(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    unknown = len(table) - 1
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    data, ends = flat_bytes(table.take(np.where(flat < 0, unknown, flat.clip(max=unknown))))
+    return from_flat_bytes(data, ends[_list_bounds(ids)])
+
+
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id, followed by those that stand for an unknown one."""
     vocabulary = tokenizer.get_vocab()

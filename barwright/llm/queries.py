@@ -83,15 +83,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = load_tokenizer()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     last_offset = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long")
-    encoded = bpe.encode(docs, tokenizer)
-    encoded = encoded.select("doc_id", "token_ids", last_offset.alias("n_chars"))
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "n_chars",
+        last_offset.alias("n_chars"),
     )
 
 

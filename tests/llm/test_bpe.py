@@ -53,6 +53,14 @@ def test_ids_offsets_and_round_trip(spark, tokenizer, plain_encode):
         assert (row.decoded_text, bytes(row.decoded_bytes)) == (text, text.encode())
 
 
+@pytest.mark.parametrize("offsets", [False, True])
+def test_one_pass_gives_what_encoding_and_then_decoding_gives(spark, tokenizer, offsets):
+    docs = texts_frame(spark, [*ODD_TEXTS, *tricky_texts()])
+    apart = bpe.decode(bpe.encode(docs, tokenizer, offsets=offsets), tokenizer)
+    together = bpe.encode(docs, tokenizer, offsets=offsets, round_trip=True)
+    assert in_id_order(together) == in_id_order(apart.drop("decoded_text"))
+
+
 def test_very_long_texts_among_short_ones(spark, tokenizer, plain_encode):
     texts = ["first", prose(0, 300_000, "de"), "", prose(1, 200_000), "last"]
     encoded = bpe.encode(texts_frame(spark, texts).coalesce(1), tokenizer, offsets=False)
