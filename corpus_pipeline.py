@@ -52,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokenizer = load_tokenizer()
     digest = F.sha2(whole_text("text"), 256).alias("text_sha256")
     texts = docs.select("doc_id", "lang", "source", "text", digest)
-    decoded = bpe.decode(bpe.encode(texts, tokenizer, offsets=False), tokenizer)
+    decoded = bpe.encode(texts, tokenizer, offsets=False, round_trip=True)
     return decoded.select(
         "doc_id",
         "lang",
