@@ -5,6 +5,10 @@ close, so that a pair on two sides of a border still meets. Copies are cheap in
 vectors fold into one weighted node. And the vectors within half the linking angle of a centroid,
 its core, all link with each other by the triangle inequality, so they are counted and not
 multiplied.
+
+Most visits meet nobody, so the cells are searched twice. First only sketches travel, a quarter the
+size of single-precision vectors. Then a whole vector goes just to the cells in which its sketch
+could not rule out a link, and the products in double precision decide.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.cells import (
@@ -28,7 +32,8 @@ from barwright.llm.cells import (
     row_blocks,
     unit_rows,
 )
-from barwright.llm.linking import Forest, compare_in_tiles, with_component_ids
+from barwright.llm.linking import Forest, compare_in_tiles, sides, with_component_ids
+from barwright.llm.screening import may_link, sketch
 from barwright.workspace import materialize, scratch_folder
 
 _ROUNDING = 1e-9
@@ -115,12 +120,13 @@ def _find_links(nodes: DataFrame, search: CosineSearch, folder: str) -> DataFram
     for width, count in widths.collect():
         alike = nodes.where(F.size("vector") == width).select("node", "copies", "vector")
         placed = materialize(_place(alike, count, width, search), f"{folder}/placed-{width}")
-        found += [_core_links(placed), _product_links(placed, search)]
+        promising = materialize(_promising_cells(placed, search), f"{folder}/promising-{width}")
+        found += [_core_links(placed), _product_links(placed.join(promising, "node"), search)]
     return functools.reduce(DataFrame.union, found)
 
 
 def _place(nodes: DataFrame, count: int, width: int, search: CosineSearch) -> DataFrame:
-    """Add each node's `home`, the cells that it `visits`, and whether it is `in_core`."""
+    """Add each node's `home`, the cells it `visits`, whether it is `in_core`, and its `sketch`."""
     centroids = fit_centroids(nodes, count, width, search.threshold, search.index)
     reach = search.reach(effective_dimension(centroids))
     core_cosine = math.sqrt((1 + search.threshold) / 2) + _ROUNDING
@@ -131,10 +137,11 @@ def _place(nodes: DataFrame, count: int, width: int, search: CosineSearch) -> Da
                 units = unit_rows(as_matrix(batch["vector"][block]))
                 home, visits = locate(units, centroids, reach)
                 in_core = np.vecdot(units, centroids[home.to_numpy()]) >= core_cosine
-                names = [*batch.schema.names, "home", "visits", "in_core"]
-                yield pa.record_batch([*batch[block].columns, home, visits, in_core], names)
+                columns = [*batch[block].columns, home, visits, in_core, sketch(units)]
+                names = [*batch.schema.names, "home", "visits", "in_core", "sketch"]
+                yield pa.record_batch(columns, names)
 
-    fields = f"{nodes.schema.toDDL()}, home int, visits array<int>, in_core boolean"
+    fields = f"{nodes.schema.toDDL()}, home int, visits array<int>, in_core boolean, sketch binary"
     return nodes.mapInArrow(place, fields)
 
 
@@ -145,24 +152,38 @@ def _core_links(placed: DataFrame) -> DataFrame:
     return cores.join(F.broadcast(totals), "home").selectExpr("node", "root", "total - copies")
 
 
-def _product_links(placed: DataFrame, search: CosineSearch) -> DataFrame:
-    entries = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
-    at_home = F.col("cell") == F.col("home")
-    entries = entries.withColumns(
-        {
-            "on_left": at_home,
-            "on_right": ~(at_home & F.col("in_core")),
-            "visits": F.when(at_home, F.col("visits")).otherwise(F.array()),
-        }
-    )
+def _promising_cells(placed: DataFrame, search: CosineSearch) -> DataFrame:
+    """The nodes whose sketch is close to another's, and the `cells` in which it is."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        close = may_link(tile["sketch"].combine_chunks(), *sides(tile), search.threshold)
+        return tile.select(["node", "cell"]).filter(close)
+
+    entries = _entries(placed, F.array_append("visits", F.col("home")))
+    sketches = entries.select("cell", "node", "on_left", "on_right", "sketch")
+    close = compare_in_tiles(sketches, screen, "node long, cell int", search.block_rows)
+    return close.groupBy("node").agg(F.collect_set("cell").alias("cells"))
+
+
+def _product_links(promising: DataFrame, search: CosineSearch) -> DataFrame:
+    entries = _entries(promising, F.col("cells")).drop("cells", "sketch")
+    entries = entries.withColumn("visits", F.expr("IF(on_left, visits, array())"))
     compare = functools.partial(_compare, threshold=search.threshold)
     return compare_in_tiles(entries, compare, _FOUND, search.block_rows)
 
 
+def _entries(placed: DataFrame, cells: Column) -> DataFrame:
+    """A row per node and `cell`: residents on the left, and all but the core on the right."""
+    at_home = F.col("cell") == F.col("home")
+    return placed.withColumn("cell", F.explode(cells)).withColumns(
+        {"on_left": at_home, "on_right": ~(at_home & F.col("in_core"))}
+    )
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """Multiply a tile's residents with its other side, a block of rows at a time."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    left, right = (np.flatnonzero(tile[side]) for side in ("on_left", "on_right"))
+    left, right = sides(tile)
     matrix, owner = as_matrix(tile["vector"]), _PairOwner(tile)
     others = unit_rows(matrix[right]).T
     forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)

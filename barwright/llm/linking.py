@@ -61,6 +61,11 @@ def compare_in_tiles(
     return tiles.applyInArrow(compare_sorted, fields)
 
 
+def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a tile's left rows and of its right rows."""
+    return np.flatnonzero(tile["on_left"]), np.flatnonzero(tile["on_right"])
+
+
 class Forest:
     """Disjoint sets of a tile's rows. `roots` has the first row of each row's set."""
 

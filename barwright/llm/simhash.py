@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from barwright.llm.buffers import offsets_of, row_slices
 from barwright.llm.columns import unused_name, with_text_results
 from barwright.llm.covering import CoveringCode, choose_code
-from barwright.llm.linking import Forest, compare_in_tiles, with_component_ids
+from barwright.llm.linking import Forest, compare_in_tiles, sides, with_component_ids
 from barwright.workspace import materialize
 
 _HASH_SEED = 42
@@ -112,7 +112,7 @@ def link_fingerprints(nodes: DataFrame, rules: SimHash) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         prints = tile["node"].to_numpy()
-        left, right = (np.flatnonzero(tile[side]) for side in ("on_left", "on_right"))
+        left, right = sides(tile)
         forest = Forest(len(prints))
         for a, b in _close_pairs(prints[left], prints[right], rules.max_distance):
             forest.join(left[a], right[b])

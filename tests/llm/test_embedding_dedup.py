@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm.embedding_dedup import CosineSearch, group_near_duplicates
+from barwright.llm.screening import may_link, sketch
 from tests.llm.corpus import bag, in_id_order, least_reachable
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -55,6 +56,25 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert found.sum() / truth.sum() >= 0.98
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 1.0])
+@pytest.mark.parametrize("width", [2, 64, 1536])
+def test_the_screen_passes_every_pair_at_the_threshold(width, threshold):
+    rng = np.random.default_rng(width)
+    # Heavy tails make one component dominate, which is when rounding loses most.
+    originals = unit(rng.standard_cauchy((200, width)))
+    for pair in zip(originals, turned(rng, originals, threshold)):
+        assert may_link(sketch(np.array(pair)), np.array([0]), np.array([1]), threshold).all()
+
+
+def test_the_screen_clears_vectors_that_are_close_only_to_themselves():
+    rng = np.random.default_rng(2)
+    originals = unit(rng.normal(size=(3000, 64)))
+    sketches = sketch(np.vstack([originals, turned(rng, originals[:2], [0.95, 0.8])]))
+    everyone = np.arange(len(sketches))
+    assert np.flatnonzero(may_link(sketches, everyone, everyone, 0.9)).tolist() == [0, 3000]
+    assert not may_link(sketches, everyone, everyone[:0], 0.9).any()
+
+
 def test_odd_vectors_and_rows(spark):
     rows = [
         (1, None),
