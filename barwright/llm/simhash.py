@@ -73,7 +73,8 @@ def group_near_duplicates(
     folded = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(key).alias("first_id"))
     nodes = materialize(folded)
     labels = with_component_ids(nodes, link_fingerprints(nodes.select("node"), rules))
-    labels = labels.select(F.col("node").alias("fingerprint"), "component_id")
+    # Adaptive execution splits a common fingerprint only if neither side is itself a join.
+    labels = materialize(labels.select(F.col("node").alias("fingerprint"), "component_id"))
     return prints.join(labels, "fingerprint").select(key, "fingerprint", "component_id")
 
 

@@ -16,7 +16,7 @@ from barwright.llm.simhash import (
     link_fingerprints,
 )
 from barwright.operators.components import component_roots
-from tests.llm.corpus import ODD_TEXTS, bag, least_reachable, prose, texts_frame
+from tests.llm.corpus import ODD_TEXTS, bag, least_reachable, physical_plan, prose, texts_frame
 
 
 def plain_fingerprint(text):
@@ -87,6 +87,18 @@ def test_groups_of_copies_near_copies_and_odd_texts(spark):
     assert bag(group_near_duplicates(docs)) == bag(expected)
 
 
+def test_the_copies_of_a_common_text_are_labelled_by_many_tasks(spark, configure):
+    # Small tables are broadcast and the fingerprints are not, as in a large corpus.
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = "IF(id % 10 = 0, string(id), 'the same words') AS text"
+    groups = group_near_duplicates(spark.range(50_000).selectExpr("id AS doc_id", text))
+    assert sum(row.component_id == 1 for row in groups.collect()) == 45_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(groups)
+
+
 def test_one_row_of_each_group_stays_whatever_its_keys(spark):
     a, b, c, d, e = (prose(k) for k in range(5))
     stay = [(1, a, "x"), (3, b, "x"), (None, c, "x"), (5, d, None), (6, e, "x")]
