@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import bar_digest
@@ -63,6 +63,23 @@ class FileIndex:
         return self._layout.scan_files(self._folder, names + self._unknown)
 
 
+def newest_files(entries: DataFrame, count: int, until: Column) -> DataFrame:
+    """The files that may hold any of a symbol's newest `count` rows before `until`.
+
+    A file is left out if each of its symbols has enough rows in files that are wholly newer.
+    """
+    # On one time line, a file offers its rows at its start and asks at its end.
+    offer = F.when(F.col("max_ts") < until, F.col("total_rows")).otherwise(0)
+    begun = entries.where(F.col("min_ts") < until).withColumn("offer", offer)
+    line = begun.selectExpr(
+        "symbol", f"stack(2, min_ts, offer, NULL, max_ts, 0L, {FILE}) AS (at, offer, {FILE})"
+    )
+    newer = F.sum("offer").over(
+        Window.partitionBy("symbol").orderBy(F.desc("at"), F.asc_nulls_last(FILE))
+    )
+    return line.withColumn("newer", newer).where(F.col("newer") < count).select(FILE).dropna()
+
+
 def _entries(scan: DataFrame) -> DataFrame:
     return scan.groupBy(FILE, "symbol").agg(
         F.min("open_time").alias("min_ts"),

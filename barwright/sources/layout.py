@@ -131,6 +131,12 @@ class Layout:
         """The first dates of the periods that hold any of the rows."""
         return sorted(row[0] for row in rows.select(self._row_period).distinct().collect())
 
+    def sharing_period(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The rows in whose period `others` has a row of the same symbol."""
+        place = ["symbol", self._period]
+        wanted = self.with_period(others).select(place).distinct()
+        return self.with_period(rows).join(wanted, place, "left_semi").drop(self._period)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that lays rows out."""
         rows = schemas.conform(rows, self.schema)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,7 @@ from barwright.functions import clock
 from barwright.operators.audit import symbol_extents
 from barwright.operators.bars import rows_since
 from barwright.operators.merge import merge_rows
-from barwright.sources.file_index import FileIndex, write_index
+from barwright.sources.file_index import FileIndex, newest_files, write_index
 from barwright.sources.layout import FILE, PARTITION_NAME, Layout
 from barwright.sources.staging import StagedWrite
 from barwright.workspace import is_materialized, materialize, scratch_folder
@@ -42,7 +42,7 @@ class ParquetTable:
         time_column: The key column, in epoch milliseconds, that partitions the table; None
             for a table without partitions.
         indexed: Whether writes record what each file holds of each symbol, which spares
-            `extents`, `read_since` and `read_newest` a scan of the whole table.
+            `extents` and the reads by symbol a scan of the whole table.
     """
 
     def __init__(
@@ -78,6 +78,15 @@ class ParquetTable:
         periods = self._layout.periods_of(times)
         return self._layout.within(self._scan(periods), periods)
 
+    def read_beside(self, keys: DataFrame) -> DataFrame:
+        """Rows that include all that share both symbol and partition with one of `keys`."""
+        layout = self._layout
+
+        def needed(files: DataFrame) -> DataFrame:
+            return layout.sharing_period(files.withColumn(self._time_column, F.col("min_ts")), keys)
+
+        return layout.within(self._scan_needed(needed), layout.periods_of(keys))
+
     def read_since(self, points: DataFrame) -> DataFrame:
         """The rows of the symbols in `points` (symbol, since), each from its own time on."""
 
@@ -88,28 +97,25 @@ class ParquetTable:
         return rows_since(self._layout.between(self._scan_needed(needed), earliest, None), points)
 
     def read_newest(self, count: int, until: clock.Time, symbol: str | None = None) -> DataFrame:
-        """Rows before `until` that include the newest `count` of one symbol or of each.
-
-        A file is skipped if each of its symbols has enough rows in files that are wholly newer.
-        """
+        """Rows before `until` that include the newest `count` of one symbol or of each."""
 
         def needed(files: DataFrame) -> DataFrame:
-            files = files.where(F.col("min_ts") < clock.millis(until))
             if symbol is not None:
                 files = files.where(F.col("symbol") == symbol)
-            # On one time line, a file offers its rows at its start and asks at its end.
-            offer = F.when(F.col("max_ts") < clock.millis(until), F.col("total_rows")).otherwise(0)
-            line = files.withColumn("offer", offer).selectExpr(
-                "symbol",
-                f"stack(2, min_ts, offer, NULL, max_ts, 0L, {FILE}) AS (at, offer, {FILE})",
-            )
-            newer = F.sum("offer").over(
-                Window.partitionBy("symbol").orderBy(F.desc("at"), F.asc_nulls_last(FILE))
-            )
-            return line.withColumn("newer", newer).where(F.col("newer") < count).dropna()
+            return newest_files(files, count, clock.millis(until))
 
         return self._layout.between(self._scan_needed(needed), None, until)
 
+    def read_with_lead(self, points: DataFrame, count: int) -> DataFrame:
+        """Rows that include what `read_since` gives, and each symbol's `count` rows before that."""
+
+        def needed(files: DataFrame) -> DataFrame:
+            files = files.join(points.select("symbol", "since"), "symbol")
+            later = files.where("max_ts >= since").select(FILE)
+            return later.union(newest_files(files, count, F.col("since")))
+
+        return self._layout.rows_of(self._scan_needed(needed))
+
     def extents(self) -> DataFrame:
         """Each symbol's earliest time, latest time and number of rows."""
         return self.digested_extents().drop("digest")

@@ -94,7 +94,7 @@ def maintain_current_sessions(
                 .join(current.selectExpr("symbol", "open_time AS mark"), "symbol", "left")
                 .where("mark IS NULL OR open_time >= mark")
             )
-            bars = versions.read_around(session_ends(touched))
+            bars = versions.read_beside(session_ends(touched))
             rebuilt = touched.join(daily_sessions(bars, rules, bars=F.count("*")), key, "left")
             rebuilt = materialize(rebuilt, f"{scratch}/rebuilt")
             candidates = current.join(rebuilt, key, "left_anti").unionByName(

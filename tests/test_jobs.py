@@ -15,6 +15,7 @@ from barwright.sources.inputs import read_pages
 from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.staging import StagedWrite
 from barwright.sources.stores import bars_table, sessions_table
+from barwright.workspace import materialize
 from tests.building import (
     START,
     Stop,
@@ -202,6 +203,33 @@ def test_stale_symbols_widen_neither_the_refresh_nor_the_audit(spark, tmp_path,
     assert sessions.read().count() == 551
 
 
+def test_a_repair_reads_only_as_far_back_as_its_windows_reach(spark, tmp_path, bars, sessions):
+    def rising(symbol, days):
+        return [bar(START + day * DAY, (1, 900 + day, 1, 800 + day), symbol) for day in days]
+
+    thin = rising("thin", [*range(-700, -660), 40])
+    bars.replace(frame(spark, rising("A", range(-300, 70)) + thin + rising("idle", [-100])))
+    aggregate.build_sessions(spark, bars.path, sessions.path)
+    late_hour = START + 40 * DAY + HOUR
+    late = frame(spark, [bar(late_hour, symbol=name) for name in ("A", "thin", "new")])
+    ingest.store_bars(bars, late, moment(START + 71 * DAY))
+    rebuilt = session_statistics(bars.read()).where(f"open_time >= {START + 40 * DAY}")
+    expected = materialize(rebuilt)
+    make_unreadable(tmp_path.glob("bars/month=202[23]*/*.parquet"))
+    make_unreadable(tmp_path.glob("sessions/month=2023*/*.parquet"))
+    changes = aggregate.repair_sessions(spark, bars.path, sessions.path, late)
+    assert_same_rows(changes.select(*expected.columns), expected)
+    assert changes.where("symbol = 'thin'").first().ran_ma_30 is not None
+
+
+def test_a_read_beside_keys_skips_the_files_of_other_symbols(spark, bars):
+    for symbol in "AB":
+        bars.append_new(frame(spark, [bar(START + day * DAY, symbol=symbol) for day in (0, 1, 40)]))
+    found = bars.read_beside(frame(spark, [bar(START + 9 * DAY)]))
+    assert values(found, "symbol", "open_time") == [("A", START), ("A", START + DAY)]
+    assert len(found.inputFiles()) == 1
+
+
 def test_a_history_read_skips_old_files_but_finds_a_stale_symbol(spark, tmp_path, sessions):
     rows = daily(range(-200, 70)) + [bar(START - 400 * DAY, symbol="stale")]
     aggregate.build_sessions(spark, frame(spark, rows), sessions.path)
