@@ -8,11 +8,16 @@ so far, and what has no partner is inserted, as in the partial tree alignment of
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from operator import attrgetter
+from typing import NamedTuple
 
 from barwright.llm.dom import Node
 
+_END, _SIZE = attrgetter("end"), attrgetter("size")
+
 
 @dataclass(eq=False)
 class Slot:
@@ -38,6 +43,15 @@ class _Placement:
     children: dict[Shape, _Placement]
 
 
+class _Chain(NamedTuple):
+    """Children paired in order, the last being `slot` with the shape's child number `end`."""
+
+    end: int
+    size: int
+    slot: Slot | None = None
+    before: _Chain | None = None
+
+
 class Template:
     """The union of the pages aligned so far, and the slot of each of their nodes."""
 
@@ -63,30 +77,45 @@ class Template:
 
 
 def match_trees(slot: Slot, shape: Shape, known: dict) -> tuple[int, dict[Shape, Slot]]:
-    """The size of the largest match, and the children that it pairs. `known` memoizes both."""
+    """The size of the largest match, and the children that it pairs. `known` memoizes both.
+
+    Of equally large matches, the one that ends at the earliest slot wins.
+    """
     if slot.label != shape.label:
         return 0, {}
     if (slot, shape) not in known:
-        best = [[0] * (len(shape.children) + 1)]
-        for mine in slot.children:
-            above, row = best[-1], [0]
-            for j, theirs in enumerate(shape.children):
-                paired = above[j] + match_trees(mine, theirs, known)[0]
-                row.append(max(row[j], above[j + 1], paired))
-            best.append(row)
-        pairs, i, j = {}, len(slot.children), len(shape.children)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs[shape.children[j]] = slot.children[i]
-        known[slot, shape] = best[-1][-1] + 1, pairs
+        largest = chain = _largest_chain(slot, shape, known)
+        pairs = {}
+        while chain.slot:
+            pairs[shape.children[chain.end]] = chain.slot
+            chain = chain.before
+        known[slot, shape] = largest.size + 1, pairs
     return known[slot, shape]
 
 
+def _largest_chain(slot: Slot, shape: Shape, known: dict) -> _Chain:
+    """Fill the matching table row by row, keeping only the steps at which a row rises.
+
+    Only children with equal labels are tried, so generated class names, which make every sibling
+    of every page different, cost time in proportion to their number and not to its square.
+    """
+    places = defaultdict(list)
+    for place, child in enumerate(shape.children):
+        places[child.label].append(place)
+    steps = [_Chain(end=-1, size=0)]
+    for mine in slot.children:
+        longer = []
+        for place in places.get(mine.label, ()):
+            before = steps[bisect_left(steps, place, key=_END) - 1]
+            gain, _ = match_trees(mine, shape.children[place], known)
+            longer.append(_Chain(place, before.size + gain, mine, before))
+        for chain in longer:
+            if chain.size > steps[bisect_right(steps, chain.end, key=_END) - 1].size:
+                start = bisect_left(steps, chain.end, key=_END)
+                steps[start : bisect_left(steps, chain.size, start, key=_SIZE)] = [chain]
+    return steps[-1]
+
+
 def _merge(slot: Slot, shape: Shape, known: dict) -> _Placement:
     """Place a shape on a slot, inserting new slots for the children without a partner."""
     _, pairs = match_trees(slot, shape, known)
