@@ -2,7 +2,8 @@
 
 Writing gives a Parquet index with each record's file, offset, length, URL and digest. A reader
 filters that index like any table; the selected records are then sorted by offset, and neighbours
-are fetched together in one byte-range read. No archive is ever scanned.
+are fetched together in one byte-range read. Only files that come without an index, such as a
+crawler's, are ever scanned, and those once.
 
 The index is also the commit. Every task attempt writes files under names of its own, and only the
 attempts that Spark commits get into the index, so a lost executor leaves nothing that is read.
@@ -28,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barwright.files import Files
 from barwright.llm.columns import whole_text
-from barwright.llm.warc_format import RESPONSE, REVISIT, Record, pack, target_uri, unpack
+from barwright.llm.warc_format import RESPONSE, REVISIT, Record, pack, scan, target_uri, unpack
 from barwright.operators.partitioning import spread
 from barwright.workspace import materialize, scratch_folder
 
@@ -122,6 +123,29 @@ class WarcArchive:
             index = records.mapInArrow(write_files, from_arrow_schema(_INDEX))
             index.write.parquet(f"{self.folder}/index")
 
+    def build_index(self) -> None:
+        """Index the `.warc.gz` files that another tool put under `records`, a task for each file.
+
+        Responses and revisits are indexed, with their payloads as stored; requests, metadata and
+        the like are passed over. What a record does not state, such as a page id, is null. Raises
+        if there is an index already, or if a file is damaged or not compressed record by record.
+        """
+        records_uri = self._records_uri()
+
+        def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (name,) in _tuples(batches):
+                system, root = FileSystem.from_uri(records_uri)
+                with system.open_input_stream(f"{root}/{name}", compression=None) as source:
+                    found = (_index_row(record, name, *place) for record, *place in scan(source))
+                    for rows in itertools.batched(found, _ROWS_AT_ONCE):
+                        yield _batch(rows, _INDEX)
+
+        listed = Files(self.spark).names(f"{self.folder}/records")
+        names = [(name,) for name in listed if name.endswith(".warc.gz")]
+        files = self.spark.createDataFrame(names, "file string").repartition(max(1, len(names)))
+        index = files.mapInArrow(scan_files, from_arrow_schema(_INDEX))
+        index.write.parquet(f"{self.folder}/index")
+
     def index(self) -> DataFrame:
         """One row per record: what it holds, and its `file`, `offset` and `length`."""
         return self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{self.folder}/index")
@@ -212,13 +236,17 @@ def _append(packed: Iterator[tuple[Record, bytes]], uri: str, file_bytes: int) -
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
             for record, member in itertools.chain([first], packed):
                 sink.write(member)
-                yield *record._replace(url=target_uri(record.url))[:-1], name, offset, len(member)
+                yield _index_row(record, name, offset, len(member))
                 offset += len(member)
                 if offset >= file_bytes:
                     break
         system.move(draft, f"{root}/{name}")
 
 
+def _index_row(record: Record, file: str, offset: int, length: int) -> tuple:
+    return *record._replace(url=target_uri(record.url))[:-1], file, offset, length
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -15,6 +17,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _BLANK_LINE = b"\r\n\r\n"
+_SCAN_BYTES = 64 << 10
+_SHA1_HEX_DIGITS = 40
 
 
 class Record(NamedTuple):
@@ -24,8 +28,8 @@ class Record(NamedTuple):
     url: str | None
     record_id: str
     record_type: str
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     refers_to_record: str | None
     payload: bytes | None
 
@@ -57,25 +61,78 @@ def pack(record: Record, date: str, level: int) -> bytes:
 
 
 def unpack(member: bytes) -> Record:
-    """The record in a gzip member. Raises if its length or digest is not as stated."""
-    head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    headers = dict(line.split(": ", 1) for line in lines)
-    length = int(headers["Content-Length"])
-    if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
+    """The page in a gzip member. Raises if it has none, or not of the stated length and digest."""
+    if record := _parse(gzip.decompress(member)):
+        return record
+    raise ValueError("the record is neither a response nor a revisit")
+
+
+def scan(source: BinaryIO) -> Iterator[tuple[Record, int, int]]:
+    """Each response and revisit of a file with its offset and length, one in memory at a time."""
+    offset, pending = 0, b""
+    while pending := pending or source.read(_SCAN_BYTES):
+        inflater, data, length = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), 0
+        while not inflater.eof:
+            if not (chunk := pending or source.read(_SCAN_BYTES)):
+                raise ValueError(f"the file ends inside the record at byte {offset}")
+            data += inflater.decompress(chunk)
+            if _runs_past_its_end(data):
+                raise ValueError(f"the gzip member at byte {offset} holds more than one record")
+            pending = inflater.unused_data
+            length += len(chunk) - len(pending)
+        if record := _parse(bytes(data)):
+            yield record, offset, length
+        offset += length
+
+
+def _runs_past_its_end(data: bytearray) -> bool:
+    if (head := data.find(_BLANK_LINE)) < 0:
+        return False
+    block = int(_fields(data[:head]).get("content-length", 0))
+    return len(data) > head + block + 2 * len(_BLANK_LINE)
+
+
+def _parse(data: bytes) -> Record | None:
+    """The page in an uncompressed record, or None if the record is of another type."""
+    head, _, rest = data.partition(_BLANK_LINE)
+    headers = _fields(head)
+    length = int(headers.get("content-length", 0))
+    if not head.startswith(b"WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError("the bytes are not one whole WARC record")
-    http_head, _, payload = rest[:length].partition(_BLANK_LINE)
-    digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:"))
-    is_response = headers["WARC-Type"] == RESPONSE
-    if is_response and hashlib.sha1(payload).digest() != digest:
-        raise ValueError(f"the payload of {headers['WARC-Record-ID']} does not match its digest")
+    if headers["warc-type"] not in (RESPONSE, REVISIT):
+        return None
+    http_head, payload = b"", rest[:length]
+    if headers.get("content-type", "").startswith("application/http"):
+        http_head, _, payload = payload.partition(_BLANK_LINE)
+    stated = digest = _sha1_hex(headers.get("warc-payload-digest", ""))
+    if headers["warc-type"] == RESPONSE:
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+        if stated not in (None, digest):
+            raise ValueError(f"the payload of {headers['warc-record-id']} has another digest")
+    else:
+        announced = _fields(http_head).get("content-length", "")
+        size, payload = int(announced) if announced.isdecimal() else None, None
     return Record(
-        page_id=int(headers["Page-ID"]) if "Page-ID" in headers else None,
-        url=headers["WARC-Target-URI"],
-        record_id=headers["WARC-Record-ID"].strip("<>"),
-        record_type=headers["WARC-Type"],
-        payload_bytes=len(payload) if is_response else int(http_head.rpartition(b" ")[2]),
-        payload_digest=digest.hex(),
-        refers_to_record=headers.get("WARC-Refers-To", "").strip("<>") or None,
-        payload=payload if is_response else None,
+        page_id=int(headers["page-id"]) if "page-id" in headers else None,
+        url=headers["warc-target-uri"],
+        record_id=headers["warc-record-id"].strip("<>"),
+        record_type=headers["warc-type"],
+        payload_bytes=size,
+        payload_digest=digest,
+        refers_to_record=headers.get("warc-refers-to", "").strip("<>") or None,
+        payload=payload,
     )
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """The fields that follow the first line of a WARC or HTTP head, by their lower-cased names."""
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}
+
+
+def _sha1_hex(labelled: str) -> str | None:
+    """A SHA-1 given in base 32 or hexadecimal; None for no digest or another kind."""
+    algorithm, _, value = labelled.lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return value if len(value) == _SHA1_HEX_DIGITS else base64.b32decode(value.upper()).hex()

@@ -1,7 +1,10 @@
 """WARC archives: the round trip, the files as any reader sees them, and reads by index."""
 
 import gzip
+import hashlib
+import io
 import re
+import shutil
 from datetime import UTC, datetime
 
 import duckdb
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from barwright.llm import queries
 from barwright.llm.queries_sql import ARCHIVED_PAYLOADS
 from barwright.llm.warc import Location, WarcArchive, arrow_uri, coalesce_ranges
+from barwright.llm.warc_format import scan
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import bag, prose
 
@@ -87,6 +91,49 @@ def test_only_selected_records_are_read_and_damage_raises(archive, tmp_path):
         archive.read_pages("page_id = 8").collect()
 
 
+def test_scanning_the_files_gives_the_index_that_writing_gave(spark, archive, tmp_path):
+    shutil.copytree(f"{archive.folder}/records", tmp_path / "copy" / "records")
+    copy = WarcArchive(spark, str(tmp_path / "copy"))
+    copy.build_index()
+    assert bag(copy.index()) == bag(archive.index())
+
+
+def crawled(kind, block, *fields):
+    """A made-up record in the style of another tool."""
+    own = [f"warc-type:{kind}", f"WARC-Record-ID: <urn:{kind}>", "WARC-Target-URI: dns:a.example"]
+    head = "\r\n".join(["WARC/1.0", *own, *fields, f"Content-Length: {len(block)}"])
+    return f"{head}\r\n\r\n{block}\r\n\r\n".encode()
+
+
+def test_the_files_of_another_tool(spark, tmp_path):
+    digest = hashlib.sha1(b"page").hexdigest()
+    refers = ["WARC-Refers-To: <urn:response>", f"WARC-Payload-Digest: SHA1:{digest.upper()}"]
+    records = [
+        crawled("warcinfo", "software: none"),
+        crawled("request", "GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", "HTTP/1.1 200 OK\r\n\r\npage", "Content-Type: application/http"),
+        crawled("revisit", "", *refers),
+    ]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "records" / "empty.warc.gz").touch()
+    crawl = WarcArchive(spark, str(tmp_path))
+    crawl.build_index()
+    described = crawl.index().select("payload_bytes", "payload_digest")
+    assert bag(described) == bag([(4, digest), (None, digest)])
+    assert bag(crawl.read_pages()) == bag(
+        (None, "dns:a.example", kind, None, b"page") for kind in ("response", "revisit")
+    )
+
+
+def test_files_that_cannot_be_read_by_range_are_refused():
+    record = crawled("response", "page")
+    with pytest.raises(ValueError, match="more than one record"):
+        list(scan(io.BytesIO(gzip.compress(record * 2))))
+    with pytest.raises(ValueError, match="ends inside"):
+        list(scan(io.BytesIO(gzip.compress(record)[:-1])))
+
+
 def test_neighbouring_ranges_share_a_read():
     spans = [(0, 10), (10, 10), (25, 10), (41, 10), (51, 95)]
     places = [*(("a", *span) for span in spans), ("b", 146, 1)]
