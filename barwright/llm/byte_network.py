@@ -8,12 +8,15 @@ text lacks, and keeps one odd spot from deciding a long document.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+from barwright.files import Files
 from barwright.llm.buffers import flat_bytes, offsets_of
 
 _PADDING = 256
@@ -75,6 +78,19 @@ class ByteNetwork:
     weights: Weights
     prior: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ByteNetwork:
+        """The network that `save` wrote."""
+        stored = json.loads(Files(spark).read_text(path))
+        arrays = {name: np.array(*typed) for name, typed in stored["weights"].items()}
+        return cls(Design(**stored["design"]), Weights(**arrays), stored["prior"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the network to a new JSON file, so that later runs give the same scores."""
+        weights = {name: (a.tolist(), a.dtype.name) for name, a in self.weights._asdict().items()}
+        stored = {"design": asdict(self.design), "weights": weights, "prior": self.prior}
+        Files(spark).write_text(path, json.dumps(stored))
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the probability of label 1."""
         chunks = Chunks(texts, self.design)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.buffers import Span, byte_spans, flat_bytes
@@ -30,6 +30,8 @@ TRAINING_SAMPLE = SampleBound(rows=20_000, text_bytes=16 << 20)
 _SYMBOL_BITS = 9
 _MAX_ORDER = 6
 
+_STORED = pa.schema({"label": pa.string(), "gram": pa.int64(), "n": pa.int64(), "order": pa.int8()})
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -60,6 +62,10 @@ class ContextTree:
             ruled_out = np.bincount(node, in_parent)
             self._levels.append(_Level(own, own_counts, contexts, totals, escapes, ruled_out))
 
+    def longest_grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The grams and counts from which the tree can be built again."""
+        return self._levels[-1].grams, self._levels[-1].counts.astype(np.int64)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits for the last byte of each gram, escapes included."""
         bits, ruled_out = np.zeros(len(grams)), np.zeros(len(grams))
@@ -85,6 +91,30 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
+    @classmethod
+    def from_counts(cls, counted: pa.Table, order: int) -> LanguageModel:
+        """The model of a table that has, for each `label` and longest `gram`, its count `n`."""
+        trees = {}
+        for language in sorted(counted["label"].unique().to_pylist()):
+            own = counted.filter(pc.equal(counted["label"], language))
+            trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+        return cls(order, trees)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that `save` wrote."""
+        counted = spark.read.parquet(path).toArrow()
+        return cls.from_counts(counted, pc.max(counted["order"]).as_py() or 0)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the counts to a new Parquet folder, so that later runs judge by the same ones."""
+        tables = [_STORED.empty_table()]
+        for language, tree in self.trees.items():
+            grams, counts = tree.longest_grams()
+            labels, orders = (pa.repeat(value, len(grams)) for value in (language, self.order))
+            tables.append(pa.table([labels, grams, counts, orders], schema=_STORED))
+        spark.createDataFrame(pa.concat_tables(tables).combine_chunks()).write.parquet(path)
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of each whole text (rows) under each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
@@ -150,11 +180,7 @@ def fit_language_model(
     limit_arrow_batches(docs.sparkSession)
     partial = chosen.mapInArrow(count_grams, "label string, gram long, n long")
     counted = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
-    trees = {}
-    for language in sorted(counted["label"].unique().to_pylist()):
-        own = counted.filter(pc.equal(counted["label"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    return LanguageModel.from_counts(counted, order)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

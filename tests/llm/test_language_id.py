@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm import queries
-from barwright.llm.language_id import fit_language_model, identify_languages, keep_languages
+from barwright.llm.language_id import (
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    keep_languages,
+)
 from barwright.llm.sampling import SampleBound, label_counts
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, bag, in_id_order, prose, texts_frame
 
@@ -88,6 +93,15 @@ def test_a_text_in_an_unknown_script_is_rejected(spark, model):
     assert keep_languages(docs, model).isEmpty()
 
 
+def test_a_saved_model_codes_as_before(spark, model, tmp_path):
+    texts = pa.array([text or "" for text in ODD_TEXTS])
+    for name, fitted in {"fitted": model, "blank": LanguageModel(ORDER, {})}.items():
+        fitted.save(spark, str(tmp_path / name))
+        loaded = LanguageModel.load(spark, str(tmp_path / name))
+        assert list(loaded.trees) == list(fitted.trees)
+        np.testing.assert_array_equal(loaded.code_lengths(texts), fitted.code_lengths(texts))
+
+
 def test_nothing_to_learn_from(spark):
     blank = fit_language_model(spark.createDataFrame([], LABELLED))
     assert identify_languages(texts_frame(spark, ["words"]), blank).first().lang_pred == "und"

@@ -49,6 +49,17 @@ def test_scores_equal_a_plain_convolution():
     np.testing.assert_allclose(scores, [plain_probability(weights, text) for text in texts])
 
 
+def test_a_saved_network_scores_as_before(spark, tmp_path):
+    weights = random_weights(np.random.default_rng(0))
+    network = ByteNetwork(TINY, weights._replace(filters=weights.filters.astype(np.float32)), 0.3)
+    path, texts = str(tmp_path / "quality.json"), pa.array([text or "" for text in ODD_TEXTS])
+    network.save(spark, path)
+    loaded = ByteNetwork.load(spark, path)
+    np.testing.assert_array_equal(loaded.probabilities(texts), network.probabilities(texts))
+    with pytest.raises(FileExistsError):
+        network.save(spark, path)
+
+
 def test_the_gradient_equals_finite_differences():
     rng = np.random.default_rng(1)
     weights, labels = random_weights(rng), np.array([0, 1, 1])
