@@ -95,7 +95,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cell, its probability in a balanced half, and whether it is drawn."""
-    described = read_table(spark, data_dir, "documents").select(
+    described = spark.read.parquet(f"{data_dir}/documents.parquet").select(
         "doc_id",
         "source",
         "lang",
