@@ -13,7 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -94,7 +94,7 @@ def drop_near_duplicates(
             ((F.count("*") == 1) & F.col(key).isNotNull()).alias("names_one_row"),
         )
     )
-    kept = docs.join(keys.where("leads AND names_one_row"), docs[key] == keys[key], "left_semi")
+    kept = _rows_by_key(docs, keys, F.expr("leads AND names_one_row"), key)
     if keys.where("leads AND NOT names_one_row").isEmpty():
         return kept
     unnamed = docs.join(keys.where("names_one_row"), docs[key] == keys[key], "left_anti")
@@ -167,6 +167,17 @@ def _close_pairs(
             yield a[close], b[close]
 
 
+def _rows_by_key(docs: DataFrame, keys: DataFrame, wanted: Column, key: str) -> DataFrame:
+    """The rows with a `wanted` key, by a join with those keys or with the others if they are fewer.
+
+    The list is a written table, so Spark broadcasts it where its size allows and no text moves.
+    """
+    staying, going = keys.agg(F.count_if(wanted), F.count_if(~wanted)).first()
+    listed, how = (wanted, "left_semi") if staying <= going else (~wanted, "left_anti")
+    shorter = materialize(keys.where(listed).select(key).hint("rebalance"))
+    return docs.where(F.col(key).isNotNull()).join(shorter, docs[key] == shorter[key], how)
+
+
 def _one_per_leader(
     rows: DataFrame, leaders: DataFrame, rules: SimHash, key: str, text: str
 ) -> DataFrame:

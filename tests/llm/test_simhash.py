@@ -16,6 +16,7 @@ from barwright.llm.simhash import (
     link_fingerprints,
 )
 from barwright.operators.components import component_roots
+from barwright.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, bag, least_reachable, physical_plan, prose, texts_frame
 
 
@@ -107,6 +108,16 @@ def test_one_row_of_each_group_stays_whatever_its_keys(spark):
     assert bag(drop_near_duplicates(docs)) == bag(stay)
 
 
+@pytest.mark.parametrize("different", [10, 4990], ids=["few stay", "few go"])
+def test_texts_stay_in_place_while_either_list_of_keys_is_small(spark, configure, different):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    text = f"string(id % {different}) AS text"
+    docs = materialize(spark.range(5001).selectExpr("nullif(id, 5000) AS doc_id", text))
+    kept = drop_near_duplicates(docs)
+    assert bag(kept) == bag((k, str(k)) for k in range(different))
+    assert "hashpartitioning" not in physical_plan(kept)
+
+
 def test_an_empty_table(spark):
     docs = texts_frame(spark, [])
     assert drop_near_duplicates(docs).collect() == []
