@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from operator import attrgetter
 from typing import NamedTuple
@@ -21,12 +22,18 @@ _END, _SIZE = attrgetter("end"), attrgetter("size")
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the template, the pages that have it, and on how many each text fills it."""
+    """A node of the template, the pages that have it, and on how many each text fills it.
+
+    `varying` weighs the text that varies in its paragraphs, and `recurring` is the share of its
+    own characters that are in texts seen on more than one page.
+    """
 
     label: str
     children: list[Slot] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
+    varying: int = 0
+    recurring: float = 0
 
 
 @dataclass(eq=False, frozen=True)
@@ -76,6 +83,38 @@ class Template:
         self.slots.update((node, placement.slot) for node, placement in placed.items())
 
 
+def layout_of(nodes: list[Node]) -> tuple[str, dict[Node, int]]:
+    """A page's structure as a signature, and the place of each node in that structure.
+
+    Siblings of one shape share a place. The root's is 0; each other place has a line in the
+    signature, with its parent's place and its label.
+    """
+    kinds: dict[tuple, int] = {}
+    shapes: dict[Node, int] = {}
+    for node in reversed(nodes):
+        key = node.label, *dict.fromkeys(map(shapes.get, node.children))
+        shapes[node] = kinds.setdefault(key, len(kinds))
+    lines: dict[tuple[int, str, int], int] = {}
+    places = {nodes[0]: 0}
+    for node in nodes[1:]:
+        line = places[node.parent], node.label, shapes[node]
+        places[node] = lines.setdefault(line, len(lines) + 1)
+    return "\n".join(f"{parent} {label}" for parent, label, _ in lines), places
+
+
+def align_layouts(signatures: Iterable[str]) -> dict[str, list[Slot]]:
+    """The slot of each place of each layout in their one template, whatever their order."""
+    template, aligned = Template(), {}
+    for signature in sorted(set(signatures)):
+        nodes = [Node("", template.root.label)]
+        for parent, label in map(str.split, signature.splitlines()):
+            nodes.append(node := Node("", label, nodes[int(parent)]))
+            node.parent.children.append(node)
+        template.align(nodes)
+        aligned[signature] = [template.slots.pop(node) for node in nodes]
+    return aligned
+
+
 def match_trees(slot: Slot, shape: Shape, known: dict) -> tuple[int, dict[Shape, Slot]]:
     """The size of the largest match, and the children that it pairs. `known` memoizes both.
 

@@ -8,27 +8,28 @@ markup flags as furniture is ruled out as well.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barwright.llm.alignment import Slot, Template
-from barwright.llm.columns import whole_text
+from barwright.llm.alignment import Slot, align_layouts, layout_of
+from barwright.llm.columns import limit_arrow_batches, whole_text
 from barwright.llm.crowds import split_crowds
 from barwright.llm.dom import PROSE, TEXT, Node, parse_page
+from barwright.llm.site_counts import CHAR_PARTS, CONSTANT_SHARE, OUTLINE, PAGE_KEY, site_counts
 from barwright.operators.partitioning import spread
 from barwright.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _RESULTS = "text string, n_chars long, aligned_pages long"
 
-# A text or slot is constant if that holds on this share of the pages.
-_CONSTANT_SHARE = 0.8
-
 
 def extract_main_text(
     pages: DataFrame,
@@ -40,9 +41,11 @@ def extract_main_text(
     """Per row: its key, its URL, the article's `text`, its `n_chars`, and `aligned_pages`.
 
     The text has one line per block, references decoded and white space collapsed. Every page is
-    aligned whole. A host is hashed into groups of about `group_pages` that each induce their own
-    wrapper, so pages are shuffled once and a huge host spreads over all tasks. No hash can spread
-    the repeats of one row, so where they would overfill a group they are folded beforehand.
+    aligned whole, and a host has one wrapper, induced from all its pages. `group_pages` changes no
+    result: a host of up to so many rows is handled in one task, while a larger one spreads over all
+    tasks, is parsed twice and has its counts summed by Spark. Only its different layouts meet in
+    one task. No hash can spread the repeats of one row, so where they would overfill a group they
+    are folded beforehand.
 
     `aligned_pages` counts the different pages behind the wrapper. Copies and repeated rows count
     once, and each gets its row. A page without a host stands alone. Null or empty markup gives
@@ -68,41 +71,88 @@ def _extract_by_host(rows: DataFrame, group_pages: int) -> DataFrame:
     groups = F.ceil(F.count("*") / group_pages).alias("groups")
     hosts = rows.groupBy("host").agg(groups)
     large_hosts = materialize(hosts.where("groups > 1").hint("rebalance"))
+    rows = rows.join(large_hosts, "host", "left")
+    kept = rows.drop("html", "host", "groups").schema
+    fields = StructType([*kept, *StructType.fromDDL(_RESULTS)])
+    is_split = F.col("groups").isNotNull() & (F.col("host") != "")
+    # Only pages without a host, which stand alone, fall into several groups.
     group = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    grouped = rows.join(large_hosts, "host", "left").withColumn("group", group).drop("groups")
-    fields = StructType([*rows.drop("html", "host").schema, *StructType.fromDDL(_RESULTS)])
+    grouped = rows.where(~is_split).withColumn("group", group).drop("groups")
     sites = spread(grouped, "host", "group").groupBy("host", "group")
-    return sites.applyInArrow(_extract, fields)
+    extracted = sites.applyInArrow(_extract, fields)
+    if large_hosts.where(is_split).isEmpty():
+        return extracted
+    return extracted.unionByName(_extract_split(rows.where(is_split).drop("groups"), fields))
+
+
+def _extract_split(rows: DataFrame, fields: StructType) -> DataFrame:
+    """Outline the pages where they lie, then read each with the counts of its whole host."""
+    limit_arrow_batches(rows.sparkSession)
+    outline_schema = to_arrow_schema(StructType.fromDDL(OUTLINE))
+    result_schema = to_arrow_schema(StructType.fromDDL(_RESULTS))
+    inputs = ["html", "size", "slots", "repeats"]
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outlines = [page | _outline(page["html"]) for page in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(outlines, outline_schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [_read_counted(**page) for page in batch.select(inputs).to_pylist()]
+            found = pa.RecordBatch.from_pylist(results, result_schema)
+            columns = [*batch.drop_columns(inputs).columns, *found.columns]
+            yield pa.record_batch(columns, names=fields.names)
+
+    keys = {"salt": F.xxhash64("id", "url"), "digest": F.unhex(F.sha2("html", 256))}
+    rows = rows.withColumns(keys)
+    counts = site_counts(rows.select(*PAGE_KEY, "html").mapInArrow(outline, OUTLINE))
+    # The counts compress so well that the size of their files is no guide to a broadcast.
+    counted = rows.join(counts.hint("merge"), PAGE_KEY, "left")
+    return counted.drop(*PAGE_KEY).mapInArrow(read, fields)
 
 
 class Wrapper:
     """What aligning some pages of one site shows, and the article that it finds in each."""
 
     def __init__(self, pages: Sequence[str]) -> None:
-        self._pages = {html: list(parse_page(html).walk()) for html in sorted(set(pages))}
-        template = Template()
-        different: dict[tuple[str, ...], list[Node]] = {}
+        self._pages = {html: _nodes(html) for html in sorted(set(pages), key=_digest)}
+        layouts = [layout_of(nodes) for nodes in self._pages.values()]
+        aligned = align_layouts(signature for signature, _ in layouts)
+        slots: dict[Node, Slot] = {}
+        for signature, places in layouts:
+            slots.update(zip(places, map(aligned[signature].__getitem__, places.values())))
+        self._reader = _Reader(slots)
+        different: dict[str, list[Node]] = {}
         for nodes in self._pages.values():
-            template.align(nodes)
-            different.setdefault(tuple(n.text for n in nodes if n.text and not n.furniture), nodes)
-        self._slots = template.slots
+            different.setdefault(_content(nodes), nodes)
         self.size = len(different)
         for nodes in different.values():
-            for slot in {self._slots[node] for node in nodes}:
+            for slot in {slots[node] for node in nodes}:
                 slot.pages += 1
-            for slot, text in {(self._slots[node], node.text) for node in nodes if node.text}:
+            for slot, text in {(slots[node], node.text) for node in nodes if node.text}:
                 slot.texts[text] += 1
-        self._varying: Counter[Slot] = Counter()
         for nodes in different.values():
-            largest: dict[Slot, float] = {}
-            for box, chars in self._box_chars(nodes, varying_only=True).items():
-                largest[self._slots[box]] = max(chars, largest.get(self._slots[box], 0))
-            self._varying.update(largest)
-        self._recurring = {slot: _recurring_share(slot) for slot in set(self._slots.values())}
+            largest: dict[Slot, int] = {}
+            for box, chars in self._reader.box_chars(nodes, varying_only=True).items():
+                largest[slots[box]] = max(chars, largest.get(slots[box], 0))
+            for slot, chars in largest.items():
+                slot.varying += chars
+        for slot in set(slots.values()):
+            slot.recurring = _recurring_share(slot)
 
     def main_text(self, html: str) -> str:
         """The article of one of the aligned pages."""
-        nodes = self._pages[html]
+        return self._reader.main_text(self._pages[html])
+
+
+class _Reader:
+    """Finds articles by the counts in the slots of their pages' nodes."""
+
+    def __init__(self, slots: dict[Node, Slot]) -> None:
+        self._slots = slots
+
+    def main_text(self, nodes: list[Node]) -> str:
         box = self._article_box(nodes)
         leaves = self._stretch(nodes, box)
         if not self._versions_of_one_article(leaves):
@@ -110,14 +160,14 @@ class Wrapper:
             leaves = [leaf for leaf in leaves if not self._is_template(leaf, pages)]
         return "\n".join(leaf.text for leaf in leaves)
 
-    def _varying_chars(self, leaf: Node) -> float:
-        """A leaf's characters outside links: none if constant, and shared among its repeats."""
+    def _varying_chars(self, leaf: Node) -> int:
+        """The parts of a leaf's plain characters: none if constant, else shared among repeats."""
         slot = self._slots[leaf]
         seen = max(1, slot.texts[leaf.text])
-        constant = seen > 1 and seen >= _CONSTANT_SHARE * slot.pages
-        return 0 if constant else max(1, leaf.chars - leaf.link_chars) / seen
+        constant = seen > 1 and seen >= CONSTANT_SHARE * slot.pages
+        return 0 if constant else max(1, _plain_chars(leaf) * CHAR_PARTS // seen)
 
-    def _box_chars(self, nodes: list[Node], varying_only: bool) -> Counter[Node]:
+    def box_chars(self, nodes: list[Node], varying_only: bool) -> Counter[Node]:
         """For each element, the characters in the paragraphs that it holds directly."""
         chars: Counter[Node] = Counter()
         for leaf, box in _leaves_with_boxes(nodes):
@@ -130,10 +180,10 @@ class Wrapper:
         mains = [box for box in boxes if box.tag == "main"]
         in_main = [node for main in mains[:1] for node in main.walk() if not node.furniture]
         boxes = [box for box in boxes if box.in_article] or in_main or boxes
-        most = max(self._varying[self._slots[box]] for box in boxes)
-        boxes = [box for box in boxes if self._varying[self._slots[box]] == most]
+        most = max(self._slots[box].varying for box in boxes)
+        boxes = [box for box in boxes if self._slots[box].varying == most]
         if len(boxes) > 1:
-            boxes.sort(key=self._box_chars(nodes, varying_only=most > 0).__getitem__, reverse=True)
+            boxes.sort(key=self.box_chars(nodes, varying_only=most > 0).__getitem__, reverse=True)
         box = boxes[0]
         while box.in_article and box.tag != "article":
             box = box.parent
@@ -161,15 +211,33 @@ class Wrapper:
         """Whether the body itself recurs, so that being constant says nothing against a text."""
         chars: Counter[Slot] = Counter()
         for leaf in leaves:
-            chars[self._slots[leaf]] += self._varying_chars(leaf) + leaf.chars * 1e-9
-        return not chars or self._recurring[max(chars, key=chars.get)] >= 0.5
+            chars[self._slots[leaf]] += self._varying_chars(leaf) / CHAR_PARTS + leaf.chars * 1e-9
+        return not chars or max(chars, key=chars.get).recurring >= 0.5
 
     def _is_template(self, leaf: Node, pages: int) -> bool:
         """Plain prose must be the same all over the site; other slots may rotate their texts."""
         slot = self._slots[leaf]
         if leaf.parent.label in PROSE or leaf.parent.tag in ("td", "th", "h1"):
-            return slot.texts[leaf.text] >= max(3, _CONSTANT_SHARE * pages)
-        return 2 * slot.pages >= pages and self._recurring[slot] >= _CONSTANT_SHARE
+            return slot.texts[leaf.text] >= max(3, CONSTANT_SHARE * pages)
+        return 2 * slot.pages >= pages and slot.recurring >= CONSTANT_SHARE
+
+
+def _nodes(html: str) -> list[Node]:
+    return list(parse_page(html).walk())
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.sha256(text.encode(errors="surrogatepass")).digest()
+
+
+def _content(nodes: list[Node]) -> str:
+    """The texts outside furniture. Pages with the same content count as one."""
+    return "\n".join(node.text for node in nodes if node.text and not node.furniture)
+
+
+def _plain_chars(leaf: Node) -> int:
+    """A leaf's characters outside links, and one at least."""
+    return max(1, leaf.chars - leaf.link_chars)
 
 
 def _recurring_share(slot: Slot) -> float:
@@ -194,14 +262,47 @@ def _leaves_with_boxes(nodes: list[Node]) -> Iterator[tuple[Node, Node]]:
             boxes[child] = boxes[node] if is_paragraph else child
 
 
+def _outline(html: str) -> dict:
+    """The fields of `OUTLINE` that come from a page's markup."""
+    nodes = _nodes(html)
+    signature, places = layout_of(nodes)
+    numbers = {node: number for number, node in enumerate(nodes)}
+    boxes = {leaf: (numbers[box], places[box]) for leaf, box in _leaves_with_boxes(nodes)}
+    leaves = []
+    for number, node in enumerate(nodes):
+        if node.text:
+            text = int.from_bytes(_digest(node.text)[:8], signed=True)
+            box = boxes.get(node, (None, None))
+            leaves.append((number, places[node], text, node.chars, _plain_chars(node), *box))
+    return {"content": _digest(_content(nodes))[:16], "signature": signature, "leaves": leaves}
+
+
+def _read_counted(html: str, size: int, slots: str, repeats: str) -> dict:
+    """The results for a page, given its row of `site_counts`."""
+    nodes = _nodes(html)
+    _, places = layout_of(nodes)
+    numbered: dict[int, Slot] = {}
+    placed = []
+    for _, number, pages, varying, recurring, chars in json.loads(slots):
+        slot = Slot("", pages=pages, varying=varying, recurring=recurring and recurring / chars)
+        placed.append(numbered.setdefault(number, slot))
+    own = {node: placed[place] for node, place in places.items()}
+    for leaf, seen in json.loads(repeats):
+        own[nodes[leaf]].texts[nodes[leaf].text] = seen
+    return _result(_Reader(own).main_text(nodes), size)
+
+
+def _result(text: str, aligned_pages: int) -> dict:
+    return {"text": text, "n_chars": len(text), "aligned_pages": aligned_pages}
+
+
 def _extract(group: pa.Table) -> pa.Table:
     pages = group["html"].to_pylist()
     shared = Wrapper(pages) if group["host"][0].as_py() else None
     results = {}
     for html in set(pages):
         wrapper = shared or Wrapper([html])
-        text = wrapper.main_text(html)
-        results[html] = {"text": text, "n_chars": len(text), "aligned_pages": wrapper.size}
+        results[html] = _result(wrapper.main_text(html), wrapper.size)
     found = pa.Table.from_pylist([results[html] for html in pages])
     rest = group.drop_columns(["html", "host", "group"])
     return pa.table([*rest.columns, *found.columns], [*rest.column_names, *found.column_names])

@@ -127,10 +127,33 @@ def test_a_large_host_is_split_and_odd_rows_are_kept(spark):
     texts = [(k, "\n".join(article(k))) for k in [*range(200), 0]]
     texts += [(None, "a"), (201, ""), (202, "")]
     assert bag((row.page_id, row.text) for row in rows) == bag(texts)
-    assert all(row.n_chars == len(row.text) and row.aligned_pages < 50 for row in rows)
+    assert all(row.n_chars == len(row.text) for row in rows)
+    assert all(row.aligned_pages == (1 if row.page_id in (None, 201) else 201) for row in rows)
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def test_a_rare_unmarked_layout_of_a_split_host_meets_its_peers(spark):
+    layouts = ["no classes"] * 4 + ["semantic"] * 116
+    site = [(k, f"//site.example/{k}", page(name, article(k), k)) for k, name in enumerate(layouts)]
+    pages = spark.createDataFrame(site, PAGES)
+    split = extract_main_text(pages, group_pages=4).collect()
+    texts = {row.page_id: row.text.split("\n") for row in split}
+    assert texts == {k: article(k) for k in range(120)}
+    assert bag(split) == bag(extract_main_text(pages, group_pages=120))
+
+
+def test_splitting_changes_nothing_for_copies_versions_and_shared_lines(spark):
+    rows = []
+    for k in range(240):
+        blocks = article(k % 31) + ["A shared line."] * (k % 4) + [f"Update {k}."] * (k % 7 == 0)
+        markup = page(list(LAYOUTS)[k % 5], blocks, k % 11)
+        rows += [(k, f"//site{k % 3}.example/{copy}", markup) for copy in range(1 + k % 2)]
+        rows.append((k, f"//versions.example/{k}", page("semantic", blocks, k)))
+    pages = spark.createDataFrame(rows + rows[:9], PAGES)
+    whole = extract_main_text(pages, group_pages=len(rows))
+    assert bag(extract_main_text(pages, group_pages=4)) == bag(whole)
+
+
 def test_the_sample_pages_with_and_without_their_telling_markup(spark, sample_dir):
     def plain_text(markup):
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
