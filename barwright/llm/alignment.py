@@ -59,6 +59,9 @@ class _Chain(NamedTuple):
     before: _Chain | None = None
 
 
+_Partners = list[tuple[Slot, list[int]]]
+
+
 class Template:
     """The union of the pages aligned so far, and the slot of each of their nodes."""
 
@@ -122,18 +125,26 @@ def match_trees(slot: Slot, shape: Shape, known: dict) -> tuple[int, dict[Shape,
     """
     if slot.label != shape.label:
         return 0, {}
-    if (slot, shape) not in known:
-        largest = chain = _largest_chain(slot, shape, known)
-        pairs = {}
-        while chain.slot:
-            pairs[shape.children[chain.end]] = chain.slot
-            chain = chain.before
-        known[slot, shape] = largest.size + 1, pairs
+    # A pair waits until its children are matched. Pages can be too deep for recursion.
+    waiting: list[tuple[Slot, Shape, _Partners | None]] = [(slot, shape, None)]
+    while waiting:
+        mine, theirs, partners = waiting.pop()
+        if partners is not None:
+            largest = chain = _largest_chain(partners, theirs, known)
+            pairs = {}
+            while chain.slot:
+                pairs[theirs.children[chain.end]] = chain.slot
+                chain = chain.before
+            known[mine, theirs] = largest.size + 1, pairs
+        elif (mine, theirs) not in known:
+            waiting.append((mine, theirs, partners := _partners(mine, theirs)))
+            for child, places in partners:
+                waiting += [(child, theirs.children[place], None) for place in places]
     return known[slot, shape]
 
 
-def _largest_chain(slot: Slot, shape: Shape, known: dict) -> _Chain:
-    """Fill the matching table row by row, keeping only the steps at which a row rises.
+def _partners(slot: Slot, shape: Shape) -> _Partners:
+    """Each child of the slot that can be paired, and the places of the shape's like children.
 
     Only children with equal labels are tried, so generated class names, which make every sibling
     of every page different, cost time in proportion to their number and not to its square.
@@ -141,10 +152,15 @@ def _largest_chain(slot: Slot, shape: Shape, known: dict) -> _Chain:
     places = defaultdict(list)
     for place, child in enumerate(shape.children):
         places[child.label].append(place)
+    return [(child, places[child.label]) for child in slot.children if child.label in places]
+
+
+def _largest_chain(partners: _Partners, shape: Shape, known: dict) -> _Chain:
+    """Fill the matching table row by row, keeping only the steps at which a row rises."""
     steps = [_Chain(end=-1, size=0)]
-    for mine in slot.children:
+    for mine, places in partners:
         longer = []
-        for place in places.get(mine.label, ()):
+        for place in places:
             before = steps[bisect_left(steps, place, key=_END) - 1]
             gain, _ = match_trees(mine, shape.children[place], known)
             longer.append(_Chain(place, before.size + gain, mine, before))
@@ -157,13 +173,18 @@ def _largest_chain(slot: Slot, shape: Shape, known: dict) -> _Chain:
 
 def _merge(slot: Slot, shape: Shape, known: dict) -> _Placement:
     """Place a shape on a slot, inserting new slots for the children without a partner."""
-    _, pairs = match_trees(slot, shape, known)
-    children, position = {}, 0
-    for child in shape.children:
-        if child in pairs:
-            position = slot.children.index(pairs[child], position)
-        else:
-            slot.children.insert(position, Slot(child.label))
-        children[child] = _merge(slot.children[position], child, known)
-        position += 1
-    return _Placement(slot, children)
+    whole = _Placement(slot, {})
+    waiting = [(whole, shape)]
+    while waiting:
+        placement, shape = waiting.pop()
+        _, pairs = match_trees(placement.slot, shape, known)
+        slots, position = placement.slot.children, 0
+        for child in shape.children:
+            if child in pairs:
+                position = slots.index(pairs[child], position)
+            else:
+                slots.insert(position, Slot(child.label))
+            placement.children[child] = _Placement(slots[position], {})
+            waiting.append((placement.children[child], child))
+            position += 1
+    return whole

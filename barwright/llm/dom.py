@@ -2,6 +2,7 @@
 
 Inline markup is flattened into the runs, and what a reader never sees is left out. Elements that
 the markup itself calls a menu, an advert, a comment or the like are flagged as furniture.
+A tree is as deep as its markup, so code that walks one must not recurse.
 """
 
 from __future__ import annotations
@@ -52,8 +53,6 @@ _DESCRIPTIVE = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_MAX_DEPTH = 120
-
 
 @dataclass(eq=False)
 class Node:
@@ -118,8 +117,7 @@ class _TreeBuilder:
         if not parent or tag in _UNSEEN or hidden or not is_block and words & _ADVERTS:
             self._push(tag, None)
         elif is_block:
-            deep = len(self._open) > _MAX_DEPTH
-            self._push(tag, parent if deep else _element(parent, tag, named, words | {tag}))
+            self._push(tag, _element(parent, tag, named, words | {tag}))
         elif tag == "a" and "href" in named:
             self._in_link = True
             self._links += 1

@@ -41,11 +41,11 @@ def extract_main_text(
     """Per row: its key, its URL, the article's `text`, its `n_chars`, and `aligned_pages`.
 
     The text has one line per block, references decoded and white space collapsed. Every page is
-    aligned whole, and a host has one wrapper, induced from all its pages. `group_pages` changes no
-    result: a host of up to so many rows is handled in one task, while a larger one spreads over all
-    tasks, is parsed twice and has its counts summed by Spark. Only its different layouts meet in
-    one task. No hash can spread the repeats of one row, so where they would overfill a group they
-    are folded beforehand.
+    aligned whole, however deeply it nests, and a host has one wrapper, induced from all its pages.
+    `group_pages` changes no result: a host of up to so many rows is handled in one task, while a
+    larger one spreads over all tasks, is parsed twice and has its counts summed by Spark. Only its
+    different layouts meet in one task. No hash can spread the repeats of one row, so where they
+    would overfill a group they are folded beforehand.
 
     `aligned_pages` counts the different pages behind the wrapper. Copies and repeated rows count
     once, and each gets its row. A page without a host stands alone. Null or empty markup gives

@@ -117,6 +117,15 @@ def test_lone_pages(markup, text):
     assert Wrapper([markup]).main_text(markup) == text
 
 
+@pytest.mark.parametrize("layout", ["semantic", "no classes"])
+@pytest.mark.parametrize("depth", [130, 3000])
+def test_articles_below_many_unclosed_elements(layout, depth):
+    articles = [article(seed) for seed in range(3)]
+    pages = ["<div>" * depth + page(layout, blocks, k) for k, blocks in enumerate(articles)]
+    pages[0] += "<nav>A menu that only this page has</nav>"
+    assert extracted(pages) == articles
+
+
 def test_a_large_host_is_split_and_odd_rows_are_kept(spark):
     url = "https://u@Site.example:80/"
     site = [(k, f"{url}{k}", page("tables", article(k), k)) for k in range(200)]
