@@ -19,6 +19,7 @@ from barwright.settings import DEFAULT_RULES, SessionRules
 from barwright.sources.feed import (
     DEFAULT_PACING,
     Pacing,
+    TableFeed,
     advance_cursors,
     fetch_pages,
     follow_cursors,
@@ -45,7 +46,7 @@ def archive_ranges(
 def download_histories(
     spark: SparkSession,
     instruments_path: str,
-    feed: Feed,
+    feed: Feed | TableFeed,
     pages_path: str,
     as_of: datetime,
     pacing: Pacing = DEFAULT_PACING,

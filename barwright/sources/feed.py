@@ -62,8 +62,24 @@ class Pacing:
 DEFAULT_PACING = Pacing()
 
 
+@dataclass(frozen=True)
+class TableFeed:
+    """A feed that answers from tables, such as the replay of an archive.
+
+    Attributes:
+        attach: Adds to each range a column `source`, with the rows that its requests can need.
+        open: Makes the feed of one range from its `source`, in the task that reads the range.
+    """
+
+    attach: Callable[[DataFrame], DataFrame]
+    open: Callable[[pa.Scalar], Feed]
+
+
+_Work = Iterator[tuple[Feed, dict]]
+
+
 def fetch_pages(
-    ranges: DataFrame, feed: Feed, fetch_id: int, pacing: Pacing = DEFAULT_PACING
+    ranges: DataFrame, feed: Feed | TableFeed, fetch_id: int, pacing: Pacing = DEFAULT_PACING
 ) -> DataFrame:
     """Every attempt at the inclusive ranges (symbol, start_time, end_time), with its raw reply.
 
@@ -80,16 +96,16 @@ def fetch_pages(
         pacing: The limits on the request rate.
     """
 
-    def read(stretches: Iterator[dict]) -> Iterator[dict]:
-        for stretch in stretches:
-            yield from _read_stretch(feed, pacing, **stretch)
+    def read(stretches: _Work) -> Iterator[dict]:
+        for asked, stretch in stretches:
+            yield from _read_stretch(asked, pacing, **stretch)
 
     stretches = split_ranges(ranges.select("symbol", "start_time", "end_time"), STRETCH_HOURS)
-    return _ask_in_tasks(stretches, read, fetch_id, pacing)
+    return _ask_in_tasks(stretches, feed, read, fetch_id, pacing)
 
 
 def follow_cursors(
-    cursors: DataFrame, feed: Feed, fetch_id: int, pacing: Pacing, pages: int
+    cursors: DataFrame, feed: Feed | TableFeed, fetch_id: int, pacing: Pacing, pages: int
 ) -> DataFrame:
     """Every attempt at the next `pages` pages per connection, as `fetch_pages` returns them.
 
@@ -97,11 +113,12 @@ def follow_cursors(
     after the last bar or a page's worth of hours after an empty page, until a page fails for good.
     """
 
-    def read(own: Iterator[dict]) -> Iterator[dict]:
+    def read(own: _Work) -> Iterator[dict]:
         left = pages
-        for symbol, start_time, end_time, number in map(dict.values, own):
+        for asked, cursor in own:
+            symbol, start_time, end_time, number = cursor.values()
             while left and start_time <= end_time:
-                tries = list(_attempts(feed, pacing, symbol, start_time, end_time))
+                tries = list(_attempts(asked, pacing, symbol, start_time, end_time))
                 yield from (attempt | {"history_page": number} for attempt in tries)
                 left, number, reached = left - 1, number + 1, tries[-1]["last_open_time"]
                 if tries[-1]["bars"] is None:
@@ -110,7 +127,7 @@ def follow_cursors(
                 start_time = reached + HOUR if found else start_time + PAGE_BARS * HOUR
 
     columns = cursors.select("symbol", "start_time", "end_time", "history_page")
-    return _ask_in_tasks(columns, read, fetch_id, pacing)
+    return _ask_in_tasks(columns, feed, read, fetch_id, pacing)
 
 
 def advance_cursors(cursors: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -137,7 +154,9 @@ def advance_cursors(cursors: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def read_bar_ranges(ranges: DataFrame, feed: Feed, pacing: Pacing = DEFAULT_PACING) -> DataFrame:
+def read_bar_ranges(
+    ranges: DataFrame, feed: Feed | TableFeed, pacing: Pacing = DEFAULT_PACING
+) -> DataFrame:
     """Every bar that the feed has within the ranges, once.
 
     Raises:
@@ -157,14 +176,27 @@ def read_bar_ranges(ranges: DataFrame, feed: Feed, pacing: Pacing = DEFAULT_PACI
 
 
 def _ask_in_tasks(
-    work: DataFrame, read: Callable[[Iterator[dict]], Iterator[dict]], fetch_id: int, pacing: Pacing
+    work: DataFrame,
+    feed: Feed | TableFeed,
+    read: Callable[[_Work], Iterator[dict]],
+    fetch_id: int,
+    pacing: Pacing,
 ) -> DataFrame:
     """Deal rows of work out to the connections, each of which turns its rows into attempts."""
     arrow_schema = to_arrow_schema(schemas.ARCHIVED_PAGES)
+    if isinstance(feed, TableFeed):
+        work, open_feed = feed.attach(work), feed.open
+    else:
+        work, open_feed = work.withColumn("source", F.lit(0)), lambda source: feed
+
+    def with_feeds(batches: Iterator[pa.RecordBatch]) -> _Work:
+        for batch in batches:
+            rows = batch.drop_columns("source").to_pylist()
+            yield from zip(map(open_feed, batch["source"]), rows, strict=True)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages, size = [], 0
-        for page in read(row for batch in batches for row in batch.to_pylist()):
+        for page in read(with_feeds(batches)):
             pages.append(page)
             size += len(page["body"] or "")
             if size >= _BATCH_BYTES or len(pages) >= PAGE_BARS:
