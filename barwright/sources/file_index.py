@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +45,8 @@ class FileIndex:
         self._entries = no_rows(layout.spark, _ENTRIES)
         if paths := {f"{folder}/{INDEX_FOLDER}/{_write_id(name)}" for name in known}:
             stored = layout.spark.read.schema(_ENTRIES).parquet(*paths)
-            self._entries = stored.where(F.col(FILE).isin(known))
+            current = layout.spark.createDataFrame(pa.table({FILE: known}))
+            self._entries = stored.join(current, FILE, "left_semi")
 
     def extents(self) -> DataFrame:
         """Each symbol's extent, and a `digest` of all its rows unless some are in unknown files."""

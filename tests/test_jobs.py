@@ -230,6 +230,15 @@ def test_a_read_beside_keys_skips_the_files_of_other_symbols(spark, bars):
     assert len(found.inputFiles()) == 1
 
 
+def test_extents_join_the_current_files_instead_of_naming_them_in_the_plan(spark, bars, capsys):
+    bars.replace(frame(spark, [bar(START + day * DAY) for day in (0, 40, 80)]))
+    bars.upsert(frame(spark, [bar(START, volume=9.0), bar(START + HOUR)]))
+    extents = bars.extents()
+    assert values(extents, "min_ts", "max_ts", "total_rows") == [(START, START + 80 * DAY, 4)]
+    extents.explain(extended=True)
+    assert "part-0" not in capsys.readouterr().out
+
+
 def test_a_history_read_skips_old_files_but_finds_a_stale_symbol(spark, tmp_path, sessions):
     rows = daily(range(-200, 70)) + [bar(START - 400 * DAY, symbol="stale")]
     aggregate.build_sessions(spark, frame(spark, rows), sessions.path)
