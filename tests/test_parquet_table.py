@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from barwright import schemas, workspace
 from barwright.files import Files
+from barwright.operators.merge import merge_rows
+from barwright.sources import parquet_table
 from barwright.sources.layout import PERIOD_SETTING
 from barwright.sources.parquet_table import ParquetTable
 from tests.building import Stop, bar, data_files, frame, ms, values, write_rows
+from tests.comparing import assert_same_rows
+from tests.measuring import shuffled_bytes
 
 JANUARY, FEBRUARY, MARCH = (ms(f"2024-{month:02d}-05") for month in (1, 2, 3))
 
@@ -188,3 +192,49 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(spark)
+
+
+@pytest.fixture
+def wide_table(spark, tmp_path):
+    """Two months of 20,000 rows each, whose random cells take 256 bytes however they are packed."""
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") > 3, F.expr("string(id DIV 400)")).alias("symbol"),
+        F.expr(f"IF(id % 2 = 0, {JANUARY}, {FEBRUARY}) + id % 398").alias("open_time"),
+        *(F.rand(seed).alias(f"cell_{seed}") for seed in range(32)),
+    )
+    table = ParquetTable(spark, str(tmp_path / "wide"), rows.schema)
+    table.replace(workspace.materialize(rows))
+    return table
+
+
+def scattered_load(stored):
+    keys = stored.where("cell_0 < 0.01").select(*schemas.BAR_KEY).dropna().distinct()
+    return workspace.materialize(schemas.conform(keys, stored.schema))
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_only_copies(spark, wide_table, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    load = scattered_load(wide_table.read())
+    before = shuffled_bytes(spark)
+    wide_table.upsert(load)
+    assert shuffled_bytes(spark) - before < 40_000 * 256 / 4
+
+
+@pytest.mark.parametrize("broadcast_masks", [0, 1_000])
+def test_a_merge_into_large_files_keeps_null_and_repeated_keys(
+    wide_table, monkeypatch, broadcast_masks
+):
+    monkeypatch.setattr(parquet_table, "_BROADCAST_MASKS", broadcast_masks)
+    stored = workspace.materialize(wide_table.read())
+    load = scattered_load(stored)
+    for _ in range(2):
+        wide_table.upsert(load)
+        assert_same_rows(wide_table.read(), merge_rows(stored, load, schemas.BAR_KEY))
+
+
+def test_a_scan_can_replace_a_table_without_a_shuffle(spark, wide_table, tmp_path):
+    scan = workspace.materialize(wide_table.read(), str(tmp_path / "100% plain"))
+    before = shuffled_bytes(spark)
+    wide_table.replace(scan.where("cell_0 < 0.9"), shuffle=False)
+    assert shuffled_bytes(spark) == before
+    assert_same_rows(wide_table.read(), scan.where("cell_0 < 0.9"))
