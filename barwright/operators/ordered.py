@@ -29,6 +29,9 @@ MAX_SLICES = 1_024
 _SLICES_PER_LIMIT = 8
 _SAMPLE_PER_SLICE = 32
 
+# A task holds its gathered rows twice, in an aggregate and in a sort.
+_GATHERED_ROWS = 200_000
+
 # An aggregate function that can be applied again to its own results (sum, min or max), and
 # the value to apply it to.
 Aggregate = tuple[Callable[[Column | str], Column], Column]
@@ -63,8 +66,12 @@ class Ordering:
         return rows.withColumns(columns)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows placed so that an aggregate within groups shares the windows' shuffle."""
-        return rows.repartition(*self.keys)
+        """Rows placed so that an aggregate within groups shares the windows' shuffle.
+
+        They are counted straight away, so that more rows make more tasks and not larger ones.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(cores, math.ceil(rows.count() / _GATHERED_ROWS)), *self.keys)
 
 
 class SlicedOrdering(Ordering):

@@ -73,3 +73,11 @@ def test_exact_percentiles_equal_numpys(spark, rows, configure, hot_rows):
         key: pytest.approx([len(xs), *np.quantile(xs, list(fractions.values()))])
         for key, xs in groups.items()
     }
+
+
+def test_more_gathered_rows_make_more_tasks_and_not_larger_ones(spark):
+    count = 400_000 * max(8, spark.sparkContext.defaultParallelism)
+    many = spark.range(count).selectExpr("id DIV 10 AS key", "id AS time")
+    tasks = Ordering(["key"], ["time"]).gathered(many).groupBy(F.spark_partition_id()).count()
+    sizes = values(tasks, "count")
+    assert sum(sizes) == count and max(sizes) < 250_000
