@@ -23,10 +23,11 @@ from barwright.sources.feed import (
     advance_cursors,
     fetch_pages,
     follow_cursors,
+    with_turns,
 )
 from barwright.sources.http_feed import Feed
 from barwright.sources.inputs import read_instruments, read_pages
-from barwright.workspace import Generations, materialize
+from barwright.workspace import Generations, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -55,19 +56,26 @@ def download_histories(
 ) -> DataFrame:
     """Archive every listed symbol's history, and return the attempts of the archive's downloads.
 
-    The archive is committed whenever each connection has asked for `commit_pages` pages, and it
-    is the only record of progress: a restart, or a run at a later time, asks just for the rest.
+    The archive is committed after at most `commit_pages` pages of each connection, and it is the
+    only record of progress: a restart, or a run at a later time, asks just for the rest. Symbols
+    take turns of about one commit, so a commit does no work for those that are still waiting.
     A page that fails for good ends its symbol's download and is logged; earlier pages stay.
     """
     ranges = expected_ranges(read_instruments(spark, instruments_path), as_of, rules)
     cursors = ranges.withColumn("history_page", F.lit(0).cast("long"))
     attempts, fetch_id = _downloaded(spark, pages_path), _next_fetch_id(spark, pages_path)
-    tables = Generations(spark)
-    while not (cursors := tables.advance(advance_cursors(cursors, attempts))).isEmpty():
-        chunk = follow_cursors(cursors, feed, fetch_id, pacing, max(1, commit_pages))
-        chunk.write.parquet(pages_path, mode="append")
-        attempts = _downloaded(spark, pages_path).where(F.col("fetch_id") == fetch_id)
-        fetch_id += 1
+    tables, pages = Generations(spark), max(1, commit_pages)
+    with scratch_folder(spark, "cursors") as scratch:
+        waiting = materialize(advance_cursors(cursors, attempts), f"{scratch}/waiting")
+        queue = materialize(with_turns(waiting, pacing.connections, pages), f"{scratch}/queue")
+        for (turn,) in sorted(queue.select("turn").distinct().collect()):
+            cursors = tables.advance(queue.where(F.col("turn") == turn).drop("turn"))
+            while not cursors.isEmpty():
+                chunk = follow_cursors(cursors, feed, fetch_id, pacing, pages)
+                chunk.write.parquet(pages_path, mode="append")
+                attempts = _downloaded(spark, pages_path).where(F.col("fetch_id") == fetch_id)
+                cursors = tables.advance(advance_cursors(cursors, attempts))
+                fetch_id += 1
     tables.discard()
     failed = failed_downloads(spark, pages_path)
     if examples := [row.symbol for row in failed.orderBy("symbol").take(_NAMED_FAILURES)]:

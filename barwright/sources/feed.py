@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from barwright import schemas
 from barwright.operators.gaps import split_ranges
+from barwright.operators.ordered import Ordering, over_ordered_groups
 from barwright.operators.pages import bars_of, page_rows, winning_bars
 from barwright.settings import HOUR, PAGE_BARS
 from barwright.sources.http_feed import Feed, Reply
@@ -154,6 +155,21 @@ def advance_cursors(cursors: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def with_turns(cursors: DataFrame, connections: int, pages: int) -> DataFrame:
+    """Add `turn`, which cuts cursors in symbol order into runs of about `pages` a connection.
+
+    The cursors share their end bound. Their pages are estimated from their hours, which decides
+    how even the runs are, never a result.
+    """
+    due = F.expr(f"least(try_subtract(end_time, start_time) DIV {PAGE_BARS * HOUR} + 1, {pages})")
+
+    def number(queue: DataFrame, ordering: Ordering) -> DataFrame:
+        turn = f"(due - 1) DIV {connections * pages} AS turn"
+        return ordering.running(queue, due=(F.sum, due)).selectExpr(*cursors.columns, turn)
+
+    return over_ordered_groups(cursors, ["end_time"], ["symbol"], number)
+
+
 def read_bar_ranges(
     ranges: DataFrame, feed: Feed | TableFeed, pacing: Pacing = DEFAULT_PACING
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from barwright import schemas
 from barwright.jobs import archive
 from barwright.jobs.replies import fetch_live
 from barwright.settings import DAY, HOUR, MINUTE
-from barwright.sources.feed import FeedError, Pacing, read_bar_ranges
+from barwright.sources.feed import FeedError, Pacing, TableFeed, read_bar_ranges
 from barwright.sources.http_feed import HttpFeed, Reply
 from tests.building import (
     START,
@@ -99,6 +99,22 @@ def test_a_download_is_paced_and_a_restart_asks_only_for_the_rest(download, tmp_
     assert all(later[0] - earlier[0] >= 0.05 for earlier, later in pairwise(feed.requests()))
 
 
+def test_a_commit_is_handed_no_rows_of_symbols_that_are_still_waiting(spark, tmp_path):
+    symbols, attached = list("ABCDEF"), []
+    listed = write_rows(tmp_path / "listed.parquet", map(instrument, symbols), schemas.INSTRUMENTS)
+    answering = ListFeed({symbol: [cells(bar(START))] for symbol in symbols}, tmp_path)
+
+    def attach(ranges):
+        attached.append(values(ranges, "symbol"))
+        return ranges.selectExpr("*", "0 AS source")
+
+    feed, pacing = TableFeed(attach, lambda source: answering), Pacing(1, 0)
+    pages, as_of = str(tmp_path / "pages"), moment(START + HOUR)
+    log = archive.download_histories(spark, listed, feed, pages, as_of, pacing, commit_pages=2)
+    assert values(log, "symbol", "bars") == [(symbol, 1) for symbol in symbols]
+    assert attached == [["A", "B"], ["C", "D"], ["E", "F"]]
+
+
 def test_a_download_waits_as_asked_and_gives_up_after_three_tries(spark, download, tmp_path):
     def open_url(url, timeout):
         raise urllib.error.HTTPError(url, 429, "", {"Retry-After": "7"}, io.BytesIO(b"slower"))
