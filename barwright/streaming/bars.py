@@ -22,7 +22,9 @@ from barwright.workspace import materialize, scratch_folder
 
 def store_newer(table: ParquetTable, load: DataFrame, version: Column) -> bool:
     """Upsert the bars that outrank their stored version. Returns False for an empty load."""
-    return table.merge(load, lambda stored, staged: merge_newer(stored, staged, BAR_KEY, version))
+    return table.merge(
+        load, lambda stored, staged: merge_newer(stored, staged, BAR_KEY, version), version
+    )
 
 
 def ingest_pages(pages: DataFrame, bars_path: str, rejects_path: str) -> DataStreamWriter:
