@@ -30,25 +30,22 @@ def page_issues(rows: DataFrame) -> DataFrame:
     `issue` is "unreadable_page" (`detail` is the status), "skipped_row" for rows that are no
     bars, or "non_numeric_cell" (`detail` is the field). A repeated page counts once.
     """
-
-    def found(issue: str, condition: str, detail: Column) -> DataFrame:
-        return rows.where(condition).select(
-            F.lit(issue).alias("issue"),
-            "symbol",
-            *PAGE_KEY,
-            "start_time",
-            "end_time",
-            detail.alias("detail"),
-            "position",
-        )
-
+    unreadable = ~F.col("readable")
+    skipped = F.expr("position IS NOT NULL AND open_time IS NULL")
+    non_numeric = F.col("failed_fields") != ""
     status = F.coalesce(F.concat(F.lit("status "), "http_status"), F.lit("no reply"))
-    skipped = "position IS NOT NULL AND open_time IS NULL"
-    fields = F.explode(F.split("failed_fields", ","))
+    details = {
+        "unreadable_page": F.when(unreadable, status),
+        "skipped_row": F.when(skipped, ""),
+        "non_numeric_cell": F.when(non_numeric, F.col("failed_fields")),
+    }
+    page = ["symbol", *PAGE_KEY, "start_time", "end_time"]
     problems = (
-        found("unreadable_page", "NOT readable", status)
-        .unionByName(found("skipped_row", skipped, F.lit(None).cast("string")))
-        .unionByName(found("non_numeric_cell", "failed_fields != ''", fields))
+        rows.where(unreadable | skipped | non_numeric)
+        .withColumns(details)
+        .unpivot([*page, "position"], list(details), "issue", "details")
+        .select("issue", *page, F.explode(F.split("details", ",")).alias("detail"), "position")
+        .withColumn("detail", F.nullif("detail", F.lit("")))
     )
     # A page has at most a thousand positions, so the set is small.
     positions = F.collect_set(F.coalesce("position", F.lit(0)))

@@ -157,8 +157,14 @@ class ParquetTable:
 
         The load has one row per key. Returns False, having written nothing, if it is empty.
         """
+        is_whole = set(load.columns) == set(self.schema.names)
+
+        def overwrite(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            # Whole rows leave nothing of the stored ones, which therefore need not be read.
+            return merge_rows(stored.limit(0) if is_whole else stored, rows, self.keys)
+
         if self._time_column is None or self.exists():
-            return self.merge(load, lambda stored, rows: merge_rows(stored, rows, self.keys))
+            return self.merge(load, overwrite)
         with self._writing() as write:
             return self._create(write, load, even_if_empty=False)
 
