stream_breakout_alerts: compute running ranges with a Spark window

Symptom: The stream spent nearly nine tenths of its CPU in Python to keep a running high and low.
Evidence: At 10 times sf0.1, Python took 772 of 868 CPU seconds a GB, and nearly all task time lay in the stateful pandas step that is called once per symbol and session.
Fix: Take running ranges from a window, keep each session's extremes in a table beside the alerts, and pick thresholds by distinct symbols. An existing stream needs a new progress folder; replaying its inbox repeats no alert.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1096 -> 475 s, shuffle 0.37 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.92 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 315 -> 201 MB; at 6 GB of input CPU 5158 -> 1270 s, shuffle 2.62 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 5.44 GB, longest task 128 -> 13 s, peak JVM execution memory of a task 453 -> 369 MB; with hot keys, at 1 GB of input CPU 1031 -> 472 s, shuffle 0.34 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.90 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 315 -> 201 MB.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,6 +33,7 @@ BREAKOUT_ALERTS = schema_of(
 _NO_TIME = np.iinfo(np.int64).min
 _GAP_EVENTS = schema_of(symbol=STRING, start_time=LONG, end_time=LONG, raised=LONG, resolved=LONG)
 _SESSION_KEY = ["symbol", "session_start"]
+_EXTREMES = schema_of(symbol=STRING, session_start=LONG, high_price=DOUBLE, low_price=DOUBLE)
 
 
 def gap_alerts_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -127,6 +128,11 @@ def breakout_alerts_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, BREAKOUT_ALERTS, _SESSION_KEY, "session_start")
 
 
+def _extremes_table(spark: SparkSession, alerts_path: str) -> ParquetTable:
+    """The high and low that each session has reached, hidden in the folder of its alerts."""
+    return ParquetTable(spark, f"{alerts_path}/_extremes", _EXTREMES, _SESSION_KEY, "session_start")
+
+
 def emit_breakout_alerts(
     updates: DataFrame,
     sessions_location: Location | DataFrame,
@@ -137,7 +143,7 @@ def emit_breakout_alerts(
 
     Updates must arrive in `update_id` order from one batch to the next. Only one that sets a
     new high or low can matter, and the others are dropped before the shuffle, so a symbol
-    that is polled constantly sends few rows to the state, which is a high and a low per session.
+    that is polled constantly sends few rows on. The state is a table of each session's extremes.
     The sessions are read anew for every batch, so thresholds follow the daily refresh.
     """
     spark = updates.sparkSession
@@ -146,13 +152,20 @@ def emit_breakout_alerts(
         sessions = sessions_location
         if not isinstance(sessions, DataFrame):
             sessions = sessions_table(spark, sessions_location, rules).read()
+        reached = _extremes_table(spark, output_path)
         with scratch_folder(spark, "widenings") as scratch:
-            widenings = materialize(batch, scratch, spark)
-            thresholds = breakout_thresholds(sessions.join(widenings, "symbol", "left_semi"))
+            setters = materialize(batch, f"{scratch}/setters", spark)
+            ranges = _running_ranges(setters, reached.read_around(setters))
+            ranges = materialize(ranges, f"{scratch}/ranges")
+            widenings = ranges.where("widens").select(*BREAKOUT_ALERTS.names[:-1])
+            symbols = materialize(widenings.select("symbol").distinct(), f"{scratch}/symbols")
+            thresholds = breakout_thresholds(sessions.join(symbols, "symbol", "left_semi"))
             judged = _with_thresholds(widenings, thresholds)
             passing = judged.where(exceeds(F.col("running_range"), F.col("threshold")))
             firsts = newest_versions(passing, F.bitwise_not("update_id"), _SESSION_KEY)
             breakout_alerts_table(spark, output_path).append_new(firsts)
+            # The extremes go last: once they are stored, a repeat of the batch widens nothing.
+            reached.upsert(ranges.where("is_last").select(*_EXTREMES.names))
 
     extremes = keyed_bars(updates).select(
         "symbol",
@@ -162,18 +175,8 @@ def emit_breakout_alerts(
         "low_price",
     )
     extremes = extremes.fillna({"high_price": -np.inf, "low_price": np.inf})
-    widenings = (
-        extremes.mapInPandas(lambda batches: map(_record_setters, batches), extremes.schema)
-        .groupBy(*_SESSION_KEY)
-        .applyInPandasWithState(
-            _running_ranges,
-            BREAKOUT_ALERTS[:-1],
-            "high double, low double",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return widenings.writeStream.foreachBatch(apply)
+    records = extremes.mapInPandas(lambda batches: map(_record_setters, batches), extremes.schema)
+    return records.writeStream.foreachBatch(apply)
 
 
 def _with_thresholds(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -195,21 +198,23 @@ def _record_setters(updates: pd.DataFrame) -> pd.DataFrame:
     return reached.drop_duplicates(["symbol", "session_start", "high_price", "low_price"])
 
 
-def _running_ranges(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The range after each of a batch's updates that widens its session."""
-    high, low = state.get if state.exists else (-np.inf, np.inf)
-    batches = list(batches)
-    ids, highs, lows = (
-        np.concatenate([batch[name] for batch in batches])
-        for name in ("update_id", "high_price", "low_price")
+def _running_ranges(updates: DataFrame, reached: DataFrame) -> DataFrame:
+    """The high, low and range after each update that `widens` its session or `is_last` in it.
+
+    `reached` has the sessions' high and low before these updates.
+    """
+    rows = reached.withColumn("is_new", F.lit(False)).unionByName(
+        updates.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    arrival = Window.partitionBy(*_SESSION_KEY).orderBy("is_new", F.asc_nulls_last("update_id"))
+    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    high, low = F.max("high_price").over(so_far), F.min("low_price").over(so_far)
+    is_last = F.lead("is_new").over(arrival).isNull()
+    earlier_range = F.lag("running_range", default=-np.inf).over(arrival)
+    return (
+        rows.withColumns({"high_price": high, "low_price": low, "is_last": is_last})
+        .withColumn("running_range", F.expr("high_price - low_price"))
+        .withColumn("widens", F.col("running_range") > earlier_range)
+        .where("is_new AND (widens OR is_last)")
+        .drop("is_new")
     )
-    order = ids.argsort()
-    highs = np.maximum.accumulate(np.r_[high, highs[order]])
-    lows = np.minimum.accumulate(np.r_[low, lows[order]])
-    state.update((float(highs[-1]), float(lows[-1])))
-    widths = highs - lows
-    if (wider := widths[1:] > widths[:-1]).any():
-        columns = (*key, ids[order][wider], widths[1:][wider])
-        yield pd.DataFrame(dict(zip(BREAKOUT_ALERTS.names, columns)))

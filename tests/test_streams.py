@@ -11,6 +11,7 @@ from barwright.operators.sessions import daily_sessions
 from barwright.plans import streams_sql
 from barwright.settings import DAY, HOUR, MINUTE
 from barwright.sources.inputs import DataFolder
+from barwright.sources.parquet_table import ParquetTable
 from barwright.sources.stores import bars_table, sessions_table
 from barwright.streaming import alerts, bars, health, sessions
 from barwright.streaming.runner import file_stream, replay, run_stream
@@ -210,6 +211,45 @@ def test_a_breakout_alerts_once_for_the_update_that_passes(spark, tmp_path):
     assert found == [(big + 1, 21, 20)]
 
 
+@pytest.fixture
+def breakouts(spark, tmp_path):
+    """A stream that alerts when a range passes 20, from the thirtieth day on."""
+    history = daily_sessions(frame(spark, [bar(START + day * DAY) for day in range(30)]))
+    output = str(tmp_path / "alerts")
+    return Inbox(
+        spark, tmp_path, schemas.UPDATES, lambda s: alerts.emit_breakout_alerts(s, history, output)
+    )
+
+
+def test_breakouts_skip_missing_values_and_need_no_state_store(spark, tmp_path, breakouts):
+    today, nan, inf = START + 35 * DAY, float("nan"), float("inf")
+    passing = update(7, today, (1, nan, 70, 1))
+    breakouts.deliver(
+        update(1, today, (1, 100, nan, 1)),
+        update(2, today, (1, None, None, 1)),
+        update(3, today, (1, 900, 1, 1), symbol=None),
+        update(4, today, (1, 900, 1, 1)) | {"open_time": None},
+        update(5, today + DAY, (1, inf, None, 1)),
+    )
+    breakouts.deliver(passing, update(6, today + DAY), passing, update(8, today, (1, 200, 1, 1)))
+    found = spark.read.parquet(str(tmp_path / "alerts"))
+    assert values(found, "update_id", "running_range") == [(7, 30)]
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+@pytest.mark.parametrize("write", ["append_new", "upsert"])
+def test_a_stop_before_either_write_loses_no_breakout(
+    spark, tmp_path, breakouts, monkeypatch, write
+):
+    today, tomorrow = START + 35 * DAY, START + 36 * DAY
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ParquetTable, write, stop)
+        breakouts.deliver(update(1, today, (1, 50, 1, 1)), update(2, tomorrow, (1, 9, 1, 1)))
+    breakouts.deliver(update(3, today, (1, 60, 1, 1)), update(4, tomorrow, (1, 30, 29, 1)))
+    found = spark.read.parquet(str(tmp_path / "alerts"))
+    assert values(found, "update_id", "running_range") == [(1, 49), (4, 29)]
+
+
 def test_feed_health_counts_pages_and_failed_symbols_once(spark, tmp_path):
     path = str(tmp_path / "health")
     inbox = Inbox(spark, tmp_path, schemas.PAGES, lambda s: health.maintain_feed_health(s, path, 2))
